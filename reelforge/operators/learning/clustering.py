@@ -42,4 +42,4 @@ def cluster_profiles(clustered: DataFrame, examples: int = 4) -> DataFrame:
         .groupBy("cluster_id")
         .agg(joined_by_rank("title", "place").alias("examples"))
     )
-    return figures.join(top_genres, "cluster_id", "left").join(titles, "cluster_id", "left")
+    return figures.join(top_genres, "cluster_id", "left").join(titles, "cluster_id", "left").fillna({"examples": ""})
