@@ -16,18 +16,14 @@ _WRAPPED = r'"[^"]*+(?:""[^"]*+)*+"'
 _BARE = r'(?!")[^,]*+'
 
 
-def _line_pattern(width: int) -> str:
-    return r"\A" + ",".join([f"({_WRAPPED}|{_BARE})"] * width) + r"\z"
+def raw_fields(line: Column) -> Column:
+    """The line's fields with their quotes, as far as the line is well formed."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_WRAPPED}|{_BARE}),"), 1)
 
 
-def has_fields(line: Column, width: int) -> Column:
-    """Whether the line is well formed and has exactly ``width`` fields."""
-    return line.rlike(_line_pattern(width))
-
-
-def raw_field(line: Column, position: int, width: int) -> Column:
-    """Field ``position`` (from 0) with its quotes; empty unless the line has ``width`` fields."""
-    return F.regexp_extract(line, _line_pattern(width), position + 1)
+def is_well_formed(line: Column, fields: Column) -> Column:
+    """Whether the line's ``raw_fields`` make up all of it."""
+    return F.array_join(fields, ",") == line
 
 
 def unwrapped(field: Column) -> Column:

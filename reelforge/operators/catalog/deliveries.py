@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.functions.csv_fields import has_fields, raw_field, unwrapped
+from reelforge.functions.csv_fields import is_well_formed, raw_fields, unwrapped
 from reelforge.functions.lists import tokens
 from reelforge.functions.numbers import decimal_number, or_default, whole_number
 from reelforge.operators.catalog.cleaning import DEFAULT_RUNTIME
@@ -47,12 +47,14 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame, fields: list[str], valid: Column, typed: dict[str, Column]) -> DataFrame:
     """Split data lines into ``fields``; ``valid`` and ``typed`` see them as text. Rejected lines get nulls."""
-    line, width = F.col("line_text"), len(fields)
+    line, raw = F.col("line_text"), F.col("raw")
+    complete = is_well_formed(line, raw) & (F.size(raw) == len(fields))
     split = (
-        lines.where(~F.col("line_no").eqNullSafe(1) & (line != ""))
-        .withColumns({name: raw_field(line, position, width) for position, name in enumerate(fields)})
-        .withColumns({name: unwrapped(F.col(name)) for name in fields})
-        .withColumn("accepted", F.coalesce(has_fields(line, width) & valid, F.lit(False)))
+        lines.where((F.col("line_no") != 1) & (line != ""))
+        .withColumn("raw", raw_fields(line))
+        .withColumns({name: unwrapped(F.get(raw, position)) for position, name in enumerate(fields)})
+        .withColumn("accepted", F.coalesce(complete & valid, F.lit(False)))
     )
     values = [F.when(F.col("accepted"), typed.get(name, F.col(name))).alias(name) for name in fields]
-    return split.select(*LINE_COLUMNS, "accepted", *values)
+    # A generator stops Spark from copying the whole parse into every term of a later filter.
+    return split.select(*LINE_COLUMNS, F.inline(F.array(F.struct("accepted", *values))))

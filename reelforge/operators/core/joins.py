@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
-from reelforge.runtime import materialize
+from reelforge.runtime import materialize, stored_size
 from reelforge.settings import BROADCAST_BYTES, ROWS_PER_KEY
 
 # Only this many keys are salted. Any other key holds less than one in this many of the rows.
@@ -14,15 +13,11 @@ MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table against the broadcast limit.
+    """Whether a stored table, as measured, is within the broadcast limit.
 
     Spark's own estimate is not enough where rows have been exploded, since it ignores the fan-out.
     """
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
-        if not isinstance(field.dataType, (NumericType, BooleanType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+    return stored_size(table).bytes <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

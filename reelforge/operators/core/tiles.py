@@ -10,15 +10,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import broadcast_if_small
-from reelforge.runtime import materialize, spread
+from reelforge.runtime import materialize
 from reelforge.settings import TILE_ROWS
 
 # Small groups are cut further to occupy idle cores, down to this share of a full tile's work.
 _SMALLEST_SHARE = 0.01
+# Beyond this many tasks, each works through several tiles in turn.
+MAX_TASKS = 200_000
+
+
+def by_tile(rows: DataFrame, tasks: int, *groups: str) -> GroupedData:
+    """Group rows by ``groups`` and their ``tile`` number, dealing the tiles out to ``tasks`` in turn.
+
+    Tiles are few and costly, so hashing them would leave some tasks idle and give others several.
+    """
+    task = F.pmod(F.hash(F.lit(0), *groups) + F.col("tile").cast("long"), F.lit(tasks)).cast("int")
+    # New column identities let both sides of a cogroup derive from the same table.
+    placed = rows.select("*", task).toDF(*rows.columns, "task")
+    return placed.repartitionById(tasks, "task").groupBy("task", "tile", *groups)
 
 
 def search_in_tiles(
@@ -33,18 +46,20 @@ def search_in_tiles(
     Both tables have a non-null ``group`` column, hold distinct rows, and are read twice. ``weight``
     says how many ordinary rows a row counts for, so that tiles of long texts hold fewer of them.
     """
+    spark = probes.sparkSession
     shards = materialize(_shard_counts(probes, entries, F.lit(1) if weight is None else weight))
-    full_tiles = shards.agg(F.sum("full_tiles")).first()[0] or 0
-    shards = broadcast_if_small(shards)
-    tile = ["group", "probe_shard", "entry_shard"]
-
-    def deal(rows: DataFrame, own: str, other: str):
-        placed = rows.join(shards, "group").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_shards")).alias(f"{own}_shard"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)).alias(f"{other}_shard"),
+    tiles, work = shards.agg(F.sum(F.col("probe_shards") * F.col("entry_shards")), F.sum("work")).first()
+    tasks = min(tiles or 1, spark.sparkContext.defaultParallelism + int(work or 0), MAX_TASKS)
+
+    def deal(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.join(broadcast_if_small(shards), "group").withColumns(
+            {
+                f"{own}_shard": F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_shards")),
+                f"{other}_shard": F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)),
+            }
         )
-        return spread(placed.toDF(*placed.columns), *tile, at_least=int(full_tiles)).groupBy(*tile)
+        tile = F.col("probe_shard") * F.col("entry_shards") + F.col("entry_shard")
+        return by_tile(placed.select(*rows.columns, tile.alias("tile")), tasks, "group")
 
     def search_tile(tile_probes: pd.DataFrame, tile_entries: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame() if tile_probes.empty or tile_entries.empty else search(tile_probes, tile_entries)
@@ -69,5 +84,5 @@ def _shard_counts(probes: DataFrame, entries: DataFrame, weight: Column) -> Data
         "group",
         F.ceil(F.greatest("probes", for_idle_cores)).alias("probe_shards"),
         F.ceil("entries").alias("entry_shards"),
-        work.alias("full_tiles"),
+        work.alias("work"),
     )

@@ -7,14 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
-from weakref import WeakSet
+from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelforge.errors import JobError
 
@@ -30,7 +31,12 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+_stored_sizes: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+
+
+class TableSize(NamedTuple):
+    rows: int
+    bytes: int
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -61,11 +67,32 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    if rows not in _materialized:
-        shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
-    return rows
+    if rows in _stored_sizes:
+        return rows
+    shared_folder(rows.sparkSession)
+    size = Observation()
+    row_bytes = F.expr(_bytes_sql("", rows.schema))
+    stored = rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")).checkpoint()
+    _stored_sizes[stored] = size
+    return stored
+
+
+def stored_size(stored: DataFrame) -> TableSize:
+    """The size of a result of ``materialize``. It was measured while writing, so this runs no job."""
+    measured = _stored_sizes[stored].get
+    return TableSize(measured["rows"], measured["bytes"] or 0)
+
+
+def _bytes_sql(path: str, kind: DataType) -> str:
+    """SQL for about the uncompressed size of the value at ``path``."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_sql(f"{path}.`{field.name}`".lstrip("."), field.dataType) for field in kind)
+    if isinstance(kind, StringType):
+        return f"16 + nvl(octet_length({path}), 0)"
+    if isinstance(kind, ArrayType):
+        text = f"octet_length(concat_ws('', {path}))" if isinstance(kind.elementType, StringType) else "0"
+        return f"24 + 16 * nvl(array_size({path}), 0) + {text}"
+    return "8"
 
 
 def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:

@@ -28,6 +28,6 @@ QUANTILE_BINS = Limit("spark.reelforge.quantileBins", 100_000)
 # The rows on each side of a search tile.
 TILE_ROWS = Limit("spark.reelforge.tileRows", 20_000)
 # The rating matrix cells on each side of a neighbour tile.
-TILE_CELLS = Limit("spark.reelforge.tileCells", 2_000_000)
+TILE_CELLS = Limit("spark.reelforge.tileCells", 3_000_000)
 # The movies of one actor, or pair of actors, that a plain join compares with a seed.
 JOIN_FAN_OUT = Limit("spark.reelforge.joinFanOut", 256)
