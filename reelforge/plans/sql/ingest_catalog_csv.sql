@@ -10,7 +10,9 @@ WITH split AS (
 SELECT
     line_id,
     coalesce(
-        well_formed AND len(fields) = 3 AND fields[1] ~ '[0-9]+' AND try_cast(fields[1] AS BIGINT) IS NOT NULL, false
+        well_formed AND len(fields) = 3
+        AND regexp_full_match(fields[1], '[0-9]+') AND try_cast(fields[1] AS BIGINT) IS NOT NULL,
+        false
     ) AS accepted,
     if(accepted, try_cast(fields[1] AS BIGINT), NULL) AS movie_id,
     if(accepted, fields[2], NULL) AS title,

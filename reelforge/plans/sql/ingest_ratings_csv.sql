@@ -2,8 +2,8 @@ WITH split AS (
     SELECT
         line_id,
         [regexp_replace(f, '^"(.*)"$', '\1') FOR f IN string_split(line_text, ',')] AS fields,
-        [if(f ~ '[0-9]+', try_cast(f AS BIGINT), NULL) FOR f IN fields] AS whole,
-        if(fields[3] ~ '[0-9]+(\.[0-9]+)?', try_cast(fields[3] AS DOUBLE), NULL) AS stars
+        [if(regexp_full_match(f, '[0-9]+'), try_cast(f AS BIGINT), NULL) FOR f IN fields] AS whole,
+        if(regexp_full_match(fields[3], '[0-9]+(\.[0-9]+)?'), try_cast(fields[3] AS DOUBLE), NULL) AS stars
     FROM rating_lines
     WHERE line_no <> 1 AND line_text <> ''
 )
