@@ -38,8 +38,22 @@ from reelforge.streaming.arrivals import Arrivals
 log = logging.getLogger(__name__)
 
 _JOB_MODULES = [
-    *(ingest, catalog, enrichment, ratings, insights, segments, search, recommend),
-    *(features, training, scoring, validation, refresh, rating_streams, catalog_stream, request_streams),
+    ingest,
+    catalog,
+    enrichment,
+    ratings,
+    insights,
+    segments,
+    search,
+    recommend,
+    features,
+    training,
+    scoring,
+    validation,
+    refresh,
+    rating_streams,
+    catalog_stream,
+    request_streams,
 ]
 # Result rows that make a job exit with failure.
 _FAILURES = {

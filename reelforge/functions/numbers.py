@@ -34,6 +34,12 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
 
 
+def rounded_for_ranking(score: Column | str) -> Column:
+    """The score to ``RANK_DECIMALS``. Spark's ``round`` goes through decimal text, which is slow on many pairs."""
+    scale = 10.0**RANK_DECIMALS
+    return F.rint(F.try_multiply(score, F.lit(scale))) / scale
+
+
 def for_display(rows: DataFrame, columns: list[str], decimals: int | None) -> DataFrame:
     """Show ``columns`` to so many decimals, halves going to the even digit. ``None`` leaves them exact."""
     if decimals is None:

@@ -26,16 +26,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", costly: bool = False) -> DataFrame:
     """Join distinct facts, of which one key may hold most, to a table with a few rows per key.
 
     A small lookup is broadcast. Otherwise the facts of each hot key are dealt over as many salts as
-    they need, and that key's lookup rows are copied to each. ``how`` is an inner or left join type.
+    they need, and that key's lookup rows are copied to each. Finding the hot keys reads the facts a
+    second time, so ``costly`` facts are stored first. ``how`` is an inner or left join type.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
+    facts = materialize(facts) if costly else facts
     hot_keys = materialize(
         facts.groupBy(F.xxhash64(key).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / ROWS_PER_KEY.of(facts.sparkSession)).alias("_salts"))
@@ -43,6 +45,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )
+    if not stored_size(hot_keys).rows:
+        return facts.join(lookup.hint("merge"), key, how)
 
     def with_salts(rows: DataFrame) -> DataFrame:
         hashed = rows.withColumn("_key_hash", F.xxhash64(F.col(key).cast(facts.schema[key].dataType)))

@@ -54,5 +54,5 @@ def _by_position(histogram: DataFrame, share: float) -> DataFrame:
 
 def fill_with_medians(rows: DataFrame, columns: Sequence[str], fallback: float | None = None) -> DataFrame:
     """Fill each column's nulls with its exact median, or with ``fallback`` if it has no value at all."""
-    medians = zip(columns, exact_quantiles(rows, columns), strict=True)
-    return rows.withColumns({name: or_default(name, fallback if median is None else median) for name, median in medians})
+    fills = [fallback if median is None else median for median in exact_quantiles(rows, columns)]
+    return rows.withColumns({name: or_default(name, fill) for name, fill in zip(columns, fills, strict=True)})

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelforge.functions.numbers import RANK_DECIMALS
+from reelforge.functions.numbers import rounded_for_ranking
 from reelforge.runtime import local_table, materialize
 
 Order = Sequence[Column | str]
@@ -15,7 +15,7 @@ Order = Sequence[Column | str]
 
 def best_first(score: Column | str, *ties: Column | str) -> list[Column | str]:
     """An order by descending score, in which scores that differ only by noise fall to ``ties``."""
-    return [F.round(score, RANK_DECIMALS).desc(), *ties]
+    return [rounded_for_ranking(score).desc(), *ties]
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import broadcast_if_small
-from reelforge.runtime import materialize
+from reelforge.runtime import materialize_and_measure
 from reelforge.settings import TILE_ROWS
 
 # Small groups are cut further to occupy idle cores, down to this share of a full tile's work.
@@ -47,8 +47,11 @@ def search_in_tiles(
     says how many ordinary rows a row counts for, so that tiles of long texts hold fewer of them.
     """
     spark = probes.sparkSession
-    shards = materialize(_shard_counts(probes, entries, F.lit(1) if weight is None else weight))
-    tiles, work = shards.agg(F.sum(F.col("probe_shards") * F.col("entry_shards")), F.sum("work")).first()
+    shards, (tiles, work) = materialize_and_measure(
+        _shard_counts(probes, entries, F.lit(1) if weight is None else weight),
+        F.sum(F.col("probe_shards") * F.col("entry_shards")),
+        F.sum("work"),
+    )
     tasks = min(tiles or 1, spark.sparkContext.defaultParallelism + int(work or 0), MAX_TASKS)
 
     def deal(rows: DataFrame, own: str, other: str) -> GroupedData:

@@ -49,6 +49,7 @@ def encoding_diagnostics(encoded: DataFrame) -> DataFrame:
     """
     varies = [F.max(name) - F.min(name) > _NOISE for name in ("potential", "avg_rating")]
     deviations = F.stddev_samp("potential") * F.stddev_samp("avg_rating")
+    correlation = F.try_divide(F.covar_samp("potential", "avg_rating"), deviations)
     default_pct = percent(F.count_if(F.col("scored_actors") == 0), F.count("*"))
     return encoded.groupBy("side").agg(
         F.count("*").alias("movie_count"),
@@ -56,7 +57,7 @@ def encoding_diagnostics(encoded: DataFrame) -> DataFrame:
         F.stddev_samp("potential").alias("std_potential"),
         F.min("potential").alias("min_potential"),
         F.max("potential").alias("max_potential"),
-        F.when(F.least(*varies), F.try_divide(F.covar_samp("potential", "avg_rating"), deviations)).alias("correlation"),
+        F.when(F.least(*varies), correlation).alias("correlation"),
         F.count_if(F.col("scored_actors") > 0).alias("covered_count"),
         default_pct.alias("default_pct"),
         (default_pct > COLLAPSED_PCT).alias("collapsed"),

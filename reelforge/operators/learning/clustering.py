@@ -24,7 +24,8 @@ def with_clusters(space: FeatureSpace, clusters: int = 8, starts: int = 10, seed
     movies = space.movies.withColumn("features", array_to_vector("scaled"))
     vectors = materialize(movies.sortWithinPartitions("movie_id").select("features"))
     runs = [
-        KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS, predictionCol="cluster_id") for start in range(starts)
+        KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
+        for start in range(starts)
     ]
     models = run_together(movies.sparkSession, *[partial(run.fit, vectors) for run in runs])
     return min(models, key=lambda model: model.summary.trainingCost).transform(movies).drop("features")
@@ -33,12 +34,15 @@ def with_clusters(space: FeatureSpace, clusters: int = 8, starts: int = 10, seed
 def cluster_profiles(clustered: DataFrame, examples: int = 4) -> DataFrame:
     """Per ``cluster_id``: size, mean rating and runtime, the commonest genre and the most-rated titles."""
     figures = clustered.groupBy("cluster_id").agg(
-        F.count("*").alias("movie_count"), F.avg("avg_rating").alias("avg_rating"), F.avg("runtime").alias("avg_runtime")
+        F.count("*").alias("movie_count"),
+        F.avg("avg_rating").alias("avg_rating"),
+        F.avg("runtime").alias("avg_runtime"),
     )
-    genre_counts = clustered.select("cluster_id", F.explode("all_genres").alias("top_genre")).groupBy("cluster_id", "top_genre").count()
+    genre_counts = clustered.withColumn("top_genre", F.explode("all_genres")).groupBy("cluster_id", "top_genre").count()
     top_genres = top_per_group(genre_counts, ["cluster_id"], [F.desc("count"), "top_genre"], 1).drop("count")
+    most_rated = [F.desc("rating_count"), "movie_id"]
     titles = (
-        top_per_group(clustered.dropna(subset="title"), ["cluster_id"], [F.desc("rating_count"), "movie_id"], examples, "place")
+        top_per_group(clustered.dropna(subset="title"), ["cluster_id"], most_rated, examples, "place")
         .groupBy("cluster_id")
         .agg(joined_by_rank("title", "place").alias("examples"))
     )

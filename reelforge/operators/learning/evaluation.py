@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.numbers import ratio_or_zero
 from reelforge.operators.core.ranking import with_running_totals
-from reelforge.runtime import materialize
+from reelforge.runtime import materialize, materialize_and_measure
 
 HIT_CUTOFF = 0.5
 
@@ -23,7 +23,12 @@ def predicts_hit(probability: str) -> Column:
 def confusion_matrix(cases: DataFrame) -> DataFrame:
     """One row with the four outcome counts, accuracy, and the precision and recall of hits."""
     hit, called = F.col("hit") == 1, predicts_hit("probability")
-    outcomes = {"true_neg": ~hit & ~called, "false_pos": ~hit & called, "false_neg": hit & ~called, "true_pos": hit & called}
+    outcomes = {
+        "true_neg": ~hit & ~called,
+        "false_pos": ~hit & called,
+        "false_neg": hit & ~called,
+        "true_pos": hit & called,
+    }
     return cases.agg(
         *[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()],
         ratio_or_zero(F.count_if(hit == called), F.count("*")).alias("accuracy"),
@@ -43,20 +48,23 @@ def classification_report(cases: DataFrame) -> DataFrame:
     flop, flops = scores("true_neg", "false_neg", "false_pos")
     hit, hits = scores("true_pos", "false_pos", "false_neg")
     pairs = list(zip(flop, hit, strict=True))
+    plain = [(of_flops + of_hits) / 2 for of_flops, of_hits in pairs]
+    weighted = [ratio_or_zero(of_flops * flops + of_hits * hits, flops + hits) for of_flops, of_hits in pairs]
     lines = [
         ("FLOP", *flop, flops),
         ("HIT", *hit, hits),
-        ("macro avg", *[(of_flops + of_hits) / 2 for of_flops, of_hits in pairs], flops + hits),
-        ("weighted avg", *[ratio_or_zero(of_flops * flops + of_hits * hits, flops + hits) for of_flops, of_hits in pairs], flops + hits),
+        ("macro avg", *plain, flops + hits),
+        ("weighted avg", *weighted, flops + hits),
     ]
     report = F.stack(F.lit(len(lines)), *[F.lit(value) for line in lines for value in line])
-    return confusion_matrix(cases).select(report.alias("class_name", "precision_score", "recall_score", "f1_score", "support"))
+    columns = ["class_name", "precision_score", "recall_score", "f1_score", "support"]
+    return confusion_matrix(cases).select(report.alias(*columns))
 
 
 def _by_threshold(cases: DataFrame) -> DataFrame:
     """The hits and flops at each distinct probability."""
     counts = [F.count_if(F.col("hit") == 1).alias("hits"), F.count_if(F.col("hit") == 0).alias("flops")]
-    return materialize(cases.groupBy(F.col("probability").alias("threshold")).agg(*counts))
+    return cases.groupBy(F.col("probability").alias("threshold")).agg(*counts)
 
 
 def _at_or_above(steps: DataFrame) -> DataFrame:
@@ -65,8 +73,7 @@ def _at_or_above(steps: DataFrame) -> DataFrame:
 
 def roc_curve(cases: DataFrame) -> DataFrame:
     """The true and false positives, and their rates, with every distinct probability as the threshold."""
-    steps = _by_threshold(cases)
-    hits, flops = steps.agg(F.sum("hits"), F.sum("flops")).first()
+    steps, (hits, flops) = materialize_and_measure(_by_threshold(cases), F.sum("hits"), F.sum("flops"))
     return _at_or_above(steps).select(
         "threshold",
         "true_pos",
@@ -79,7 +86,7 @@ def roc_curve(cases: DataFrame) -> DataFrame:
 def roc_auc(cases: DataFrame) -> DataFrame:
     """One row with the class sizes and ``auc``, the chance that a hit outscores a flop, ties counting half."""
     beaten_pairs = F.sum(F.col("flops") * (F.col("true_pos") - F.col("hits") / 2))
-    return _at_or_above(_by_threshold(cases)).agg(
+    return _at_or_above(materialize(_by_threshold(cases))).agg(
         F.coalesce(F.sum("hits"), F.lit(0)).alias("hit_count"),
         F.coalesce(F.sum("flops"), F.lit(0)).alias("flop_count"),
         F.try_divide(beaten_pairs, F.sum("hits").cast("double") * F.sum("flops")).alias("auc"),

@@ -7,7 +7,7 @@ numbers ``avg_rating``, ``year``, ``runtime`` and ``cast_size``, and the arrays
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -50,6 +50,19 @@ def request_films(requests: DataFrame) -> DataFrame:
     )
 
 
+def as_requests(rated_enriched: DataFrame) -> DataFrame:
+    """Catalog movies as the prediction requests that would describe them, with their mean as ``user_rating``."""
+    return rated_enriched.select(
+        "movie_id",
+        title_year("title").alias("release_year"),
+        "runtime",
+        tokens("genres").alias("genres"),
+        tokens("cast_names").alias("cast_names"),
+        F.lit(None).cast("int").alias("cast_size"),
+        F.col("avg_rating").alias("user_rating"),
+    )
+
+
 class Feature(NamedTuple):
     """One position of a vector. ``source`` is the film column of a number, or the name that sets a flag."""
 
@@ -76,6 +89,10 @@ class FeatureLayout:
             *[Feature(STAR, "star_" + actor.replace(" ", "_"), actor) for actor in self.stars],
         ]
 
+    def with_first_stars(self, count: int) -> FeatureLayout:
+        """The layout cut short after so many stars. Every remaining feature keeps its position."""
+        return replace(self, stars=self.stars[:count])
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The features as a table: feature_index, family, feature and source."""
         rows = [(index, *feature) for index, feature in enumerate(self.features())]
@@ -115,12 +132,14 @@ class FeatureLayout:
         names = [(feature.family, feature.name) for feature in self.features()]
         return named if len(set(names)) == len(names) else named.distinct()
 
-
-def feature_mismatches(training: DataFrame, serving: DataFrame, key: str, tolerance: float = 1e-9) -> DataFrame:
-    """The features on which two tables of ``named_entries`` disagree, an absent flag being 0."""
-    return (
-        training.withColumnRenamed("feature_value", "training_value")
-        .join(serving.withColumnRenamed("feature_value", "serving_value"), [key, "family", "feature"], "full")
-        .fillna(0.0, ["training_value", "serving_value"])
-        .where(F.abs(F.col("training_value") - F.col("serving_value")) > tolerance)
-    )
+    def mismatches(self, training: DataFrame, serving: DataFrame, key: str, tolerance: float = 1e-9) -> DataFrame:
+        """The features on which two tables of the same films disagree, an absent flag being 0."""
+        training, serving = (
+            self.named_entries(films, key).withColumnRenamed("feature_value", name)
+            for films, name in ((training, "training_value"), (serving, "serving_value"))
+        )
+        return (
+            training.join(serving, [key, "family", "feature"], "full")
+            .fillna(0.0, ["training_value", "serving_value"])
+            .where(F.abs(F.col("training_value") - F.col("serving_value")) > tolerance)
+        )

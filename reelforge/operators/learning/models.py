@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import zip_longest
 from typing import ClassVar, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,7 +19,7 @@ from reelforge.operators.core.ranking import top_overall
 from reelforge.operators.learning.features import GENRE, STAR, VECTOR, FeatureLayout
 from reelforge.operators.learning.training_data import TrainingData
 from reelforge.operators.ratings.labels import Thresholds, hit_thresholds, label_hits
-from reelforge.runtime import local_table, materialize, run_together
+from reelforge.runtime import local_table, materialize, run_together, stored_size
 from reelforge.sources import files
 
 _MANIFEST, _LOOKUP = "model.json", "lookup.parquet"
@@ -28,7 +29,10 @@ _SMALL_PARTITION, _LARGE_PARTITION, _SMALL_PARTITIONS = 2_000, 50_000, 8
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size and learning settings of a boosted ensemble."""
+    """The size and learning settings of a boosted ensemble.
+
+    A leaf must hold at least ``min_leaf_rows`` cases, and at least ``min_leaf_share`` of all cases.
+    """
 
     trees: int
     depth: int
@@ -36,8 +40,17 @@ class TreeSettings:
     row_share: float = 0.8
     features_per_split: str = "sqrt"
     min_leaf_rows: int = 1
+    min_leaf_share: float = 0.0
     seed: int = 42
 
+    def smallest_leaf(self, cases: int) -> float:
+        """The fewest of so many cases that a leaf may hold.
+
+        No tree can split on a star with fewer films than that. MLlib pays for every feature of every
+        case at each level, so training vectors leave those stars out.
+        """
+        return max(self.min_leaf_rows, self.min_leaf_share * self.row_share * cases)
+
     def as_params(self) -> dict:
         """The settings under MLlib's names."""
         return {
@@ -47,10 +60,16 @@ class TreeSettings:
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": self.features_per_split,
             "minInstancesPerNode": self.min_leaf_rows,
+            "minWeightFractionPerNode": self.min_leaf_share,
             "seed": self.seed,
         }
 
 
+def _compact(trees: int, depth: int, rate: float) -> TreeSettings:
+    """With so few trees, each one sees all cases and features, and large leaves guard against noise."""
+    return TreeSettings(trees, depth, rate, 1.0, "all", min_leaf_rows=8, min_leaf_share=0.004)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Fitted trees with the layout of their vectors, kept together in the folder ``NAME``."""
@@ -68,9 +87,10 @@ class TreeModel:
         """Save the model, and a title lookup table if given. It counts as saved only once all parts are."""
         manifest = files.child(model_dir, self.NAME, _MANIFEST)
         files.write_json(spark, manifest, {})
-        self.trees.write().overwrite().save(files.child(model_dir, self.NAME, "trees"))
+        writes = [partial(self.trees.write().overwrite().save, files.child(model_dir, self.NAME, "trees"))]
         if lookup is not None:
-            files.write_parquet(lookup, files.child(model_dir, self.NAME, _LOOKUP))
+            writes.append(partial(files.write_parquet, lookup, files.child(model_dir, self.NAME, _LOOKUP)))
+        run_together(spark, *writes)
         files.write_json(spark, manifest, {"layout": asdict(self.layout), "thresholds": self.thresholds})
 
     @classmethod
@@ -100,10 +120,16 @@ class TreeModel:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every feature's share of the improvement that the splits achieve: family, feature and importance."""
         shares = self.trees.featureImportances.toArray().tolist()
-        rows = [(each.family, each.name, share) for each, share in zip(self.layout.features(), shares, strict=True)]
+        features = zip_longest(self.layout.features(), shares, fillvalue=0.0)
+        rows = [(feature.family, feature.name, share) for feature, share in features]
         by_position = local_table(spark, rows, "family string, feature string, importance double")
         return by_position.groupBy("family", "feature").agg(F.sum("importance").alias("importance"))
 
+    def _with_vectors(self, films: DataFrame) -> DataFrame:
+        """Add the vectors as far as the trees read them."""
+        left_out = len(self.layout.features()) - self.trees.numFeatures
+        return self.layout.with_first_stars(len(self.layout.stars) - left_out).with_vectors(films)
+
 
 class HitClassifier(TreeModel):
     """Predicts whether a film is a hit."""
@@ -112,23 +138,27 @@ class HitClassifier(TreeModel):
     TREES = GBTClassificationModel
     PRESETS = {
         "full": TreeSettings(trees=1000, depth=9, rate=0.05),
-        "compact": TreeSettings(trees=6, depth=4, rate=0.3, row_share=1.0, features_per_split="all", min_leaf_rows=8),
+        "compact": _compact(trees=6, depth=4, rate=0.3),
     }
 
     @classmethod
     def fit(cls, training: TrainingData, settings: TreeSettings) -> Self:
         """Learn the labels that the training side's own medians give it."""
-        vocabulary, thresholds = run_together(
-            training.films.sparkSession, training.vocabulary, partial(hit_thresholds, training.train_stats)
+        vocabulary, cases, thresholds = run_together(
+            training.films.sparkSession,
+            training.vocabulary,
+            partial(_arranged_cases, training),
+            partial(hit_thresholds, training.train_stats),
         )
         layout = vocabulary.classifier_layout()
-        examples = _examples(label_hits(training.train_cases(), thresholds), layout, "hit")
+        stars = vocabulary.actors_in(settings.smallest_leaf(stored_size(cases).rows))
+        examples = _examples(label_hits(cases, thresholds), layout.with_first_stars(stars), "hit")
         return cls(GBTClassifier(**settings.as_params()).fit(examples), layout, thresholds)
 
     def score(self, films: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of a hit."""
         outputs = {self.trees.probabilityCol: "_chances", self.trees.rawPredictionCol: "", self.trees.predictionCol: ""}
-        scored = self.trees.transform(self.layout.with_vectors(films), outputs)
+        scored = self.trees.transform(self._with_vectors(films), outputs)
         return scored.withColumn("probability", vector_to_array("_chances")[1]).drop("_chances", VECTOR)
 
 
@@ -139,30 +169,38 @@ class RatingRegressor(TreeModel):
     TREES = GBTRegressionModel
     PRESETS = {
         "full": TreeSettings(trees=2000, depth=6, rate=0.01, min_leaf_rows=4),
-        "compact": TreeSettings(trees=8, depth=3, rate=0.5, row_share=1.0, features_per_split="all", min_leaf_rows=8),
+        "compact": _compact(trees=8, depth=3, rate=0.5),
     }
 
     @classmethod
     def fit(cls, training: TrainingData, settings: TreeSettings) -> Self:
         """Learn the training side's mean ratings under squared loss."""
-        layout = training.vocabulary().regressor_layout()
-        examples = _examples(training.train_cases(), layout, "avg_rating")
+        spark = training.films.sparkSession
+        vocabulary, cases = run_together(spark, training.vocabulary, partial(_arranged_cases, training))
+        layout = vocabulary.regressor_layout()
+        stars = vocabulary.actors_in(settings.smallest_leaf(stored_size(cases).rows))
+        examples = _examples(cases, layout.with_first_stars(stars), "avg_rating")
         return cls(GBTRegressor(**settings.as_params()).fit(examples), layout)
 
     def score(self, films: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, unclipped and unrounded."""
         outputs = {self.trees.predictionCol: "predicted_rating"}
-        return self.trees.transform(self.layout.with_vectors(films), outputs).drop(VECTOR)
+        return self.trees.transform(self._with_vectors(films), outputs).drop(VECTOR)
 
 
-def _examples(cases: DataFrame, layout: FeatureLayout, label: str) -> DataFrame:
-    """Stored vectors and labels, arranged by the data alone so that the same cases give the same trees."""
-    size = cases.count()
-    if not size:
+def _arranged_cases(training: TrainingData) -> DataFrame:
+    """The stored training cases, arranged by the data alone so that the same cases give the same trees."""
+    size = stored_size(training.train_stats).rows
+    partitions = max(min(math.ceil(size / _SMALL_PARTITION), _SMALL_PARTITIONS), math.ceil(size / _LARGE_PARTITION), 1)
+    cases = materialize(training.train_cases().repartition(partitions, "movie_id").sortWithinPartitions("movie_id"))
+    if not stored_size(cases).rows:
         raise MissingInputError("No movie of the catalog is rated, so there is nothing to train on.")
-    partitions = max(min(math.ceil(size / _SMALL_PARTITION), _SMALL_PARTITIONS), math.ceil(size / _LARGE_PARTITION))
-    arranged = cases.repartition(partitions, "movie_id").sortWithinPartitions("movie_id")
-    return materialize(layout.with_vectors(arranged).select(VECTOR, F.col(label).cast("double").alias("label")))
+    return cases
+
+
+def _examples(cases: DataFrame, layout: FeatureLayout, label: str) -> DataFrame:
+    """Vectors and labels, stored because MLlib reads them several times before the first tree."""
+    return materialize(layout.with_vectors(cases).select(VECTOR, F.col(label).cast("double").alias("label")))
 
 
 def top_features(importances: DataFrame, k: int = 10) -> DataFrame:

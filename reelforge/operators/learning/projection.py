@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.learning.spaces import FeatureSpace
 from reelforge.operators.ratings.splits import draw
-from reelforge.runtime import local_table, materialize, run_together
+from reelforge.runtime import local_table, materialize, run_together, stored_size
 
 COMPONENTS = 2
 
@@ -28,14 +28,15 @@ class PrincipalAxes:
 
     @classmethod
     def fit(cls, space: FeatureSpace) -> PrincipalAxes:
-        """Fit on every movie. Each axis points the way of its largest loading, so that maps do not flip between runs."""
+        """Fit on every movie. Each axis points the way of its largest loading, so that maps never flip."""
         loadings = np.zeros((COMPONENTS, len(space.names)))
         varying = np.flatnonzero(space.varies).tolist()
         if not varying:
             return cls(space.names, loadings[0], loadings, [None] * COMPONENTS)
 
         scaled = [F.col("scaled")[position] for position in range(len(space.names))]
-        vectors = space.movies.select(array_to_vector(F.array(*[scaled[position] for position in varying])).alias("vector"))
+        vector = array_to_vector(F.array(*[scaled[position] for position in varying]))
+        vectors = space.movies.select(vector.alias("vector"))
         model, centre = run_together(
             vectors.sparkSession,
             lambda: PCA(k=min(COMPONENTS, len(varying)), inputCol="vector").fit(vectors),
@@ -50,8 +51,9 @@ class PrincipalAxes:
         """Add the coordinates ``pca_1`` and ``pca_2`` of the centred ``scaled`` array. MLlib would not centre."""
         coordinates = {}
         for number, axis in enumerate(self.loadings, start=1):
-            terms = [F.col("scaled")[position] * weight for position, weight in enumerate(axis.tolist())]
-            coordinates[f"pca_{number}"] = F.aggregate(F.array(*terms), F.lit(-float(axis @ self.centre)), lambda a, b: a + b)
+            terms = F.zip_with("scaled", F.lit(axis.tolist()), lambda value, weight: value * weight)
+            origin = F.lit(-float(axis @ self.centre))
+            coordinates[f"pca_{number}"] = F.aggregate(terms, origin, lambda total, term: total + term)
         return movies.withColumns(coordinates)
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -67,7 +69,7 @@ class PrincipalAxes:
 def map_sample(movies: DataFrame, size: int = 3000, seed: int = 42) -> DataFrame:
     """At most ``size`` movies with their ``stratum``: all if they fit, else half most-rated and half at random."""
     movies = materialize(movies)
-    if movies.count() <= size:
+    if stored_size(movies).rows <= size:
         return movies.withColumn("stratum", F.lit("all"))
     popular = movies.orderBy(F.desc("rating_count"), "movie_id").limit(size // 2)
     others = movies.join(F.broadcast(popular.select("movie_id")), "movie_id", "left_anti")

@@ -51,11 +51,12 @@ def predict_hits(requests: DataFrame, classifier: HitClassifier, regressor: Rati
     films = request_films(requests)
     rated = regressor.score(films) if regressor else films.withColumn("predicted_rating", F.lit(NEUTRAL_RATING))
     scored = classifier.score(rated.withColumn("avg_rating", F.coalesce("user_rating", _on_scale())))
+    source = F.when(F.col("user_rating").isNotNull(), "user").otherwise("model" if regressor else "default")
     return scored.withColumns(
         {
             "cast_size": F.col("cast_size").cast("int"),
             "predicted_rating": F.bround(_on_scale(), 1),
-            "rating_source": F.when(F.col("user_rating").isNotNull(), "user").otherwise("model" if regressor else "default"),
+            "rating_source": source,
             "used_rating": F.col("avg_rating"),
             "prediction": _verdict(),
             "confidence": F.bround(100 * F.greatest("probability", 1 - F.col("probability")), 1),

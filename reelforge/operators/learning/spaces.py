@@ -56,7 +56,8 @@ def scaled_space(
     MLlib's scalers differ: they put a constant feature at 0.5 and divide by the sample deviation.
     """
     values = [*numbers.values(), *[F.array_contains("all_genres", genre) for genre in genres.values()]]
-    raw = materialize(spread(movies, "movie_id").withColumn("raw", F.array(*[value.cast("double") for value in values])))
+    vector = F.array(*[value.cast("double") for value in values])
+    raw = materialize(spread(movies, "movie_id").withColumn("raw", vector))
     found = (
         raw.select(F.posexplode("raw").alias("position", "value"))
         .groupBy("position")
@@ -106,4 +107,5 @@ def projection_space(enriched: DataFrame, ratings: DataFrame | None) -> FeatureS
     )
     numbers = {name: F.col(name) for name in ("avg_rating", "runtime", "year")}
     numbers["log_rating_count"] = F.log1p("rating_count")
-    return scaled_space(filled, numbers, {f"genre_{row.genre}": row.genre for row in sorted(common)}, standard_scaling())
+    flags = {f"genre_{row.genre}": row.genre for row in sorted(common)}
+    return scaled_space(filled, numbers, flags, standard_scaling())

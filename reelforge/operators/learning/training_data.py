@@ -24,23 +24,27 @@ REGRESSOR_STARS = 1000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The genres of the training cases, and the catalog's most frequent actors if it has casts."""
+    """The genres of the training cases and, if the catalog has casts, its top actors with their appearances."""
 
     genres: list[str]
-    actors: list[str] | None
+    actors: dict[str, int] | None
 
     def classifier_layout(self) -> FeatureLayout:
         """The mean rating is a feature as well as half of the label, so test scores are optimistic."""
         return self._layout(["avg_rating", "year"], CLASSIFIER_STARS)
 
     def regressor_layout(self) -> FeatureLayout:
-        """Metadata only: nothing that is known just after release."""
+        """Metadata only: no figure that takes a release to know."""
         return self._layout(["year"], REGRESSOR_STARS)
 
+    def actors_in(self, films: float) -> int:
+        """How many of the top actors appear in at least so many films."""
+        return sum(appearances >= films for appearances in (self.actors or {}).values())
+
     def _layout(self, leading: list[str], stars: int) -> FeatureLayout:
         if self.actors is None:
             return FeatureLayout(leading, self.genres, [], [])
-        return FeatureLayout(leading, self.genres, ["runtime", "cast_size"], self.actors[:stars])
+        return FeatureLayout(leading, self.genres, ["runtime", "cast_size"], list(self.actors)[:stars])
 
 
 @dataclass(frozen=True)
@@ -79,10 +83,11 @@ class TrainingData:
     def vocabulary(self) -> Vocabulary:
         """Find the genres and actors that become flags."""
 
-        def actors() -> list[str] | None:
+        def actors() -> dict[str, int] | None:
             if "cast_list" not in self.films.columns:
                 return None
-            return [row.actor for row in sorted(frequent_actors(self.films, "cast_list", REGRESSOR_STARS).collect())]
+            ranked = sorted(frequent_actors(self.films, "cast_list", REGRESSOR_STARS).collect())
+            return {row.actor: row.appearances for row in ranked}
 
         genres = partial(genre_vocabulary, self.train_cases(), "genre_list")
         return Vocabulary(*run_together(self.films.sparkSession, genres, actors))
@@ -96,7 +101,8 @@ class TrainingData:
         preferred = self.preferred_titles().select("side", "movie_id", F.lit(True).alias("preferred"))
         return (
             self.cases()
-            .select("side", "movie_id", "title", F.col("year").alias("filled_year"), "genres", "avg_rating", "rating_count")
+            .withColumnRenamed("year", "filled_year")
+            .select("side", "movie_id", "title", "filled_year", "genres", "avg_rating", "rating_count")
             .join(preferred, ["side", "movie_id"], "left")
             .fillna({"preferred": False})
         )

@@ -92,15 +92,14 @@ def _check_share(share: float) -> None:
         raise JobError(f"A share must lie between 0 and 1, not {share}.")
 
 
-def split_quality(train: DataFrame, test: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row comparing the sides: sizes, mean ratings, and the users and movies that they share.
+def split_quality(split: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row comparing each ``side`` of the ratings: sizes, mean ratings, and the users and movies that they share.
 
     One pass groups the ratings by user and by movie at once; all figures follow from those groups.
     """
     on_side = {side: F.col("side") == side for side in (TRAIN, TEST)}
     groups = (
-        stack_sides(train, test)
-        .select("side", "rating", F.posexplode(F.array("user_id", "movie_id")).alias("kind", "id"))
+        split.select("side", "rating", F.posexplode(F.array("user_id", "movie_id")).alias("kind", "id"))
         .groupBy("kind", "id")
         .agg(
             *[F.count_if(here).alias(f"{side}_rows") for side, here in on_side.items()],

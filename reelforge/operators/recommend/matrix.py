@@ -6,16 +6,15 @@ import logging
 from dataclasses import dataclass, fields
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.core.joins import lookup_join
+from reelforge.operators.core.joins import fits_broadcast, lookup_join
 from reelforge.operators.core.ranking import with_row_number
 from reelforge.operators.ratings.statistics import popularity
 from reelforge.runtime import materialize, run_together
 from reelforge.sources import files
+from reelforge.sources.growing import MergedTable
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +33,13 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 
 def add_cells(cells: DataFrame) -> DataFrame:
     """Add up cells of the same movie and user."""
-    return cells.groupBy("movie_id", "user_id").agg(*[F.sum(name).alias(name) for name in ("rating_sum", "rating_count")])
+    totals = [F.sum(name).alias(name) for name in ("rating_sum", "rating_count")]
+    return cells.groupBy("movie_id", "user_id").agg(*totals)
+
+
+def live_cells(spark: SparkSession, folder: str) -> MergedTable:
+    """The table ``rating_cells`` that a stream keeps up to date, in which the cells of all batches add up."""
+    return MergedTable(spark, files.child(folder, "rating_cells"), CELL_SCHEMA, add_cells)
 
 
 def movie_vectors(cells: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def movie_vectors(cells: DataFrame) -> DataFrame:
 
 def most_rated(ratings: DataFrame, k: int) -> DataFrame:
     """The ``k`` movies with the most rating rows, and that ``popularity``."""
-    return materialize(popularity(ratings).orderBy(F.desc("popularity"), "movie_id").limit(k))
+    return popularity(ratings).orderBy(F.desc("popularity"), "movie_id").limit(k)
 
 
 @dataclass(frozen=True)
@@ -59,9 +64,9 @@ class RatingMatrix:
     movies: DataFrame
 
     @staticmethod
-    def of(ratings: DataFrame) -> RatingMatrix:
-        """Build the matrix in one pass over the ratings."""
-        cells = materialize(rating_cells(ratings))
+    def of(cells: DataFrame) -> RatingMatrix:
+        """Store ``rating_cells`` and summarise them by movie."""
+        cells = materialize(cells)
         return RatingMatrix(cells, materialize(movie_vectors(cells)))
 
 
@@ -77,17 +82,19 @@ class RecommenderStore(RatingMatrix):
         """Write a store to ``folder`` and return it as saved. It counts as complete only once all parts are."""
         spark = ratings.sparkSession
         cells = materialize(rating_cells(ratings))
+        user_ids = cells.select("user_id").distinct()
         movies, users = run_together(
             spark,
             lambda: materialize(with_row_number(movie_vectors(cells), ["movie_id"], "movie_index", start=0)),
-            lambda: materialize(with_row_number(cells.select("user_id").distinct(), ["user_id"], "user_index", start=0)),
+            lambda: materialize(with_row_number(user_ids, ["user_id"], "user_index", start=0)),
         )
         indexed = lookup_join(cells, movies.select("movie_id", "movie_index", "voters"), "movie_id")
-        tables = cls(lookup_join(indexed, users, "user_id"), movies, users, catalog.select("movie_id", "title"))
+        indexed = lookup_join(indexed, users, "user_id", costly=not fits_broadcast(movies))
+        tables = cls(indexed, movies, users, catalog.select("movie_id", "title"))
 
         files.write_json(spark, files.child(folder, _MANIFEST), {"complete": False})
-        writes = [partial(files.write_parquet, getattr(tables, name), path) for name, path in cls._paths(folder).items()]
-        saved = cls(*run_together(spark, *writes))
+        parts = {path: getattr(tables, name) for name, path in cls._paths(folder).items()}
+        saved = cls(*run_together(spark, *[partial(files.write_parquet, rows, path) for path, rows in parts.items()]))
         files.write_json(spark, files.child(folder, _MANIFEST), {"complete": True})
         return saved
 
@@ -99,7 +106,7 @@ class RecommenderStore(RatingMatrix):
             if files.exists(spark, manifest) and files.read_json(spark, manifest)["complete"]:
                 # Merging schemas opens the footer of every file, and so finds a damaged one now.
                 return cls(*[spark.read.parquet(path, mergeSchema=True) for path in cls._paths(folder).values()])
-        except (PySparkException, Py4JJavaError, ValueError, KeyError) as error:
+        except (*files.READ_ERRORS, ValueError, KeyError) as error:
             log.warning("The recommender store in %s is unreadable (%s).", folder, type(error).__name__)
         return None
 

@@ -1,7 +1,8 @@
 """Regular expression matching between many typed patterns and many titles.
 
 Most patterns hold a run of plain text that any match must contain. Those runs go through the
-substring join, and the expression is tried only on the titles that it returns.
+substring join, and the expression is tried only on the titles that it returns. The few patterns
+without such a run, like ``^.{3}$``, are tried on every title, tile by tile.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from reelforge.operators.core.joins import lookup_join
 from reelforge.operators.core.tiles import search_in_tiles
 from reelforge.operators.search.substring import containing_texts, distinct_titles, summarise_matches
-from reelforge.runtime import materialize, run_together, ship_with_tasks
+from reelforge.runtime import materialize, materialize_and_measure, run_together, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -62,7 +63,8 @@ def _scan_tile(patterns: pd.DataFrame, titles: pd.DataFrame, k: int) -> pd.DataF
 
 def _folded(text: Column | str) -> Column:
     """A case folding at least as coarse as the one that matching uses, so that the join loses nothing."""
-    return F.replace(F.upper(F.lower(text)), F.lit("\N{COMBINING DOT ABOVE}"), F.lit(""))
+    # Spark would simplify a direct upper(lower(text)) to upper(text), which differs for some letters.
+    return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}"), F.lit("")))
 
 
 def required_literals(pattern: Column) -> Column:
@@ -86,19 +88,21 @@ def pattern_matches(patterns: DataFrame, movies: DataFrame, k: int) -> DataFrame
 
     Patterns have Python's syntax and are searched for anywhere in the title, ignoring case.
     """
-    checked = patterns.select(
+    checked = spread(patterns, "pattern").select(
         "pattern",
         F.pandas_udf(_are_valid, "boolean")("pattern").alias("is_valid"),
         required_literals(F.col("pattern")).alias("literals"),
     )
-    checked, titles = run_together(
-        movies.sparkSession, partial(materialize, checked), partial(materialize, distinct_titles(movies, F.col("title"), k))
+    unanchored = F.array_contains("literals", "")
+    (checked, (unanchored_count,)), titles = run_together(
+        movies.sparkSession,
+        partial(materialize_and_measure, checked, F.count_if(F.col("is_valid") & unanchored)),
+        partial(materialize, distinct_titles(movies, F.col("title"), k)),
     )
     valid = checked.where("is_valid")
-    unanchored = F.array_contains("literals", "")
     matches = _anchored_matches(valid.where(~unanchored), titles)
 
-    if not valid.where(unanchored).isEmpty():
+    if unanchored_count:
         everything = F.lit(0).alias("group")
         scanned = search_in_tiles(
             valid.where(unanchored).select(everything, "pattern"),
@@ -106,14 +110,16 @@ def pattern_matches(patterns: DataFrame, movies: DataFrame, k: int) -> DataFrame
             partial(_scan_tile, k=k),
             "pattern string, movie_id long, copies long, ids array<long>",
         )
-        matches = matches.unionByName(materialize(scanned))
-    return checked.drop("literals").join(summarise_matches(matches, "pattern", k), "pattern", "left")
+        matches = matches.unionByName(scanned)
+    summaries = summarise_matches(materialize(matches), "pattern", k)
+    return checked.drop("literals").join(summaries.hint("merge"), "pattern", "left")
 
 
 def _anchored_matches(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     by_literal = patterns.select("pattern", "literals", F.explode("literals").alias("query_key"))
     texts = titles.withColumns({"title": F.col("text"), "text": _folded("text")})
-    candidates = lookup_join(containing_texts(by_literal.select("query_key").distinct(), texts), by_literal, "query_key")
+    with_literal = containing_texts(by_literal.select("query_key").distinct(), texts)
+    candidates = lookup_join(with_literal, by_literal, "query_key", costly=True)
     # A title with several of a pattern's literals counts once, under the first.
     first_present = F.get(F.filter("literals", lambda literal: F.col("text").contains(literal)), 0)
     return (

@@ -6,6 +6,8 @@ that everybody asks for costs no more than any other.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,27 @@ from reelforge.functions.text import clean_title, search_key, title_year, trimme
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
 from reelforge.operators.catalog.provider import flatten_details, typed_query_hits, with_details
 from reelforge.operators.core.joins import lookup_join
-from reelforge.operators.core.ranking import top_per_group
-from reelforge.operators.search.fuzzy import closest_titles
+from reelforge.operators.core.ranking import Order, top_per_group
+from reelforge.operators.search.fuzzy import clean_titles, closest_movies
 from reelforge.operators.search.patterns import pattern_matches
-from reelforge.operators.search.substring import containing_texts, distinct_titles, first_matches, summarise_matches
-from reelforge.runtime import materialize
+from reelforge.operators.search.substring import (
+    containing_texts,
+    distinct_titles,
+    first_matches,
+    searchable,
+    summarise_matches,
+)
+from reelforge.runtime import materialize, materialize_all, run_together
 
 LOCAL, PROVIDER = "local", "provider"
 # With this many substring matches, no fuzzy ones are offered.
 ENOUGH_MATCHES = 3
 # Sources disagree by this much about the year of the same film.
 YEAR_TOLERANCE = 1
+# A lookup considers this many of the provider's hits.
 LOOKUP_HITS = 10
+# An actor request gets this many movies.
+ACTOR_MOVIES = 5
 
 
 def title_requests(requests: DataFrame) -> DataFrame:
@@ -43,8 +54,13 @@ def _with_query(requests: DataFrame) -> DataFrame:
 
 
 def distinct_queries(requests: DataFrame) -> DataFrame:
-    """The stored table of the requests' distinct ``query_key`` values."""
-    return materialize(requests.select("query_key").distinct())
+    """The requests' distinct ``query_key`` values."""
+    return requests.select("query_key").distinct()
+
+
+def _first_containing(queries: DataFrame, movies: DataFrame, column: str, order: Order, k: int) -> DataFrame:
+    """Each query's first ``k`` movies whose ``column`` contains it, ignoring case."""
+    return first_matches(queries, searchable(movies, F.lower(column), order, k), order, k)
 
 
 def answer_lists(requests: DataFrame, lists: DataFrame, rank: str, *columns: str) -> DataFrame:
@@ -76,36 +92,67 @@ def count_pattern_matches(requests: DataFrame, movies: DataFrame, k: int = 5) ->
     return found.select("request_id", "is_valid", *_match_figures())
 
 
-def best_movies_by_actor(requests: DataFrame, rated_enriched: DataFrame, k: int = 5) -> DataFrame:
-    """For each actor request, the ``k`` best-rated movies whose cast text contains the query."""
+def _best_rated() -> Order:
+    return [F.desc("avg_rating"), "movie_id"]
+
+
+def cast_texts(rated_enriched: DataFrame, k: int = ACTOR_MOVIES) -> DataFrame:
+    """The enriched movies ``searchable`` by their whole lowercased cast text, so that parts of names match."""
     movies = rated_enriched.select("movie_id", "title", "cast_names", "avg_rating")
-    best = first_matches(distinct_queries(requests), movies, "cast_names", [F.desc("avg_rating"), "movie_id"], k)
+    return searchable(movies, F.lower("cast_names"), _best_rated(), k).drop("cast_names")
+
+
+def best_movies_by_actor(requests: DataFrame, casts: DataFrame, k: int = ACTOR_MOVIES) -> DataFrame:
+    """For each actor request, the ``k`` best-rated movies among the ``cast_texts`` that contain the query."""
+    best = first_matches(distinct_queries(requests), casts, _best_rated(), k)
     return answer_lists(requests, best, "rec_rank", "movie_id", "title", "avg_rating")
 
 
 def most_rated_matches(requests: DataFrame, titles: DataFrame, k: int, *columns: str) -> DataFrame:
     """For each title request, the ``columns`` of the ``k`` most-rated movies whose title contains the query."""
     movies = titles.select(*dict.fromkeys(["movie_id", "title", "rating_count", *columns]))
-    best = first_matches(distinct_queries(requests), movies, "title", [F.desc("rating_count"), "movie_id"], k)
+    best = _first_containing(distinct_queries(requests), movies, "title", [F.desc("rating_count"), "movie_id"], k)
     return answer_lists(requests, best, "list_rank", *columns)
 
 
-def local_candidates(queries: DataFrame, movies: DataFrame, k: int, enough: int = ENOUGH_MATCHES) -> DataFrame:
-    """Up to ``k`` movies per query: substring matches, then fuzzy ones if there are fewer than ``enough``."""
-    titles = movies.select("movie_id", "title")
-    literal = materialize(first_matches(queries, titles, "title", ["movie_id"], k))
-    short = queries.join(literal.where(F.col("place") == min(enough, k)), "query_key", "left_anti")
-    fuzzy = closest_titles(short, titles, k).drop("score").join(literal, ["query_key", "movie_id"], "left_anti")
-    both = literal.withColumn("matched_by", F.lit("substring")).unionByName(
-        fuzzy.withColumns({"matched_by": F.lit("fuzzy"), "place": F.col("place") + k})
-    )
-    return top_per_group(both, ["query_key"], ["place"], k, "place")
+class TitleIndex(NamedTuple):
+    """The catalog by whole and by clean title, for searches that list up to ``k`` movies."""
+
+    whole: DataFrame
+    clean: DataFrame
+    k: int
+
+    @classmethod
+    def of(cls, movies: DataFrame, k: int = 1) -> TitleIndex:
+        """An index that is computed when it is searched."""
+        titles = movies.select("movie_id", "title")
+        return cls(searchable(titles, F.lower("title"), ["movie_id"], k), clean_titles(titles, k), k)
+
+    def stored(self) -> TitleIndex:
+        """The index computed now, for searching it many times."""
+        return TitleIndex(*materialize_all(self.whole, self.clean), self.k)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """Each query's substring matches, followed by fuzzy ones if there are fewer than ``ENOUGH_MATCHES``."""
+        literal, clean = run_together(
+            queries.sparkSession,
+            lambda: materialize(first_matches(queries, self.whole, ["movie_id"], self.k)),
+            lambda: materialize(self.clean),
+        )
+        satisfied = literal.where(F.col("place") == min(ENOUGH_MATCHES, self.k))
+        fuzzy = closest_movies(queries.join(satisfied.hint("merge"), "query_key", "left_anti"), clean, self.k)
+        both = literal.withColumn("matched_by", F.lit("substring")).unionByName(
+            fuzzy.drop("score").withColumns({"matched_by": F.lit("fuzzy"), "place": F.col("place") + self.k})
+        )
+        # A query has at most 2k rows here, so one shuffle serves both windows.
+        once = top_per_group(both.repartition("query_key"), ["query_key", "movie_id"], ["place"], 1)
+        return top_per_group(once, ["query_key"], ["place"], self.k, "place")
 
 
 def candidates(requests: DataFrame, movies: DataFrame, hits: DataFrame, k: int = 5) -> DataFrame:
     """For each title request, up to ``k`` catalog titles and then up to ``k`` provider titles to pick from."""
-    queries = distinct_queries(requests)
-    local = local_candidates(queries, movies, k).select(
+    queries = materialize(distinct_queries(requests))
+    local = TitleIndex.of(movies, k).search(queries).select(
         "query_key",
         "place",
         F.lit(LOCAL).alias("source"),
@@ -125,7 +172,7 @@ def candidates(requests: DataFrame, movies: DataFrame, hits: DataFrame, k: int =
     return answer_lists(requests, lists, "list_rank", "source", "candidate_id", "title", "release_year")
 
 
-def resolve(requests: DataFrame, movies: DataFrame, top_hits: DataFrame) -> DataFrame:
+def resolve(requests: DataFrame, titles: TitleIndex, top_hits: DataFrame) -> DataFrame:
     """Resolve each title request to one movie or provider id, and say in ``matched_by`` how.
 
     A person's selection wins; then come the first substring match, the best fuzzy match, and the
@@ -139,10 +186,10 @@ def resolve(requests: DataFrame, movies: DataFrame, top_hits: DataFrame) -> Data
         F.when(F.col("selected_movie_id").isNull(), F.col("selected_provider_id")).alias("provider_id"),
     )
     typed = requests.where(~picked).select("request_id", "query_key")
-    queries = distinct_queries(typed)
-    local = local_candidates(queries, movies, 1).select("query_key", "matched_by", "movie_id")
-    provider = queries.join(top_hits, "query_key").select("query_key", F.lit(PROVIDER).alias("matched_by"), "provider_id")
-    options = local.unionByName(provider, allowMissingColumns=True)
+    queries = materialize(distinct_queries(typed))
+    local = titles.search(queries).where(F.col("place") == 1).select("query_key", "matched_by", "movie_id")
+    provider = top_hits.select("query_key", F.lit(PROVIDER).alias("matched_by"), "provider_id")
+    options = local.unionByName(queries.join(provider, "query_key"), allowMissingColumns=True)
     answers = top_per_group(options, ["query_key"], [F.asc_nulls_last("movie_id")], 1)
     found = lookup_join(typed, answers, "query_key", "left").fillna({"matched_by": "none"})
     return selected.unionByName(found.drop("query_key"))
@@ -156,7 +203,7 @@ def federated_results(requests: DataFrame, rated_enriched: DataFrame, hits: Data
     """For each title request, ``k`` enriched matches and then those of ``k`` provider hits that repeat nothing."""
     queries = distinct_queries(requests)
     movies = rated_enriched.select("movie_id", "title", "avg_rating", "rating_count")
-    local = first_matches(queries, movies, "title", ["movie_id"], k).select(
+    local = _first_containing(queries, movies, "title", ["movie_id"], k).select(
         "query_key",
         "place",
         F.lit(LOCAL).alias("source"),
@@ -225,6 +272,7 @@ def look_up(requests: DataFrame, rated_enriched: DataFrame, hits: DataFrame, det
         "cast_names",
         F.col("avg_rating").alias("rating"),
     )
-    options = lookup_join(requests.select("request_id", "query_key", "query_year"), provider.unionByName(local), "query_key")
+    asked = requests.select("request_id", "query_key", "query_year")
+    options = lookup_join(asked, provider.unionByName(local), "query_key")
     fitting = options.where(F.col("query_year").isNull() | _near_year(F.col("known_year"), F.col("query_year")))
     return top_per_group(fitting, ["request_id"], ["place"], 1).drop("query_key", "query_year", "place", "known_year")

@@ -1,41 +1,40 @@
 """Substring matching between two large tables, as an equi-join.
 
-A text that contains a query also contains every piece of it. Each query is therefore anchored on
-its rarest piece, texts are cut into pieces, and only texts that have the anchor are checked.
+A text that contains a query also contains every piece of it. Each query is therefore anchored on one
+piece, texts are cut into pieces, and only texts that have the anchor are checked. The anchor is the
+piece that the fewest other queries share, so a piece of text meets few queries, and the work grows
+with the size of the texts rather than with the product of the two tables.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.core.joins import broadcast_if_small, fits_broadcast, lookup_join
+from reelforge.operators.core.joins import fits_broadcast, lookup_join
 from reelforge.operators.core.ranking import Order, top_per_group
-from reelforge.runtime import materialize, spread
+from reelforge.runtime import materialize, run_together, spread
 
-# A query uses the widest of these that it fills. Wide pieces stay rare as the catalog grows.
+# In bytes. A query uses the widest of these that it fills.
 PIECE_WIDTHS = [1, 2, 4, 8, 16]
 
 
-def _pieces(rows: DataFrame, text: str, width: Column) -> DataFrame:
-    """One row per ``start`` of a piece of ``text``, with the hash of that ``piece``."""
-    return (
-        rows.select("*", F.length(text).alias("_length"), width.alias("_width"))
-        .where(F.col("_length") >= F.col("_width"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.col("_length") - F.col("_width") + 1)))
-        .select(*rows.columns, "start", F.xxhash64(F.substr(text, "start", "_width")).alias("piece"))
-    )
+def searchable(movies: DataFrame, text: Column, order: Order, k: int) -> DataFrame:
+    """The movies that a search for ``k`` results can return, with the ``text`` to search.
 
+    Movies with the same text match the same queries, so only the first ``k`` of them can be listed.
+    ``namesake`` numbers these.
+    """
+    texts = movies.withColumn("text", text).where(F.col("text") != "")
+    return spread(top_per_group(texts, ["text"], order, k, "namesake"), "movie_id")
 
-def _anchors(queries: DataFrame, text_pieces: DataFrame) -> DataFrame:
-    """Each query's rarest ``piece`` and its ``offset``. A query with a piece that no text has drops out."""
-    widest = F.coalesce(*[F.when(F.length("query_key") >= width, width) for width in reversed(PIECE_WIDTHS)])
-    query_pieces = _pieces(queries.select("query_key"), "query_key", widest)
-    wanted = broadcast_if_small(query_pieces.select("piece").distinct())
-    frequency = text_pieces.join(wanted, "piece", "left_semi").groupBy("piece").count()
-    counted = lookup_join(query_pieces, frequency, "piece", "left")
-    rarest = top_per_group(counted, ["query_key"], [F.asc_nulls_first("count"), "start"], 1)
-    return materialize(rarest.dropna().select("query_key", "piece", (F.col("start") - 1).alias("offset")))
+
+def first_matches(queries: DataFrame, texts: DataFrame, order: Order, k: int) -> DataFrame:
+    """Each query's first ``k`` rows, numbered in ``place``, of the ``searchable`` texts that contain it."""
+    matches = containing_texts(queries, texts).drop("text", "namesake")
+    return top_per_group(matches, ["query_key"], order, k, "place")
 
 
 def containing_texts(queries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -43,45 +42,64 @@ def containing_texts(queries: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``texts`` has a unique ``movie_id``. The result has ``query_key`` and all columns of ``texts``.
     """
-    texts = materialize(spread(texts, "movie_id"))
+    anchors, texts = run_together(texts.sparkSession, partial(_anchors, queries), partial(materialize, texts))
     text_pieces = _pieces(texts, "text", F.explode(F.lit(PIECE_WIDTHS)))
-    anchors = _anchors(queries, text_pieces)
     if fits_broadcast(anchors):
         candidates = text_pieces.join(F.broadcast(anchors), "piece")
     else:
         # Only ids go through the shuffle; a text would be copied once for each of its pieces.
         places = lookup_join(text_pieces.select("movie_id", "start", "piece"), anchors, "piece")
-        candidates = lookup_join(places, texts, "movie_id")
+        candidates = lookup_join(places, texts, "movie_id", costly=True)
     # Keeping only the query's first occurrence yields each pair once, with no further shuffle.
-    first_occurrence = F.position("query_key", "text") == F.col("start") - F.col("offset")
-    return candidates.where(first_occurrence).select("query_key", *texts.columns)
+    bytes_before_query = F.expr("octet_length(substring_index(text, query_key, 1))")
+    is_first_occurrence = bytes_before_query == F.col("start") - F.col("anchor_start")
+    return candidates.where(is_first_occurrence).select("query_key", *texts.columns)
 
 
-def first_matches(queries: DataFrame, movies: DataFrame, column: str, order: Order, k: int) -> DataFrame:
-    """Each query's first ``k`` movies, numbered in ``place``, whose ``column`` contains it, ignoring case.
+def _pieces(rows: DataFrame, text: str, width: Column) -> DataFrame:
+    """One row per ``start`` of a piece of ``text``, with the hash of that ``piece``.
 
-    Movies with the same text match the same queries, so only the first ``k`` of them are searched.
+    Pieces are cut from the UTF-8 bytes. Cutting characters would rescan the text for each of them.
     """
-    texts = top_per_group(movies.withColumn("text", F.lower(column)).dropna(subset="text"), ["text"], order, k)
-    return top_per_group(containing_texts(queries, texts).drop("text"), ["query_key"], order, k, "place")
+    last_start = F.length("_bytes") - F.col("_width") + 1
+    piece = F.substring("_bytes", F.col("start"), F.col("_width"))
+    return (
+        rows.select("*", F.col(text).cast("binary").alias("_bytes"), width.alias("_width"))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(*rows.columns, "start", F.xxhash64(piece).alias("piece"))
+    )
+
+
+def _anchors(queries: DataFrame) -> DataFrame:
+    """The stored table of each query's least shared ``piece``, which begins at ``anchor_start``."""
+    widest = F.coalesce(*[F.when(F.octet_length("query_key") >= width, width) for width in reversed(PIECE_WIDTHS)])
+    pieces = _pieces(materialize(queries).select("query_key"), "query_key", widest)
+    shared = pieces.groupBy("piece").count().where(F.col("count") > 1)
+    counted = lookup_join(pieces, shared, "piece", "left")
+    rarest = top_per_group(counted, ["query_key"], [F.asc_nulls_first("count"), "start"], 1)
+    return materialize(rarest.select("query_key", "piece", F.col("start").alias("anchor_start")))
 
 
 def distinct_titles(movies: DataFrame, text: Column, k: int) -> DataFrame:
     """One row per distinct ``text``: its number of ``copies``, its ``k`` lowest ``ids`` and the lowest ``movie_id``."""
     texts = movies.select("movie_id", text.alias("text")).dropna()
-    lowest = top_per_group(texts, ["text"], ["movie_id"], k)
-    return (
-        texts.groupBy("text")
-        .agg(F.count("*").alias("copies"))
-        .unionByName(lowest, allowMissingColumns=True)
+    counts = texts.groupBy("text").agg(F.count("*").alias("copies"))
+    titles = (
+        counts.unionByName(top_per_group(texts, ["text"], ["movie_id"], k), allowMissingColumns=True)
         .groupBy("text")
-        .agg(F.min("movie_id").alias("movie_id"), F.sum("copies").alias("copies"), F.collect_list("movie_id").alias("ids"))
+        .agg(
+            F.min("movie_id").alias("movie_id"),
+            F.sum("copies").alias("copies"),
+            F.collect_list("movie_id").alias("ids"),
+        )
     )
+    return spread(titles, "movie_id")
 
 
 def summarise_matches(matches: DataFrame, key: str, k: int) -> DataFrame:
     """From matched ``distinct_titles``, each ``key``'s exact ``match_count`` and its ``k`` lowest ``first_ids``."""
+    counts = matches.groupBy(key).agg(F.sum("copies").alias("match_count"))
     lowest = top_per_group(matches.select(key, "movie_id", "ids"), [key], ["movie_id"], k)
     first_ids = F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, k)
-    counts = matches.groupBy(key).agg(F.sum("copies").alias("match_count"))
-    return counts.join(lowest.groupBy(key).agg(first_ids.alias("first_ids")), key)
+    return counts.join(lowest.groupBy(key).agg(first_ids.alias("first_ids")).hint("merge"), key)

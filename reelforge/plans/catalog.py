@@ -32,9 +32,10 @@ def catalog_with_optional_sources(spark: SparkSession, data_dir: Folders) -> Dat
     data = Dataset(spark, data_dir)
     enriched, ratings = data.optional("enriched_movies"), data.optional("ratings")
     modes = {"full": (enriched, ratings), "no_ratings": (enriched, None), "no_enrichment": (None, ratings)}
+    columns = ["movie_id", "avg_rating", "rating_count", "runtime", "cast_size", "is_enriched"]
     views = [
         with_rating_stats(cleaning.with_enrichment(data.movies, details), votes).select(
-            F.lit(mode).alias("run_mode"), "movie_id", "avg_rating", "rating_count", "runtime", "cast_size", "is_enriched"
+            F.lit(mode).alias("run_mode"), *columns
         )
         for mode, (details, votes) in modes.items()
     ]

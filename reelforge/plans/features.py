@@ -55,14 +55,16 @@ def actor_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def cast_rating_potential(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Encode the cast of each training and test movie as the mean training score of its actors."""
     data = Dataset(spark, data_dir)
-    cases = catalog_films(data.enriched).join(stack_sides(rated_movies(data.ratings), rated_movies(data.holdout)), "movie_id")
+    stats = stack_sides(rated_movies(data.ratings), rated_movies(data.holdout))
+    cases = catalog_films(data.enriched).join(stats, "movie_id")
     return cast_encoding.with_cast_potential(cases.select("side", "movie_id", "avg_rating", "cast_list"))
 
 
 def cast_encoding_diagnostics(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Check the cast encoding for collapse and leakage, and write the figures to ``cast_encoding_report.csv``."""
     figures = cast_encoding.encoding_diagnostics(cast_rating_potential(spark, data_dir))
-    return files.write_csv(figures, files.child(output_dir or work_folder(spark, "encoding"), "cast_encoding_report.csv"))
+    path = files.child(output_dir or work_folder(spark, "encoding"), "cast_encoding_report.csv")
+    return files.write_csv(figures, path)
 
 
 def linear_baselines(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:

@@ -38,5 +38,6 @@ def _store(parsed: DataFrame, fields: list[str], output_dir: str | None, table:
         f"{table}.parquet": parsed.where("accepted").select(*fields),
         f"rejected_{table}.parquet": parsed.where("NOT accepted").select("file_name", "line_no", "line_text"),
     }
-    run_together(spark, *[partial(files.write_parquet, rows, files.child(folder, name)) for name, rows in outputs.items()])
+    writes = [partial(files.write_parquet, rows, files.child(folder, name)) for name, rows in outputs.items()]
+    run_together(spark, *writes)
     return parsed.select("line_id", "accepted", *fields)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelforge.functions.lists import joined
 from reelforge.functions.numbers import for_display
 from reelforge.operators.catalog import genre_rules, trends
-from reelforge.runtime import work_folder
+from reelforge.runtime import stored_size, work_folder
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 
@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 def frequent_genre_sets(spark: SparkSession, data_dir: Folders, min_support: float = 0.05) -> DataFrame:
     """Find every combination of genres that at least ``min_support`` of the catalog shares."""
     sets = genre_rules.frequent_sets(Dataset(spark, data_dir).movies, min_support)
-    return sets.select(joined("genres").alias("genre_set"), F.size("genres").alias("set_size"), "movie_count", "support")
+    return sets.select(
+        joined("genres").alias("genre_set"), F.size("genres").alias("set_size"), "movie_count", "support"
+    )
 
 
 def mine_genre_rules(
@@ -33,14 +35,21 @@ def mine_genre_rules(
 ) -> DataFrame:
     """Mine which genres imply which others, and save the 50 strongest rules as ``genre_rules.parquet``.
 
-    Returns the saved table; ``display_decimals=3`` gives the measures as a report would show them.
+    Either side of a rule may hold several genres, and strength is lift. Returns the ``saved_genre_rules``.
     """
     sets = genre_rules.frequent_sets(Dataset(spark, data_dir).movies, min_support)
     rules = genre_rules.strongest_rules(genre_rules.association_rules(sets, min_confidence))
-    if sets.isEmpty():
+    if not stored_size(sets).rows:
         log.warning("No genre reaches a support of %s, so no rules are saved.", min_support)
         return rules
-    saved = files.write_parquet(rules, files.child(output_dir or work_folder(spark, "rules"), "genre_rules.parquet"))
+    folder = output_dir or work_folder(spark, "rules")
+    files.write_parquet(rules, files.child(folder, "genre_rules.parquet"))
+    return saved_genre_rules(spark, folder, display_decimals)
+
+
+def saved_genre_rules(spark: SparkSession, data_dir: Folders, display_decimals: int | None = None) -> DataFrame:
+    """Serve the rules that ``mine_genre_rules`` saved. ``display_decimals=3`` rounds them as a report would."""
+    saved = Dataset(spark, data_dir).table("genre_rules")
     return for_display(saved, ["support", "confidence", "lift"], display_decimals)
 
 

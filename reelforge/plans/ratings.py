@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +60,13 @@ def split_dataset(
     )
     train, test = splits.one_side(split, TRAIN), splits.one_side(split, TEST)
     outputs = {"ratings.csv": train, "holdout_ratings.csv": test, "movies.csv": movies}
-    quality, train, test, _ = run_together(
+    quality, *_ = run_together(
         spark,
-        partial(files.report_rows, splits.split_quality(train, test, movies)),
+        partial(files.report_rows, splits.split_quality(split, movies)),
         *[partial(files.write_csv, rows, files.child(folder, name)) for name, rows in outputs.items()],
     )
     files.write_report(spark, folder, "split_report", {"input": profile[0], "sides": quality[0]})
-    return splits.stack_sides(train, test).select(*split.columns)
+    return split
 
 
 def split_by_user(spark: SparkSession, data_dir: Folders, train_share: float = 0.8, seed: int = 42) -> DataFrame:
@@ -77,7 +77,7 @@ def split_by_user(spark: SparkSession, data_dir: Folders, train_share: float = 0
 def split_quality_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare the training and test ratings by size, mean rating, and shared users and movies."""
     data = Dataset(spark, data_dir)
-    return splits.split_quality(data.ratings, data.holdout, data.movies)
+    return splits.split_quality(splits.stack_sides(data.ratings, data.holdout), data.movies)
 
 
 def approx_split_audience(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -100,21 +100,22 @@ def hit_labels(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Label the enriched movies of both sides hit or flop, by the medians of the training ratings."""
     data = Dataset(spark, data_dir)
     train, thresholds = _stats_and_thresholds(data.ratings)
-    rated = splits.stack_sides(train, statistics.rated_movies(data.holdout)).join(data.enriched.select("movie_id"), "movie_id")
+    both = splits.stack_sides(train, statistics.rated_movies(data.holdout))
+    rated = both.join(data.enriched.select("movie_id"), "movie_id")
     return labels.label_hits(rated.select("side", *train.columns, *thresholds.columns()), thresholds)
 
 
 def hit_class_balance(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count hits and flops on each side, and show how the training thresholds tilt the smaller test side."""
     data = Dataset(spark, data_dir)
-    sides = run_together(spark, *[partial(_stats_and_thresholds, side) for side in (data.ratings, data.holdout)])
-    (train, train_thresholds), (test, test_thresholds) = sides
-    cases = [(TRAIN, train, TRAIN, train_thresholds), (TEST, test, TRAIN, train_thresholds), (TEST, test, TEST, test_thresholds)]
+    (train, train_thresholds), (test, test_thresholds) = run_together(
+        spark, *[partial(_stats_and_thresholds, side) for side in (data.ratings, data.holdout)]
+    )
+    stats, thresholds = {TRAIN: train, TEST: test}, {TRAIN: train_thresholds, TEST: test_thresholds}
     enriched = data.enriched.select("movie_id")
-    balances = [
-        labels.class_balance(labels.label_hits(stats.join(enriched, "movie_id"), thresholds)).select(
-            F.lit(side).alias("side"), F.lit(source).alias("thresholds_from"), "*"
-        )
-        for side, stats, source, thresholds in cases
-    ]
-    return reduce(DataFrame.unionByName, balances)
+
+    def balance(side: str, source: str) -> DataFrame:
+        figures = labels.class_balance(labels.label_hits(stats[side].join(enriched, "movie_id"), thresholds[source]))
+        return figures.select(F.lit(side).alias("side"), F.lit(source).alias("thresholds_from"), "*")
+
+    return balance(TRAIN, TRAIN).union(balance(TEST, TRAIN)).union(balance(TEST, TEST))

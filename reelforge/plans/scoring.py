@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelforge.functions.lists import tokens
 from reelforge.operators.catalog.deliveries import parse_upload_lines
 from reelforge.operators.learning import scoring
-from reelforge.operators.learning.models import HitClassifier, RatingRegressor, TreeModel, top_feature_groups, top_features
+from reelforge.operators.learning.models import (
+    HitClassifier,
+    RatingRegressor,
+    TreeModel,
+    top_feature_groups,
+    top_features,
+)
 from reelforge.operators.learning.training_data import TrainingData
 from reelforge.operators.ratings.labels import hit_thresholds, label_hits
 from reelforge.plans.search import lookup_details
@@ -43,7 +49,8 @@ def _model_folder(data: Dataset, model_dir: str | None, *kinds: type[TreeModel])
 
 def load_both_models(spark: SparkSession, model_dir: str) -> tuple[HitClassifier, RatingRegressor]:
     """The classifier and the regressor saved in ``model_dir``."""
-    return tuple(run_together(spark, *[partial(kind.load, spark, model_dir) for kind in (HitClassifier, RatingRegressor)]))
+    loads = [partial(kind.load, spark, model_dir) for kind in (HitClassifier, RatingRegressor)]
+    return tuple(run_together(spark, *loads))
 
 
 def _both_models(data: Dataset, model_dir: str | None) -> tuple[HitClassifier, RatingRegressor]:
@@ -51,11 +58,15 @@ def _both_models(data: Dataset, model_dir: str | None) -> tuple[HitClassifier, R
 
 
 def predict_request_ratings(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
-    """Validate the table ``scoring_requests``, and give each accepted film its predicted star rating."""
+    """Validate the table ``scoring_requests``, and give each accepted film its predicted star rating.
+
+    A request needs a year, a runtime and genres. Genres and actors that the model does not know are ignored.
+    """
     data = Dataset(spark, data_dir)
     requests = scoring.validated(data.scoring_requests)
     regressor = RatingRegressor.load(spark, _model_folder(data, model_dir, RatingRegressor))
-    return scoring.predict_ratings(requests, regressor).select("request_id", "accepted", *scoring.if_accepted("predicted_rating"))
+    answer = scoring.if_accepted("predicted_rating")
+    return scoring.predict_ratings(requests, regressor).select("request_id", "accepted", *answer)
 
 
 def predict_request_hits(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
@@ -83,8 +94,14 @@ def score_uploaded_csv(
     """
     data = Dataset(spark, data_dir)
     films = scoring.without_overrides(parse_upload_lines(data.delivery("upload_lines")))
-    answer = scoring.if_accepted("title", "release_year", "runtime", "cast_size", "predicted_rating", "probability", "prediction")
-    scored = scoring.predict_hits(films, *_both_models(data, model_dir)).select("file_name", "line_no", "line_id", "accepted", *answer)
+    scored = scoring.predict_hits(films, *_both_models(data, model_dir)).select(
+        "file_name",
+        "line_no",
+        "line_id",
+        "accepted",
+        *scoring.if_accepted("title", "release_year", "runtime", "cast_size"),
+        *scoring.if_accepted("predicted_rating", "probability", "prediction"),
+    )
     path = files.child(output_dir or work_folder(spark, "uploads"), "upload_scores.parquet")
     return files.write_parquet(scored, path).drop("file_name", "line_no")
 
@@ -92,7 +109,9 @@ def score_uploaded_csv(
 def score_looked_up_titles(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
     """Look up each typed title's details, and predict its rating and success as if it were unreleased."""
     details, models = run_together(
-        spark, lambda: materialize(lookup_details(spark, data_dir)), partial(_both_models, Dataset(spark, data_dir), model_dir)
+        spark,
+        lambda: materialize(lookup_details(spark, data_dir)),
+        partial(_both_models, Dataset(spark, data_dir), model_dir),
     )
     films = scoring.without_overrides(details.withColumns({name: tokens(name) for name in ("genres", "cast_names")}))
     return scoring.predict_hits(films, *models).select(

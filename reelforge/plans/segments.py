@@ -34,7 +34,12 @@ def clustering_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def cluster_catalog(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, clusters: int = 8, starts: int = 10, seed: int = 42
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    clusters: int = 8,
+    starts: int = 10,
+    seed: int = 42,
 ) -> DataFrame:
     """Group the whole catalog into segments, and place each movie on a two-dimensional map.
 
@@ -47,9 +52,10 @@ def cluster_catalog(
         spark, partial(clustering.with_clusters, space, clusters, starts, seed), partial(PrincipalAxes.fit, space)
     )
     placed = materialize(axes.project(segments).drop("raw", "scaled"))
+    as_text = placed.withColumn("all_genres", joined("all_genres"))
     _, profiles = run_together(
         spark,
-        partial(files.write_csv, placed.withColumn("all_genres", joined("all_genres")), files.child(folder, "clustered_movies.csv")),
+        partial(files.write_csv, as_text, files.child(folder, "clustered_movies.csv")),
         partial(files.report_rows, clustering.cluster_profiles(placed)),
     )
     files.write_report(spark, folder, "cluster_report", sorted(profiles, key=lambda profile: profile["cluster_id"]))

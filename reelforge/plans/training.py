@@ -7,7 +7,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +18,20 @@ from reelforge.operators.learning.models import HitClassifier, RatingRegressor,
 from reelforge.operators.learning.training_data import TrainingData
 from reelforge.operators.ratings.labels import class_balance, label_hits
 from reelforge.operators.ratings.splits import TEST, TRAIN, one_side, split_users
-from reelforge.runtime import materialize, run_together, work_folder
+from reelforge.runtime import materialize, run_together, spread, work_folder
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 
 log = logging.getLogger(__name__)
 
 
+class Evaluation(NamedTuple):
+    """A model's scores for the cases of both sides, and the figures of its report."""
+
+    scored: DataFrame
+    report: dict
+
+
 def train_hit_classifier(
     spark: SparkSession,
     data_dir: Folders,
@@ -33,17 +42,17 @@ def train_hit_classifier(
     """Train and save the hit classifier, and score the training and test movies.
 
     Class balance and test quality go to ``classifier_report.json``. With ``reuse``, a model already in
-    ``model_dir`` is evaluated instead. Without a prepared split the ratings are split by user, and
-    without enrichment the plain catalog is used.
+    ``model_dir`` is evaluated instead. Without enrichment the plain catalog is used, and without a
+    readable split the job takes the route of ``train_hit_classifier_by_user_split``.
     """
     data = Dataset(spark, data_dir)
-    catalog = data.enriched if data.find("enriched_movies") else data.movies
-    if data.find("holdout_ratings"):
-        sides = data.ratings, data.holdout
+    if data.is_readable("holdout_ratings"):
+        catalog = data.enriched if data.find("enriched_movies") else data.movies
+        training = TrainingData.prepare(catalog, data.ratings, data.holdout)
     else:
-        log.warning("No prepared split was found, so the ratings are split by user.")
-        sides = _user_sides(data.ratings)
-    return run_classifier(TrainingData.prepare(catalog, *sides), model_dir, settings, reuse)[0]
+        log.warning("No prepared split can be read, so the ratings are split by user.")
+        training = _split_by_user(data)
+    return run_classifier(training, model_dir, settings, reuse).scored
 
 
 def train_hit_classifier_by_user_split(
@@ -52,9 +61,11 @@ def train_hit_classifier_by_user_split(
     model_dir: str | None = None,
     settings: TreeSettings = HitClassifier.PRESETS["compact"],
 ) -> DataFrame:
-    """Train and save a hit classifier on rating, year and genres alone, from the plain catalog and unsplit ratings."""
-    data = Dataset(spark, data_dir)
-    return run_classifier(TrainingData.prepare(data.movies, *_user_sides(data.ratings)), model_dir, settings)[0]
+    """Train and save a hit classifier on rating, year and genres alone, from the plain catalog and unsplit ratings.
+
+    This is the route for raw data. A fifth of the users, with all their ratings, form the test side.
+    """
+    return run_classifier(_split_by_user(Dataset(spark, data_dir)), model_dir, settings).scored
 
 
 def train_rating_regressor(
@@ -70,22 +81,23 @@ def train_rating_regressor(
     evaluated instead. Needs the enriched catalog and a prepared split.
     """
     data = Dataset(spark, data_dir)
-    return run_regressor(TrainingData.prepare(data.enriched, data.ratings, data.holdout), model_dir, settings, reuse)[0]
+    training = TrainingData.prepare(data.enriched, data.ratings, data.holdout)
+    return run_regressor(training, model_dir, settings, reuse).scored
 
 
-def _user_sides(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    split = split_users(ratings)
-    return one_side(split, TRAIN), one_side(split, TEST)
+def _split_by_user(data: Dataset) -> TrainingData:
+    split = split_users(data.ratings)
+    return TrainingData.prepare(data.movies, one_side(split, TRAIN), one_side(split, TEST))
 
 
 def run_classifier(
     training: TrainingData, model_dir: str | None, settings: TreeSettings, reuse: bool = False
-) -> tuple[DataFrame, dict]:
-    """Train or reuse the classifier, and return the scored cases and its report."""
+) -> Evaluation:
+    """Train or reuse the classifier, evaluate it and write its report."""
 
-    def evaluate(model: HitClassifier) -> tuple[DataFrame, dict]:
+    def evaluate(model: HitClassifier) -> Evaluation:
         scored = materialize(
-            model.score(label_hits(training.cases(), model.thresholds))
+            model.score(label_hits(spread(training.cases(), "movie_id"), model.thresholds))
             .select("side", "movie_id", "avg_rating", "rating_count", "hit", "probability")
             .withColumn("predicted", evaluation.predicts_hit("probability").cast("int"))
         )
@@ -97,33 +109,41 @@ def run_classifier(
             "test_class_scores": lambda: files.report_rows(evaluation.classification_report(test)),
             "test_roc_auc": lambda: evaluation.roc_auc(test).first().auc,
         }
-        return scored, dict(zip(sections, run_together(scored.sparkSession, *sections.values()), strict=True))
+        figures = run_together(scored.sparkSession, *sections.values())
+        return Evaluation(scored, dict(zip(sections, figures, strict=True)))
 
     return _run(HitClassifier, training, model_dir, settings, reuse, evaluate)
 
 
 def run_regressor(
     training: TrainingData, model_dir: str | None, settings: TreeSettings, reuse: bool = False
-) -> tuple[DataFrame, dict]:
-    """Train or reuse the regressor, and return the scored cases and its report."""
+) -> Evaluation:
+    """Train or reuse the regressor, evaluate it and write its report."""
 
-    def evaluate(model: RatingRegressor) -> tuple[DataFrame, dict]:
-        scored = materialize(model.score(training.cases()).select("side", "movie_id", "avg_rating", "predicted_rating"))
-        return scored, {"test_errors": evaluation.regression_metrics(one_side(scored, TEST)).first().asDict()}
+    def evaluate(model: RatingRegressor) -> Evaluation:
+        predicted = model.score(spread(training.cases(), "movie_id"))
+        scored = materialize(predicted.select("side", "movie_id", "avg_rating", "predicted_rating"))
+        errors = evaluation.regression_metrics(one_side(scored, TEST)).first()
+        return Evaluation(scored, {"test_errors": errors.asDict()})
 
     return _run(RatingRegressor, training, model_dir, settings, reuse, evaluate)
 
 
 def _run(
-    kind: type[TreeModel], training: TrainingData, model_dir: str | None, settings: TreeSettings, reuse: bool, evaluate
-) -> tuple[DataFrame, dict]:
+    kind: type[TreeModel],
+    training: TrainingData,
+    model_dir: str | None,
+    settings: TreeSettings,
+    reuse: bool,
+    evaluate: Callable[[TreeModel], Evaluation],
+) -> Evaluation:
     spark = training.films.sparkSession
     folder = model_dir or work_folder(spark, "models")
     if reuse and kind.is_saved(spark, folder):
-        scored, report = evaluate(kind.load(spark, folder))
+        result = evaluate(kind.load(spark, folder))
     else:
         model = kind.fit(training, settings)
         save = partial(model.save, spark, folder, training.title_lookup())
-        (scored, report), _ = run_together(spark, partial(evaluate, model), save)
-    files.write_report(spark, folder, f"{kind.NAME}_report", report)
-    return scored, report
+        result, _ = run_together(spark, partial(evaluate, model), save)
+    files.write_report(spark, folder, f"{kind.NAME}_report", result.report)
+    return result

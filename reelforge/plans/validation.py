@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.learning import evaluation
+from reelforge.operators.learning.features import as_requests, request_films
 from reelforge.operators.learning.models import HitClassifier, RatingRegressor
 from reelforge.operators.learning.release_gate import GATE_SCHEMA, STRONG_R2, release_gate, validation_table
 from reelforge.operators.learning.training_data import TrainingData
@@ -54,6 +55,30 @@ def verify_saved_classifier(spark: SparkSession, data_dir: Folders, model_dir: s
     )
 
 
+def classifier_roc_curve(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+    """Trace the saved classifier's ROC curve on the test movies, to choose a cut-off other than even odds.
+
+    Every distinct probability is a threshold. Labels come from the thresholds saved with the model.
+    """
+    data = Dataset(spark, data_dir)
+    training = TrainingData.prepare(data.enriched, data.ratings, data.holdout)
+    model = HitClassifier.load(spark, model_dir or save_compact_models(training, HitClassifier))
+    return evaluation.roc_curve(model.score(label_hits(training.test_cases(), model.thresholds)))
+
+
+def check_serving_parity(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """List the features on which a training movie would differ if it came in as a prediction request.
+
+    A movie without a year is expected here: training gives it the catalog's median, and a request
+    the default year. Any other row means that the two paths have drifted apart.
+    """
+    data = Dataset(spark, data_dir)
+    training = TrainingData.prepare(data.enriched, data.ratings)
+    requests = as_requests(data.enriched.join(training.train_stats, "movie_id"))
+    layout = training.vocabulary().classifier_layout()
+    return layout.mismatches(training.train_cases(), request_films(requests), "movie_id")
+
+
 def validate_rating_model(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
     """Gate a release on the share of the variance that the saved rating model explains.
 
@@ -76,7 +101,8 @@ def validate_rating_model(spark: SparkSession, data_dir: Folders, model_dir: str
 def run_gate(enriched: DataFrame, training: TrainingData, model_dir: str) -> DataFrame:
     """Put the regressor saved in ``model_dir`` through the release gate, and log a weak test score."""
     predictions = RatingRegressor.load(enriched.sparkSession, model_dir).score(training.films)
-    verdict = materialize(release_gate(validation_table(enriched, training.train_stats, training.test_stats), predictions))
+    table = validation_table(enriched, training.train_stats, training.test_stats)
+    verdict = materialize(release_gate(table, predictions))
     figures = verdict.first()
     if not figures.test_strong:
         log.warning("The rating model's test R squared of %s is not above %s.", figures.test_r2, STRONG_R2)

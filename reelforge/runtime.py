@@ -7,12 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -28,17 +29,23 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These three cut the fixed cost of planning and compiling, which jobs of many small stages feel.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_stored_sizes: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
-
 
 class TableSize(NamedTuple):
+    """The number of rows in a table, and about the memory that they take."""
+
     rows: int
     bytes: int
 
 
+_stored_sizes: WeakKeyDictionary[DataFrame, TableSize] = WeakKeyDictionary()
+
+
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for the jobs. Master and memory come from ``settings`` or ``spark-submit``."""
     return SparkSession.builder.appName("reelforge").config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
@@ -67,20 +74,28 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    if rows in _stored_sizes:
-        return rows
+    return rows if rows in _stored_sizes else materialize_and_measure(rows)[0]
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several tables side by side."""
+    return run_together(tables[0].sparkSession, *[partial(materialize, table) for table in tables])
+
+
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Store ``rows`` as ``materialize`` does, and evaluate whole-table ``aggregates`` in the same pass."""
     shared_folder(rows.sparkSession)
-    size = Observation()
-    row_bytes = F.expr(_bytes_sql("", rows.schema))
-    stored = rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")).checkpoint()
-    _stored_sizes[stored] = size
-    return stored
+    observation = Observation()
+    figures = [F.count("*"), F.expr(f"nvl(sum({_bytes_sql('', rows.schema)}), 0)"), *aggregates]
+    stored = rows.observe(observation, F.struct(*figures).alias("figures")).checkpoint()
+    row_count, byte_count, *values = observation.get["figures"]
+    _stored_sizes[stored] = TableSize(row_count, byte_count)
+    return stored, values
 
 
 def stored_size(stored: DataFrame) -> TableSize:
     """The size of a result of ``materialize``. It was measured while writing, so this runs no job."""
-    measured = _stored_sizes[stored].get
-    return TableSize(measured["rows"], measured["bytes"] or 0)
+    return _stored_sizes[stored]
 
 
 def _bytes_sql(path: str, kind: DataType) -> str:
@@ -95,7 +110,7 @@ def _bytes_sql(path: str, kind: DataType) -> str:
     return "8"
 
 
-def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows over the whole cluster ahead of a step that costs far more than their bytes suggest.
 
     Adaptive execution sizes partitions by bytes, and would leave such a step to a few tasks.
@@ -103,7 +118,7 @@ def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     shuffle_width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
-    return rows.repartition(max(at_least, cores, shuffle_width), *keys)
+    return rows.repartition(max(cores, shuffle_width), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -64,6 +64,13 @@ class Dataset:
             present = self.table(name).columns[: len(present)]
         files.require_columns(present, columns, f"The table '{name}'")
 
+    def is_readable(self, name: str) -> bool:
+        """Whether the table is there and its files can be opened."""
+        try:
+            return bool(files.stored_columns(self.spark, self.path(name)))
+        except (MissingInputError, *files.READ_ERRORS):
+            return False
+
     def optional(self, name: str) -> DataFrame | None:
         """The table, or ``None`` if it is absent."""
         return self.table(name) if self.find(name) else None

@@ -6,7 +6,10 @@ import json
 import logging
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from reelforge.errors import MissingInputError
@@ -17,6 +20,8 @@ log = logging.getLogger(__name__)
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no text equals, an empty field reads as null and a quoted one as empty text.
 _NULL_MARKER = "\uffff"
+# What Spark raises for a file that is damaged or out of reach.
+READ_ERRORS = (PySparkException, Py4JJavaError)
 
 
 def child(folder: str, *names: str) -> str:
@@ -90,7 +95,12 @@ def csv_options(schema: str | StructType) -> dict:
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read CSV files with a header. Columns are taken by position, whatever the header calls them."""
-    return spark.read.schema(schema).options(**csv_options(schema)).csv(path)
+    return nan_as_null(spark.read.schema(schema).options(**csv_options(schema)).csv(path))
+
+
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """Read the ``NaN`` that data frame exports write for a missing number as null."""
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name, kind in rows.dtypes if kind == "double"})
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

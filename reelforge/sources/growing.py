@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.runtime import local_table, materialize
+from reelforge.runtime import local_table, materialize, materialize_and_measure, stored_size
 from reelforge.sources import files
 
 
@@ -36,11 +36,11 @@ class KeyedTable:
 
         Only the rows' range of keys is read back, so with rising ids the older files are skipped.
         """
-        rows = materialize(rows.dropDuplicates([self.key]))
+        rows, key_range = materialize_and_measure(rows.dropDuplicates([self.key]), F.min(self.key), F.max(self.key))
         if not files.exists(self.spark, self.path):
             return rows
-        low, high = map(F.lit, rows.agg(F.min(self.key), F.max(self.key)).first())
-        return materialize(rows.join(self.read().where(F.col(self.key).between(low, high)), self.key, "left_anti"))
+        stored = self.read().where(F.col(self.key).between(*map(F.lit, key_range)))
+        return materialize(rows.join(stored.hint("merge"), self.key, "left_anti"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are ``missing``."""
@@ -50,7 +50,7 @@ class KeyedTable:
         """Make sure that the table holds ``rows``, if there are any."""
         if rows is not None:
             new = self.missing(rows)
-            if not new.isEmpty():
+            if stored_size(new).rows:
                 self.append(new)
 
 
@@ -74,17 +74,21 @@ class MergedTable:
         """The table as of the last complete batch."""
         return self.merge(self._stored(self._live_parts()))
 
+    def is_started(self) -> bool:
+        """Whether anything has been stored completely."""
+        return bool(self._live_parts())
+
     def start_with(self, rows: DataFrame) -> None:
-        """Store the rows that precede the first batch, unless the table has been started."""
-        if not self._live_parts():
-            self._write(rows, "snapshot", -1)
+        """Store the rows that precede the first batch."""
+        self._write(rows, "snapshot", -1)
 
     def add(self, changes: DataFrame, batch: int) -> None:
         """Merge in the changes of one micro-batch."""
         parts = self._live_parts()
         if parts and batch <= max(parts):
-            return
-        if (batch + 1) % self.snapshot_every:
+            # Already stored. A stateful stream still has to compute the batch, to bring its state forward.
+            changes.write.format("noop").mode("append").save()
+        elif (batch + 1) % self.snapshot_every:
             self._write(changes, "changes", batch)
         else:
             self._write(self.merge(self._stored(parts).unionByName(_stamped(changes, batch))), "snapshot", batch)
@@ -95,7 +99,8 @@ class MergedTable:
 
     def _live_parts(self) -> dict[int, str]:
         """By batch, the folders of the newest snapshot and of the changes after it."""
-        parts = {int(name.split("_")[1]): name for name in files.names_in(self.spark, files.child(self.path, "complete"))}
+        complete = files.names_in(self.spark, files.child(self.path, "complete"))
+        parts = {int(name.split("_")[1]): name for name in complete}
         newest = max((batch for batch, name in parts.items() if name.startswith("snapshot")), default=-1)
         return {batch: files.child(self.path, name) for batch, name in parts.items() if batch >= newest}
 

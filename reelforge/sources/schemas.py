@@ -1,4 +1,4 @@
-"""The input tables and their columns. Nothing is inferred from the files."""
+"""The tables that jobs read, and their columns. Nothing is inferred from the files."""
 
 MOVIES = "movie_id long, title string, genres string"
 ENRICHED_MOVIES = f"{MOVIES}, runtime double, cast_names string, provider_genres string"
@@ -18,6 +18,7 @@ SCORING_REQUESTS = (
     "request_id long, requested_at timestamp, title string, release_year int, runtime int, "
     "genres array<string>, cast_names array<string>, cast_size int, user_rating double"
 )
+GENRE_RULES = "rule_rank int, antecedents string, consequents string, support double, confidence double, lift double"
 DELIVERED_LINES = "line_id long, file_name string, line_no int, line_text string"
 
 TABLES = {
@@ -30,6 +31,7 @@ TABLES = {
     "provider_details": PROVIDER_DETAILS,
     "search_requests": SEARCH_REQUESTS,
     "scoring_requests": SCORING_REQUESTS,
+    "genre_rules": GENRE_RULES,
     "movie_lines": DELIVERED_LINES,
     "rating_lines": DELIVERED_LINES,
     "upload_lines": DELIVERED_LINES,

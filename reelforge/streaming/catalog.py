@@ -18,9 +18,12 @@ def stream_enrichment(spark: SparkSession, data_dir: Folders, arrivals: Arrivals
     """
     data = Dataset(spark, data_dir)
     table, answers = open_enrichment(data, output_dir)
-    arrivals.run(arrivals.read(spark, "movies"), lambda movies, _: table.append(enrich(table.missing(movies), answers)), table.path)
-
     before = data.optional("enriched_movies")
+
+    def enrich_batch(movies: DataFrame, _: int) -> None:
+        table.append(enrich(table.missing(movies), answers))
+
+    arrivals.run(arrivals.read(spark, "movies"), enrich_batch, table.path)
     if before is None:
         return table.read().withColumn("is_new", F.lit(True))
     known = before.select("movie_id", F.lit(False).alias("is_new"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.catalog.trends import dated_movies
 from reelforge.operators.ratings.statistics import popularity, rating_measures
-from reelforge.operators.recommend.matrix import CELL_SCHEMA, add_cells, rating_cells
+from reelforge.operators.recommend.matrix import live_cells, rating_cells
 from reelforge.runtime import materialize
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
@@ -37,19 +37,18 @@ def stream_rating_stats(spark: SparkSession, arrivals: Arrivals, output_dir: str
     return table.read()
 
 
-def rating_cells_table(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The stored movie-by-user matrix, in which the cells of all batches add up."""
-    return MergedTable(spark, files.child(output_dir, "rating_cells"), CELL_SCHEMA, add_cells)
-
-
-def stream_interaction_upserts(spark: SparkSession, data_dir: Folders, arrivals: Arrivals, output_dir: str) -> DataFrame:
+def stream_interaction_upserts(
+    spark: SparkSession, data_dir: Folders, arrivals: Arrivals, output_dir: str
+) -> DataFrame:
     """Merge arriving ratings into the matrix ``rating_cells``, so that the recommender needs no full rebuild.
 
-    The first run starts the matrix from the table ``ratings``.
+    The first run starts the matrix from the table ``ratings``. Recommendation jobs read it when
+    ``output_dir`` is their ``store_dir``.
     """
-    table = rating_cells_table(spark, output_dir)
-    table.start_with(rating_cells(Dataset(spark, data_dir).ratings))
-    arrivals.run(arrivals.read(spark, "ratings"), lambda ratings, batch: table.add(rating_cells(ratings), batch), table.path)
+    table = live_cells(spark, output_dir)
+    if not table.is_started():
+        table.start_with(rating_cells(Dataset(spark, data_dir).ratings))
+    arrivals.run(arrivals.read(spark, "ratings"), lambda new, batch: table.add(rating_cells(new), batch), table.path)
     return table.read()
 
 
