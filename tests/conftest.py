@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
+import pandas as pd
 import pytest
 
-from reelforge.runtime import build_session
+from reelforge.plans.training import train_hit_classifier, train_rating_regressor
+from reelforge.runtime import run_together
 from tests.odd_tables import odd_rows
-from tests.support import LARGE_TABLE_PLANS, sample_tables, session_settings, write_tables
+from tests.support import LARGE_TABLE_PLANS, local_session, sample_tables, session_settings, write_tables
+
+
+class Trained(NamedTuple):
+    """A folder with both models, and what their training jobs returned."""
+
+    folder: str
+    hits: pd.DataFrame
+    ratings: pd.DataFrame
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(params=[{}, LARGE_TABLE_PLANS], ids=["small-table plans", "large-table plans"])
@@ -31,3 +42,10 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+@pytest.fixture(scope="session")
+def trained(spark, sample_dir, tmp_path_factory) -> Trained:
+    folder = str(tmp_path_factory.mktemp("models"))
+    jobs = [partial(job, spark, sample_dir, folder) for job in (train_hit_classifier, train_rating_regressor)]
+    return Trained(folder, *[scored.toPandas() for scored in run_together(spark, *jobs)])

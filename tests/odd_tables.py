@@ -30,8 +30,28 @@ ODD_TITLES = [
 ]
 ODD_LISTS = [None, "", "nan", "NaN", "|", " nan ", "\tDrama | Drama||"]
 ODD_QUERIES = [
-    *["", "  ", "x", "e", "%", "a_b", "(1999)", "café", "🎬", "Two\nLines", "long night " * 29, "unheard of zzz"],
-    *["^the", "ferry|glass", "(night", "[a", "*up", "kn?ight", r"\(19\d\d\)$", ".", "(of|up) (the|ferry)", "ЛИСТ$"],
+    "",
+    "  ",
+    "x",
+    "e",
+    "%",
+    "a_b",
+    "(1999)",
+    "café",
+    "🎬",
+    "Two\nLines",
+    "long night " * 29,
+    "unheard of zzz",
+    "^the",
+    "ferry|glass",
+    "(night",
+    "[a",
+    "*up",
+    "kn?ight",
+    r"\(19\d\d\)$",
+    ".",
+    "(of|up) (the|ferry)",
+    "ЛИСТ$",
 ]
 ODD_PAYLOADS = [
     None,
@@ -52,15 +72,52 @@ ODD_PAYLOADS = [
     "{'runtime': 90}",
 ]
 MOVIE_LINES = [
-    *["movieId,title,genres", "1,Plain (1999),Drama", '2,"A ""B"", The (1999)",Drama|Comedy', "", " ", '"3","",""'],
-    *["4,Comma, The,Drama", '5,"Unclosed,Drama', '6,"Closed" early,Drama', '7,Inner "quote",', "movieId,title,genres"],
-    *[",No id,Drama", "-8,Signed,Drama", "9223372036854775808,Too large,", "9223372036854775807,Largest,", "9,Short"],
-    *["010, padded , Drama ", "1,Plain (1999),Drama", '11,"""",x', '12,"a"",b",c', "13,Trailing,comma,", "１４,Wide digits,"],
+    "movieId,title,genres",
+    "1,Plain (1999),Drama",
+    '2,"A ""B"", The (1999)",Drama|Comedy',
+    "",
+    " ",
+    '"3","",""',
+    "4,Comma, The,Drama",
+    '5,"Unclosed,Drama',
+    '6,"Closed" early,Drama',
+    '7,Inner "quote",',
+    "movieId,title,genres",
+    ",No id,Drama",
+    "-8,Signed,Drama",
+    "9223372036854775808,Too large,",
+    "9223372036854775807,Largest,",
+    "9,Short",
+    "010, padded , Drama ",
+    "1,Plain (1999),Drama",
+    '11,"""",x',
+    '12,"a"",b",c',
+    "13,Trailing,comma,",
+    "１４,Wide digits,",
 ]
 RATING_LINES = [
-    *["userId,movieId,rating,timestamp", "1,2,3.5,4", "1,2,,4", '"1","2","5","4"', '1,2,"",4', "", "1,2,0.5,4", "1,2,0.4,4"],
-    *["1,2,5.01,4", "1,2,NaN,4", "1,2,3,5,4", '1,2,"3,5",4', "1,2, 3,4", ",2,3,4", "1,2,3,2020-01-01", "1,2", "1,2,.5,4"],
-    *["1,2,4e0,4", "userId,movieId,rating,timestamp", '1,2,3,"4', "1,2,03.50,4", "1,2,3.5,4"],
+    "userId,movieId,rating,timestamp",
+    "1,2,3.5,4",
+    "1,2,,4",
+    '"1","2","5","4"',
+    '1,2,"",4',
+    "",
+    "1,2,0.5,4",
+    "1,2,0.4,4",
+    "1,2,5.01,4",
+    "1,2,NaN,4",
+    "1,2,3,5,4",
+    '1,2,"3,5",4',
+    "1,2, 3,4",
+    ",2,3,4",
+    "1,2,3,2020-01-01",
+    "1,2",
+    "1,2,.5,4",
+    "1,2,4e0,4",
+    "userId,movieId,rating,timestamp",
+    '1,2,3,"4',
+    "1,2,03.50,4",
+    "1,2,3.5,4",
 ]
 UPLOAD_LINES = [
     "title,year,runtime,genres,cast",
@@ -115,7 +172,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         rows = [(rng.choice(users), rng.choice(rated), rng.choice(stars), rng.randrange(10**9)) for _ in range(count)]
         return rows + rows[:20] + [(1, 777_777, None, 0)]
 
-    queries = ODD_QUERIES + ["night ferry"] * 15 + [rng.choice([name(), name()[1:], name() + "x", titles[n]]) for n in range(50)]
+    queries = ODD_QUERIES + ["night ferry"] * 15
+    queries += [rng.choice([name(), name()[1:], name() + "x", title]) for title in titles[:50]]
     searches = [(rng.choice([text, f" {text.upper()}\t"]), year) for text, year in names[::2]]
     searches += [(text, None) for text in [*queries, "X", "Span (2007-2011)"]]
     hits = []
@@ -124,12 +182,14 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         for rank in rng.sample(range(1, 21), rng.choice([1, 3, 12])):
             date = rng.choice([None, "", "199", *(f"{each}-05-05" for each in range(1997, 2003))])
             title = rng.choice([None, text, text, text.lower(), name()])
-            hits.append((search, rank, text, year, fetched, rng.randrange(70), title, date, *rng.choice([(), (7.5, 12)])))
+            hit = rng.randrange(70), title, date, *rng.choice([(), (7.5, 12)])
+            hits.append((search, rank, text, year, fetched, *hit))
 
     def payload() -> str:
         credits = {"cast": [{"name": rng.choice([None, "Busy Star", *ACTORS])} for _ in range(rng.randrange(8))]}
         genres = [{"id": 1, "name": genre} for genre in rng.sample(PROVIDER_GENRES, rng.randrange(3))]
-        return json.dumps({"runtime": rng.randrange(200), "release_date": "1998-01-01", "genres": genres, "credits": credits})
+        film = {"runtime": rng.randrange(200), "release_date": "1998-01-01"}
+        return json.dumps(film | {"genres": genres, "credits": credits})
 
     details = [(fetch, fetch, at(9), text) for fetch, text in enumerate(ODD_PAYLOADS)]
     details += [(100 + fetch, rng.randrange(60), at(rng.randrange(3)), payload()) for fetch in range(120)]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelforge import settings
+from reelforge.runtime import build_session
 from reelforge.sources.schemas import TABLES
 
 # Limits so low that small tables take the plans meant for huge ones.
@@ -27,9 +30,24 @@ LARGE_TABLE_PLANS = {
     settings.JOIN_FAN_OUT.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
 }
 
 
+def local_session() -> SparkSession:
+    """The session that all tests share. It runs many short jobs, for which the JVM's quick compiler is best."""
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -45,7 +63,10 @@ def session_settings(spark: SparkSession, values: dict):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
@@ -83,11 +104,45 @@ def assert_rows(actual: DataFrame, expected) -> None:
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """Assert that a result has the columns and rows that DuckDB gets from ``sql`` over the tables in ``folder``."""
+@contextmanager
+def sql_tables(folder: str):
+    """A DuckDB connection in which the folder's tables are views."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        yield database
+
+
+def sql_frame(sql: str, folder: str) -> pd.DataFrame:
+    """What DuckDB gets from ``sql`` over the tables in ``folder``."""
+    with sql_tables(folder) as database:
+        return database.sql(sql).df()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+    """Assert that a result has the columns and rows that DuckDB gets from ``sql`` over the tables in ``folder``."""
+    with sql_tables(folder) as database:
         expected = database.sql(sql)
         assert actual.columns == expected.columns
         assert_rows(actual, expected.fetchall())
+
+
+def read_report(folder: str | Path, name: str):
+    """The figures that a job reported in its output folder."""
+    return json.loads((Path(folder) / f"{name}.json").read_text())
+
+
+def area_under_roc(hit: pd.Series, score: pd.Series) -> float:
+    """The ROC area by the rank-sum formula."""
+    hits, flops = (hit == 1).sum(), (hit == 0).sum()
+    return (score.rank()[hit == 1].sum() - hits * (hits + 1) / 2) / (hits * flops)
+
+
+def levenshtein(first: str, second: str) -> int:
+    """The edit distance, by the textbook table."""
+    row = list(range(len(second) + 1))
+    for number, letter in enumerate(first, start=1):
+        above, row = row, [number]
+        for place, other in enumerate(second):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+    return row[-1]
