@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import zip_longest
@@ -17,14 +16,12 @@ from pyspark.sql import functions as F
 from reelforge.errors import MissingInputError
 from reelforge.operators.core.ranking import top_overall
 from reelforge.operators.learning.features import GENRE, STAR, VECTOR, FeatureLayout
-from reelforge.operators.learning.training_data import TrainingData
-from reelforge.operators.ratings.labels import Thresholds, hit_thresholds, label_hits
-from reelforge.runtime import local_table, materialize, run_together, stored_size
+from reelforge.operators.learning.training_data import TrainingSet
+from reelforge.operators.ratings.labels import Thresholds
+from reelforge.runtime import local_table, run_together, stored_size
 from reelforge.sources import files
 
 _MANIFEST, _LOOKUP = "model.json", "lookup.parquet"
-# Boosting runs a Spark job per tree level, so a small training set is best kept in few partitions.
-_SMALL_PARTITION, _LARGE_PARTITION, _SMALL_PARTITIONS = 2_000, 50_000, 8
 
 
 @dataclass(frozen=True)
@@ -142,18 +139,11 @@ class HitClassifier(TreeModel):
     }
 
     @classmethod
-    def fit(cls, training: TrainingData, settings: TreeSettings) -> Self:
+    def fit(cls, training: TrainingSet, settings: TreeSettings) -> Self:
         """Learn the labels that the training side's own medians give it."""
-        vocabulary, cases, thresholds = run_together(
-            training.films.sparkSession,
-            training.vocabulary,
-            partial(_arranged_cases, training),
-            partial(hit_thresholds, training.train_stats),
-        )
-        layout = vocabulary.classifier_layout()
-        stars = vocabulary.actors_in(settings.smallest_leaf(stored_size(cases).rows))
-        examples = _examples(label_hits(cases, thresholds), layout.with_first_stars(stars), "hit")
-        return cls(GBTClassifier(**settings.as_params()).fit(examples), layout, thresholds)
+        layout = training.vocabulary.classifier_layout()
+        examples = training.examples(layout, "hit", settings.smallest_leaf(stored_size(training.cases).rows))
+        return cls(GBTClassifier(**settings.as_params()).fit(examples), layout, training.thresholds)
 
     def score(self, films: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of a hit."""
@@ -173,13 +163,10 @@ class RatingRegressor(TreeModel):
     }
 
     @classmethod
-    def fit(cls, training: TrainingData, settings: TreeSettings) -> Self:
+    def fit(cls, training: TrainingSet, settings: TreeSettings) -> Self:
         """Learn the training side's mean ratings under squared loss."""
-        spark = training.films.sparkSession
-        vocabulary, cases = run_together(spark, training.vocabulary, partial(_arranged_cases, training))
-        layout = vocabulary.regressor_layout()
-        stars = vocabulary.actors_in(settings.smallest_leaf(stored_size(cases).rows))
-        examples = _examples(cases, layout.with_first_stars(stars), "avg_rating")
+        layout = training.vocabulary.regressor_layout()
+        examples = training.examples(layout, "avg_rating", settings.smallest_leaf(stored_size(training.cases).rows))
         return cls(GBTRegressor(**settings.as_params()).fit(examples), layout)
 
     def score(self, films: DataFrame) -> DataFrame:
@@ -188,21 +175,6 @@ class RatingRegressor(TreeModel):
         return self.trees.transform(self._with_vectors(films), outputs).drop(VECTOR)
 
 
-def _arranged_cases(training: TrainingData) -> DataFrame:
-    """The stored training cases, arranged by the data alone so that the same cases give the same trees."""
-    size = stored_size(training.train_stats).rows
-    partitions = max(min(math.ceil(size / _SMALL_PARTITION), _SMALL_PARTITIONS), math.ceil(size / _LARGE_PARTITION), 1)
-    cases = materialize(training.train_cases().repartition(partitions, "movie_id").sortWithinPartitions("movie_id"))
-    if not stored_size(cases).rows:
-        raise MissingInputError("No movie of the catalog is rated, so there is nothing to train on.")
-    return cases
-
-
-def _examples(cases: DataFrame, layout: FeatureLayout, label: str) -> DataFrame:
-    """Vectors and labels, stored because MLlib reads them several times before the first tree."""
-    return materialize(layout.with_vectors(cases).select(VECTOR, F.col(label).cast("double").alias("label")))
-
-
 def top_features(importances: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most important features, numbered in ``feature_rank``."""
     return top_overall(importances, [F.desc("importance"), "feature", "family"], k, "feature_rank")

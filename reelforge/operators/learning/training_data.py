@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.errors import MissingInputError
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
 from reelforge.operators.catalog.vocabulary import frequent_actors, genre_vocabulary
 from reelforge.operators.core.quantiles import fill_with_medians
 from reelforge.operators.core.ranking import top_per_group
-from reelforge.operators.learning.features import FeatureLayout, catalog_films
+from reelforge.operators.learning.features import VECTOR, FeatureLayout, catalog_films
+from reelforge.operators.ratings.labels import Thresholds, hit_thresholds, label_hits
 from reelforge.operators.ratings.splits import TRAIN, stack_sides
 from reelforge.operators.ratings.statistics import rated_movies
-from reelforge.runtime import materialize, run_together
+from reelforge.runtime import materialize, run_together, stored_size
 
 # How many of the most frequent actors get a flag in each model.
 CLASSIFIER_STARS = 500
 REGRESSOR_STARS = 1000
+# Boosting runs a Spark job per tree level, so a small training set is best kept in few partitions.
+_SMALL_PARTITION, _LARGE_PARTITION, _SMALL_PARTITIONS = 8_000, 50_000, 8
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,21 @@ class Vocabulary:
         return FeatureLayout(leading, self.genres, ["runtime", "cast_size"], list(self.actors)[:stars])
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """All that fitting either model needs: the stored training cases, their vocabulary and the hit thresholds."""
+
+    cases: DataFrame
+    vocabulary: Vocabulary
+    thresholds: Thresholds
+
+    def examples(self, layout: FeatureLayout, label: str, min_star_films: float) -> DataFrame:
+        """Vectors with ``hit`` or ``avg_rating`` as the label, stored because MLlib reads them several times."""
+        layout = layout.with_first_stars(self.vocabulary.actors_in(min_star_films))
+        vectors = layout.with_vectors(label_hits(self.cases, self.thresholds))
+        return materialize(vectors.select(VECTOR, F.col(label).cast("double").alias("label")))
+
+
 @dataclass(frozen=True)
 class TrainingData:
     """A catalog's films and the per-movie statistics of each side. Nothing after this reads a rating row."""
@@ -92,6 +112,21 @@ class TrainingData:
         genres = partial(genre_vocabulary, self.train_cases(), "genre_list")
         return Vocabulary(*run_together(self.films.sparkSession, genres, actors))
 
+    def training_set(self) -> TrainingSet:
+        """The training side, arranged by the data alone so that the same cases give the same trees."""
+        size = max(stored_size(self.train_stats).rows, 1)
+        partitions = max(min(math.ceil(size / _SMALL_PARTITION), _SMALL_PARTITIONS), math.ceil(size / _LARGE_PARTITION))
+        arranged = self.train_cases().drop("title", "genres").repartition(partitions, "movie_id")
+        cases, vocabulary, thresholds = run_together(
+            self.films.sparkSession,
+            partial(materialize, arranged.sortWithinPartitions("movie_id")),
+            self.vocabulary,
+            partial(hit_thresholds, self.train_stats),
+        )
+        if not stored_size(cases).rows:
+            raise MissingInputError("No movie of the catalog is rated, so there is nothing to train on.")
+        return TrainingSet(cases, vocabulary, thresholds)
+
     def preferred_titles(self) -> DataFrame:
         """The most-rated case of each exact title."""
         return top_per_group(self.cases(), ["title"], [F.desc("rating_count"), "movie_id", F.col("side") != TRAIN], 1)

@@ -34,10 +34,10 @@ log = logging.getLogger(__name__)
 def save_compact_models(training: TrainingData, *kinds: type[TreeModel]) -> str:
     """Train compact models side by side, and return the work folder that they are saved in."""
     spark = training.films.sparkSession
-    folder = work_folder(spark, "models")
+    folder, training_set = work_folder(spark, "models"), training.training_set()
 
     def train(kind: type[TreeModel]) -> None:
-        kind.fit(training, kind.PRESETS["compact"]).save(spark, folder)
+        kind.fit(training_set, kind.PRESETS["compact"]).save(spark, folder)
 
     run_together(spark, *[partial(train, kind) for kind in kinds])
     return folder

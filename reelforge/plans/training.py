@@ -142,7 +142,7 @@ def _run(
     if reuse and kind.is_saved(spark, folder):
         result = evaluate(kind.load(spark, folder))
     else:
-        model = kind.fit(training, settings)
+        model = kind.fit(training.training_set(), settings)
         save = partial(model.save, spark, folder, training.title_lookup())
         result, _ = run_together(spark, partial(evaluate, model), save)
     files.write_report(spark, folder, f"{kind.NAME}_report", result.report)

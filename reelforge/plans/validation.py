@@ -37,7 +37,7 @@ def verify_saved_classifier(spark: SparkSession, data_dir: Folders, model_dir: s
     training = TrainingData.prepare(data.enriched, data.ratings, data.holdout)
     original, thresholds = run_together(
         spark,
-        lambda: saved or HitClassifier.fit(training, HitClassifier.PRESETS["compact"]),
+        lambda: saved or HitClassifier.fit(training.training_set(), HitClassifier.PRESETS["compact"]),
         partial(hit_thresholds, training.test_stats),
     )
     copy_dir = work_folder(spark, "models")

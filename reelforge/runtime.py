@@ -33,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own Unicode lowercasing spares each executor several seconds of loading ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

@@ -87,7 +87,7 @@ def test_a_frequent_star_is_learnt_and_rare_ones_keep_their_place_in_the_layout(
     )
     data = Dataset(spark, folder)
     settings = replace(RatingRegressor.PRESETS["compact"], trees=1)
-    model = RatingRegressor.fit(TrainingData.prepare(data.enriched, data.ratings), settings)
+    model = RatingRegressor.fit(TrainingData.prepare(data.enriched, data.ratings).training_set(), settings)
     importances = {row.feature: row.importance for row in model.importances(spark).collect()}
     assert (importances["star_Busy_Star"], importances["star_Extra_7"], len(model.layout.stars)) == (1.0, 0.0, 101)
 

@@ -11,7 +11,15 @@ from reelforge.operators.recommend.matrix import RecommenderStore
 from reelforge.plans import recommend
 from reelforge.plans.definitions import sql_definitions
 from tests.odd_tables import odd_rows
-from tests.support import assert_matches_sql, assert_rows, read_report, session_settings, sql_frame, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    read_report,
+    session_settings,
+    sql_frame,
+    sql_tables,
+    write_tables,
+)
 
 DEFINITIONS = sql_definitions()
 COSINES = """
@@ -38,9 +46,13 @@ def test_neighbours_stay_exact_with_a_user_and_a_movie_that_meet_everyone(spark,
         assert_matches_sql(recommend.all_item_neighbours(spark, folder), DEFINITIONS["all_item_neighbours"], folder)
 
 
-def test_estimated_neighbours_are_nearly_as_good_as_the_best(spark, sample_dir):
-    cosines = sql_frame(COSINES, sample_dir)
-    found = recommend.approx_item_neighbours(spark, sample_dir).toPandas().merge(cosines, how="left")
+@pytest.mark.parametrize("users", [10**9, 10], ids=["sparse", "dense"])
+def test_estimated_neighbours_are_nearly_as_good_as_the_best(spark, sample_dir, tmp_path, users):
+    with sql_tables(sample_dir) as database:
+        ratings = database.sql(f"SELECT user_id % {users}, movie_id, rating FROM ratings").fetchall()
+    folder = write_tables(tmp_path, ratings=ratings)
+    cosines = sql_frame(COSINES, folder)
+    found = recommend.approx_item_neighbours(spark, folder).toPandas().merge(cosines, how="left")
     assert (found.cosine > 0).all()
     assert ((found.similarity - found.cosine).abs() <= 0.05).mean() >= 0.95
 
