@@ -37,8 +37,10 @@ def genre_vocabulary(films: DataFrame, genres: Column | str) -> list[str]:
 
 
 def reconciled_genres(incoming: Column, vocabulary: Sequence[str]) -> Column:
-    """The known genres that contain, or are contained in, one of the ``incoming`` names."""
-    return F.filter(
-        F.lit(list(vocabulary)).cast("array<string>"),
-        lambda known: F.exists(incoming, lambda name: name.contains(known) | known.contains(name)),
-    )
+    """In code point order, the known genres that contain, or are contained in, one of the ``incoming`` names."""
+    known_genres = F.lit(list(vocabulary)).cast("array<string>")
+
+    def related(name: Column) -> Column:
+        return F.filter(known_genres, lambda known: name.contains(known) | known.contains(name))
+
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(incoming, related))))

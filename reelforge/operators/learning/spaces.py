@@ -57,7 +57,7 @@ def scaled_space(
     """
     values = [*numbers.values(), *[F.array_contains("all_genres", genre) for genre in genres.values()]]
     vector = F.array(*[value.cast("double") for value in values])
-    raw = materialize(spread(movies, "movie_id").withColumn("raw", vector))
+    raw = materialize(movies.withColumn("raw", vector))
     found = (
         raw.select(F.posexplode("raw").alias("position", "value"))
         .groupBy("position")
@@ -82,7 +82,7 @@ def described_catalog(movies: DataFrame, enriched: DataFrame | None, ratings: Da
 
 def _described(movies: DataFrame) -> DataFrame:
     parsed = {"year": title_year("title"), "all_genres": token_set("genres", "provider_genres")}
-    return materialize(movies.withColumns(parsed).drop("provider_genres", "cast_names"))
+    return materialize(spread(movies, "movie_id").withColumns(parsed).drop("provider_genres", "cast_names"))
 
 
 def clustering_space(catalog: DataFrame) -> FeatureSpace:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelforge.errors import MissingInputError
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
 from reelforge.operators.catalog.vocabulary import frequent_actors, genre_vocabulary
+from reelforge.operators.core.joins import broadcast_if_small
 from reelforge.operators.core.quantiles import fill_with_medians
 from reelforge.operators.core.ranking import top_per_group
 from reelforge.operators.learning.features import VECTOR, FeatureLayout, catalog_films
@@ -90,15 +91,15 @@ class TrainingData:
 
     def train_cases(self) -> DataFrame:
         """The films rated in training, with that side's ``avg_rating`` and ``rating_count``."""
-        return self.films.join(self.train_stats, "movie_id")
+        return self.films.join(broadcast_if_small(self.train_stats), "movie_id")
 
     def test_cases(self) -> DataFrame:
         """The films rated in the holdout, with that side's ``avg_rating`` and ``rating_count``."""
-        return self.films.join(self.test_stats, "movie_id")
+        return self.films.join(broadcast_if_small(self.test_stats), "movie_id")
 
     def cases(self) -> DataFrame:
         """The cases of both sides, told apart by ``side``."""
-        return self.films.join(stack_sides(self.train_stats, self.test_stats), "movie_id")
+        return stack_sides(self.train_cases(), self.test_cases())
 
     def vocabulary(self) -> Vocabulary:
         """Find the genres and actors that become flags."""

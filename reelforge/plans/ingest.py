@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelforge.operators.catalog import deliveries
-from reelforge.runtime import run_together, work_folder
+from reelforge.runtime import materialize, run_together, work_folder
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 
@@ -34,6 +35,8 @@ def ingest_ratings_csv(spark: SparkSession, data_dir: Folders, output_dir: str |
 def _store(parsed: DataFrame, fields: list[str], output_dir: str | None, table: str) -> DataFrame:
     spark = parsed.sparkSession
     folder = output_dir or work_folder(spark, "ingest")
+    # Parsing is the dear part, so it is done once for both outputs. Only rejected lines keep their text.
+    parsed = materialize(parsed.withColumn("line_text", F.when(~F.col("accepted"), F.col("line_text"))))
     outputs = {
         f"{table}.parquet": parsed.where("accepted").select(*fields),
         f"rejected_{table}.parquet": parsed.where("NOT accepted").select("file_name", "line_no", "line_text"),

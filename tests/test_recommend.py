@@ -36,7 +36,7 @@ def test_norms_cover_users_whom_the_two_movies_do_not_share(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{folder}/neighbours.parquet"), [(10, 1, 20, 0.6, 1), (20, 1, 10, 0.6, 1)])
 
 
-@pytest.mark.parametrize("tile_cells", [3_000_000, 600], ids=["few tiles", "many tiles and a wide block"])
+@pytest.mark.parametrize("tile_cells", [3_000_000, 600, 300], ids=["few tiles", "a wide block", "many blocks"])
 def test_neighbours_stay_exact_with_a_user_and_a_movie_that_meet_everyone(spark, tmp_path, tile_cells):
     rng = random.Random(2)
     pairs = [(0, movie) for movie in range(1500)] + [(user, 0) for user in range(1500)]
