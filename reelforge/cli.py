@@ -29,6 +29,7 @@ from reelforge.plans import (
     validation,
 )
 from reelforge.runtime import build_session
+from reelforge.sources import files
 from reelforge.sources.dataset import Folders
 from reelforge.streaming import catalog as catalog_stream
 from reelforge.streaming import ratings as rating_streams
@@ -61,6 +62,34 @@ _FAILURES = {
     validation.verify_saved_classifier: "changed_by_reload > 0",
     refresh.retrain_all_models: f"status = '{refresh.FAILED}'",
 }
+# What each parameter means, for all jobs that have it.
+_OPTION_HELP = {
+    "data_dir": "folders of tables; the first that holds a table wins",
+    "output_dir": "where the job writes; without it, a new folder under spark.checkpoint.dir",
+    "model_dir": "the folder of the models; without it, they are trained for this run only",
+    "store_dir": "the folder of a saved or streamed rating matrix; without it, the ratings are read",
+    "folder": "the folder in which files arrive",
+    "file_format": "parquet or csv",
+    "files_per_batch": "the most files that one micro-batch takes",
+    "follow": "keep waiting for new files instead of stopping",
+    "k": "the length of each list",
+    "size": "the number of movies to keep",
+    "seed": "the seed of all random choices",
+    "display_decimals": "round the measures to so many decimals",
+    "pattern": "read the CSV files with such a name, as in stats_*.csv",
+    "test_share": "the share of the rows that go to the test side",
+    "train_share": "each user's chance of going to the train side",
+    "min_score": "the score, out of 100, that a match must exceed",
+    "min_voters": "the voters that a movie needs for its co-ratings to be trusted",
+    "min_support": "the share of all movies that a genre set must be found in",
+    "min_confidence": "the share of a rule's movies for which it must hold",
+    "quality": "the least share of the true similarity at each rank",
+    "clusters": "the number of segments",
+    "starts": "the number of k-means runs, of which the tightest is kept",
+    "rebuild": "replace a store that is already there",
+    "reuse": "evaluate a model that is already saved instead of training",
+    "preset": "the size of the ensemble",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -86,23 +115,24 @@ def _parameters(job: Callable) -> list[tuple[str, typing.Any, typing.Any]]:
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: typing.Any, default: typing.Any) -> None:
     flag = "--" + name.replace("_", "-")
     if kind == Folders:
-        parser.add_argument(flag, nargs="+", required=True, help="folders of tables; the first with a table wins")
+        parser.add_argument(flag, nargs="+", required=True, help=_OPTION_HELP[name])
     elif kind is TreeSettings:
         _add_option(parser, "preset", str, "compact")
         for field, field_kind in typing.get_type_hints(TreeSettings).items():
             parser.add_argument("--" + field.replace("_", "-"), type=field_kind, help="overrides the preset")
     elif kind is Arrivals:
-        parser.add_argument(flag, dest="folder", required=True, help="the folder in which files arrive")
+        parser.add_argument(flag, dest="folder", required=True, help=_OPTION_HELP["folder"])
         for field in dataclasses.fields(Arrivals)[1:]:
             _add_option(parser, field.name, type(field.default), field.default)
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=_OPTION_HELP[name])
     elif default is inspect.Parameter.empty:
-        parser.add_argument(flag, required=True)
+        parser.add_argument(flag, required=True, help=_OPTION_HELP[name].split(";")[0])
     else:
         choices = list(HitClassifier.PRESETS) if name == "preset" else None
         plain = next(iter(typing.get_args(kind)), kind)
-        parser.add_argument(flag, type=plain, default=default, choices=choices, help=f"default: {default}")
+        explanation = _OPTION_HELP[name] + ("" if default is None else f" (default: {default})")
+        parser.add_argument(flag, type=plain, default=default, choices=choices, help=explanation)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -116,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             _add_option(command, *parameter)
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; default: 20")
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     return parser
 
 
@@ -138,6 +168,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("reelforge").setLevel(logging.INFO)
     spark, job = build_session(), options.job
     try:
+        if options.save and files.exists(spark, options.save):
+            raise JobError(f"{options.save} exists already; --save needs a new folder.")
         result = job(spark, **{name: _argument(options, name, kind) for name, kind, _ in _parameters(job)})
     except JobError as error:
         log.error("%s", error)

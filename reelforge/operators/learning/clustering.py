@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions.lists import joined_by_rank
 from reelforge.operators.core.ranking import top_per_group
+from reelforge.operators.learning.features import VECTOR
 from reelforge.operators.learning.spaces import FeatureSpace
-from reelforge.runtime import materialize, run_together
+from reelforge.runtime import arranged, materialize, run_together
 
 MAX_ITERATIONS = 300
+# The runs share the cluster and launch a job per iteration, so each is best kept to few tasks.
+_MOVIES_PER_PARTITION = 100_000
 
 
 def with_clusters(space: FeatureSpace, clusters: int = 8, starts: int = 10, seed: int = 42) -> DataFrame:
     """The space's movies with ``cluster_id``, from the tightest of several k-means runs made side by side."""
-    if not any(space.varies):
+    if not space.varying:
         return space.movies.withColumn("cluster_id", F.lit(0))
-    movies = space.movies.withColumn("features", array_to_vector("scaled"))
-    vectors = materialize(movies.sortWithinPartitions("movie_id").select("features"))
+    movies, partitions = space.with_vectors(), math.ceil(space.size / _MOVIES_PER_PARTITION)
+    vectors = materialize(arranged(movies, "movie_id", partitions).select(VECTOR))
     runs = [
         KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
         for start in range(starts)
     ]
     models = run_together(movies.sparkSession, *[partial(run.fit, vectors) for run in runs])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(movies).drop("features")
+    return min(models, key=lambda model: model.summary.trainingCost).transform(movies).drop(VECTOR)
 
 
 def cluster_profiles(clustered: DataFrame, examples: int = 4) -> DataFrame:

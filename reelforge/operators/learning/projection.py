@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.operators.learning.features import VECTOR
 from reelforge.operators.learning.spaces import FeatureSpace
 from reelforge.operators.ratings.splits import draw
-from reelforge.runtime import local_table, materialize, run_together, stored_size
+from reelforge.runtime import local_table, materialize, stored_size
 
 COMPONENTS = 2
 
@@ -30,22 +30,15 @@ class PrincipalAxes:
     def fit(cls, space: FeatureSpace) -> PrincipalAxes:
         """Fit on every movie. Each axis points the way of its largest loading, so that maps never flip."""
         loadings = np.zeros((COMPONENTS, len(space.names)))
-        varying = np.flatnonzero(space.varies).tolist()
-        if not varying:
-            return cls(space.names, loadings[0], loadings, [None] * COMPONENTS)
+        if not space.varying:
+            return cls(space.names, np.array(space.centre), loadings, [None] * COMPONENTS)
 
-        scaled = [F.col("scaled")[position] for position in range(len(space.names))]
-        vector = array_to_vector(F.array(*[scaled[position] for position in varying]))
-        vectors = space.movies.select(vector.alias("vector"))
-        model, centre = run_together(
-            vectors.sparkSession,
-            lambda: PCA(k=min(COMPONENTS, len(varying)), inputCol="vector").fit(vectors),
-            space.movies.agg(*map(F.avg, scaled)).first,
-        )
+        vectors = materialize(space.with_vectors().select(VECTOR))
+        model = PCA(k=min(COMPONENTS, len(space.varying)), inputCol=VECTOR).fit(vectors)
         for component, axis in enumerate(model.pc.toArray().T):
-            loadings[component, varying] = axis * np.sign(axis[np.abs(axis).argmax()])
+            loadings[component, space.varying] = axis * np.sign(axis[np.abs(axis).argmax()])
         shares = [*model.explainedVariance.toArray().tolist(), 0.0][:COMPONENTS]
-        return cls(space.names, np.array(centre), loadings, shares)
+        return cls(space.names, np.array(space.centre), loadings, shares)
 
     def project(self, movies: DataFrame) -> DataFrame:
         """Add the coordinates ``pca_1`` and ``pca_2`` of the centred ``scaled`` array. MLlib would not centre."""

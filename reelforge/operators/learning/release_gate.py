@@ -30,7 +30,7 @@ def validation_table(enriched: DataFrame, train_stats: DataFrame, test_stats: Da
 
 
 def release_gate(table: DataFrame, predictions: DataFrame, min_r2: float = MIN_R2) -> DataFrame:
-    """One row that judges each movie's ``predicted_rating``: on complete rows to pass, and on the test ratings."""
+    """One row on the fit of ``predicted_rating``: to the complete rows, which decides, and to the test ratings."""
     require_columns(table.columns, REQUIRED_COLUMNS, "The validation table")
     complete = F.least(*[F.col(name).isNotNull() for name in REQUIRED_COLUMNS])
     fit = regression_measures(F.when(complete, F.col("avg_rating")), F.col("predicted_rating"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,31 @@ from reelforge.functions.text import title_year
 from reelforge.operators.catalog.cleaning import with_enrichment
 from reelforge.operators.catalog.vocabulary import frequent_genres, genre_vocabulary
 from reelforge.operators.core.quantiles import fill_with_medians
-from reelforge.operators.learning.features import GENRE, NUMERIC
+from reelforge.operators.learning.features import GENRE, NUMERIC, VECTOR
 from reelforge.operators.ratings.statistics import NEUTRAL_RATING, with_rating_stats
-from reelforge.runtime import materialize, run_together, spread
+from reelforge.runtime import materialize, run_together, spread, stored_size
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Movies with the arrays ``raw`` and ``scaled``, whose positions are ``names``: numbers first, then genres."""
+    """Movies with the arrays ``raw`` and ``scaled``, whose positions are ``names``: numbers first, then genres.
+
+    ``varying`` lists the positions that are not constant, and ``centre`` is the mean of ``scaled``.
+    """
 
     movies: DataFrame
+    size: int
     names: list[str]
     numeric_count: int
-    varies: list[bool]
+    varying: list[int]
+    centre: list[float]
+
+    def with_vectors(self) -> DataFrame:
+        """The movies with their varying ``scaled`` values as a vector, which is sparse where most flags are 0."""
+        values = F.array(*[F.col("scaled")[position] for position in self.varying])
+        dense = self.movies.withColumn("_dense", array_to_vector(values))
+        sized = VectorSizeHint(inputCol="_dense", size=len(self.varying), handleInvalid="optimistic").transform(dense)
+        return VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(sized).drop("_dense")
 
     def entries(self) -> DataFrame:
         """The long form: movie_id, family, feature, raw_value and scaled_value."""
@@ -61,17 +75,20 @@ def scaled_space(
     found = (
         raw.select(F.posexplode("raw").alias("position", "value"))
         .groupBy("position")
-        .agg(*scaling, (F.min("value") < F.max("value")).alias("varies"))
+        .agg(*scaling, F.avg("value"), (F.min("value") < F.max("value")).alias("varies"))
         .where("varies")
         .collect()
     )
-    scaled = {position: (F.col("raw")[position] - origin) / unit for position, origin, unit, _ in found}
-    positions = range(len(values))
+    scaled, centre = [F.lit(0.0)] * len(values), [0.0] * len(values)
+    for position, origin, unit, mean, _ in found:
+        scaled[position], centre[position] = (F.col("raw")[position] - origin) / unit, (mean - origin) / unit
     return FeatureSpace(
-        raw.withColumn("scaled", F.array(*[scaled.get(position, F.lit(0.0)) for position in positions])),
-        [*numbers, *genres],
-        len(numbers),
-        [position in scaled for position in positions],
+        movies=raw.withColumn("scaled", F.array(*scaled)),
+        size=stored_size(raw).rows,
+        names=[*numbers, *genres],
+        numeric_count=len(numbers),
+        varying=sorted(row.position for row in found),
+        centre=centre,
     )
 
 

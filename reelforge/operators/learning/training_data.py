@@ -19,7 +19,7 @@ from reelforge.operators.learning.features import VECTOR, FeatureLayout, catalog
 from reelforge.operators.ratings.labels import Thresholds, hit_thresholds, label_hits
 from reelforge.operators.ratings.splits import TRAIN, stack_sides
 from reelforge.operators.ratings.statistics import rated_movies
-from reelforge.runtime import materialize, run_together, stored_size
+from reelforge.runtime import arranged, materialize, run_together, stored_size
 
 # How many of the most frequent actors get a flag in each model.
 CLASSIFIER_STARS = 500
@@ -115,12 +115,11 @@ class TrainingData:
 
     def training_set(self) -> TrainingSet:
         """The training side, arranged by the data alone so that the same cases give the same trees."""
-        size = max(stored_size(self.train_stats).rows, 1)
+        size = stored_size(self.train_stats).rows
         partitions = max(min(math.ceil(size / _SMALL_PARTITION), _SMALL_PARTITIONS), math.ceil(size / _LARGE_PARTITION))
-        arranged = self.train_cases().drop("title", "genres").repartition(partitions, "movie_id")
         cases, vocabulary, thresholds = run_together(
             self.films.sparkSession,
-            partial(materialize, arranged.sortWithinPartitions("movie_id")),
+            partial(materialize, arranged(self.train_cases().drop("title", "genres"), "movie_id", partitions)),
             self.vocabulary,
             partial(hit_thresholds, self.train_stats),
         )

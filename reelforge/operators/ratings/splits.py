@@ -16,7 +16,7 @@ from reelforge.errors import JobError
 from reelforge.functions.numbers import percent
 from reelforge.operators.core.ranking import with_row_number
 from reelforge.operators.ratings.statistics import with_catalog_size
-from reelforge.runtime import materialize, spread
+from reelforge.runtime import materialize, materialize_and_measure, spread
 
 TRAIN, TEST = "train", "test"
 
@@ -66,13 +66,15 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
 
     Copies are counted and then generated again. A window would put all copies of a row in one task.
     """
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    few = counted.where(F.col("_copies") <= _COPIES_PER_RUN).withColumn("_first", F.lit(1).cast("long"))
-    many = counted.where(F.col("_copies") > _COPIES_PER_RUN)
-    run_starts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_RUN)))
-    runs = spread(many.withColumn("_first", run_starts), *rows.columns, "_first")
+    counted, (most_copies,) = materialize_and_measure(
+        rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), F.max("_copies")
+    )
+    runs = counted.withColumn("_first", F.lit(1))
+    if (most_copies or 0) > _COPIES_PER_RUN:
+        run_starts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_RUN)))
+        runs = materialize(spread(counted.withColumn("_first", run_starts), *rows.columns, "_first"))
     last = F.least(F.col("_first") + _COPIES_PER_RUN - 1, "_copies")
-    return few.unionByName(runs).select(*rows.columns, F.explode(F.sequence("_first", last)).alias("_copy"))
+    return runs.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("_copy"))
 
 
 def split_users(ratings: DataFrame, train_share: float = 0.8, seed: int = 42) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import warnings
-from functools import partial
+from functools import cache, partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from reelforge.runtime import materialize, materialize_and_measure, run_together
 
 ship_with_tasks(__name__)
 
+# Most people type plain words, which need no compiling.
+_PLAIN_TEXT = re.compile(r"""[A-Za-z0-9 ,:&'"!-]+""")
 # Rewrites, in order, that leave of a pattern only its required text, with "." for all the rest.
 _ONLY_REQUIRED_TEXT = [
     (r"(?s).*(\(\?|\\[0-9NUux]).*", "."),  # extensions and multi-character escapes: assume nothing
@@ -42,12 +44,18 @@ def _compile(pattern: str) -> re.Pattern | None:
 
 
 def _are_valid(patterns: pd.Series) -> pd.Series:
-    return patterns.map(_compile).notna()
+    return patterns.map(lambda pattern: bool(_PLAIN_TEXT.fullmatch(pattern) or _compile(pattern)))
 
 
 def _are_found(patterns: pd.Series, titles: pd.Series) -> pd.Series:
-    compiled = {pattern: _compile(pattern) for pattern in patterns.unique()}
-    return pd.Series([compiled[pattern].search(title) for pattern, title in zip(patterns, titles, strict=True)]).notna()
+    compiled = cache(_compile)
+
+    def is_found(pattern: str, title: str) -> bool:
+        if _PLAIN_TEXT.fullmatch(pattern) and title.isascii():
+            return pattern.lower() in title.lower()
+        return bool(compiled(pattern).search(title))
+
+    return pd.Series(map(is_found, patterns, titles), dtype=bool)
 
 
 def _scan_tile(patterns: pd.DataFrame, titles: pd.DataFrame, k: int) -> pd.DataFrame:

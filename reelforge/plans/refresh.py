@@ -13,6 +13,7 @@ from reelforge.operators.learning.training_data import TrainingData
 from reelforge.operators.ratings.splits import TRAIN, one_side
 from reelforge.plans.enrichment import enrich_catalog
 from reelforge.plans.insights import mine_genre_rules
+from reelforge.plans.scoring import RELEASE_REPORT
 from reelforge.plans.training import run_classifier, run_regressor
 from reelforge.plans.validation import run_gate
 from reelforge.runtime import local_table, work_folder
@@ -35,7 +36,8 @@ def retrain_all_models(
     """Check the sources, enrich, train both models, mine rules and validate; one row per stage.
 
     Stages after a failure are skipped. ``release.json`` says that the outputs are ready to serve only
-    once validation has passed. A stopped run can simply be started again on the same folder.
+    once validation has passed, and until then the scoring jobs refuse the folder. A stopped run can
+    simply be started again on the same folder.
     """
     raw, folder = Dataset(spark, data_dir), output_dir or work_folder(spark, "refresh")
     grown = Dataset(spark, folder)
@@ -68,12 +70,12 @@ def retrain_all_models(
         verdict = run_gate(grown.enriched, training(), folder).first()
         return OK if verdict.passed else FAILED, verdict.complete_count, verdict.r2
 
-    files.write_report(spark, folder, "release", {"ready": False})
+    files.write_report(spark, folder, RELEASE_REPORT, {"ready": False})
     rows, status = [], OK
     for number, stage in enumerate([ingest, enrich, classifier, regressor, rules, validate], start=1):
         status, *figures = _attempt(stage) if status == OK else (SKIPPED, None, None)
         rows.append((number, stage.__name__, status, *figures))
-    files.write_report(spark, folder, "release", {"ready": status == OK, "stages": rows})
+    files.write_report(spark, folder, RELEASE_REPORT, {"ready": status == OK, "stages": rows})
     return local_table(spark, rows, "stage_no int, stage string, status string, row_count long, metric double")
 
 

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelforge.errors import JobError
 from reelforge.functions.lists import tokens
 from reelforge.operators.catalog.deliveries import parse_upload_lines
 from reelforge.operators.learning import scoring
@@ -30,6 +31,8 @@ from reelforge.sources.dataset import Dataset, Folders
 
 log = logging.getLogger(__name__)
 
+RELEASE_REPORT = "release"
+
 
 def save_compact_models(training: TrainingData, *kinds: type[TreeModel]) -> str:
     """Train compact models side by side, and return the work folder that they are saved in."""
@@ -43,8 +46,18 @@ def save_compact_models(training: TrainingData, *kinds: type[TreeModel]) -> str:
     return folder
 
 
+def released(spark: SparkSession, model_dir: str) -> str:
+    """The folder itself, unless a refresh has written models there that have not passed validation."""
+    mark = files.child(model_dir, f"{RELEASE_REPORT}.json")
+    if files.exists(spark, mark) and not files.read_json(spark, mark)["ready"]:
+        raise JobError(f"The refresh of {model_dir} has not passed validation, so its models are not served.")
+    return model_dir
+
+
 def _model_folder(data: Dataset, model_dir: str | None, *kinds: type[TreeModel]) -> str:
-    return model_dir or save_compact_models(TrainingData.prepare(data.enriched, data.ratings), *kinds)
+    if model_dir:
+        return released(data.spark, model_dir)
+    return save_compact_models(TrainingData.prepare(data.enriched, data.ratings), *kinds)
 
 
 def load_both_models(spark: SparkSession, model_dir: str) -> tuple[HitClassifier, RatingRegressor]:
@@ -77,7 +90,7 @@ def predict_request_hits(spark: SparkSession, data_dir: Folders, model_dir: str
     data = Dataset(spark, data_dir)
     requests = scoring.validated(data.scoring_requests)
     if model_dir and not RatingRegressor.is_saved(spark, model_dir):
-        models = HitClassifier.load(spark, model_dir), None
+        models = HitClassifier.load(spark, released(spark, model_dir)), None
         log.warning("No regressor is saved in %s, so unrated films are taken to be average.", model_dir)
     else:
         models = _both_models(data, model_dir)

@@ -10,7 +10,8 @@ WITH numbers AS (
 )
 SELECT
     movie_id, 'numeric' AS family, feature, raw_value,
-    coalesce((raw_value - min(raw_value) OVER f) / nullif(max(raw_value) OVER f - min(raw_value) OVER f, 0), 0) AS scaled_value
+    coalesce((raw_value - min(raw_value) OVER f) / nullif(max(raw_value) OVER f - min(raw_value) OVER f, 0), 0)
+        AS scaled_value
 FROM numbers UNPIVOT (raw_value FOR feature IN ("year", runtime, avg_rating, log_count, cast_size))
 WINDOW f AS (PARTITION BY feature)
 UNION ALL

@@ -6,4 +6,5 @@ SELECT DISTINCT
     coalesce(vote_average, 0) AS vote_average,
     coalesce(vote_count, 0) AS vote_count
 FROM provider_hits
-QUALIFY search_id = first_value(search_id) OVER (PARTITION BY query_key, query_year ORDER BY fetched_at DESC, search_id DESC)
+QUALIFY search_id = first_value(search_id)
+    OVER (PARTITION BY query_key, query_year ORDER BY fetched_at DESC, search_id DESC)

@@ -13,5 +13,8 @@ WITH local_matches AS (
     UNION ALL
     SELECT request_id, 10 + place, 'provider', provider_id, title, release_year FROM requested_hits WHERE place <= 5
 )
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY place)::INT AS list_rank, * EXCLUDE (request_id, place)
+SELECT
+    request_id,
+    row_number() OVER (PARTITION BY request_id ORDER BY place)::INT AS list_rank,
+    * EXCLUDE (request_id, place)
 FROM listed

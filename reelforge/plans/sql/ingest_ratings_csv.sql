@@ -10,7 +10,8 @@ WITH split AS (
 SELECT
     line_id,
     coalesce(
-        len(fields) = 4 AND list_count([whole[1], whole[2], whole[4]]) = 3 AND (fields[3] = '' OR stars BETWEEN 0.5 AND 5),
+        len(fields) = 4 AND list_count([whole[1], whole[2], whole[4]]) = 3
+            AND (fields[3] = '' OR stars BETWEEN 0.5 AND 5),
         false
     ) AS accepted,
     if(accepted, whole[1], NULL) AS user_id,

@@ -10,9 +10,11 @@ WITH points AS (
     FROM points
     WHERE side = 'train'
 ), fits AS (
-    SELECT 'cast' AS model, xy / xx AS cast_coef, NULL::DOUBLE AS year_coef, my - cast_coef * mx AS intercept FROM moments
+    SELECT 'cast' AS model, xy / xx AS cast_coef, NULL::DOUBLE AS year_coef, my - cast_coef * mx AS intercept
+    FROM moments
     UNION ALL
-    SELECT 'cast_year', (xy * zz - zy * xz) / det AS a, (zy * xx - xy * xz) / det AS b, my - a * mx - b * mz FROM moments
+    SELECT 'cast_year', (xy * zz - zy * xz) / det AS a, (zy * xx - xy * xz) / det AS b, my - a * mx - b * mz
+    FROM moments
 )
 SELECT
     model, intercept, cast_coef, year_coef,

@@ -6,7 +6,10 @@ WITH patterns AS MATERIALIZED (
     JOIN movies ON regexp_matches(title, if(is_valid, typed, NULL), 'i')
     GROUP BY typed
 )
-SELECT request_id, is_valid, coalesce(len(ids), 0) AS match_count, coalesce(array_to_string(ids[1:5], '|'), '') AS first_ids
+SELECT
+    request_id, is_valid,
+    coalesce(len(ids), 0) AS match_count,
+    coalesce(array_to_string(ids[1:5], '|'), '') AS first_ids
 FROM title_requests
 JOIN patterns USING (typed)
 LEFT JOIN found USING (typed)

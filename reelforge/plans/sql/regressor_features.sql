@@ -1,5 +1,6 @@
 WITH features AS (
-    SELECT * FROM (VALUES (1, 0, 'year', NULL), (3, 0, 'runtime', NULL), (4, 0, 'cast_size', NULL)) AS f (kind, place, feature, source)
+    SELECT * FROM (VALUES (1, 0, 'year', NULL), (3, 0, 'runtime', NULL), (4, 0, 'cast_size', NULL))
+        AS f (kind, place, feature, source)
     UNION ALL
     SELECT 2, row_number() OVER (ORDER BY genre), genre, genre FROM model_genres
     UNION ALL

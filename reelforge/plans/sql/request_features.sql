@@ -2,7 +2,8 @@ SELECT
     request_id, 'numeric' AS family,
     unnest(['avg_rating', 'year', 'runtime', 'cast_size']) AS feature,
     unnest([
-        coalesce(user_rating, 0), coalesce(release_year, 2000), coalesce(runtime, 95), coalesce(cast_size, len(cast_names), 0)
+        coalesce(user_rating, 0), coalesce(release_year, 2000), coalesce(runtime, 95),
+        coalesce(cast_size, len(cast_names), 0)
     ]) AS feature_value
 FROM scoring_requests
 UNION

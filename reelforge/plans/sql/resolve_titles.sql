@@ -1,8 +1,10 @@
 WITH options AS (
-    SELECT request_id, 1 AS priority, 'selected' AS matched_by, selected_movie_id AS movie_id, NULL::BIGINT AS provider_id
+    SELECT
+        request_id, 1 AS priority, 'selected' AS matched_by, selected_movie_id AS movie_id, NULL::BIGINT AS provider_id
     FROM title_requests WHERE selected_movie_id IS NOT NULL
     UNION ALL
-    SELECT request_id, 2, 'selected', NULL, selected_provider_id FROM title_requests WHERE selected_provider_id IS NOT NULL
+    SELECT request_id, 2, 'selected', NULL, selected_provider_id
+    FROM title_requests WHERE selected_provider_id IS NOT NULL
     UNION ALL
     SELECT request_id, 3, 'substring', movie_id, NULL FROM substring_matches WHERE place = 1
     UNION ALL

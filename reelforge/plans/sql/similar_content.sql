@@ -10,7 +10,9 @@ WITH pairs AS (
 )
 SELECT
     seed_id,
-    row_number() OVER (PARTITION BY seed_id ORDER BY round(similarity + 0.01 * avg_rating, 9) DESC, movie_id)::INT AS rec_rank,
+    row_number() OVER (
+        PARTITION BY seed_id ORDER BY round(similarity + 0.01 * avg_rating, 9) DESC, movie_id
+    )::INT AS rec_rank,
     movie_id, title, similarity, avg_rating
 FROM pairs
 QUALIFY rec_rank <= 5

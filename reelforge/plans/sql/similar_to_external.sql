@@ -20,7 +20,9 @@ WITH seeds AS (
 )
 SELECT
     provider_id,
-    row_number() OVER (PARTITION BY provider_id ORDER BY round(similarity + 0.01 * avg_rating, 9) DESC, movie_id)::INT AS rec_rank,
+    row_number() OVER (
+        PARTITION BY provider_id ORDER BY round(similarity + 0.01 * avg_rating, 9) DESC, movie_id
+    )::INT AS rec_rank,
     movie_id, title, similarity, avg_rating
 FROM pairs
 QUALIFY rec_rank <= 5

@@ -53,6 +53,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("reelforge").config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -61,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="reelforge-")
     if context.getCheckpointDir() is None:
@@ -118,9 +122,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes, and would leave such a step to a few tasks.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    shuffle_width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
-    return rows.repartition(max(cores, shuffle_width), *keys)
+    # A cluster that allocates executors on demand may have few cores yet, so its shuffle width counts too.
+    shuffle_width = 0 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_width), *keys)
+
+
+def arranged(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """The rows placed and ordered by a unique key alone. MLlib's seeded sampling then gives the same model anywhere."""
+    return rows.repartition(max(partitions, 1), F.xxhash64(key)).sortWithinPartitions(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

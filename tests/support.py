@@ -35,15 +35,9 @@ LARGE_TABLE_PLANS = {
 
 
 def local_session() -> SparkSession:
-    """The session that all tests share. It runs many short jobs, for which the JVM's quick compiler is best."""
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        }
-    )
+    """The session that all tests share."""
+    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session(local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -20,6 +20,7 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path)
     result = str(tmp_path / "result")
     assert main(["split_by_user", "--data-dir", odd_dir, "--train-share", "1", "--save", result, "--show", "0"]) == 0
     assert {row.side for row in spark.read.parquet(result).collect()} == {"train"}
+    assert main(["split_by_user", "--data-dir", odd_dir, "--save", result]) == 2
 
 
 def test_tree_options_override_the_preset(spark, odd_dir, tmp_path):

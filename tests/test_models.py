@@ -1,4 +1,4 @@
-"""Training, saving and checking the two models, judged by their accuracy on held-out ratings."""
+"""Training, saving and checking the two models, by their accuracy on held-out ratings."""
 
 from __future__ import annotations
 
@@ -153,7 +153,7 @@ def test_the_roc_curve_of_the_saved_classifier_counts_its_test_scores(spark, sam
     assert_rows(validation.classifier_roc_curve(spark, sample_dir, trained.folder), expected)
 
 
-def test_the_gate_judges_complete_movies_only(spark, sample_dir, trained):
+def test_the_gate_measures_complete_movies_only(spark, sample_dir, trained):
     verdict = validation.validate_rating_model(spark, sample_dir, trained.folder).first()
     described = r"SELECT movie_id FROM enriched_movies WHERE runtime NOTNULL AND regexp_matches(title, '\(\d{4}\)')"
     train, _ = sides(trained.ratings)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
+from reelforge.errors import JobError
 from reelforge.operators.learning.models import HitClassifier, RatingRegressor
 from reelforge.plans import refresh
 from reelforge.plans.definitions import sql_definitions
 from reelforge.plans.enrichment import enrich_catalog
+from reelforge.plans.scoring import predict_request_ratings
 from reelforge.sources.dataset import Dataset
 from tests.support import read_report, sql_frame
 
@@ -38,10 +42,11 @@ def test_a_refresh_retries_enrichment_and_releases_after_validation(spark, sampl
     assert all(kind.is_saved(spark, str(tmp_path)) for kind in (HitClassifier, RatingRegressor))
 
 
-def test_a_missing_catalog_fails_the_first_stage_and_skips_the_rest(spark, tmp_path):
+def test_a_missing_catalog_fails_the_first_stage_and_nothing_is_served(spark, odd_dir, tmp_path):
     rows = sorted(refresh.retrain_all_models(spark, tmp_path / "nowhere", str(tmp_path)).collect())
     assert [row[2:] for row in rows] == [("failed", None, None)] + [("skipped", None, None)] * 5
-    assert not read_report(tmp_path, "release")["ready"]
+    with pytest.raises(JobError, match="has not passed validation"):
+        predict_request_ratings(spark, odd_dir, str(tmp_path))
 
 
 def test_enrichment_gets_three_attempts(spark, odd_dir, monkeypatch):
