@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelforge.operators.core.joins import broadcast_if_small
+from reelforge.operators.core.joins import lookup_join
 from reelforge.runtime import materialize_and_measure
 from reelforge.settings import TILE_ROWS
 
@@ -55,7 +55,7 @@ def search_in_tiles(
     tasks = min(tiles or 1, spark.sparkContext.defaultParallelism + int(work or 0), MAX_TASKS)
 
     def deal(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.join(broadcast_if_small(shards), "group").withColumns(
+        placed = lookup_join(rows, shards, "group").withColumns(
             {
                 f"{own}_shard": F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_shards")),
                 f"{other}_shard": F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)),

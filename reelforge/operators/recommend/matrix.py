@@ -78,10 +78,9 @@ class RecommenderStore(RatingMatrix):
     titles: DataFrame
 
     @classmethod
-    def build(cls, ratings: DataFrame, catalog: DataFrame, folder: str) -> RecommenderStore:
-        """Write a store to ``folder`` and return it as saved. It counts as complete only once all parts are."""
-        spark = ratings.sparkSession
-        cells = materialize(rating_cells(ratings))
+    def build(cls, cells: DataFrame, catalog: DataFrame, folder: str) -> RecommenderStore:
+        """Write a store of these ``rating_cells``, and return it as saved. It is complete only once all parts are."""
+        spark, cells = cells.sparkSession, materialize(cells)
         user_ids = cells.select("user_id").distinct()
         movies, users = run_together(
             spark,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import queue
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +23,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from reelforge.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OBSERVATION_SECONDS = 10
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -94,11 +97,21 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     observation = Observation()
     figures = [F.count("*"), F.expr(f"nvl(sum({_bytes_sql('', rows.schema)}), 0)"), *aggregates]
     stored = rows.observe(observation, F.struct(*figures).alias("figures")).checkpoint()
-    row_count, byte_count, *values = observation.get["figures"]
+    row_count, byte_count, *values = _observed(observation).get("figures") or stored.agg(*figures).first()
     _stored_sizes[stored] = TableSize(row_count, byte_count)
     return stored, values
 
 
+def _observed(observation: Observation) -> dict:
+    """What was observed, or nothing if it never arrives: Spark's event queue drops events when it overflows."""
+    answer = queue.SimpleQueue()
+    threading.Thread(target=lambda: answer.put(observation.get), daemon=True).start()
+    try:
+        return answer.get(timeout=_OBSERVATION_SECONDS)
+    except queue.Empty:
+        return {}
+
+
 def stored_size(stored: DataFrame) -> TableSize:
     """The size of a result of ``materialize``. It was measured while writing, so this runs no job."""
     return _stored_sizes[stored]

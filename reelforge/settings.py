@@ -1,4 +1,4 @@
-"""Size limits that choose between physical plans. None of them changes a result.
+"""Size limits that choose between physical plans. None of them changes an exact result.
 
 Each can be set like any other Spark setting, for example ``--conf spark.reelforge.tileRows=50000``.
 """
@@ -30,4 +30,4 @@ TILE_ROWS = Limit("spark.reelforge.tileRows", 20_000)
 # The rating matrix cells on each side of a neighbour tile.
 TILE_CELLS = Limit("spark.reelforge.tileCells", 3_000_000)
 # The movies of one actor, or pair of actors, that a plain join compares with a seed.
-JOIN_FAN_OUT = Limit("spark.reelforge.joinFanOut", 256)
+JOIN_FAN_OUT = Limit("spark.reelforge.joinFanOut", 512)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reelforge import settings
@@ -34,6 +36,13 @@ def test_stored_tables_go_to_the_shared_folder_and_know_their_size(spark):
     assert any(checkpoints.iterdir())
 
 
+def test_a_lost_measurement_is_repeated_on_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(1) or {}))
+    monkeypatch.setattr("reelforge.runtime._OBSERVATION_SECONDS", 0.01)
+    stored, values = materialize_and_measure(spark.range(10), F.max("id"))
+    assert (stored_size(stored).rows, values) == (10, [9])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
@@ -63,7 +72,7 @@ def test_quantiles_interpolate_exactly(spark, either_plan, share):
     assert found[2] is None
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_join_equals_a_plain_join(spark, either_plan, how):
     keys = ["hot"] * 60 + [None] * 20 + ["rare", "unknown"]
     facts = spark.createDataFrame([(key, number) for number, key in enumerate(keys)], "key string, number int")

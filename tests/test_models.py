@@ -92,6 +92,14 @@ def test_a_frequent_star_is_learnt_and_rare_ones_keep_their_place_in_the_layout(
     assert (importances["star_Busy_Star"], importances["star_Extra_7"], len(model.layout.stars)) == (1.0, 0.0, 101)
 
 
+def test_training_gives_the_same_model_however_the_input_is_divided(spark, sample_dir, trained):
+    data = Dataset(spark, sample_dir)
+    prepared = TrainingData.prepare(data.enriched.repartition(5), data.ratings.repartition(3), data.holdout)
+    model = HitClassifier.fit(prepared.training_set(), HitClassifier.PRESETS["compact"])
+    columns = ["side", "movie_id", "probability"]
+    assert_rows(model.score(prepared.cases()).select(columns), trained.hits[columns].itertuples(index=False))
+
+
 def test_a_saved_model_is_reused_on_request(spark, sample_dir, trained, monkeypatch):
     monkeypatch.delattr(RatingRegressor, "fit")
     again = training.train_rating_regressor(spark, sample_dir, trained.folder, reuse=True)
