@@ -127,13 +127,9 @@ class TrainingData:
             raise MissingInputError("No movie of the catalog is rated, so there is nothing to train on.")
         return TrainingSet(cases, vocabulary, thresholds)
 
-    def preferred_titles(self) -> DataFrame:
-        """The most-rated case of each exact title."""
-        return top_per_group(self.cases(), ["title"], [F.desc("rating_count"), "movie_id", F.col("side") != TRAIN], 1)
-
     def title_lookup(self) -> DataFrame:
         """The table that ships with a model for finding known titles, with the ``preferred_titles`` marked."""
-        preferred = self.preferred_titles().select("side", "movie_id", F.lit(True).alias("preferred"))
+        preferred = preferred_titles(self.cases()).select("side", "movie_id", F.lit(True).alias("preferred"))
         return (
             self.cases()
             .withColumnRenamed("year", "filled_year")
@@ -141,3 +137,13 @@ class TrainingData:
             .join(preferred, ["side", "movie_id"], "left")
             .fillna({"preferred": False})
         )
+
+
+def side_stats(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Each ``side``'s mean and count of every movie that is rated there."""
+    return stack_sides(rated_movies(ratings), rated_movies(holdout))
+
+
+def preferred_titles(cases: DataFrame) -> DataFrame:
+    """The most-rated case of each exact title. Ties go to the lower id, and then to the train side."""
+    return top_per_group(cases, ["title"], [F.desc("rating_count"), "movie_id", F.col("side") != TRAIN], 1)

@@ -18,17 +18,29 @@ from reelforge.sources.schemas import REPAIRED_MOVIES
 
 
 def parse_catalog_titles(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Pull the release year, clean title and genre list out of the catalog, with the median for missing years."""
+    """Pull the release year, clean title and genre list out of the catalog, with the median for missing years.
+
+    The year is the title's first four digits in parentheses, and the clean title is what comes before
+    it. ``release_year`` keeps its gaps, while ``filled_year`` has none, for use as a feature.
+    """
     return cleaning.parse_titles(Dataset(spark, data_dir).movies)
 
 
 def clean_enriched_catalog(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Clean each enriched movie's runtime and cast, and unite its catalog and provider genres."""
+    """Clean each enriched movie's runtime and cast, and unite its catalog and provider genres.
+
+    A missing runtime becomes 95 minutes, while 0 stays. ``cast_size`` counts real names and
+    ``raw_cast_size`` all stored pieces, so a difference between them points to a dirty cast.
+    """
     return cleaning.clean_enriched(Dataset(spark, data_dir).enriched)
 
 
 def catalog_with_optional_sources(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Show the catalog as later jobs see it with all inputs, without the ratings, and without enrichment."""
+    """Show the catalog as later jobs see it with all inputs, without the ratings, and without enrichment.
+
+    Clustering can run before either input exists. The three ``run_mode`` views show which constants
+    then stand in: rating 3.0 and no votes, or 90 minutes and no cast.
+    """
     data = Dataset(spark, data_dir)
     enriched, ratings = data.optional("enriched_movies"), data.optional("ratings")
     modes = {"full": (enriched, ratings), "no_ratings": (enriched, None), "no_enrichment": (None, ratings)}
@@ -56,18 +68,29 @@ def repair_enriched_catalog(spark: SparkSession, data_dir: Folders, output_dir:
 
 
 def top_actors(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Rank the most frequent actors, who become the star features of the models."""
+    """Rank the most frequent actors, who become the star features of the models.
+
+    The regressor has a flag for each of the first 1,000, and the classifier for those
+    ``in_classifier``.
+    """
     actors = vocabulary.frequent_actors(Dataset(spark, data_dir).enriched, tokens("cast_names"), REGRESSOR_STARS)
     return actors.withColumn("in_classifier", F.col("actor_rank") <= CLASSIFIER_STARS)
 
 
 def top_genres(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Rank the 20 commonest genres of both sources, and mark those common enough to be features."""
+    """Rank the 20 commonest genres of both sources, and mark those common enough to be features.
+
+    A genre is ``kept`` for the movie map if at least 100 movies have it. Synonyms stay separate.
+    """
     return vocabulary.frequent_genres(Dataset(spark, data_dir).enriched, token_set("genres", "provider_genres"))
 
 
 def reconcile_genres(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Map each enriched movie's provider genres onto the genres that the models are trained with."""
+    """Map each enriched movie's provider genres onto the genres that the models are trained with.
+
+    The provider has its own words, which a model would ignore. A known genre is kept if it contains, or
+    is contained in, one of them, so ``Action & Adventure`` gives both of its parts.
+    """
     data = Dataset(spark, data_dir)
     rated = data.ratings.dropna(subset="rating").select("movie_id").distinct()
     known = vocabulary.genre_vocabulary(data.enriched.join(rated, "movie_id"), tokens("genres"))

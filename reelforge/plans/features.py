@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.learning import cast_encoding
 from reelforge.operators.learning.features import catalog_films, request_films
-from reelforge.operators.learning.training_data import TrainingData
-from reelforge.operators.ratings.splits import stack_sides
+from reelforge.operators.learning.training_data import TrainingData, side_stats
 from reelforge.operators.ratings.statistics import rated_movies
 from reelforge.runtime import work_folder
 from reelforge.sources import files
@@ -21,54 +20,82 @@ def _both_sides(spark: SparkSession, data_dir: Folders) -> TrainingData:
 
 
 def classifier_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List the hit classifier's features of every training movie: four numbers, genre flags and star flags."""
+    """List the hit classifier's features of every training movie: four numbers, genre flags and star flags.
+
+    This is the model's input in a form that can be read and queried, with no rows for flags that are 0.
+    """
     data = Dataset(spark, data_dir)
     training = TrainingData.prepare(data.enriched, data.ratings)
     return training.vocabulary().classifier_layout().named_entries(training.train_cases(), "movie_id")
 
 
 def regressor_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List the rating model's features and target of the training and test movies, both in the training layout."""
+    """List the rating model's features and target of the training and test movies, both in the training layout.
+
+    A genre that only test movies have is dropped, so nothing about the test side shapes the model.
+    Flags that are 0 give no rows.
+    """
     training = _both_sides(spark, data_dir)
     entries = training.vocabulary().regressor_layout().entries(training.cases(), "side", "movie_id", "avg_rating")
     return entries.withColumn("target_rating", F.col("avg_rating")).drop("avg_rating", "family")
 
 
 def request_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List the features of every prediction request, in the classifier's training layout."""
+    """List the features of every prediction request, in the classifier's training layout.
+
+    Missing numbers take their defaults, and names that the layout lacks are ignored. No request is
+    rejected here, so this shows what the model would see of any of them.
+    """
     data = Dataset(spark, data_dir)
     layout = TrainingData.prepare(data.enriched, data.ratings).vocabulary().classifier_layout()
     return layout.named_entries(request_films(data.scoring_requests), "request_id")
 
 
 def title_lookup_table(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Build the title lookup that ships with the models, marking the most-rated row of each title."""
+    """Build the title lookup that ships with the models, marking the most-rated row of each title.
+
+    It has a row for each side on which a movie is rated. Searches use the ``preferred`` rows, so that a
+    title is offered only once.
+    """
     return _both_sides(spark, data_dir).title_lookup()
 
 
 def actor_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Score every actor by the mean rating of their training movies."""
+    """Score every actor by the mean rating of their training movies.
+
+    Each movie weighs the same, and nothing is smoothed: ``movie_count`` says how far to trust a score.
+    """
     data = Dataset(spark, data_dir)
     return cast_encoding.actor_scores(catalog_films(data.enriched).join(rated_movies(data.ratings), "movie_id"))
 
 
 def cast_rating_potential(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Encode the cast of each training and test movie as the mean training score of its actors."""
+    """Encode the cast of each training and test movie as the mean training score of its actors.
+
+    This gives one number in place of a flag per actor. A cast without a scored actor takes the mean of
+    all training movies, and test ratings never affect a score.
+    """
     data = Dataset(spark, data_dir)
-    stats = stack_sides(rated_movies(data.ratings), rated_movies(data.holdout))
-    cases = catalog_films(data.enriched).join(stats, "movie_id")
+    cases = catalog_films(data.enriched).join(side_stats(data.ratings, data.holdout), "movie_id")
     return cast_encoding.with_cast_potential(cases.select("side", "movie_id", "avg_rating", "cast_list"))
 
 
 def cast_encoding_diagnostics(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Check the cast encoding for collapse and leakage, and write the figures to ``cast_encoding_report.csv``."""
+    """Check the cast encoding for collapse and leakage, and write the figures to ``cast_encoding_report.csv``.
+
+    It has collapsed if nearly all movies took the overall mean. It leaks if it follows the rating far
+    more closely on the train side than on the test side.
+    """
     figures = cast_encoding.encoding_diagnostics(cast_rating_potential(spark, data_dir))
     path = files.child(output_dir or work_folder(spark, "encoding"), "cast_encoding_report.csv")
     return files.write_csv(figures, path)
 
 
 def linear_baselines(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Fit the rating to the cast encoding, alone and with the year, and write both fits to ``linear_baselines.csv``."""
+    """Fit the rating to the cast encoding, alone and with the year, and write both fits to ``linear_baselines.csv``.
+
+    Their test error is the mark that the boosted rating model has to beat.
+    """
     cases = _both_sides(spark, data_dir).cases().select("side", "movie_id", "avg_rating", "year", "cast_list")
     fits = cast_encoding.linear_baselines(cast_encoding.with_cast_potential(cases))
     return files.write_csv(fits, files.child(output_dir or work_folder(spark, "baselines"), "linear_baselines.csv"))

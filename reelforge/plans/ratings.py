@@ -17,13 +17,21 @@ from reelforge.sources.schemas import RATING_CHUNKS
 
 
 def dataset_profile(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Summarise the size of the catalog and the size, density and range of its ratings."""
+    """Summarise the size of the catalog and the size, density and range of its ratings.
+
+    Every rating row counts, repeats and null ratings too, so the figures can be checked against a
+    delivery.
+    """
     data = Dataset(spark, data_dir)
     return statistics.profile(data.movies, data.ratings)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Compute each movie's popularity and the count, mean and spread of its ratings."""
+    """Compute each movie's popularity and the count, mean and spread of its ratings.
+
+    ``popularity`` counts all of a movie's rows, and the other figures only those with a rating. The
+    spread is the sample deviation, and 0 for fewer than two ratings.
+    """
     return statistics.rating_stats(Dataset(spark, data_dir).ratings)
 
 
@@ -70,24 +78,38 @@ def split_dataset(
 
 
 def split_by_user(spark: SparkSession, data_dir: Folders, train_share: float = 0.8, seed: int = 42) -> DataFrame:
-    """Split the ratings so that each user falls wholly on one side."""
+    """Split the ratings so that each user falls wholly on one side.
+
+    A model is then tested on people whom it has never seen. The side depends only on the user's id and
+    the seed, so new ratings move nobody.
+    """
     return splits.split_users(Dataset(spark, data_dir).ratings, train_share, seed)
 
 
 def split_quality_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Compare the training and test ratings by size, mean rating, and shared users and movies."""
+    """Compare the training and test ratings by size, mean rating, and shared users and movies.
+
+    A gap between the means, or little overlap, shows that the test side does not resemble the train
+    side.
+    """
     data = Dataset(spark, data_dir)
     return splits.split_quality(splits.stack_sides(data.ratings, data.holdout), data.movies)
 
 
 def approx_split_audience(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Estimate the distinct users and movies of each side and of both, as a cheap check of a huge split."""
+    """Estimate the distinct users and movies of each side and of both, as a cheap check of a huge split.
+
+    Row counts are exact. The estimates have a standard error of about 1%.
+    """
     data = Dataset(spark, data_dir)
     return splits.estimated_audience(data.ratings, data.holdout)
 
 
 def approx_hit_thresholds(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Estimate the median mean rating and the median rating count without sorting the movies."""
+    """Estimate the median mean rating and the median rating count without sorting the movies.
+
+    Each estimate is off by at most one in a thousand movies in rank.
+    """
     return labels.estimated_thresholds(statistics.rated_movies(Dataset(spark, data_dir).ratings))
 
 
@@ -97,7 +119,11 @@ def _stats_and_thresholds(ratings: DataFrame) -> tuple[DataFrame, labels.Thresho
 
 
 def hit_labels(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Label the enriched movies of both sides hit or flop, by the medians of the training ratings."""
+    """Label the enriched movies of both sides hit or flop, by the medians of the training ratings.
+
+    A hit is rated at least as well and at least as often as the median movie. Both sides use the same
+    two thresholds, which every row carries.
+    """
     data = Dataset(spark, data_dir)
     train, thresholds = _stats_and_thresholds(data.ratings)
     both = splits.stack_sides(train, statistics.rated_movies(data.holdout))
@@ -106,7 +132,11 @@ def hit_labels(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def hit_class_balance(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Count hits and flops on each side, and show how the training thresholds tilt the smaller test side."""
+    """Count hits and flops on each side, and show how the training thresholds tilt the smaller test side.
+
+    Movies have fewer ratings there, so fewer reach the training side's count. The test side is
+    therefore counted twice: by the training thresholds, and by its own.
+    """
     data = Dataset(spark, data_dir)
     (train, train_thresholds), (test, test_thresholds) = run_together(
         spark, *[partial(_stats_and_thresholds, side) for side in (data.ratings, data.holdout)]

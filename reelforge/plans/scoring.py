@@ -120,7 +120,11 @@ def score_uploaded_csv(
 
 
 def score_looked_up_titles(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
-    """Look up each typed title's details, and predict its rating and success as if it were unreleased."""
+    """Look up each typed title's details, and predict its rating and success as if it were unreleased.
+
+    This spares people from entering runtime, genres and cast. The rating that the lookup finds is not
+    used.
+    """
     details, models = run_together(
         spark,
         lambda: materialize(lookup_details(spark, data_dir)),
@@ -133,7 +137,11 @@ def score_looked_up_titles(spark: SparkSession, data_dir: Folders, model_dir: st
 
 
 def prerelease_backtest(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
-    """Replay every rated movie as if unreleased, and set both predictions beside what really happened."""
+    """Replay every rated movie as if unreleased, and set both predictions beside what really happened.
+
+    The classifier gets the predicted rating in place of the real one, as it would before a release.
+    That makes this a fairer measure of the two models together than the classifier's own report.
+    """
     data = Dataset(spark, data_dir)
     training = TrainingData.prepare(data.enriched, data.ratings)
     models, thresholds = run_together(
@@ -151,10 +159,16 @@ def _importances(spark: SparkSession, data_dir: Folders, model_dir: str | None,
 
 
 def feature_importance(spark: SparkSession, data_dir: Folders, model_dir: str | None = None, k: int = 10) -> DataFrame:
-    """Name the features that matter most to the hit classifier."""
+    """Name the features that matter most to the hit classifier.
+
+    A feature's importance is its share of the improvement that all the trees' splits achieve.
+    """
     return top_features(_importances(spark, data_dir, model_dir, HitClassifier), k)
 
 
 def importance_by_family(spark: SparkSession, data_dir: Folders, model_dir: str | None = None, k: int = 5) -> DataFrame:
-    """Rank the classifier's stars, genres and single numeric features by their summed importance."""
+    """Rank the classifier's stars, genres and single numeric features by their summed importance.
+
+    Hundreds of flags each look negligible beside a numeric feature, and may matter together.
+    """
     return top_feature_groups(_importances(spark, data_dir, model_dir, HitClassifier), k)

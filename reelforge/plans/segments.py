@@ -29,7 +29,11 @@ def _projection_space(spark: SparkSession, data_dir: Folders) -> spaces.FeatureS
 
 
 def clustering_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List every catalog movie's clustering features, raw and scaled from 0 to 1, without the genres it lacks."""
+    """List every catalog movie's clustering features, raw and scaled from 0 to 1, without the genres it lacks.
+
+    Scaling keeps years and minutes from drowning out the genre flags. Missing years and runtimes take
+    the median.
+    """
     return _clustering_space(spark, data_dir).entries().where((F.col("family") == NUMERIC) | (F.col("raw_value") != 0))
 
 
@@ -63,7 +67,11 @@ def cluster_catalog(
 
 
 def projection_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List every enriched movie's rating, popularity, runtime, year and genre features, raw and as z-scores."""
+    """List every enriched movie's rating, popularity, runtime, year and genre features, raw and as z-scores.
+
+    These are what the movie map is drawn from. Only common genres count, and an unrated movie is taken
+    to be rated 3.0.
+    """
     return _projection_space(spark, data_dir).entries().drop("family").withColumnRenamed("scaled_value", "z_score")
 
 
@@ -86,6 +94,10 @@ def principal_axes(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def popular_plus_random_sample(spark: SparkSession, data_dir: Folders, size: int = 3000, seed: int = 42) -> DataFrame:
-    """Draw the enriched movies to show on a map: half the most-rated, half at random from the rest."""
+    """Draw the enriched movies to show on a map: half the most-rated, half at random from the rest.
+
+    The popular half gives a reader landmarks, and the random half shows the shape of the whole. A
+    catalog of at most ``size`` movies is returned whole.
+    """
     data = Dataset(spark, data_dir)
     return map_sample(with_rating_stats(data.enriched, data.ratings).select("movie_id", "rating_count"), size, seed)
