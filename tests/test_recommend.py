@@ -36,14 +36,17 @@ def test_norms_cover_users_whom_the_two_movies_do_not_share(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{folder}/neighbours.parquet"), [(10, 1, 20, 0.6, 1), (20, 1, 10, 0.6, 1)])
 
 
-@pytest.mark.parametrize("tile_cells", [3_000_000, 600, 300], ids=["few tiles", "a wide block", "many blocks"])
+@pytest.mark.parametrize("tile_cells", [3_000_000, 600, 220], ids=["few tiles", "wide movies", "many blocks"])
 def test_neighbours_stay_exact_with_a_user_and_a_movie_that_meet_everyone(spark, tmp_path, tile_cells):
     rng = random.Random(2)
     pairs = [(0, movie) for movie in range(1500)] + [(user, 0) for user in range(1500)]
+    pairs += [(user, 1) for user in range(0, 1500, 3)] + [(user, 2) for user in range(101)]
     pairs += [(rng.randrange(1500), rng.randrange(1500)) for _ in range(3000)]
-    folder = write_tables(tmp_path, ratings=[(*pair, rng.randint(1, 10) / 2) for pair in pairs])
+    ratings = [(*pair, rng.randint(1, 10) / 2) for pair in pairs]
+    folder = write_tables(tmp_path, ratings=ratings, movies=[(movie,) for movie in range(1500)], enriched_movies=[(1,)])
     with session_settings(spark, {settings.TILE_CELLS.key: tile_cells}):
-        assert_matches_sql(recommend.all_item_neighbours(spark, folder), DEFINITIONS["all_item_neighbours"], folder)
+        for job in (recommend.all_item_neighbours, recommend.also_watched):
+            assert_matches_sql(job(spark, folder), DEFINITIONS[job.__name__], folder)
 
 
 @pytest.mark.parametrize("users", [10**9, 10], ids=["sparse", "dense"])
