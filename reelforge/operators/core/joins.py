@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.runtime import materialize, stored_size
-from reelforge.settings import BROADCAST_BYTES, ROWS_PER_KEY
+from reelforge.settings import ROWS_PER_KEY, broadcast_bytes
 
 # Only this many keys are salted. Any other key holds less than one in this many of the rows.
 MAX_HOT_KEYS = 100_000
+# A Bloom filter has one 64-bit word for this many keys, up to a fixed number of words (16 MB of bits).
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -17,7 +21,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Spark's own estimate is not enough where rows have been exploded, since it ignores the fan-out.
     """
-    return stored_size(table).bytes <= BROADCAST_BYTES.of(table.sparkSession)
+    return stored_size(table).bytes <= broadcast_bytes(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -26,21 +30,30 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", costly: bool = False) -> DataFrame:
-    """Join distinct facts, of which one key may hold most, to a table with a few rows per key.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", costly: bool = False, counts: str | None = None
+) -> DataFrame:
+    """Join distinct facts, of which one key may hold most, to a lookup table. ``how`` is an inner or left join type.
 
     A small lookup is broadcast. Otherwise the facts of each hot key are dealt over as many salts as
-    they need, and that key's lookup rows are copied to each. Finding the hot keys reads the facts a
-    second time, so ``costly`` facts are stored first. ``how`` is an inner or left join type.
+    that key's output rows need, and its lookup rows are copied to each. Finding the hot keys reads
+    the facts a second time, so ``costly`` facts are stored first. Neither is needed if the lookup has
+    one row per key and its column ``counts`` holds the number of facts.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
-    facts = materialize(facts) if costly else facts
+    key_hash = F.xxhash64(F.col(key).cast(facts.schema[key].dataType.simpleString())).alias("_key_hash")
+    if counts:
+        outputs = lookup.select(key_hash, F.col(counts).alias("_rows"))
+    else:
+        facts = materialize(facts) if costly else facts
+        sides = facts.select(key_hash, F.lit(True).alias("_fact")).union(lookup.select(key_hash, F.lit(False)))
+        joined_rows = F.count_if("_fact") * F.greatest(F.count_if(~F.col("_fact")), F.lit(1.0))
+        outputs = sides.groupBy("_key_hash").agg(joined_rows.alias("_rows"))
     hot_keys = materialize(
-        facts.groupBy(F.xxhash64(key).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_KEY.of(facts.sparkSession)).alias("_salts"))
+        outputs.select("_key_hash", F.ceil(F.col("_rows") / ROWS_PER_KEY.of(facts.sparkSession)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_HOT_KEYS)
@@ -49,10 +62,39 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
         return facts.join(lookup.hint("merge"), key, how)
 
     def with_salts(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(F.col(key).cast(facts.schema[key].dataType)))
-        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
+        return rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
 
-    dealt = with_salts(facts).select(*facts.columns, F.pmod(F.xxhash64(*facts.columns), "_salts").alias("_salt"))
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    dealt = with_salts(facts).select(*facts.columns, F.pmod(F.xxhash64(*hashable), "_salts").alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copied = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def might_match(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in a stored table, and few others, found without a shuffle by a Bloom filter."""
+    return _probed(rows, stored, key).where("_maybe").drop("_maybe")
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup_join`` for wide rows of which few have a match. Those that cannot match are never shuffled."""
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    probed = _probed(rows, lookup, key)
+    joined = lookup_join(probed.where("_maybe").drop("_maybe"), lookup, key, "left")
+    return joined.unionByName(probed.where("NOT _maybe").drop("_maybe"), allowMissingColumns=True)
+
+
+def _probed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Add ``_maybe``, false only where ``stored`` lacks the key. A full filter passes more rows, but loses none."""
+    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    word_count = min(stored_size(stored).rows // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % word_count
+    bits = F.lit(0).cast("long")
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftrightunsigned(digest, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bloom = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    maybe = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return rows.join(F.broadcast(bloom), word == F.col("_word"), "left").select(*rows.columns, maybe.alias("_maybe"))

@@ -31,3 +31,10 @@ TILE_ROWS = Limit("spark.reelforge.tileRows", 20_000)
 TILE_CELLS = Limit("spark.reelforge.tileCells", 3_000_000)
 # The movies of one actor, or pair of actors, that a plain join compares with a seed.
 JOIN_FAN_OUT = Limit("spark.reelforge.joinFanOut", 512)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """``BROADCAST_BYTES``, unless only Spark's own broadcast threshold was set: that then holds for these joins too."""
+    if spark.conf.get(BROADCAST_BYTES.key, None) or not spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None):
+        return BROADCAST_BYTES.of(spark)
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
