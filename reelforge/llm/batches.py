@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -20,10 +19,10 @@ def batched(prepare: Callable[[], Callable], schema: str) -> Callable[..., Colum
     kind = DataType.fromDDL(schema)
     arrow_kind = to_arrow_type(kind)
 
-    def apply(batches):
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
             rows = zip(*batch, strict=True) if isinstance(batch, tuple) else zip(batch)
             yield pa.array([function(*[value.as_py() for value in row]) for row in rows], arrow_kind)
 
-    return F.arrow_udf(apply, kind, ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(apply, kind)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from reelforge.llm import (
     personal_data,
     quality,
     secret_scan,
+    toxicity,
     url_filter,
     warc,
 )
 from reelforge.llm.corpus import read_table
+from reelforge.plans.definitions import sql_definitions
 from reelforge.runtime import local_table, work_folder
 from reelforge.sources.dataset import Folders
 
@@ -74,6 +77,16 @@ def scan_contamination(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def score_toxicity(spark: SparkSession, data_dir: Folders, cut_off: float = 0.3) -> DataFrame:
+    """How likely each document is to be toxic. A quarter, chosen by id, is held out of training to measure that."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = toxicity.train_from_labels(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= cut_off).cast("int")
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def archive_pages(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Write the pages to WARC archives, read them back, and index each capture in its URL's history."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), output_dir or work_folder(spark, "archives"))
@@ -110,6 +123,11 @@ def find_near_duplicates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def definitions() -> dict[str, str]:
+    """By job name, plain DuckDB SQL for the result, where SQL can state it."""
+    return sql_definitions(Path(__file__).parent / "sql")
+
+
 def _span_report(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
     """Counts of the spans that fixed patterns found, a digest of those for comparing runs, and all spans as text."""
 
