@@ -105,13 +105,14 @@ def harvest_credentials(docs: DataFrame) -> DataFrame:
 
 
 def learn_secret_formats(
-    docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 500, min_bits: float = 32.0
+    docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 500, min_bits: float = 24.0
 ) -> SecretModel:
     """Learn one format per ``family`` of labelled ``value``s, and what ordinary text looks like from all of ``docs``.
 
     The ``credentials`` are by default those harvested from ``docs`` and the published ones. A format is
     fitted on at most ``max_examples`` distinct values of 16 to 256 characters, chosen by hash; rows with a
     null are skipped. A token is a secret if a format makes it ``2 ** min_bits`` times as likely as text does.
+    The default is what a fixed prefix of four characters is worth among other random tokens.
     """
     if credentials is None:
         credentials = harvest_credentials(docs).union(published_credentials(docs.sparkSession))
