@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -62,6 +63,29 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def replace_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a document under another name and move it into place, so that no reader sees a part of it."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, document)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    source, target = (hadoop.Path(full_name(spark, name)) for name in (draft, path))
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote earlier in this run, under a name that it made up itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes with any file below the paths, from names, sizes and dates. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that ``write_json`` wrote."""
     file_system, location = _locate(spark, path)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.operators.core.joins import might_match
 from reelforge.runtime import local_table, materialize, materialize_and_measure, stored_size
 from reelforge.sources import files
 
+_STATE = "state.json"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -34,13 +38,14 @@ class KeyedTable:
     def missing(self, rows: DataFrame) -> DataFrame:
         """One of the ``rows`` for each key that is not stored yet.
 
-        Only the rows' range of keys is read back, so with rising ids the older files are skipped.
+        Only the rows' range of keys is read back, so with rising ids the older files are skipped. Of what
+        is read, only the few keys that may be among the rows are shuffled.
         """
         rows, key_range = materialize_and_measure(rows.dropDuplicates([self.key]), F.min(self.key), F.max(self.key))
         if not files.exists(self.spark, self.path):
             return rows
-        stored = self.read().where(F.col(self.key).between(*map(F.lit, key_range)))
-        return materialize(rows.join(stored.hint("merge"), self.key, "left_anti"))
+        stored = self.read().select(self.key).where(F.col(self.key).between(*map(F.lit, key_range)))
+        return materialize(rows.join(might_match(stored, rows, self.key).hint("merge"), self.key, "left_anti"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are ``missing``."""
@@ -59,9 +64,12 @@ class MergedTable:
     """A table kept as a snapshot plus the changes of the micro-batches since, which ``merge`` combines.
 
     A batch writes only its own changes, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches, the changes are folded into a new snapshot. Each folder is named for
-    its batch and counts only once complete, so a replayed batch is never added twice. ``merge``
-    sees the rows with their ``batch``.
+    ``snapshot_every`` batches, the changes are folded into a new snapshot. One small document names
+    the current parts and the last batch, and is replaced once a part is complete, so a replayed batch
+    is never added twice. ``merge`` sees the rows with their ``batch``.
+
+    The parts that a run has written are removed by it one snapshot after they were superseded, which
+    leaves readers the time to finish.
     """
 
     spark: SparkSession
@@ -69,44 +77,50 @@ class MergedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 16
+    _written: set[str] = field(default_factory=set, init=False)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self.merge(self._stored(self._live_parts()))
+        return self.merge(self._stored(self._state()["parts"]))
 
     def is_started(self) -> bool:
         """Whether anything has been stored completely."""
-        return bool(self._live_parts())
+        return bool(self._state()["parts"])
 
     def start_with(self, rows: DataFrame) -> None:
-        """Store the rows that precede the first batch."""
-        self._write(rows, "snapshot", -1)
+        """Make ``rows`` the whole table, in place of all batches so far. Later batches add to them."""
+        self._write(rows, "snapshot", self._state()["batch"], [])
 
     def add(self, changes: DataFrame, batch: int) -> None:
         """Merge in the changes of one micro-batch."""
-        parts = self._live_parts()
-        if parts and batch <= max(parts):
+        state = self._state()
+        if batch <= state["batch"]:
             # Already stored. A stateful stream still has to compute the batch, to bring its state forward.
             changes.write.format("noop").mode("append").save()
         elif (batch + 1) % self.snapshot_every:
-            self._write(changes, "changes", batch)
+            self._write(changes, "changes", batch, state["parts"])
         else:
-            self._write(self.merge(self._stored(parts).unionByName(_stamped(changes, batch))), "snapshot", batch)
-
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        files.write_parquet(_stamped(rows, batch), files.child(self.path, f"{kind}_{batch}"))
-        files.write_json(self.spark, files.child(self.path, "complete", f"{kind}_{batch}"), {})
-
-    def _live_parts(self) -> dict[int, str]:
-        """By batch, the folders of the newest snapshot and of the changes after it."""
-        complete = files.names_in(self.spark, files.child(self.path, "complete"))
-        parts = {int(name.split("_")[1]): name for name in complete}
-        newest = max((batch for batch, name in parts.items() if name.startswith("snapshot")), default=-1)
-        return {batch: files.child(self.path, name) for batch, name in parts.items() if batch >= newest}
-
-    def _stored(self, parts: dict[int, str]) -> DataFrame:
-        schema = f"{self.schema}, batch long"
-        return self.spark.read.schema(schema).parquet(*parts.values()) if parts else local_table(self.spark, [], schema)
+            outdated = self._written.difference(state["parts"])
+            merged = self.merge(self._stored(state["parts"]).unionByName(_stamped(changes, batch)))
+            self._write(merged, "snapshot", batch, [])
+            for part in outdated:
+                files.remove_own(self.spark, files.child(self.path, part))
+                self._written.remove(part)
+
+    def _write(self, rows: DataFrame, kind: str, batch: int, earlier_parts: list[str]) -> None:
+        part = f"{kind}_{batch}_{uuid.uuid4().hex[:8]}"
+        _stamped(rows, batch).write.parquet(files.child(self.path, part))
+        self._written.add(part)
+        state = {"batch": batch, "parts": [*earlier_parts, part]}
+        files.replace_json(self.spark, files.child(self.path, _STATE), state)
+
+    def _state(self) -> dict:
+        path = files.child(self.path, _STATE)
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else {"batch": -1, "parts": []}
+
+    def _stored(self, parts: list[str]) -> DataFrame:
+        schema, paths = f"{self.schema}, batch long", [files.child(self.path, part) for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if parts else local_table(self.spark, [], schema)
 
 
 def _stamped(rows: DataFrame, batch: int) -> DataFrame:

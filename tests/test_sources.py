@@ -91,3 +91,24 @@ def test_a_merged_table_ignores_replayed_and_half_written_batches(spark, tmp_pat
         table.add(spark.range(10**batch, 10**batch + 1), batch)
     spark.range(5, 6).write.parquet(str(tmp_path / "snapshot_3"))
     assert_rows(table.read(), [(1111,)])
+
+
+def test_a_merged_table_removes_only_the_outdated_parts_of_its_own_run(spark, tmp_path):
+    def run(batches: range) -> list[str]:
+        table = MergedTable(spark, str(tmp_path), "id long", lambda rows: rows.agg(F.sum("id").alias("id")), 1)
+        for batch in batches:
+            table.add(spark.range(1, 2), batch)
+        assert_rows(table.read(), [(batches.stop,)])
+        return sorted(part.name.split("_")[1] for part in tmp_path.glob("snapshot_*"))
+
+    assert run(range(4)) == ["2", "3"]
+    assert run(range(4, 7)) == ["2", "3", "5", "6"]
+
+
+def test_a_fingerprint_follows_the_files(spark, tmp_path):
+    paths = [f"{write_tables(tmp_path, movies=[(1, 'A')])}/movies.parquet", str(tmp_path / "{store,state}.json")]
+    files.replace_json(spark, str(tmp_path / "state.json"), 1)
+    first = files.fingerprint(spark, paths)
+    assert files.fingerprint(spark, paths) == first
+    files.replace_json(spark, str(tmp_path / "state.json"), 22)
+    assert files.fingerprint(spark, paths) != first
