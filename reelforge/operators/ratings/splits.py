@@ -57,7 +57,7 @@ def split_rows(ratings: DataFrame, test_share: float = 0.2, seed: int = 42) -> D
     def with_side(rows: DataFrame, is_test: Column) -> DataFrame:
         return rows.select(*ratings.columns, F.when(is_test, TEST).otherwise(TRAIN).alias("side"))
 
-    at_cut = with_row_number(drawn.where(bucket == cut), ["_draw", *ratings.columns, "_copy"], "_place")
+    at_cut = with_row_number(materialize(drawn.where(bucket == cut)), ["_draw", *ratings.columns, "_copy"], "_place")
     return with_side(drawn.where(bucket != cut), bucket < cut).unionByName(with_side(at_cut, F.col("_place") <= wanted))
 
 

@@ -12,7 +12,7 @@ from reelforge.operators.ratings import labels, splits, statistics
 from reelforge.operators.ratings.splits import TEST, TRAIN
 from reelforge.runtime import materialize, run_together, work_folder
 from reelforge.sources import files
-from reelforge.sources.dataset import Dataset, Folders
+from reelforge.sources.dataset import Dataset, Folders, write_together
 from reelforge.sources.schemas import RATING_CHUNKS
 
 
@@ -54,25 +54,26 @@ def split_dataset(
 ) -> DataFrame:
     """Split the rating rows at random into exact shares, and write the folder that later jobs read.
 
-    Writes ``ratings.csv`` (train), ``holdout_ratings.csv`` (test), a copy ``movies.csv`` and
-    ``split_report.json``. Returns the written ratings with their ``side``.
+    Writes the tables ``ratings`` (train) and ``holdout_ratings`` (test) as CSV in one pass, a copy
+    ``movies.csv`` and ``split_report.json``. The report and the result, the ratings with their ``side``,
+    are read from what was written.
     """
     data, folder = Dataset(spark, data_dir), output_dir or work_folder(spark, "split")
     if data.reads_from(folder):
         raise JobError("The split must go to a folder of its own, or it would replace its input.")
     movies, ratings = data.movies, data.ratings
-    split, profile = run_together(
+
+    def write_sides() -> DataFrame:
+        tables = {TRAIN: "ratings", TEST: "holdout_ratings"}
+        return splits.stack_sides(*write_together(splits.split_rows(ratings, test_share, seed), "side", tables, folder))
+
+    split, profile, _ = run_together(
         spark,
-        partial(splits.split_rows, ratings, test_share, seed),
+        write_sides,
         partial(files.report_rows, statistics.profile(movies, ratings)),
+        partial(files.write_csv, movies, files.child(folder, "movies.csv")),
     )
-    train, test = splits.one_side(split, TRAIN), splits.one_side(split, TEST)
-    outputs = {"ratings.csv": train, "holdout_ratings.csv": test, "movies.csv": movies}
-    quality, *_ = run_together(
-        spark,
-        partial(files.report_rows, splits.split_quality(split, movies)),
-        *[partial(files.write_csv, rows, files.child(folder, name)) for name, rows in outputs.items()],
-    )
+    quality = files.report_rows(splits.split_quality(split, movies))
     files.write_report(spark, folder, "split_report", {"input": profile[0], "sides": quality[0]})
     return split
 

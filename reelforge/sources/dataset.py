@@ -6,6 +6,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelforge.errors import MissingInputError
 from reelforge.sources import files
@@ -16,10 +17,27 @@ Folders = str | os.PathLike | Sequence[str]
 
 # Overlapping runs and retries leave exact copies in these tables; each key is read once.
 _COPY_KEYS = {"enriched_movies": ["movie_id"], "scoring_requests": ["request_id"]}
+# Tables that one pass wrote are the partitions of this folder.
+_TOGETHER = "tables"
+
+
+def write_together(rows: DataFrame, column: str, tables: dict[str, str], folder: str) -> list[DataFrame]:
+    """In one pass, replace a CSV table for each value of ``column``, named as in ``tables``. Returns them as stored."""
+    name = F.coalesce(*[F.when(F.col(column) == value, f"{table}.csv") for value, table in tables.items()])
+    content, root = rows.drop(column), files.child(folder, _TOGETHER)
+    writer = rows.select(*content.columns, name.alias("table")).write.partitionBy("table")
+    writer.mode("overwrite").options(partitionOverwriteMode="static", **files.CSV_DIALECT).csv(root)
+
+    def stored(path: str) -> DataFrame:
+        if files.exists(rows.sparkSession, path):
+            return files.read_csv(rows.sparkSession, path, content.schema)
+        return files.write_csv(content.limit(0), path)
+
+    return [stored(files.child(root, f"table={table}.csv")) for table in tables.values()]
 
 
 class Dataset:
-    """Tables stored as ``NAME.parquet`` or ``NAME.csv``, each a file or a folder of parts.
+    """Tables stored as ``NAME.parquet`` or ``NAME.csv``, each a file or a folder of parts, or by ``write_together``.
 
     With several folders, the first that holds a table wins. Jobs write their output under the same
     names, so one job's output folder can be put in front of the raw data for the next.
@@ -35,7 +53,8 @@ class Dataset:
 
     def find(self, name: str, suffixes: Sequence[str] = (".parquet", ".csv")) -> str | None:
         """Where the table is stored, if anywhere."""
-        paths = (files.child(folder, name + suffix) for folder in self.folders for suffix in suffixes)
+        places = [name + suffix for suffix in suffixes] + [f"{_TOGETHER}/table={name}.csv"] * (".csv" in suffixes)
+        paths = (files.child(folder, place) for folder in self.folders for place in places)
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
     def path(self, name: str, suffixes: Sequence[str] = (".parquet", ".csv")) -> str:
