@@ -1,0 +1,48 @@
+"""Finds all texts within two edits of each query, by an equi-join.
+
+Cut a text into five segments. Two edits touch at most two of them, so the other three stand unchanged in the
+query, shifted by no more than the edits. A text has a key for each two segments left out, and a query asks
+for each such key under every shift. A key covers three fifths of a text and its length, so few share it.
+"""
+
+from __future__ import annotations
+
+from itertools import combinations, product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelforge.functions.expressions import literal
+from reelforge.operators.core.joins import lookup_join
+from reelforge.runtime import spread
+
+MAX_EDITS = 2
+_SEGMENTS = 5
+# By how many characters the edits may have lengthened the first and the second segment that is left out.
+_GROWTHS = [pair for pair in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
+
+
+def within_few_edits(queries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``query_key`` with the rows of ``texts`` whose ``text`` is at most ``MAX_EDITS`` ``edits`` away."""
+    asking = _keyed(spread(queries, "query_key"), "query_key", _GROWTHS)
+    pairs = lookup_join(asking, _keyed(texts, "text", [(0, 0)]), "key").drop("key")
+    return pairs.withColumn("edits", F.levenshtein("query_key", "text", MAX_EDITS)).where("edits >= 0").distinct()
+
+
+def _keyed(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
+    cases = [[*left_out, *growth] for left_out in combinations(range(_SEGMENTS), 2) for growth in growths]
+    names = ["one", "two", "one_grew", "two_grew"]
+
+    def start(segment: str) -> str:
+        return f"int(({segment}) * size div {_SEGMENTS})"
+
+    before = f"left({text}, {start('one')})"
+    between = f"substr({text}, {start('one + 1')} + one_grew + 1, {start('two')} - {start('one + 1')})"
+    after = f"right({text}, size - {start('two + 1')})"
+    return (
+        rows.select("*", F.length(text).alias("own_size"), F.explode(literal(cases, "array<array<int>>")).alias("case"))
+        .select("*", *[F.col("case")[place].alias(name) for place, name in enumerate(names)])
+        .selectExpr("*", "own_size - one_grew - two_grew AS size")
+        .where("size > 0")
+        .selectExpr(*rows.columns, f"xxhash64(size, one, two, {before}, {between}, {after}) AS key")
+    )

@@ -2,28 +2,34 @@
 
 Most patterns hold a run of plain text that any match must contain. Those runs go through the
 substring join, and the expression is tried only on the titles that it returns. The few patterns
-without such a run, like ``^.{3}$``, are tried on every title, tile by tile.
+without such a run, like ``^.{3}$``, are tried on every title, tile by tile. Plain words are
+compared by ``contains``, and all else by a vectorised matcher that cannot backtrack.
 """
 
 from __future__ import annotations
 
 import re
-import warnings
-from functools import cache, partial
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import lookup_join
 from reelforge.operators.core.tiles import search_in_tiles
+from reelforge.operators.search.linear_patterns import LinearMatcher, compile_pattern
 from reelforge.operators.search.substring import containing_texts, distinct_titles, summarise_matches
 from reelforge.runtime import materialize, materialize_and_measure, run_together, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
-# Most people type plain words, which need no compiling.
-_PLAIN_TEXT = re.compile(r"""[A-Za-z0-9 ,:&'"!-]+""")
+# Most people type plain words, which Spark compares itself.
+_PLAIN_TEXT = re.compile(r"""^[A-Za-z0-9 ,:;&'"!/%_-]+(?![\s\S])""")
 # Rewrites, in order, that leave of a pattern only its required text, with "." for all the rest.
 _ONLY_REQUIRED_TEXT = [
     (r"(?s).*(\(\?|\\[0-9NUux]).*", "."),  # extensions and multi-character escapes: assume nothing
@@ -35,34 +41,24 @@ _ONLY_REQUIRED_TEXT = [
 ]
 
 
-def _compile(pattern: str) -> re.Pattern | None:
-    with warnings.catch_warnings(action="ignore"):
-        try:
-            return re.compile(pattern, re.IGNORECASE)
-        except (re.error, OverflowError, RecursionError, ValueError):
-            return None
-
-
 def _are_valid(patterns: pd.Series) -> pd.Series:
-    return patterns.map(lambda pattern: bool(_PLAIN_TEXT.fullmatch(pattern) or _compile(pattern)))
-
+    return patterns.map(lambda pattern: bool(_PLAIN_TEXT.match(pattern) or compile_pattern(pattern)))
 
-def _are_found(patterns: pd.Series, titles: pd.Series) -> pd.Series:
-    compiled = cache(_compile)
 
-    def is_found(pattern: str, title: str) -> bool:
-        if _PLAIN_TEXT.fullmatch(pattern) and title.isascii():
-            return pattern.lower() in title.lower()
-        return bool(compiled(pattern).search(title))
-
-    return pd.Series(map(is_found, patterns, titles), dtype=bool)
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The candidates whose ``pattern`` is found in their ``title``, with one call for each run of a pattern."""
+    matcher = LinearMatcher()
+    for batch in batches:
+        runs = pc.run_end_encode(batch["pattern"])
+        slices = [batch["title"][start:end] for start, end in pairwise([0, *runs.run_ends.to_pylist()])]
+        yield batch.filter(np.concatenate([*map(matcher.finds, runs.values.to_pylist(), slices)]))
 
 
 def _scan_tile(patterns: pd.DataFrame, titles: pd.DataFrame, k: int) -> pd.DataFrame:
     """For each pattern that matches in the tile, one row that stands for all its matches there."""
-    found = []
+    matcher, texts, found = LinearMatcher(), pa.array(titles["text"].tolist()), []
     for pattern in patterns["pattern"]:
-        matched = titles[titles["text"].map(_compile(pattern).search).notna()]
+        matched = titles[matcher.finds(pattern, texts)]
         if len(matched):
             ids = sorted(matched.nsmallest(k, "movie_id")["ids"].explode())[:k]
             found.append((pattern, ids[0], matched["copies"].sum(), ids))
@@ -119,7 +115,7 @@ def pattern_matches(patterns: DataFrame, movies: DataFrame, k: int) -> DataFrame
             "pattern string, movie_id long, copies long, ids array<long>",
         )
         matches = matches.unionByName(scanned)
-    summaries = summarise_matches(materialize(matches), "pattern", k)
+    summaries = summarise_matches(matches, "pattern", k)
     return checked.drop("literals").join(summaries.hint("merge"), "pattern", "left")
 
 
@@ -130,8 +126,11 @@ def _anchored_matches(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     candidates = lookup_join(with_literal, by_literal, "query_key", costly=True)
     # A title with several of a pattern's literals counts once, under the first.
     first_present = F.get(F.filter("literals", lambda literal: F.col("text").contains(literal)), 0)
-    return (
-        candidates.where(F.col("query_key") == first_present)
-        .where(F.pandas_udf(_are_found, "boolean")("pattern", "title"))
-        .select("pattern", "movie_id", "copies", "ids")
-    )
+    is_plain = F.col("pattern").rlike(_PLAIN_TEXT.pattern)
+    # Three letters beyond ASCII match an ASCII one when case is ignored, without having it as their lower case.
+    has_text = F.lower(F.translate("title", "İıſ", "iis")).contains(F.lower("pattern"))
+    columns = ["pattern", "movie_id", "copies", "ids"]
+    candidates = candidates.where((F.col("query_key") == first_present) & (~is_plain | has_text))
+    candidates = materialize(candidates.select(*columns, F.when(~is_plain, F.col("title")).alias("title")))
+    to_confirm = candidates.where(F.col("title").isNotNull()).sortWithinPartitions("pattern")
+    return candidates.where(F.col("title").isNull()).union(to_confirm.mapInArrow(_confirmed, candidates.schema)).drop("title")

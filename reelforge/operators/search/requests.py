@@ -20,13 +20,14 @@ from reelforge.operators.core.ranking import Order, top_per_group
 from reelforge.operators.search.fuzzy import clean_titles, closest_movies
 from reelforge.operators.search.patterns import pattern_matches
 from reelforge.operators.search.substring import (
+    Texts,
     containing_texts,
     distinct_titles,
     first_matches,
     searchable,
     summarise_matches,
 )
-from reelforge.runtime import materialize, materialize_all, run_together
+from reelforge.runtime import materialize, run_together
 
 LOCAL, PROVIDER = "local", "provider"
 # With this many substring matches, no fuzzy ones are offered.
@@ -41,15 +42,16 @@ ACTOR_MOVIES = 5
 
 def title_requests(requests: DataFrame) -> DataFrame:
     """The requests for a movie, the default type, that are not blank, with their ``query_key``."""
-    return _with_query(requests.where(F.coalesce("query_type", F.lit("movie")) == "movie"))
+    return with_query(requests.where(F.coalesce("query_type", F.lit("movie")) == "movie"))
 
 
 def actor_requests(requests: DataFrame) -> DataFrame:
     """The requests for an actor that are not blank, with their ``query_key``."""
-    return _with_query(requests.where(F.col("query_type") == "actor"))
+    return with_query(requests.where(F.col("query_type") == "actor"))
 
 
-def _with_query(requests: DataFrame) -> DataFrame:
+def with_query(requests: DataFrame) -> DataFrame:
+    """The requests that are not blank, with their ``query_key``."""
     return requests.withColumn("query_key", search_key("query_text")).where(F.col("query_key") != "")
 
 
@@ -102,7 +104,7 @@ def cast_texts(rated_enriched: DataFrame, k: int = ACTOR_MOVIES) -> DataFrame:
     return searchable(movies, F.lower("cast_names"), _best_rated(), k).drop("cast_names")
 
 
-def best_movies_by_actor(requests: DataFrame, casts: DataFrame, k: int = ACTOR_MOVIES) -> DataFrame:
+def best_movies_by_actor(requests: DataFrame, casts: Texts, k: int = ACTOR_MOVIES) -> DataFrame:
     """For each actor request, the ``k`` best-rated movies among the ``cast_texts`` that contain the query."""
     best = first_matches(distinct_queries(requests), casts, _best_rated(), k)
     return answer_lists(requests, best, "rec_rank", "movie_id", "title", "avg_rating")
@@ -118,7 +120,7 @@ def most_rated_matches(requests: DataFrame, titles: DataFrame, k: int, *columns:
 class TitleIndex(NamedTuple):
     """The catalog by whole and by clean title, for searches that list up to ``k`` movies."""
 
-    whole: DataFrame
+    whole: Texts
     clean: DataFrame
     k: int
 
@@ -128,10 +130,6 @@ class TitleIndex(NamedTuple):
         titles = movies.select("movie_id", "title")
         return cls(searchable(titles, F.lower("title"), ["movie_id"], k), clean_titles(titles, k), k)
 
-    def stored(self) -> TitleIndex:
-        """The index computed now, for searching it many times."""
-        return TitleIndex(*materialize_all(self.whole, self.clean), self.k)
-
     def search(self, queries: DataFrame) -> DataFrame:
         """Each query's substring matches, followed by fuzzy ones if there are fewer than ``ENOUGH_MATCHES``."""
         literal, clean = run_together(
@@ -172,11 +170,11 @@ def candidates(requests: DataFrame, movies: DataFrame, hits: DataFrame, k: int =
     return answer_lists(requests, lists, "list_rank", "source", "candidate_id", "title", "release_year")
 
 
-def resolve(requests: DataFrame, titles: TitleIndex, top_hits: DataFrame) -> DataFrame:
+def resolve(requests: DataFrame, titles: TitleIndex, top_hits: DataFrame | None = None) -> DataFrame:
     """Resolve each title request to one movie or provider id, and say in ``matched_by`` how.
 
     A person's selection wins; then come the first substring match, the best fuzzy match, and the
-    query's row in ``top_hits``.
+    query's row in ``top_hits``, if given.
     """
     picked = F.coalesce("selected_movie_id", "selected_provider_id").isNotNull()
     selected = requests.where(picked).select(
@@ -187,12 +185,13 @@ def resolve(requests: DataFrame, titles: TitleIndex, top_hits: DataFrame) -> Dat
     )
     typed = requests.where(~picked).select("request_id", "query_key")
     queries = materialize(distinct_queries(typed))
-    local = titles.search(queries).where(F.col("place") == 1).select("query_key", "matched_by", "movie_id")
-    provider = top_hits.select("query_key", F.lit(PROVIDER).alias("matched_by"), "provider_id")
-    options = local.unionByName(queries.join(provider, "query_key"), allowMissingColumns=True)
-    answers = top_per_group(options, ["query_key"], [F.asc_nulls_last("movie_id")], 1)
+    answers = titles.search(queries).where(F.col("place") == 1).select("query_key", "matched_by", "movie_id")
+    if top_hits is not None:
+        provider = top_hits.select("query_key", F.lit(PROVIDER).alias("matched_by"), "provider_id")
+        options = answers.unionByName(queries.join(provider, "query_key"), allowMissingColumns=True)
+        answers = top_per_group(options, ["query_key"], [F.asc_nulls_last("movie_id")], 1)
     found = lookup_join(typed, answers, "query_key", "left").fillna({"matched_by": "none"})
-    return selected.unionByName(found.drop("query_key"))
+    return selected.unionByName(found.drop("query_key"), allowMissingColumns=True)
 
 
 def _near_year(first: Column, second: Column) -> Column:

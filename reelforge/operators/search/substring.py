@@ -9,16 +9,44 @@ with the size of the texts rather than with the product of the two tables.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import fits_broadcast, lookup_join
 from reelforge.operators.core.ranking import Order, top_per_group
-from reelforge.runtime import materialize, run_together, spread
+from reelforge.runtime import materialize, run_together, spread, stored_size
+from reelforge.sources import files
 
 # In bytes. A query uses the widest of these that it fills.
 PIECE_WIDTHS = [1, 2, 4, 8, 16]
+# Up to this many anchors are pushed down to a stored index as a filter.
+_FEW_ANCHORS = 1000
+
+
+class IndexedTexts(NamedTuple):
+    """Texts with their pieces saved in sorted order, so that a few queries read only a few pages of them."""
+
+    texts: DataFrame
+    pieces: DataFrame
+
+    @staticmethod
+    def save(texts: DataFrame, folder: str) -> None:
+        """Cut up the texts once, and write both tables to a new folder."""
+        texts = materialize(texts)
+        texts.write.parquet(files.child(folder, "texts.parquet"))
+        pieces = _all_pieces(texts.select("movie_id", "text")).drop("text")
+        pieces.sortWithinPartitions("piece").write.parquet(files.child(folder, "pieces.parquet"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> IndexedTexts:
+        """What ``save`` wrote."""
+        texts, pieces = (spark.read.parquet(files.child(folder, f"{name}.parquet")) for name in cls._fields)
+        return cls(materialize(texts), pieces)
+
+
+Texts = DataFrame | IndexedTexts
 
 
 def searchable(movies: DataFrame, text: Column, order: Order, k: int) -> DataFrame:
@@ -31,31 +59,44 @@ def searchable(movies: DataFrame, text: Column, order: Order, k: int) -> DataFra
     return spread(top_per_group(texts, ["text"], order, k, "namesake"), "movie_id")
 
 
-def first_matches(queries: DataFrame, texts: DataFrame, order: Order, k: int) -> DataFrame:
+def first_matches(queries: DataFrame, texts: Texts, order: Order, k: int) -> DataFrame:
     """Each query's first ``k`` rows, numbered in ``place``, of the ``searchable`` texts that contain it."""
     matches = containing_texts(queries, texts).drop("text", "namesake")
     return top_per_group(matches, ["query_key"], order, k, "place")
 
 
-def containing_texts(queries: DataFrame, texts: DataFrame) -> DataFrame:
+def containing_texts(queries: DataFrame, texts: Texts) -> DataFrame:
     """Pair each distinct, non-empty ``query_key`` with the rows of ``texts`` whose ``text`` contains it.
 
     ``texts`` has a unique ``movie_id``. The result has ``query_key`` and all columns of ``texts``.
     """
-    anchors, texts = run_together(texts.sparkSession, partial(_anchors, queries), partial(materialize, texts))
-    text_pieces = _pieces(texts, "text", F.explode(F.lit(PIECE_WIDTHS)))
-    if fits_broadcast(anchors):
-        candidates = text_pieces.join(F.broadcast(anchors), "piece")
+    if isinstance(texts, IndexedTexts):
+        anchors, (texts, pieces) = _anchors(queries), texts
+        if stored_size(anchors).rows <= _FEW_ANCHORS:
+            pieces = pieces.where(F.col("piece").isin([row.piece for row in anchors.select("piece").collect()]))
+        candidates = _joined_by_id(pieces, anchors, texts)
     else:
-        # Only ids go through the shuffle; a text would be copied once for each of its pieces.
-        places = lookup_join(text_pieces.select("movie_id", "start", "piece"), anchors, "piece")
-        candidates = lookup_join(places, texts, "movie_id", costly=True)
+        anchors, texts = run_together(texts.sparkSession, partial(_anchors, queries), partial(materialize, texts))
+        if fits_broadcast(anchors):
+            candidates = _all_pieces(texts).join(F.broadcast(anchors), "piece")
+        else:
+            candidates = _joined_by_id(_all_pieces(texts), anchors, texts)
     # Keeping only the query's first occurrence yields each pair once, with no further shuffle.
     bytes_before_query = F.expr("octet_length(substring_index(text, query_key, 1))")
     is_first_occurrence = bytes_before_query == F.col("start") - F.col("anchor_start")
     return candidates.where(is_first_occurrence).select("query_key", *texts.columns)
 
 
+def _joined_by_id(pieces: DataFrame, anchors: DataFrame, texts: DataFrame) -> DataFrame:
+    """Only ids go through a shuffle; a text would be copied once for each of its pieces."""
+    places = lookup_join(pieces.select("movie_id", "start", "piece"), anchors, "piece")
+    return lookup_join(places, texts, "movie_id", costly=True)
+
+
+def _all_pieces(texts: DataFrame) -> DataFrame:
+    return _pieces(texts, "text", F.explode(F.lit(PIECE_WIDTHS)))
+
+
 def _pieces(rows: DataFrame, text: str, width: Column) -> DataFrame:
     """One row per ``start`` of a piece of ``text``, with the hash of that ``piece``.
 
@@ -99,6 +140,7 @@ def distinct_titles(movies: DataFrame, text: Column, k: int) -> DataFrame:
 
 def summarise_matches(matches: DataFrame, key: str, k: int) -> DataFrame:
     """From matched ``distinct_titles``, each ``key``'s exact ``match_count`` and its ``k`` lowest ``first_ids``."""
+    matches = materialize(matches.select(key, "movie_id", "copies", "ids"))
     counts = matches.groupBy(key).agg(F.sum("copies").alias("match_count"))
     lowest = top_per_group(matches.select(key, "movie_id", "ids"), [key], ["movie_id"], k)
     first_ids = F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, k)

@@ -14,6 +14,7 @@ SEARCH_REQUESTS = (
     "request_id long, requested_at timestamp, query_text string, query_type string, query_year int, "
     "selected_movie_id long, selected_provider_id long"
 )
+LOOSE_SEARCHES = "request_id long, requested_at timestamp, query_text string"
 SCORING_REQUESTS = (
     "request_id long, requested_at timestamp, title string, release_year int, runtime int, "
     "genres array<string>, cast_names array<string>, cast_size int, user_rating double"
@@ -30,6 +31,7 @@ TABLES = {
     "provider_hits": PROVIDER_HITS,
     "provider_details": PROVIDER_DETAILS,
     "search_requests": SEARCH_REQUESTS,
+    "loose_searches": LOOSE_SEARCHES,
     "scoring_requests": SCORING_REQUESTS,
     "genre_rules": GENRE_RULES,
     "movie_lines": DELIVERED_LINES,
