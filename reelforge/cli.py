@@ -8,6 +8,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -67,6 +68,7 @@ _OPTION_HELP = {
     "data_dir": "folders of tables; the first that holds a table wins",
     "output_dir": "where the job writes; without it, a new folder under spark.checkpoint.dir",
     "model_dir": "the folder of the models; without it, they are trained for this run only",
+    "rules_dir": "the folder of the saved genre rules",
     "store_dir": "the folder of a saved or streamed rating matrix; without it, the ratings are read",
     "folder": "the folder in which files arrive",
     "file_format": "parquet or csv",
@@ -83,7 +85,12 @@ _OPTION_HELP = {
     "min_voters": "the voters that a movie needs for its co-ratings to be trusted",
     "min_support": "the share of all movies that a genre set must be found in",
     "min_confidence": "the share of a rule's movies for which it must hold",
-    "quality": "the least share of the true similarity at each rank",
+    "min_weight": "the share of its movie's norm below which a rating is sampled",
+    "perplexity": "about how many neighbours each movie keeps close",
+    "iterations": "the number of steps that fit the map",
+    "landmarks": "the number of movies that the map is fitted on",
+    "reconcile": "map the provider's genres onto those of the models",
+    "cut_off": "the score from which a row is flagged",
     "clusters": "the number of segments",
     "starts": "the number of k-means runs, of which the tightest is kept",
     "rebuild": "replace a store that is already there",
@@ -92,16 +99,16 @@ _OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session first and returns a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
         and typing.get_type_hints(function)["return"] is DataFrame
     }
 
@@ -117,7 +124,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: typing.Any, de
     if kind == Folders:
         parser.add_argument(flag, nargs="+", required=True, help=_OPTION_HELP[name])
     elif kind is TreeSettings:
-        _add_option(parser, "preset", str, "compact")
+        _add_option(parser, "preset", str, "full")
         for field, field_kind in typing.get_type_hints(TreeSettings).items():
             parser.add_argument("--" + field.replace("_", "-"), type=field_kind, help="overrides the preset")
     elif kind is Arrivals:
@@ -135,11 +142,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: typing.Any, de
         parser.add_argument(flag, type=plain, default=default, choices=choices, help=explanation)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """The parser of all subcommands, described by the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="reelforge", description="Film catalog and ratings analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="reelforge", description="Runs one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -161,9 +168,9 @@ def _argument(options: argparse.Namespace, name: str, kind: typing.Any) -> typin
     return dataclasses.replace(model.PRESETS[options.preset], **overrides)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run one job. The exit code is 1 if its check fails, and 2 if it cannot run."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reelforge").setLevel(logging.INFO)
     spark, job = build_session(), options.job

@@ -27,6 +27,11 @@ def token_set(*lists: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.concat(*map(tokens, lists))))
 
 
+def pieces(text: Column | str) -> Column:
+    """The list split as it stands, with nothing trimmed or dropped; null for a null or empty text."""
+    return F.split(F.nullif(text, F.lit("")), re.escape(SEPARATOR))
+
+
 def piece_count(text: Column | str) -> Column:
     """The number of pieces in a list, empty ones included; 0 for a missing list."""
     stored = _list_text(text)

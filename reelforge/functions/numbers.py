@@ -44,4 +44,4 @@ def for_display(rows: DataFrame, columns: list[str], decimals: int | None) -> Da
     """Show ``columns`` to so many decimals, halves going to the even digit. ``None`` leaves them exact."""
     if decimals is None:
         return rows
-    return rows.withColumns({name: F.bround(name, decimals) for name in columns})
+    return rows.withColumns({name: F.bround(F.bround(name, RANK_DECIMALS), decimals) for name in columns})

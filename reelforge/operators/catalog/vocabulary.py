@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.errors import JobError
+from reelforge.operators.core.joins import lookup_join
 from reelforge.operators.core.ranking import top_overall
-
-# Every genre becomes a feature that models and their tasks hold in memory. No real catalog comes
-# near this many, so more means that other text has landed in the genres column.
-MAX_GENRES = 4096
+from reelforge.operators.search.substring import containing_texts
+from reelforge.runtime import materialize_all, run_together
 
 
 def frequent_actors(films: DataFrame, cast: Column | str, k: int) -> DataFrame:
@@ -28,19 +26,24 @@ def frequent_genres(films: DataFrame, genres: Column | str, k: int = 20, min_mov
     return top.withColumn("kept", F.col("movie_count") >= min_movies)
 
 
-def genre_vocabulary(films: DataFrame, genres: Column | str) -> list[str]:
-    """All genres in the ``genres`` arrays, in code point order."""
-    found = films.select(F.explode(genres).alias("genre")).distinct().limit(MAX_GENRES + 1).collect()
-    if len(found) > MAX_GENRES:
-        raise JobError(f"The catalog names more than {MAX_GENRES} genres; check its genres column.")
-    return sorted(row.genre for row in found)
+def distinct_genres(films: DataFrame, genres: Column | str) -> DataFrame:
+    """Each ``genre`` of the ``genres`` arrays once."""
+    return films.select(F.explode(genres).alias("genre")).distinct()
+
 
+def reconciled_genres(rows: DataFrame, key: str, incoming: Column, known: DataFrame) -> DataFrame:
+    """Each ``key`` with ``model_genres``: in order, the ``known`` ones that contain or are in an ``incoming`` name.
 
-def reconciled_genres(incoming: Column, vocabulary: Sequence[str]) -> Column:
-    """In code point order, the known genres that contain, or are contained in, one of the ``incoming`` names."""
-    known_genres = F.lit(list(vocabulary)).cast("array<string>")
+    Distinct names meet the vocabulary in a substring join, so either may be of any size.
+    """
+    names = rows.select(key, F.explode_outer(F.array_distinct(incoming)).alias("name"))
+    offered, known = materialize_all(names.select("name").dropna().distinct(), known)
 
-    def related(name: Column) -> Column:
-        return F.filter(known_genres, lambda known: name.contains(known) | known.contains(name))
+    def containing(parts: DataFrame, wholes: DataFrame) -> DataFrame:
+        texts = wholes.toDF("text").withColumn("movie_id", F.xxhash64("text"))
+        found = containing_texts(parts.toDF("query_key"), texts)
+        return found.select("query_key", "text").toDF(*parts.columns, *wholes.columns)
 
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(incoming, related))))
+    inside, around = run_together(rows.sparkSession, partial(containing, known, offered), partial(containing, offered, known))
+    related = lookup_join(names, inside.unionByName(around), "name", "left")
+    return related.groupBy(key).agg(F.sort_array(F.collect_set("genre")).alias("model_genres"))

@@ -21,8 +21,8 @@ _MOVIES_PER_PARTITION = 100_000
 
 
 def with_clusters(space: FeatureSpace, clusters: int = 8, starts: int = 10, seed: int = 42) -> DataFrame:
-    """The space's movies with ``cluster_id``, from the tightest of several k-means runs made side by side."""
-    if not space.varying:
+    """The space ``with_vectors`` and ``cluster_id``, from the tightest of several k-means runs made side by side."""
+    if not space.dimensions:
         return space.movies.withColumn("cluster_id", F.lit(0))
     movies, partitions = space.with_vectors(), math.ceil(space.size / _MOVIES_PER_PARTITION)
     vectors = materialize(arranged(movies, "movie_id", partitions).select(VECTOR))
@@ -31,7 +31,7 @@ def with_clusters(space: FeatureSpace, clusters: int = 8, starts: int = 10, seed
         for start in range(starts)
     ]
     models = run_together(movies.sparkSession, *[partial(run.fit, vectors) for run in runs])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(movies).drop(VECTOR)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(movies)
 
 
 def cluster_profiles(clustered: DataFrame, examples: int = 4) -> DataFrame:

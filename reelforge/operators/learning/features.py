@@ -7,18 +7,22 @@ numbers ``avg_rating``, ``year``, ``runtime`` and ``cast_size``, and the arrays
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.functions.lists import tokens
+from reelforge.functions.lists import pieces, tokens
 from reelforge.functions.numbers import or_default
 from reelforge.functions.text import title_year
 from reelforge.operators.catalog.cleaning import DEFAULT_RUNTIME, DEFAULT_YEAR
-from reelforge.runtime import local_table
+from reelforge.operators.core.joins import lookup_join
+from reelforge.operators.core.ranking import with_row_number
+from reelforge.runtime import local_table, materialize, stored_size
 
 NUMERIC, GENRE, STAR = "numeric", "genre", "star"
 VECTOR = "features"
@@ -50,16 +54,15 @@ def request_films(requests: DataFrame) -> DataFrame:
     )
 
 
-def as_requests(rated_enriched: DataFrame) -> DataFrame:
-    """Catalog movies as the prediction requests that would describe them, with their mean as ``user_rating``."""
-    return rated_enriched.select(
+def as_requests(enriched: DataFrame) -> DataFrame:
+    """Catalog movies as a client would send them in: whole minutes, and lists split but not cleaned."""
+    return enriched.select(
         "movie_id",
         title_year("title").alias("release_year"),
-        "runtime",
-        tokens("genres").alias("genres"),
-        tokens("cast_names").alias("cast_names"),
+        F.col("runtime").try_cast("int").alias("runtime"),
+        *[pieces(name).alias(name) for name in ("genres", "cast_names")],
         F.lit(None).cast("int").alias("cast_size"),
-        F.col("avg_rating").alias("user_rating"),
+        F.lit(None).cast("double").alias("user_rating"),
     )
 
 
@@ -89,14 +92,9 @@ class FeatureLayout:
             *[Feature(STAR, "star_" + actor.replace(" ", "_"), actor) for actor in self.stars],
         ]
 
-    def with_first_stars(self, count: int) -> FeatureLayout:
-        """The layout cut short after so many stars. Every remaining feature keeps its position."""
-        return replace(self, stars=self.stars[:count])
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The features as a table: feature_index, family, feature and source."""
-        rows = [(index, *feature) for index, feature in enumerate(self.features())]
-        return local_table(spark, rows, "feature_index int, family string, feature string, source string")
+    def listing(self, spark: SparkSession) -> FeatureListing:
+        """The same layout, for listing features."""
+        return FeatureListing(replace(self, genres=[]), local_table(spark, zip(self.genres), "genre string"))
 
     def with_vectors(self, films: DataFrame) -> DataFrame:
         """Add the sparse ``features`` vector. Names outside the layout are ignored."""
@@ -111,35 +109,59 @@ class FeatureLayout:
         inputs = [*self.leading, *flags("genre_list", self.genres), *self.trailing, *flags("cast_list", self.stars)]
         return VectorAssembler(inputCols=inputs, outputCol=VECTOR).transform(films).drop("_genre_list", "_cast_list")
 
-    def entries(self, films: DataFrame, *keys: str) -> DataFrame:
-        """The same vectors in long form, without zero flags: keys, feature_index, family, feature, feature_value."""
 
-        def entry(family: str, source: Column, value: Column) -> Column:
-            return F.struct(F.lit(family).alias("family"), source.alias("source"), value.alias("feature_value"))
+@dataclass(frozen=True)
+class FeatureListing:
+    """Lists vectors in long form, without zero flags. The genres are a table beside the layout, of any size."""
 
-        def flags(family: str, column: str) -> Column:
-            return F.transform(F.array_distinct(column), lambda name: entry(family, name, F.lit(1.0)))
+    layout: FeatureLayout
+    genres: DataFrame
 
-        numbers = F.array(*[entry(NUMERIC, F.lit(name), F.col(name)) for name in self.leading + self.trailing])
-        stars = [flags(STAR, "cast_list")] if self.stars else []
-        found = films.select(*keys, F.inline(F.concat(numbers, flags(GENRE, "genre_list"), *stars)))
-        known = found.join(F.broadcast(self.table(films.sparkSession)), ["family", "source"])
-        return known.select(*keys, "feature_index", "family", "feature", "feature_value")
+    def entries(self, films: DataFrame, *keys: str) -> DataFrame:
+        """The keys, feature_index, family, feature and feature_value."""
+        found = self._found(films, keys, self._numbered)
+        return found.select(*keys, F.col("feature_index").cast("int"), "source.family", "feature", "feature_value")
 
     def named_entries(self, films: DataFrame, key: str) -> DataFrame:
         """``entries`` by name alone. Actors whose names differ only by space or underscore share a feature."""
-        named = self.entries(films, key).drop("feature_index")
-        names = [(feature.family, feature.name) for feature in self.features()]
+        table = self._table(self.genres.withColumn("feature_index", F.lit(None)), 0)
+        named = self._found(films, [key], table).select(key, "source.family", "feature", "feature_value")
+        names = [feature.name for feature in self.layout.features()]
         return named if len(set(names)) == len(names) else named.distinct()
 
-    def mismatches(self, training: DataFrame, serving: DataFrame, key: str, tolerance: float = 1e-9) -> DataFrame:
-        """The features on which two tables of the same films disagree, an absent flag being 0."""
-        training, serving = (
-            self.named_entries(films, key).withColumnRenamed("feature_value", name)
-            for films, name in ((training, "training_value"), (serving, "serving_value"))
-        )
-        return (
-            training.join(serving, [key, "family", "feature"], "full")
-            .fillna(0.0, ["training_value", "serving_value"])
-            .where(F.abs(F.col("training_value") - F.col("serving_value")) > tolerance)
-        )
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        genres = materialize(self.genres)
+        numbered = with_row_number(genres, ["genre"], "feature_index", start=len(self.layout.leading))
+        return materialize(self._table(numbered, stored_size(genres).rows))
+
+    def _table(self, genres: DataFrame, genre_count: int) -> DataFrame:
+        first_genre = len(self.layout.leading)
+        rows = [(at + genre_count * (at >= first_genre), *feature) for at, feature in enumerate(self.layout.features())]
+        others = local_table(genres.sparkSession, rows, "feature_index long, family string, feature string, name string")
+        features = others.union(genres.select("feature_index", F.lit(GENRE), "genre", "genre"))
+        return features.select("feature_index", "feature", F.struct("family", "name").alias("source"))
+
+    def _found(self, films: DataFrame, keys: Sequence[str], table: DataFrame) -> DataFrame:
+        def entry(family: str, name: Column, value: Column) -> Column:
+            source = F.struct(F.lit(family).alias("family"), name.alias("name"))
+            return F.struct(source.alias("source"), value.alias("feature_value"))
+
+        def flags(family: str, column: str) -> Column:
+            return F.transform(F.array_distinct(column), lambda name: entry(family, name, F.lit(1.0)))
+
+        numbers = [entry(NUMERIC, F.lit(name), F.col(name)) for name in self.layout.leading + self.layout.trailing]
+        stars = [flags(STAR, "cast_list")] if self.layout.stars else []
+        offered = films.select(*keys, F.inline(F.concat(F.array(*numbers), flags(GENRE, "genre_list"), *stars)))
+        return lookup_join(offered, table, "source")
+
+
+def mismatches(training: DataFrame, serving: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Where two listings of the same films disagree, with training_value and serving_value. An absent flag is 0."""
+    keys = training.drop("feature_value").columns
+    return (
+        training.withColumnRenamed("feature_value", "training_value")
+        .join(serving.withColumnRenamed("feature_value", "serving_value"), keys, "full")
+        .fillna(0.0, ["training_value", "serving_value"])
+        .where(F.abs(F.col("training_value") - F.col("serving_value")) > tolerance)
+    )

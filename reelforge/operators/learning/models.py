@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import zip_longest
 from typing import ClassVar, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -13,23 +13,21 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.errors import MissingInputError
+from reelforge.errors import JobError, MissingInputError
 from reelforge.operators.core.ranking import top_overall
 from reelforge.operators.learning.features import GENRE, STAR, VECTOR, FeatureLayout
 from reelforge.operators.learning.training_data import TrainingSet
 from reelforge.operators.ratings.labels import Thresholds
-from reelforge.runtime import local_table, run_together, stored_size
+from reelforge.runtime import local_table, run_together
 from reelforge.sources import files
+from reelforge.sources.releases import released
 
 _MANIFEST, _LOOKUP = "model.json", "lookup.parquet"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size and learning settings of a boosted ensemble.
-
-    A leaf must hold at least ``min_leaf_rows`` cases, and at least ``min_leaf_share`` of all cases.
-    """
+    """The size and learning settings of a boosted ensemble."""
 
     trees: int
     depth: int
@@ -37,17 +35,8 @@ class TreeSettings:
     row_share: float = 0.8
     features_per_split: str = "sqrt"
     min_leaf_rows: int = 1
-    min_leaf_share: float = 0.0
     seed: int = 42
 
-    def smallest_leaf(self, cases: int) -> float:
-        """The fewest of so many cases that a leaf may hold.
-
-        No tree can split on a star with fewer films than that. MLlib pays for every feature of every
-        case at each level, so training vectors leave those stars out.
-        """
-        return max(self.min_leaf_rows, self.min_leaf_share * self.row_share * cases)
-
     def as_params(self) -> dict:
         """The settings under MLlib's names."""
         return {
@@ -57,14 +46,13 @@ class TreeSettings:
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": self.features_per_split,
             "minInstancesPerNode": self.min_leaf_rows,
-            "minWeightFractionPerNode": self.min_leaf_share,
             "seed": self.seed,
         }
 
 
 def _compact(trees: int, depth: int, rate: float) -> TreeSettings:
-    """With so few trees, each one sees all cases and features, and large leaves guard against noise."""
-    return TreeSettings(trees, depth, rate, 1.0, "all", min_leaf_rows=8, min_leaf_share=0.004)
+    """With so few trees, each one sees all cases and features, and no leaf is tiny."""
+    return TreeSettings(trees, depth, rate, 1.0, "all", min_leaf_rows=8)
 
 
 @dataclass(frozen=True)
@@ -73,7 +61,7 @@ class TreeModel:
 
     NAME: ClassVar[str]
     TREES: ClassVar[type]
-    # ``full`` is the release-size ensemble. ``compact`` takes few large steps, and trains in seconds.
+    # ``full`` is the default, of release size. ``compact`` takes few large steps, and trains in seconds.
     PRESETS: ClassVar[dict[str, TreeSettings]]
 
     trees: GBTClassificationModel | GBTRegressionModel
@@ -81,52 +69,56 @@ class TreeModel:
     thresholds: Thresholds | None = None
 
     def save(self, spark: SparkSession, model_dir: str, lookup: DataFrame | None = None) -> None:
-        """Save the model, and a title lookup table if given. It counts as saved only once all parts are."""
-        manifest = files.child(model_dir, self.NAME, _MANIFEST)
-        files.write_json(spark, manifest, {})
-        writes = [partial(self.trees.write().overwrite().save, files.child(model_dir, self.NAME, "trees"))]
+        """Save the model, and a title lookup table if given. An earlier model is served until all parts are there."""
+        if released(spark, model_dir) != model_dir:
+            raise JobError(f"{model_dir} serves validated releases; train into another folder, or refresh this one.")
+        version = uuid.uuid4().hex
+        folder = files.child(model_dir, self.NAME, version)
+        writes = [partial(self.trees.write().save, files.child(folder, "trees"))]
         if lookup is not None:
-            writes.append(partial(files.write_parquet, lookup, files.child(model_dir, self.NAME, _LOOKUP)))
+            writes.append(partial(lookup.write.parquet, files.child(folder, _LOOKUP)))
         run_together(spark, *writes)
-        files.write_json(spark, manifest, {"layout": asdict(self.layout), "thresholds": self.thresholds})
+        manifest = {"version": version, "layout": asdict(self.layout), "thresholds": self.thresholds}
+        files.replace_json(spark, files.child(model_dir, self.NAME, _MANIFEST), manifest)
 
     @classmethod
     def is_saved(cls, spark: SparkSession, model_dir: str) -> bool:
-        """Whether ``model_dir`` holds a completely saved model of this kind."""
-        manifest = files.child(model_dir, cls.NAME, _MANIFEST)
-        return files.exists(spark, manifest) and "layout" in files.read_json(spark, manifest)
+        """Whether ``model_dir`` serves a model of this kind."""
+        return files.exists(spark, files.child(released(spark, model_dir), cls.NAME, _MANIFEST))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
         """Load the model from its folder alone."""
-        if not cls.is_saved(spark, model_dir):
-            raise MissingInputError(f"No {cls.NAME} is saved in {model_dir}; train one first.")
-        manifest = files.read_json(spark, files.child(model_dir, cls.NAME, _MANIFEST))
-        trees = cls.TREES.read().session(spark).load(files.child(model_dir, cls.NAME, "trees"))
+        folder, manifest = cls._served(spark, model_dir)
+        trees = cls.TREES.read().session(spark).load(files.child(folder, "trees"))
         thresholds = Thresholds(*manifest["thresholds"]) if manifest["thresholds"] else None
         return cls(trees, FeatureLayout(**manifest["layout"]), thresholds)
 
     @classmethod
     def load_lookup(cls, spark: SparkSession, model_dir: str) -> DataFrame:
         """The title lookup table that was saved with the model."""
-        path = files.child(model_dir, cls.NAME, _LOOKUP)
-        if not (cls.is_saved(spark, model_dir) and files.exists(spark, path)):
+        path = files.child(cls._served(spark, model_dir)[0], _LOOKUP)
+        if not files.exists(spark, path):
             raise MissingInputError(f"No {cls.NAME} with a lookup table is saved in {model_dir}; train one first.")
         return spark.read.parquet(path)
 
+    @classmethod
+    def _served(cls, spark: SparkSession, model_dir: str) -> tuple[str, dict]:
+        """The folder and manifest of the model. Every load comes through here, so none can pass by a release."""
+        folder = files.child(released(spark, model_dir), cls.NAME)
+        if not files.exists(spark, files.child(folder, _MANIFEST)):
+            raise MissingInputError(f"No {cls.NAME} is saved in {model_dir}; train one first.")
+        manifest = files.read_json(spark, files.child(folder, _MANIFEST))
+        return files.child(folder, manifest["version"]), manifest
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every feature's share of the improvement that the splits achieve: family, feature and importance."""
         shares = self.trees.featureImportances.toArray().tolist()
-        features = zip_longest(self.layout.features(), shares, fillvalue=0.0)
+        features = zip(self.layout.features(), shares, strict=True)
         rows = [(feature.family, feature.name, share) for feature, share in features]
         by_position = local_table(spark, rows, "family string, feature string, importance double")
         return by_position.groupBy("family", "feature").agg(F.sum("importance").alias("importance"))
 
-    def _with_vectors(self, films: DataFrame) -> DataFrame:
-        """Add the vectors as far as the trees read them."""
-        left_out = len(self.layout.features()) - self.trees.numFeatures
-        return self.layout.with_first_stars(len(self.layout.stars) - left_out).with_vectors(films)
-
 
 class HitClassifier(TreeModel):
     """Predicts whether a film is a hit."""
@@ -142,13 +134,13 @@ class HitClassifier(TreeModel):
     def fit(cls, training: TrainingSet, settings: TreeSettings) -> Self:
         """Learn the labels that the training side's own medians give it."""
         layout = training.vocabulary.classifier_layout()
-        examples = training.examples(layout, "hit", settings.smallest_leaf(stored_size(training.cases).rows))
+        examples = training.examples(layout, "hit")
         return cls(GBTClassifier(**settings.as_params()).fit(examples), layout, training.thresholds)
 
     def score(self, films: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of a hit."""
         outputs = {self.trees.probabilityCol: "_chances", self.trees.rawPredictionCol: "", self.trees.predictionCol: ""}
-        scored = self.trees.transform(self._with_vectors(films), outputs)
+        scored = self.trees.transform(self.layout.with_vectors(films), outputs)
         return scored.withColumn("probability", vector_to_array("_chances")[1]).drop("_chances", VECTOR)
 
 
@@ -166,13 +158,13 @@ class RatingRegressor(TreeModel):
     def fit(cls, training: TrainingSet, settings: TreeSettings) -> Self:
         """Learn the training side's mean ratings under squared loss."""
         layout = training.vocabulary.regressor_layout()
-        examples = training.examples(layout, "avg_rating", settings.smallest_leaf(stored_size(training.cases).rows))
+        examples = training.examples(layout, "avg_rating")
         return cls(GBTRegressor(**settings.as_params()).fit(examples), layout)
 
     def score(self, films: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, unclipped and unrounded."""
         outputs = {self.trees.predictionCol: "predicted_rating"}
-        return self.trees.transform(self._with_vectors(films), outputs).drop(VECTOR)
+        return self.trees.transform(self.layout.with_vectors(films), outputs).drop(VECTOR)
 
 
 def top_features(importances: DataFrame, k: int = 10) -> DataFrame:

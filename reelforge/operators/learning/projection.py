@@ -2,63 +2,113 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.functions.expressions import literal
 from reelforge.operators.learning.features import VECTOR
 from reelforge.operators.learning.spaces import FeatureSpace
 from reelforge.operators.ratings.splits import draw
-from reelforge.runtime import local_table, materialize, stored_size
+from reelforge.runtime import local_table, materialize, ship_with_tasks, stored_size
+
+ship_with_tasks(__name__)
 
 COMPONENTS = 2
+# The directions that are refined together. A space with no more than these takes one exact pass.
+_DIRECTIONS = 48
+_MAX_PASSES, _TOLERANCE = 100, 1e-11
 
 
 @dataclass(frozen=True)
 class PrincipalAxes:
-    """The directions of largest variance: one row of ``loadings`` and one variance share per component."""
+    """The directions of largest variance: per component, a variance share and ``loadings`` by dimension."""
 
-    names: list[str]
-    centre: np.ndarray
+    space: FeatureSpace
     loadings: np.ndarray
     variance_shares: list[float | None]
 
     @classmethod
     def fit(cls, space: FeatureSpace) -> PrincipalAxes:
-        """Fit on every movie. Each axis points the way of its largest loading, so that maps never flip."""
-        loadings = np.zeros((COMPONENTS, len(space.names)))
-        if not space.varying:
-            return cls(space.names, np.array(space.centre), loadings, [None] * COMPONENTS)
-
-        vectors = materialize(space.with_vectors().select(VECTOR))
-        model = PCA(k=min(COMPONENTS, len(space.varying)), inputCol=VECTOR).fit(vectors)
-        for component, axis in enumerate(model.pc.toArray().T):
-            loadings[component, space.varying] = axis * np.sign(axis[np.abs(axis).argmax()])
-        shares = [*model.explainedVariance.toArray().tolist(), 0.0][:COMPONENTS]
-        return cls(space.names, np.array(space.centre), loadings, shares)
+        """Fit on every movie. Each axis points the way of its largest loading, so that maps never flip.
+
+        Subspace iteration never forms the covariance matrix, which would grow with the square of the genres.
+        """
+        width = len(space.dimensions)
+        loadings = np.zeros((COMPONENTS, width))
+        if not width:
+            return cls(space, loadings, [None] * COMPONENTS)
+
+        vectors, centre = space.with_vectors().select(*_entries()), _centre(space)
+        product = np.random.default_rng(0).normal(size=(width, min(width, _DIRECTIONS)))
+        for _ in range(_MAX_PASSES):
+            basis, _ = np.linalg.qr(product)
+            product = _moments_times(vectors, basis) / space.size - np.outer(centre, centre @ basis)
+            variances, turns = np.linalg.eigh(basis.T @ product)
+            variances, turns = variances[::-1][:COMPONENTS], turns[:, ::-1][:, :COMPONENTS]
+            if np.abs(product @ turns - basis @ turns * variances).max() <= _TOLERANCE * variances[0]:
+                break
+        for component, axis in enumerate((basis @ turns).T):
+            loadings[component] = axis * np.sign(axis[np.abs(axis).argmax()])
+        shares = np.maximum(variances, 0) / sum(dimension.variance for dimension in space.dimensions)
+        return cls(space, loadings, [*shares.tolist(), 0.0][:COMPONENTS])
 
     def project(self, movies: DataFrame) -> DataFrame:
-        """Add the coordinates ``pca_1`` and ``pca_2`` of the centred ``scaled`` array. MLlib would not centre."""
-        coordinates = {}
-        for number, axis in enumerate(self.loadings, start=1):
-            terms = F.zip_with("scaled", F.lit(axis.tolist()), lambda value, weight: value * weight)
-            origin = F.lit(-float(axis @ self.centre))
-            coordinates[f"pca_{number}"] = F.aggregate(terms, origin, lambda total, term: total + term)
-        return movies.withColumns(coordinates)
+        """Give movies that come ``with_vectors`` their centred coordinates ``pca_1`` and ``pca_2`` instead."""
+
+        def coordinate(axis: np.ndarray) -> Column:
+            if not axis.any():
+                return F.lit(0.0)
+            weights = literal(axis.tolist(), "array<double>")
+            terms = F.zip_with(*_entries(), lambda position, value: value * weights[position])
+            return F.aggregate(terms, F.lit(-float(axis @ _centre(self.space))), lambda total, term: total + term)
+
+        coordinates = {f"pca_{number}": coordinate(axis) for number, axis in enumerate(self.loadings, start=1)}
+        return movies.withColumns(coordinates).drop(VECTOR)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The axes as a table: component, feature, loading and variance_share."""
+        """The axes as a table: component, feature, loading and variance_share. A constant feature has loading 0."""
+        names = [dimension.name for dimension in self.space.dimensions]
         rows = [
-            (component + 1, name, loading, share)
-            for component, share in enumerate(self.variance_shares)
-            for name, loading in zip(self.names, self.loadings[component].tolist(), strict=True)
+            (component, name, loading, share)
+            for component, (axis, share) in enumerate(zip(self.loadings.tolist(), self.variance_shares, strict=True), 1)
+            for name, loading in (dict.fromkeys(self.space.names, 0.0) | dict(zip(names, axis, strict=True))).items()
         ]
         return local_table(spark, rows, "component int, feature string, loading double, variance_share double")
 
 
+def _centre(space: FeatureSpace) -> np.ndarray:
+    return np.array([dimension.mean for dimension in space.dimensions])
+
+
+def _entries() -> tuple[Column, Column]:
+    """The positions and values that a sparse or dense vector stores."""
+    vector = F.unwrap_udt(VECTOR)
+    positions = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    return positions.alias("positions"), vector["values"].alias("values")
+
+
+def _moments_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``X'X`` times the basis, where the rows of ``X`` are the vectors' ``_entries``."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(basis)
+        for batch in batches:
+            rows = batch["positions"].value_parent_indices().to_numpy()
+            positions, values = (column.flatten().to_numpy() for column in batch.columns)
+            for number, direction in enumerate(basis.T):
+                along = np.bincount(rows, values * direction[positions], len(batch))
+                sums[:, number] += np.bincount(positions, values * along[rows], len(basis))
+        yield pa.record_batch({"place": np.arange(sums.size), "part": sums.ravel()})
+
+    totals = vectors.mapInArrow(partial_sums, "place long, part double").groupBy("place").sum("part").toArrow()
+    return totals.sort_by("place").column(1).to_numpy().reshape(basis.shape)
+
+
 def map_sample(movies: DataFrame, size: int = 3000, seed: int = 42) -> DataFrame:
     """At most ``size`` movies with their ``stratum``: all if they fit, else half most-rated and half at random."""
     movies = materialize(movies)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.functions.lists import tokens
 from reelforge.operators.learning.evaluation import predicts_hit
 from reelforge.operators.learning.features import request_films
 from reelforge.operators.learning.models import HitClassifier, RatingRegressor
@@ -64,6 +65,25 @@ def predict_hits(requests: DataFrame, classifier: HitClassifier, regressor: Rati
     )
 
 
+def filled_forms(details: DataFrame) -> DataFrame:
+    """Looked-up titles, with ``genres`` as an array, as the prediction requests that a form sends."""
+    return details.withColumns(
+        {
+            "runtime": F.col("runtime").try_cast("int"),
+            "cast_size": F.size(tokens("cast_names")),
+            "cast_names": F.lit(None).cast("array<string>"),
+            "user_rating": F.col("rating"),
+        }
+    )
+
+
+def predict_forms(forms: DataFrame, classifier: HitClassifier, regressor: RatingRegressor) -> DataFrame:
+    """Each ``form`` as a struct, with ``predict_hits``, and an ``estimated_rating`` from year, runtime and genres alone."""
+    estimated = predict_ratings(without_overrides(forms.withColumn("form", F.struct("*"))), regressor)
+    restored = estimated.select("form", "form.*", F.col("predicted_rating").alias("estimated_rating"))
+    return predict_hits(restored, classifier, regressor)
+
+
 def replay_unreleased(cases: DataFrame, classifier: HitClassifier, regressor: RatingRegressor) -> DataFrame:
     """Score rated films with their rating hidden: adds predicted_rating, residual, probability and prediction."""
     predicted = regressor.score(cases).withColumn("predicted_rating", _on_scale())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +14,71 @@ from pyspark.sql import functions as F
 from reelforge.functions.lists import token_set
 from reelforge.functions.text import title_year
 from reelforge.operators.catalog.cleaning import with_enrichment
-from reelforge.operators.catalog.vocabulary import frequent_genres, genre_vocabulary
+from reelforge.operators.catalog.vocabulary import frequent_genres
 from reelforge.operators.core.quantiles import fill_with_medians
 from reelforge.operators.learning.features import GENRE, NUMERIC, VECTOR
 from reelforge.operators.ratings.statistics import NEUTRAL_RATING, with_rating_stats
 from reelforge.runtime import materialize, run_together, spread, stored_size
 
 
+class Dimension(NamedTuple):
+    """A feature that is not constant, with the mean and population variance of its scaled values."""
+
+    name: str
+    mean: float
+    variance: float
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Movies with the arrays ``raw`` and ``scaled``, whose positions are ``names``: numbers first, then genres.
+    """Movies with the arrays ``raw`` and ``scaled``, whose few positions are ``names``: numbers first, then genres.
 
-    ``varying`` lists the positions that are not constant, and ``centre`` is the mean of ``scaled``.
+    ``varying`` describes the positions that are not constant. With ``genre_counts``, every genre in a movie's
+    ``all_genres`` is a further flag of 0 or 1. There may be any number of those, so they are kept sparse.
     """
 
     movies: DataFrame
     size: int
     names: list[str]
     numeric_count: int
-    varying: list[int]
-    centre: list[float]
+    varying: dict[int, Dimension]
+    genre_counts: DataFrame | None = None
+
+    @cached_property
+    def dimensions(self) -> list[Dimension]:
+        """The positions of ``with_vectors``. A fitted model has a number for each, so the flags are collected."""
+        counts = [] if self.genre_counts is None else sorted(self.genre_counts.collect())
+        shares = {genre: count / self.size for genre, count in counts if count < self.size}
+        return [*self.varying.values(), *[Dimension(genre, share, share - share**2) for genre, share in shares.items()]]
 
     def with_vectors(self) -> DataFrame:
-        """The movies with their varying ``scaled`` values as a vector, which is sparse where most flags are 0."""
-        values = F.array(*[F.col("scaled")[position] for position in self.varying])
-        dense = self.movies.withColumn("_dense", array_to_vector(values))
-        sized = VectorSizeHint(inputCol="_dense", size=len(self.varying), handleInvalid="optimistic").transform(dense)
-        return VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(sized).drop("_dense")
+        """The movies with their ``dimensions`` as a vector, which is sparse where most flags are 0."""
+        movies, parts = self.movies, []
+        if self.varying:
+            values = array_to_vector(F.array(*[F.col("scaled")[position] for position in self.varying]))
+            hint = VectorSizeHint(inputCol="_dense", size=len(self.varying), handleInvalid="optimistic")
+            movies = hint.transform(movies.withColumn("_dense", values))
+            parts.append("_dense")
+        if flags := [dimension.name for dimension in self.dimensions[len(self.varying) :]]:
+            movies = CountVectorizerModel.from_vocabulary(flags, "all_genres", "_flags").transform(movies)
+            parts.append("_flags")
+        return VectorAssembler(inputCols=parts, outputCol=VECTOR).transform(movies).drop(*parts) if parts else movies
 
     def entries(self) -> DataFrame:
-        """The long form: movie_id, family, feature, raw_value and scaled_value."""
-        return self.movies.select("movie_id", "scaled", F.posexplode("raw").alias("position", "raw_value")).select(
+        """The long form: movie_id, family, feature, raw_value and scaled_value. Sparse flags that are 0 are left out."""
+        dense = self.movies.select("movie_id", "scaled", F.posexplode("raw").alias("position", "raw_value")).select(
             "movie_id",
             F.when(F.col("position") < self.numeric_count, NUMERIC).otherwise(GENRE).alias("family"),
             F.lit(self.names)[F.col("position")].alias("feature"),
             "raw_value",
             F.col("scaled")[F.col("position")].alias("scaled_value"),
         )
+        if self.genre_counts is None:
+            return dense
+        # The genres that every movie has are no more than any one movie lists.
+        constant = [row.genre for row in self.genre_counts.where(F.col("count") == self.size).collect()]
+        flags = self.movies.select("movie_id", F.lit(GENRE).alias("family"), F.explode("all_genres").alias("genre"))
+        return dense.union(flags.select("*", F.lit(1.0), (~F.col("genre").isin(constant)).cast("double")))
 
 
 def min_max_scaling() -> tuple[Column, Column]:
@@ -75,21 +104,15 @@ def scaled_space(
     found = (
         raw.select(F.posexplode("raw").alias("position", "value"))
         .groupBy("position")
-        .agg(*scaling, F.avg("value"), (F.min("value") < F.max("value")).alias("varies"))
+        .agg(*scaling, F.avg("value"), F.var_pop("value"), (F.min("value") < F.max("value")).alias("varies"))
         .where("varies")
         .collect()
     )
-    scaled, centre = [F.lit(0.0)] * len(values), [0.0] * len(values)
-    for position, origin, unit, mean, _ in found:
-        scaled[position], centre[position] = (F.col("raw")[position] - origin) / unit, (mean - origin) / unit
-    return FeatureSpace(
-        movies=raw.withColumn("scaled", F.array(*scaled)),
-        size=stored_size(raw).rows,
-        names=[*numbers, *genres],
-        numeric_count=len(numbers),
-        varying=sorted(row.position for row in found),
-        centre=centre,
-    )
+    names, scaled, varying = [*numbers, *genres], [F.lit(0.0)] * len(values), {}
+    for position, origin, unit, mean, variance, _ in sorted(found):
+        scaled[position] = (F.col("raw")[position] - origin) / unit
+        varying[position] = Dimension(names[position], (mean - origin) / unit, variance / unit**2)
+    return FeatureSpace(raw.withColumn("scaled", F.array(*scaled)), stored_size(raw).rows, names, len(numbers), varying)
 
 
 def described_catalog(movies: DataFrame, enriched: DataFrame | None, ratings: DataFrame | None) -> DataFrame:
@@ -104,14 +127,15 @@ def _described(movies: DataFrame) -> DataFrame:
 
 def clustering_space(catalog: DataFrame) -> FeatureSpace:
     """The ``described_catalog`` by five numbers and every genre, each from 0 to 1."""
-    filled, genres = run_together(
+    counts = catalog.select(F.explode("all_genres").alias("genre")).groupBy("genre").count()
+    filled, counts = run_together(
         catalog.sparkSession,
         partial(fill_with_medians, catalog, ["year", "runtime"], 0.0),
-        partial(genre_vocabulary, catalog, "all_genres"),
+        partial(materialize, counts),
     )
     numbers = {name: F.col(name) for name in ("year", "avg_rating", "runtime", "cast_size")}
     numbers["log_count"] = F.log1p("rating_count")
-    return scaled_space(filled, numbers, {genre: genre for genre in genres}, min_max_scaling())
+    return replace(scaled_space(filled, numbers, {}, min_max_scaling()), genre_counts=counts)
 
 
 def projection_space(enriched: DataFrame, ratings: DataFrame | None) -> FeatureSpace:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from reelforge.errors import MissingInputError
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
-from reelforge.operators.catalog.vocabulary import frequent_actors, genre_vocabulary
+from reelforge.operators.catalog.vocabulary import distinct_genres, frequent_actors
 from reelforge.operators.core.joins import broadcast_if_small
 from reelforge.operators.core.quantiles import fill_with_medians
 from reelforge.operators.core.ranking import top_per_group
-from reelforge.operators.learning.features import VECTOR, FeatureLayout, catalog_films
+from reelforge.operators.learning.features import VECTOR, FeatureLayout, FeatureListing, catalog_films
 from reelforge.operators.ratings.labels import Thresholds, hit_thresholds, label_hits
 from reelforge.operators.ratings.splits import TRAIN, stack_sides
 from reelforge.operators.ratings.statistics import rated_movies
@@ -30,10 +31,10 @@ _SMALL_PARTITION, _LARGE_PARTITION, _SMALL_PARTITIONS = 8_000, 50_000, 8
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The genres of the training cases and, if the catalog has casts, its top actors with their appearances."""
+    """The genres of the training cases and, if the catalog has casts, its top actors in order."""
 
     genres: list[str]
-    actors: dict[str, int] | None
+    actors: list[str] | None
 
     def classifier_layout(self) -> FeatureLayout:
         """The mean rating is a feature as well as half of the label, so test scores are optimistic."""
@@ -43,14 +44,10 @@ class Vocabulary:
         """Metadata only: no figure that takes a release to know."""
         return self._layout(["year"], REGRESSOR_STARS)
 
-    def actors_in(self, films: float) -> int:
-        """How many of the top actors appear in at least so many films."""
-        return sum(appearances >= films for appearances in (self.actors or {}).values())
-
     def _layout(self, leading: list[str], stars: int) -> FeatureLayout:
         if self.actors is None:
             return FeatureLayout(leading, self.genres, [], [])
-        return FeatureLayout(leading, self.genres, ["runtime", "cast_size"], list(self.actors)[:stars])
+        return FeatureLayout(leading, self.genres, ["runtime", "cast_size"], self.actors[:stars])
 
 
 @dataclass(frozen=True)
@@ -61,9 +58,8 @@ class TrainingSet:
     vocabulary: Vocabulary
     thresholds: Thresholds
 
-    def examples(self, layout: FeatureLayout, label: str, min_star_films: float) -> DataFrame:
+    def examples(self, layout: FeatureLayout, label: str) -> DataFrame:
         """Vectors with ``hit`` or ``avg_rating`` as the label, stored because MLlib reads them several times."""
-        layout = layout.with_first_stars(self.vocabulary.actors_in(min_star_films))
         vectors = layout.with_vectors(label_hits(self.cases, self.thresholds))
         return materialize(vectors.select(VECTOR, F.col(label).cast("double").alias("label")))
 
@@ -102,16 +98,21 @@ class TrainingData:
         return stack_sides(self.train_cases(), self.test_cases())
 
     def vocabulary(self) -> Vocabulary:
-        """Find the genres and actors that become flags."""
+        """Find the genres and actors that become flags. A model holds their names, so they are collected."""
+
+        def genres() -> list[str]:
+            return sorted(row.genre for row in distinct_genres(self.train_cases(), "genre_list").collect())
+
+        return Vocabulary(*run_together(self.films.sparkSession, genres, self._top_actors))
 
-        def actors() -> dict[str, int] | None:
-            if "cast_list" not in self.films.columns:
-                return None
-            ranked = sorted(frequent_actors(self.films, "cast_list", REGRESSOR_STARS).collect())
-            return {row.actor: row.appearances for row in ranked}
+    def listing(self, layout_of: Callable[[Vocabulary], FeatureLayout]) -> FeatureListing:
+        """One of the ``Vocabulary`` layouts for listing features, with its genres left in a table."""
+        return FeatureListing(layout_of(Vocabulary([], self._top_actors())), distinct_genres(self.train_cases(), "genre_list"))
 
-        genres = partial(genre_vocabulary, self.train_cases(), "genre_list")
-        return Vocabulary(*run_together(self.films.sparkSession, genres, actors))
+    def _top_actors(self) -> list[str] | None:
+        if "cast_list" not in self.films.columns:
+            return None
+        return [row.actor for row in sorted(frequent_actors(self.films, "cast_list", REGRESSOR_STARS).collect())]
 
     def training_set(self) -> TrainingSet:
         """The training side, arranged by the data alone so that the same cases give the same trees."""

@@ -93,6 +93,6 @@ def reconcile_genres(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     rated = data.ratings.dropna(subset="rating").select("movie_id").distinct()
-    known = vocabulary.genre_vocabulary(data.enriched.join(rated, "movie_id"), tokens("genres"))
-    model_genres = vocabulary.reconciled_genres(tokens("provider_genres"), known)
-    return data.enriched.select("movie_id", joined(model_genres).alias("model_genres"))
+    known = vocabulary.distinct_genres(data.enriched.join(rated, "movie_id"), tokens("genres"))
+    reconciled = vocabulary.reconciled_genres(data.enriched, "movie_id", tokens("provider_genres"), known)
+    return reconciled.withColumn("model_genres", joined("model_genres"))

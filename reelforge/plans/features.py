@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.learning import cast_encoding
 from reelforge.operators.learning.features import catalog_films, request_films
-from reelforge.operators.learning.training_data import TrainingData, side_stats
+from reelforge.operators.learning.training_data import TrainingData, Vocabulary, side_stats
 from reelforge.operators.ratings.statistics import rated_movies
 from reelforge.runtime import work_folder
 from reelforge.sources import files
@@ -26,7 +26,7 @@ def classifier_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     training = TrainingData.prepare(data.enriched, data.ratings)
-    return training.vocabulary().classifier_layout().named_entries(training.train_cases(), "movie_id")
+    return training.listing(Vocabulary.classifier_layout).named_entries(training.train_cases(), "movie_id")
 
 
 def regressor_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -36,7 +36,7 @@ def regressor_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
     Flags that are 0 give no rows.
     """
     training = _both_sides(spark, data_dir)
-    entries = training.vocabulary().regressor_layout().entries(training.cases(), "side", "movie_id", "avg_rating")
+    entries = training.listing(Vocabulary.regressor_layout).entries(training.cases(), "side", "movie_id", "avg_rating")
     return entries.withColumn("target_rating", F.col("avg_rating")).drop("avg_rating", "family")
 
 
@@ -47,8 +47,8 @@ def request_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
     rejected here, so this shows what the model would see of any of them.
     """
     data = Dataset(spark, data_dir)
-    layout = TrainingData.prepare(data.enriched, data.ratings).vocabulary().classifier_layout()
-    return layout.named_entries(request_films(data.scoring_requests), "request_id")
+    listing = TrainingData.prepare(data.enriched, data.ratings).listing(Vocabulary.classifier_layout)
+    return listing.named_entries(request_films(data.scoring_requests), "request_id")
 
 
 def title_lookup_table(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.errors import MissingInputError
 from reelforge.functions.lists import joined
 from reelforge.functions.numbers import for_display
 from reelforge.operators.catalog import genre_rules, trends
 from reelforge.runtime import stored_size, work_folder
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
+from reelforge.sources.releases import released
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +49,12 @@ def mine_genre_rules(
     return saved_genre_rules(spark, folder, display_decimals)
 
 
-def saved_genre_rules(spark: SparkSession, data_dir: Folders, display_decimals: int | None = None) -> DataFrame:
-    """Serve the rules that ``mine_genre_rules`` saved. ``display_decimals=3`` rounds them as a report would."""
-    saved = Dataset(spark, data_dir).table("genre_rules")
-    return for_display(saved, ["support", "confidence", "lift"], display_decimals)
+def saved_genre_rules(spark: SparkSession, rules_dir: str, display_decimals: int | None = 3) -> DataFrame:
+    """Serve the rules that ``mine_genre_rules`` or a refresh saved, rounded for display. No catalog is read."""
+    saved = Dataset(spark, released(spark, rules_dir))
+    if not saved.is_readable("genre_rules"):
+        raise MissingInputError(f"No readable genre rules are saved in {rules_dir}; mine them first.")
+    return for_display(saved.table("genre_rules"), ["support", "confidence", "lift"], display_decimals)
 
 
 def yearly_trends(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -13,11 +13,10 @@ from reelforge.operators.learning.training_data import TrainingData
 from reelforge.operators.ratings.splits import TRAIN, one_side
 from reelforge.plans.enrichment import enrich_catalog
 from reelforge.plans.insights import mine_genre_rules
-from reelforge.plans.scoring import RELEASE_REPORT
 from reelforge.plans.training import run_classifier, run_regressor
 from reelforge.plans.validation import run_gate
 from reelforge.runtime import local_table, work_folder
-from reelforge.sources import files
+from reelforge.sources import files, releases
 from reelforge.sources.dataset import Dataset, Folders
 
 log = logging.getLogger(__name__)
@@ -31,16 +30,17 @@ Outcome = tuple[str, int | None, float | None]
 
 
 def retrain_all_models(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, preset: str = "compact"
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, preset: str = "full"
 ) -> DataFrame:
     """Check the sources, enrich, train both models, mine rules and validate; one row per stage.
 
-    Stages after a failure are skipped. ``release.json`` says that the outputs are ready to serve only
-    once validation has passed, and until then the scoring jobs refuse the folder. A stopped run can
-    simply be started again on the same folder.
+    Stages after a failure are skipped. Models and rules go to a new folder below ``releases``, and
+    ``release.json`` is switched to it only once validation has passed. Until then, and after any failure,
+    the earlier release is served. A stopped run can simply be started again on the same folder.
     """
     raw, folder = Dataset(spark, data_dir), output_dir or work_folder(spark, "refresh")
-    grown = Dataset(spark, folder)
+    grown, release = Dataset(spark, folder), releases.new_release()
+    draft = files.child(folder, release)
 
     @cache
     def training() -> TrainingData:
@@ -56,26 +56,27 @@ def retrain_all_models(
         return OK, grown.enriched.count(), None
 
     def classifier() -> Outcome:
-        _, report = run_classifier(training(), folder, HitClassifier.PRESETS[preset])
+        _, report = run_classifier(training(), draft, HitClassifier.PRESETS[preset])
         return OK, report["train_balance"]["movie_count"], report["test_roc_auc"]
 
     def regressor() -> Outcome:
-        scored, report = run_regressor(training(), folder, RatingRegressor.PRESETS[preset])
+        scored, report = run_regressor(training(), draft, RatingRegressor.PRESETS[preset])
         return OK, one_side(scored, TRAIN).count(), report["test_errors"]["rmse"]
 
     def rules() -> Outcome:
-        return OK, mine_genre_rules(spark, data_dir, folder).count(), None
+        return OK, mine_genre_rules(spark, data_dir, draft).count(), None
 
     def validate() -> Outcome:
-        verdict = run_gate(grown.enriched, training(), folder).first()
+        verdict = run_gate(grown.enriched, training(), draft).first()
         return OK if verdict.passed else FAILED, verdict.complete_count, verdict.r2
 
-    files.write_report(spark, folder, RELEASE_REPORT, {"ready": False})
     rows, status = [], OK
     for number, stage in enumerate([ingest, enrich, classifier, regressor, rules, validate], start=1):
         status, *figures = _attempt(stage) if status == OK else (SKIPPED, None, None)
         rows.append((number, stage.__name__, status, *figures))
-    files.write_report(spark, folder, RELEASE_REPORT, {"ready": status == OK, "stages": rows})
+    files.write_report(spark, draft, "refresh_report", rows)
+    if status == OK:
+        releases.publish(spark, folder, release)
     return local_table(spark, rows, "stage_no int, stage string, status string, row_count long, metric double")
 
 

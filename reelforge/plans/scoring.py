@@ -1,7 +1,7 @@
 """Jobs that use the saved models: predictions and explanations.
 
-Each loads its models from ``model_dir`` and stops with a message if they are not there. Without a
-``model_dir``, compact models are first trained from the tables and saved to a work folder.
+Each loads its models from ``model_dir`` and stops with a message if they are not there. If the
+folder is one that ``retrain_all_models`` refreshes, they are those of its last validated release.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelforge.errors import JobError
-from reelforge.functions.lists import tokens
+from reelforge.functions.lists import joined, tokens
 from reelforge.operators.catalog.deliveries import parse_upload_lines
+from reelforge.operators.catalog.vocabulary import reconciled_genres
 from reelforge.operators.learning import scoring
 from reelforge.operators.learning.models import (
     HitClassifier,
@@ -28,78 +29,47 @@ from reelforge.plans.search import lookup_details
 from reelforge.runtime import materialize, run_together, work_folder
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
+from reelforge.sources.releases import released
 
 log = logging.getLogger(__name__)
 
-RELEASE_REPORT = "release"
-
-
-def save_compact_models(training: TrainingData, *kinds: type[TreeModel]) -> str:
-    """Train compact models side by side, and return the work folder that they are saved in."""
-    spark = training.films.sparkSession
-    folder, training_set = work_folder(spark, "models"), training.training_set()
-
-    def train(kind: type[TreeModel]) -> None:
-        kind.fit(training_set, kind.PRESETS["compact"]).save(spark, folder)
-
-    run_together(spark, *[partial(train, kind) for kind in kinds])
-    return folder
-
-
-def released(spark: SparkSession, model_dir: str) -> str:
-    """The folder itself, unless a refresh has written models there that have not passed validation."""
-    mark = files.child(model_dir, f"{RELEASE_REPORT}.json")
-    if files.exists(spark, mark) and not files.read_json(spark, mark)["ready"]:
-        raise JobError(f"The refresh of {model_dir} has not passed validation, so its models are not served.")
-    return model_dir
-
-
-def _model_folder(data: Dataset, model_dir: str | None, *kinds: type[TreeModel]) -> str:
-    if model_dir:
-        return released(data.spark, model_dir)
-    return save_compact_models(TrainingData.prepare(data.enriched, data.ratings), *kinds)
-
 
 def load_both_models(spark: SparkSession, model_dir: str) -> tuple[HitClassifier, RatingRegressor]:
-    """The classifier and the regressor saved in ``model_dir``."""
-    loads = [partial(kind.load, spark, model_dir) for kind in (HitClassifier, RatingRegressor)]
-    return tuple(run_together(spark, *loads))
+    """The classifier and the regressor that ``model_dir`` serves, both from the same release."""
+    folder = released(spark, model_dir)
+    return tuple(run_together(spark, *[partial(kind.load, spark, folder) for kind in (HitClassifier, RatingRegressor)]))
 
 
-def _both_models(data: Dataset, model_dir: str | None) -> tuple[HitClassifier, RatingRegressor]:
-    return load_both_models(data.spark, _model_folder(data, model_dir, HitClassifier, RatingRegressor))
-
-
-def predict_request_ratings(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+def predict_request_ratings(spark: SparkSession, data_dir: Folders, model_dir: str) -> DataFrame:
     """Validate the table ``scoring_requests``, and give each accepted film its predicted star rating.
 
     A request needs a year, a runtime and genres. Genres and actors that the model does not know are ignored.
     """
     data = Dataset(spark, data_dir)
     requests = scoring.validated(data.scoring_requests)
-    regressor = RatingRegressor.load(spark, _model_folder(data, model_dir, RatingRegressor))
+    regressor = RatingRegressor.load(spark, model_dir)
     answer = scoring.if_accepted("predicted_rating")
     return scoring.predict_ratings(requests, regressor).select("request_id", "accepted", *answer)
 
 
-def predict_request_hits(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+def predict_request_hits(spark: SparkSession, data_dir: Folders, model_dir: str) -> DataFrame:
     """Predict hit or flop for each accepted film of ``scoring_requests``, from its given or predicted rating.
 
     If only the classifier is saved, a film without a rating of its own is taken to be rated 3.0.
     """
     data = Dataset(spark, data_dir)
     requests = scoring.validated(data.scoring_requests)
-    if model_dir and not RatingRegressor.is_saved(spark, model_dir):
-        models = HitClassifier.load(spark, released(spark, model_dir)), None
+    if not RatingRegressor.is_saved(spark, model_dir):
+        models = HitClassifier.load(spark, model_dir), None
         log.warning("No regressor is saved in %s, so unrated films are taken to be average.", model_dir)
     else:
-        models = _both_models(data, model_dir)
+        models = load_both_models(spark, model_dir)
     answer = scoring.if_accepted("rating_source", "used_rating", "probability", "prediction", "confidence")
     return scoring.predict_hits(requests, *models).select("request_id", "accepted", *answer)
 
 
 def score_uploaded_csv(
-    spark: SparkSession, data_dir: Folders, model_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score each line of the ``upload_lines`` delivery with both models. A bad line is only marked as rejected.
 
@@ -107,7 +77,7 @@ def score_uploaded_csv(
     """
     data = Dataset(spark, data_dir)
     films = scoring.without_overrides(parse_upload_lines(data.delivery("upload_lines")))
-    scored = scoring.predict_hits(films, *_both_models(data, model_dir)).select(
+    scored = scoring.predict_hits(films, *load_both_models(spark, model_dir)).select(
         "file_name",
         "line_no",
         "line_id",
@@ -119,56 +89,75 @@ def score_uploaded_csv(
     return files.write_parquet(scored, path).drop("file_name", "line_no")
 
 
-def score_looked_up_titles(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+def score_looked_up_titles(spark: SparkSession, data_dir: Folders, model_dir: str, reconcile: bool = False) -> DataFrame:
     """Look up each typed title's details, and predict its rating and success as if it were unreleased.
 
     This spares people from entering runtime, genres and cast. The rating that the lookup finds is not
-    used.
+    used. With ``reconcile``, the provider's genres are first mapped onto those of the classifier.
     """
-    details, models = run_together(
-        spark,
-        lambda: materialize(lookup_details(spark, data_dir)),
-        partial(_both_models, Dataset(spark, data_dir), model_dir),
-    )
-    films = scoring.without_overrides(details.withColumns({name: tokens(name) for name in ("genres", "cast_names")}))
+    models = load_both_models(spark, model_dir)
+    details = _looked_up(spark, data_dir, models[0] if reconcile else None)
+    films = scoring.without_overrides(details.withColumn("cast_names", tokens("cast_names")))
     return scoring.predict_hits(films, *models).select(
         "request_id", "source", "title", "cast_size", "predicted_rating", "probability", "prediction"
     )
 
 
-def prerelease_backtest(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+def score_prediction_forms(spark: SparkSession, data_dir: Folders, model_dir: str) -> DataFrame:
+    """Fill the prediction form from each typed title's details, and send it to both models.
+
+    The form has a year, whole minutes, the size of the cast but no names, the looked-up rating, and the
+    genres mapped onto those of the classifier. Without a year or a runtime it is not ``accepted``.
+    """
+    classifier, regressor = load_both_models(spark, model_dir)
+    forms = scoring.validated(scoring.filled_forms(_looked_up(spark, data_dir, classifier)))
+    return scoring.predict_forms(forms, classifier, regressor).select(
+        "form.request_id",
+        "form.source",
+        "form.release_year",
+        "form.runtime",
+        "form.cast_size",
+        joined("form.genres").alias("model_genres"),
+        F.col("form.user_rating").alias("form_rating"),
+        "accepted",
+        *scoring.if_accepted("estimated_rating", "probability", "prediction"),
+    )
+
+
+def _looked_up(spark: SparkSession, data_dir: Folders, reconciled_with: TreeModel | None) -> DataFrame:
+    """``lookup_details`` with ``genres`` as an array, mapped onto a model's genres if one is given."""
+    details = materialize(lookup_details(spark, data_dir).withColumn("genres", tokens("genres")))
+    if reconciled_with is None:
+        return details
+    mapped = reconciled_genres(details, "request_id", F.col("genres"), reconciled_with.layout.listing(spark).genres)
+    return details.drop("genres").join(mapped.withColumnRenamed("model_genres", "genres"), "request_id")
+
+
+def prerelease_backtest(spark: SparkSession, data_dir: Folders, model_dir: str) -> DataFrame:
     """Replay every rated movie as if unreleased, and set both predictions beside what really happened.
 
     The classifier gets the predicted rating in place of the real one, as it would before a release.
     That makes this a fairer measure of the two models together than the classifier's own report.
     """
     data = Dataset(spark, data_dir)
-    training = TrainingData.prepare(data.enriched, data.ratings)
-    models, thresholds = run_together(
-        spark,
-        lambda: load_both_models(spark, model_dir or save_compact_models(training, HitClassifier, RatingRegressor)),
-        partial(hit_thresholds, training.train_stats),
-    )
-    return scoring.replay_unreleased(label_hits(training.train_cases(), thresholds), *models).select(
+    models, training = load_both_models(spark, model_dir), TrainingData.prepare(data.enriched, data.ratings)
+    cases = label_hits(training.train_cases(), hit_thresholds(training.train_stats))
+    return scoring.replay_unreleased(cases, *models).select(
         "movie_id", "avg_rating", "hit", "predicted_rating", "residual", "probability", "prediction"
     )
 
 
-def _importances(spark: SparkSession, data_dir: Folders, model_dir: str | None, kind: type[TreeModel]) -> DataFrame:
-    return kind.load(spark, _model_folder(Dataset(spark, data_dir), model_dir, kind)).importances(spark)
-
-
-def feature_importance(spark: SparkSession, data_dir: Folders, model_dir: str | None = None, k: int = 10) -> DataFrame:
+def feature_importance(spark: SparkSession, model_dir: str, k: int = 10) -> DataFrame:
     """Name the features that matter most to the hit classifier.
 
     A feature's importance is its share of the improvement that all the trees' splits achieve.
     """
-    return top_features(_importances(spark, data_dir, model_dir, HitClassifier), k)
+    return top_features(HitClassifier.load(spark, model_dir).importances(spark), k)
 
 
-def importance_by_family(spark: SparkSession, data_dir: Folders, model_dir: str | None = None, k: int = 5) -> DataFrame:
+def importance_by_family(spark: SparkSession, model_dir: str, k: int = 5) -> DataFrame:
     """Rank the classifier's stars, genres and single numeric features by their summed importance.
 
     Hundreds of flags each look negligible beside a numeric feature, and may matter together.
     """
-    return top_feature_groups(_importances(spark, data_dir, model_dir, HitClassifier), k)
+    return top_feature_groups(HitClassifier.load(spark, model_dir).importances(spark), k)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelforge.functions.lists import joined
 from reelforge.operators.learning import clustering, spaces
-from reelforge.operators.learning.features import NUMERIC
+from reelforge.operators.learning.neighbourhood_map import with_map_positions
 from reelforge.operators.learning.projection import PrincipalAxes, map_sample
 from reelforge.operators.ratings.statistics import with_rating_stats
 from reelforge.runtime import materialize, run_together, work_folder
@@ -34,7 +33,7 @@ def clustering_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
     Scaling keeps years and minutes from drowning out the genre flags. Missing years and runtimes take
     the median.
     """
-    return _clustering_space(spark, data_dir).entries().where((F.col("family") == NUMERIC) | (F.col("raw_value") != 0))
+    return _clustering_space(spark, data_dir).entries()
 
 
 def cluster_catalog(
@@ -85,7 +84,7 @@ def project_catalog(spark: SparkSession, data_dir: Folders, output_dir: str | No
     axes = PrincipalAxes.fit(space)
     folder = output_dir or work_folder(spark, "projection")
     files.write_report(spark, folder, "projection_report", {"variance_shares": axes.variance_shares})
-    return axes.project(space.movies).select("movie_id", "avg_rating", "rating_count", "pca_1", "pca_2")
+    return axes.project(space.with_vectors()).select("movie_id", "avg_rating", "rating_count", "pca_1", "pca_2")
 
 
 def principal_axes(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -93,6 +92,23 @@ def principal_axes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return PrincipalAxes.fit(_projection_space(spark, data_dir)).table(spark)
 
 
+def map_movie_neighbourhoods(
+    spark: SparkSession,
+    data_dir: Folders,
+    perplexity: float = 30.0,
+    iterations: int = 300,
+    seed: int = 42,
+    landmarks: int = 1_500,
+) -> DataFrame:
+    """Place every enriched movie on a t-SNE map, which keeps similar movies together where a linear map cannot.
+
+    The features are those of ``projection_features``. The map is fitted on ``landmarks`` movies drawn at
+    random, and all others are placed among them. Without ratings, every movie has rating 3.0 and count 0.
+    """
+    placed = with_map_positions(_projection_space(spark, data_dir), perplexity, iterations, seed, landmarks)
+    return placed.select("movie_id", "avg_rating", "rating_count", "map_x", "map_y")
+
+
 def popular_plus_random_sample(spark: SparkSession, data_dir: Folders, size: int = 3000, seed: int = 42) -> DataFrame:
     """Draw the enriched movies to show on a map: half the most-rated, half at random from the rest.
 

@@ -1,7 +1,7 @@
 """Jobs that train, save and evaluate the two models.
 
-``settings`` default to each model's ``compact`` preset, which trains in seconds. Pass
-``HitClassifier.PRESETS["full"]`` or ``RatingRegressor.PRESETS["full"]`` for the release-size ensembles.
+``settings`` default to each model's ``full`` preset, the release-size ensemble. For a trial that takes
+seconds, pass ``HitClassifier.PRESETS["compact"]`` or ``RatingRegressor.PRESETS["compact"]``.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def train_hit_classifier(
     spark: SparkSession,
     data_dir: Folders,
     model_dir: str | None = None,
-    settings: TreeSettings = HitClassifier.PRESETS["compact"],
+    settings: TreeSettings = HitClassifier.PRESETS["full"],
     reuse: bool = False,
 ) -> DataFrame:
     """Train and save the hit classifier, and score the training and test movies.
@@ -59,7 +59,7 @@ def train_hit_classifier_by_user_split(
     spark: SparkSession,
     data_dir: Folders,
     model_dir: str | None = None,
-    settings: TreeSettings = HitClassifier.PRESETS["compact"],
+    settings: TreeSettings = HitClassifier.PRESETS["full"],
 ) -> DataFrame:
     """Train and save a hit classifier on rating, year and genres alone, from the plain catalog and unsplit ratings.
 
@@ -72,7 +72,7 @@ def train_rating_regressor(
     spark: SparkSession,
     data_dir: Folders,
     model_dir: str | None = None,
-    settings: TreeSettings = RatingRegressor.PRESETS["compact"],
+    settings: TreeSettings = RatingRegressor.PRESETS["full"],
     reuse: bool = False,
 ) -> DataFrame:
     """Train and save the model that predicts a movie's mean rating, and score the training and test movies.
@@ -85,6 +85,16 @@ def train_rating_regressor(
     return run_regressor(training, model_dir, settings, reuse).scored
 
 
+def save_models(training: TrainingData, model_dir: str, preset: str, *kinds: type[TreeModel]) -> None:
+    """Train and save models side by side, without evaluating them."""
+    spark, training_set = training.films.sparkSession, training.training_set()
+
+    def train(kind: type[TreeModel]) -> None:
+        kind.fit(training_set, kind.PRESETS[preset]).save(spark, model_dir)
+
+    run_together(spark, *[partial(train, kind) for kind in kinds])
+
+
 def _split_by_user(data: Dataset) -> TrainingData:
     split = split_users(data.ratings)
     return TrainingData.prepare(data.movies, one_side(split, TRAIN), one_side(split, TEST))

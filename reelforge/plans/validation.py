@@ -1,24 +1,28 @@
-"""Jobs that check saved models before they are released.
-
-Without a ``model_dir``, a compact model is first trained from the tables and saved to a work folder.
-"""
+"""Jobs that check the models saved in a ``model_dir``."""
 
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.functions.lists import joined_by_rank
 from reelforge.operators.learning import evaluation
-from reelforge.operators.learning.features import as_requests, request_films
+from reelforge.operators.learning.features import as_requests, mismatches, request_films
 from reelforge.operators.learning.models import HitClassifier, RatingRegressor
 from reelforge.operators.learning.release_gate import GATE_SCHEMA, STRONG_R2, release_gate, validation_table
 from reelforge.operators.learning.training_data import TrainingData
 from reelforge.operators.ratings.labels import hit_thresholds, label_hits
-from reelforge.plans.scoring import save_compact_models
-from reelforge.runtime import local_table, materialize, run_together, work_folder
+from reelforge.runtime import (
+    local_table,
+    materialize,
+    materialize_all,
+    materialize_and_measure,
+    stored_size,
+    work_folder,
+)
+from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 
 log = logging.getLogger(__name__)
@@ -26,20 +30,16 @@ log = logging.getLogger(__name__)
 RELOAD_TOLERANCE = 1e-12
 
 
-def verify_saved_classifier(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+def verify_saved_classifier(spark: SparkSession, data_dir: Folders, model_dir: str) -> DataFrame:
     """Measure the saved classifier on the test ratings, labelled by their own medians.
 
     The model is also saved afresh and loaded from that folder alone. ``changed_by_reload`` counts the
     movies whose probability does not survive this, and must be 0.
     """
     data = Dataset(spark, data_dir)
-    saved = HitClassifier.load(spark, model_dir) if model_dir else None
+    original = HitClassifier.load(spark, model_dir)
     training = TrainingData.prepare(data.enriched, data.ratings, data.holdout)
-    original, thresholds = run_together(
-        spark,
-        lambda: saved or HitClassifier.fit(training.training_set(), HitClassifier.PRESETS["compact"]),
-        partial(hit_thresholds, training.test_stats),
-    )
+    thresholds = hit_thresholds(training.test_stats)
     copy_dir = work_folder(spark, "models")
     original.save(spark, copy_dir)
     before = original.score(label_hits(training.test_cases(), thresholds)).withColumnRenamed("probability", "before")
@@ -55,31 +55,55 @@ def verify_saved_classifier(spark: SparkSession, data_dir: Folders, model_dir: s
     )
 
 
-def classifier_roc_curve(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+def classifier_roc_curve(spark: SparkSession, data_dir: Folders, model_dir: str) -> DataFrame:
     """Trace the saved classifier's ROC curve on the test movies, to choose a cut-off other than even odds.
 
     Every distinct probability is a threshold. Labels come from the thresholds saved with the model.
     """
     data = Dataset(spark, data_dir)
     training = TrainingData.prepare(data.enriched, data.ratings, data.holdout)
-    model = HitClassifier.load(spark, model_dir or save_compact_models(training, HitClassifier))
+    model = HitClassifier.load(spark, model_dir)
     return evaluation.roc_curve(model.score(label_hits(training.test_cases(), model.thresholds)))
 
 
-def check_serving_parity(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List the features on which a training movie would differ if it came in as a prediction request.
+def check_serving_parity(
+    spark: SparkSession, data_dir: Folders, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay each training movie as a request to the saved rating model, and name the features that change.
 
-    A movie without a year is expected here: training gives it the catalog's median, and a request
-    the default year. Any other row means that the two paths have drifted apart.
+    A request has the default year where training took the median, whole minutes, and lists that nobody
+    cleaned. The two predictions show what that costs. ``parity_report.json`` says whether all vectors match.
     """
-    data = Dataset(spark, data_dir)
+    data, model = Dataset(spark, data_dir), RatingRegressor.load(spark, model_dir)
     training = TrainingData.prepare(data.enriched, data.ratings)
-    requests = as_requests(data.enriched.join(training.train_stats, "movie_id"))
-    layout = training.vocabulary().classifier_layout()
-    return layout.mismatches(training.train_cases(), request_films(requests), "movie_id")
+    requests = as_requests(data.enriched.join(training.train_stats, "movie_id", "left_semi"))
+    sides, listing = materialize_all(training.train_cases(), request_films(requests)), model.layout.listing(spark)
+    changed = (
+        mismatches(*[listing.entries(films, "movie_id") for films in sides])
+        .groupBy("movie_id")
+        .agg(
+            F.count("*").cast("int").alias("mismatch_count"),
+            joined_by_rank("feature", "feature_index").alias("mismatches"),
+        )
+    )
+    trained, served = (
+        model.score(films).select("movie_id", F.col("predicted_rating").alias(name))
+        for films, name in zip(sides, ("training_rating", "serving_rating"), strict=True)
+    )
+    compared = (
+        trained.join(served, "movie_id")
+        .join(changed, "movie_id", "left")
+        .fillna({"mismatch_count": 0, "mismatches": ""})
+        .withColumn("feature_count", F.lit(model.trees.numFeatures))
+        .select("movie_id", "feature_count", "mismatch_count", "mismatches", "training_rating", "serving_rating")
+    )
+    compared, (differing,) = materialize_and_measure(compared, F.count_if(F.col("mismatch_count") > 0))
+    figures = {"movies": stored_size(compared).rows, "with_mismatches": differing, "all_match": not differing}
+    files.write_report(spark, output_dir or work_folder(spark, "parity"), "parity_report", figures)
+    return compared
 
 
-def validate_rating_model(spark: SparkSession, data_dir: Folders, model_dir: str | None = None) -> DataFrame:
+def validate_rating_model(spark: SparkSession, data_dir: Folders, model_dir: str) -> DataFrame:
     """Gate a release on the share of the variance that the saved rating model explains.
 
     On the command line, the job exits with failure unless ``passed``. A weak test score only warns.
@@ -87,7 +111,7 @@ def validate_rating_model(spark: SparkSession, data_dir: Folders, model_dir: str
     """
     data = Dataset(spark, data_dir)
     absent = [name for name in ("enriched_movies", "ratings") if not data.find(name)]
-    if model_dir and not RatingRegressor.is_saved(spark, model_dir):
+    if not RatingRegressor.is_saved(spark, model_dir):
         absent.append("the saved regressor")
     if absent:
         log.warning("Validation is skipped for lack of %s.", " and ".join(absent))
@@ -95,7 +119,7 @@ def validate_rating_model(spark: SparkSession, data_dir: Folders, model_dir: str
     data.require_columns("enriched_movies", ["title", "runtime"])
     data.require_columns("ratings", ["rating"])
     training = TrainingData.prepare(data.enriched, data.ratings, data.optional("holdout_ratings"))
-    return run_gate(data.enriched, training, model_dir or save_compact_models(training, RatingRegressor))
+    return run_gate(data.enriched, training, model_dir)
 
 
 def run_gate(enriched: DataFrame, training: TrainingData, model_dir: str) -> DataFrame:

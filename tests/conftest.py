@@ -8,6 +8,7 @@ from typing import NamedTuple
 import pandas as pd
 import pytest
 
+from reelforge.operators.learning.models import HitClassifier, RatingRegressor
 from reelforge.plans.training import train_hit_classifier, train_rating_regressor
 from reelforge.runtime import run_together
 from tests.odd_tables import odd_rows
@@ -47,5 +48,6 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def trained(spark, sample_dir, tmp_path_factory) -> Trained:
     folder = str(tmp_path_factory.mktemp("models"))
-    jobs = [partial(job, spark, sample_dir, folder) for job in (train_hit_classifier, train_rating_regressor)]
+    kinds = {train_hit_classifier: HitClassifier, train_rating_regressor: RatingRegressor}
+    jobs = [partial(job, spark, sample_dir, folder, kind.PRESETS["compact"]) for job, kind in kinds.items()]
     return Trained(folder, *[scored.toPandas() for scored in run_together(spark, *jobs)])

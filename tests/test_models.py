@@ -11,7 +11,7 @@ from reelforge.errors import MissingInputError
 from reelforge.operators.learning.features import request_films
 from reelforge.operators.learning.models import HitClassifier, RatingRegressor
 from reelforge.operators.learning.training_data import TrainingData
-from reelforge.plans import training, validation
+from reelforge.plans import catalog, features, segments, training, validation
 from reelforge.plans.definitions import sql_definitions
 from reelforge.plans.scoring import feature_importance, importance_by_family
 from reelforge.plans.search import search_popular_titles
@@ -53,7 +53,8 @@ def test_the_regressor_beats_the_training_mean_on_held_out_ratings(trained):
 
 
 def test_a_classifier_can_be_trained_from_raw_tables_alone(spark, sample_dir, tmp_path):
-    scored = training.train_hit_classifier_by_user_split(spark, sample_dir, str(tmp_path)).toPandas()
+    compact = HitClassifier.PRESETS["compact"]
+    scored = training.train_hit_classifier_by_user_split(spark, sample_dir, str(tmp_path), compact).toPandas()
     counts = sql_frame("SELECT count(rating) AS rated FROM ratings SEMI JOIN movies USING (movie_id)", sample_dir)
     assert scored.rating_count.sum() == counts.rated[0]
     train, test = sides(scored)
@@ -92,6 +93,45 @@ def test_a_frequent_star_is_learnt_and_rare_ones_keep_their_place_in_the_layout(
     assert (importances["star_Busy_Star"], importances["star_Extra_7"], len(model.layout.stars)) == (1.0, 0.0, 101)
 
 
+def test_an_actor_in_thirty_of_twenty_thousand_films_changes_a_prediction(spark, tmp_path):
+    casts = ["Rare Star" if movie < 30 else f"Actor {movie % 400}" for movie in range(20_000)]
+    folder = write_tables(
+        tmp_path,
+        enriched_movies=[(movie, "A (1999)", "Drama", 90.0, cast) for movie, cast in enumerate(casts)],
+        ratings=[(1, movie, 5.0 if movie < 30 else 2.0 + movie % 3 / 2) for movie in range(20_000)],
+    )
+    data, settings = Dataset(spark, folder), replace(RatingRegressor.PRESETS["compact"], trees=1)
+    prepared = TrainingData.prepare(data.enriched, data.ratings)
+    model = RatingRegressor.fit(prepared.training_set(), settings)
+    with_star, without = model.score(prepared.films.where("movie_id IN (0, 30)")).orderBy("movie_id").collect()
+    assert model.layout.stars[-1] == "Rare Star"
+    assert with_star.predicted_rating > without.predicted_rating + 2
+
+
+def test_the_trees_take_the_whole_layout(spark, trained):
+    for kind, stars in ((HitClassifier, 500), (RatingRegressor, 1000)):
+        model = kind.load(spark, trained.folder)
+        assert (model.trees.numFeatures, len(model.layout.stars)) == (len(model.layout.features()), stars)
+
+
+def test_five_thousand_genres_stop_no_job(spark, tmp_path):
+    films = [(movie, f"A ({1950 + movie % 50})", f"Tag{movie:04}|Main{movie % 7 // 3}", 90.0, "B", "Tag499") for movie in range(5000)]
+    ratings = [(1, movie, 1.0 + movie % 5) for movie in range(5000)]
+    folder = write_tables(tmp_path, movies=films, enriched_movies=films, ratings=ratings, holdout_ratings=ratings[:9])
+    assert catalog.reconcile_genres(spark, folder).first().model_genres == "|".join(f"Tag499{last}" for last in range(10))
+    listed = features.regressor_features(spark, folder).where("side = 'train' AND movie_id = 4999")
+    expected = [(0, "year"), (1, "Main0"), (5003, "Tag4999"), (5004, "runtime"), (5005, "cast_size"), (5006, "star_B")]
+    assert_rows(listed.select("feature_index", "feature"), expected)
+    stump = replace(RatingRegressor.PRESETS["compact"], trees=1, depth=1)
+    assert training.train_rating_regressor(spark, folder, settings=stump).count() == 5009
+
+    placed = segments.cluster_catalog(spark, folder, starts=1).toPandas().sort_values("movie_id")
+    entries = segments.clustering_features(spark, folder).toPandas()
+    points = entries.pivot(index="movie_id", columns="feature", values="scaled_value").fillna(0).to_numpy()
+    centred, coordinate = points - points.mean(0), placed.pca_1.to_numpy()
+    np.testing.assert_allclose(centred @ (centred.T @ coordinate) / (coordinate @ coordinate), coordinate, atol=1e-8)
+
+
 def test_training_gives_the_same_model_however_the_input_is_divided(spark, sample_dir, trained):
     data = Dataset(spark, sample_dir)
     prepared = TrainingData.prepare(data.enriched.repartition(5), data.ratings.repartition(3), data.holdout)
@@ -122,22 +162,34 @@ def test_model_vectors_equal_the_listed_features(spark, odd_dir):
         for request, vector in layout.with_vectors(films).select("request_id", "features").collect()
         for index in np.flatnonzero(vector.toArray())
     ]
-    listed = layout.entries(films, "request_id").where("feature_value != 0")
+    listed = layout.listing(spark).entries(films, "request_id").where("feature_value != 0")
     assert_rows(listed.select("request_id", "feature_index", "feature_value"), from_vectors)
 
 
-def test_serving_differs_from_training_only_in_missing_years(spark, odd_dir):
-    mismatches = validation.check_serving_parity(spark, odd_dir).collect()
-    assert {(row.family, row.feature, row.serving_value) for row in mismatches} == {("numeric", "year", 2000.0)}
+def test_serving_parity_names_the_features_that_a_request_changes(spark, trained, tmp_path):
+    model = RatingRegressor.load(spark, trained.folder)
+    star = model.layout.stars[0]
+    films = [(1, "A (1990)", "Drama", 90.0, star), (2, "No year", " Drama", 90.5, f" {star}|"), (3, "C (1990)", None, None, "nan")]
+    folder = write_tables(tmp_path, enriched_movies=[*films, (4, "Unrated")], ratings=[(1, movie, 3.0) for movie in (1, 2, 3)])
+    found = validation.check_serving_parity(spark, folder, trained.folder, folder)
+    changed, width = "year|Drama|runtime|cast_size|star_" + star.replace(" ", "_"), len(model.layout.features())
+    assert_rows(found.select(found.columns[:4]), [(1, width, 0, ""), (2, width, 5, changed), (3, width, 1, "cast_size")])
+    assert found.where("mismatch_count = 0 AND training_rating <> serving_rating").isEmpty()
+    assert read_report(folder, "parity_report") == {"movies": 3, "with_mismatches": 2, "all_match": False}
+
+
+def test_serving_parity_replays_the_training_predictions(spark, sample_dir, trained):
+    found = validation.check_serving_parity(spark, sample_dir, trained.folder).select("movie_id", "training_rating")
+    assert_rows(found, sides(trained.ratings)[0][["movie_id", "predicted_rating"]].itertuples(index=False))
 
 
-def test_importances_are_ranked_shares_led_by_the_rating(spark, sample_dir, trained):
-    features = feature_importance(spark, sample_dir, trained.folder).toPandas().sort_values("feature_rank")
-    groups = importance_by_family(spark, sample_dir, trained.folder).toPandas().sort_values("group_rank")
-    assert (features.feature_rank.tolist(), groups.group_rank.tolist()) == (list(range(1, 11)), list(range(1, 6)))
-    assert features.importance.is_monotonic_decreasing and groups.importance.is_monotonic_decreasing
-    assert features.feature.iloc[0] == groups.feature_group.iloc[0] == "avg_rating"
-    assert features.importance.iloc[0] == groups.importance.iloc[0]
+def test_importances_are_ranked_shares_led_by_the_rating(spark, trained):
+    top = feature_importance(spark, trained.folder).toPandas().sort_values("feature_rank")
+    groups = importance_by_family(spark, trained.folder).toPandas().sort_values("group_rank")
+    assert (top.feature_rank.tolist(), groups.group_rank.tolist()) == (list(range(1, 11)), list(range(1, 6)))
+    assert top.importance.is_monotonic_decreasing and groups.importance.is_monotonic_decreasing
+    assert top.feature.iloc[0] == groups.feature_group.iloc[0] == "avg_rating"
+    assert top.importance.iloc[0] == groups.importance.iloc[0]
     assert 5 / 6 <= groups.importance.sum() <= 1 + 1e-12
 
 

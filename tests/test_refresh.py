@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from reelforge.errors import JobError
@@ -9,9 +11,11 @@ from reelforge.operators.learning.models import HitClassifier, RatingRegressor
 from reelforge.plans import refresh
 from reelforge.plans.definitions import sql_definitions
 from reelforge.plans.enrichment import enrich_catalog
-from reelforge.plans.scoring import predict_request_ratings
+from reelforge.plans.insights import saved_genre_rules
+from reelforge.plans.scoring import predict_request_hits, predict_request_ratings
+from reelforge.sources import releases
 from reelforge.sources.dataset import Dataset
-from tests.support import read_report, sql_frame
+from tests.support import assert_rows, read_report, sql_frame
 
 STAGES = ["ingest", "enrich", "classifier", "regressor", "rules", "validate"]
 
@@ -20,13 +24,13 @@ def test_a_refresh_retries_enrichment_and_releases_after_validation(spark, sampl
     marks = []
 
     def fails_once_after_writing(*arguments):
-        marks.append(read_report(tmp_path, "release")["ready"])
+        marks.append((tmp_path / "release.json").exists())
         enrich_catalog(*arguments)
         if len(marks) == 1:
             raise OSError("stopped for the test")
 
     monkeypatch.setattr(refresh, "enrich_catalog", fails_once_after_writing)
-    rows = sorted(refresh.retrain_all_models(spark, sample_dir, str(tmp_path)).collect())
+    rows = sorted(refresh.retrain_all_models(spark, sample_dir, str(tmp_path), "compact").collect())
     assert [(row.stage, row.status) for row in rows] == [(stage, "ok") for stage in STAGES]
     assert marks == [False, False]
     assert read_report(tmp_path, "release")["ready"]
@@ -40,12 +44,28 @@ def test_a_refresh_retries_enrichment_and_releases_after_validation(spark, sampl
     assert [row.row_count for row in rows[:5]] == [data.movies.count(), enriched, rated, rated, rules]
     assert [row.stage for row in rows if row.metric is not None] == ["classifier", "regressor", "validate"]
     assert all(kind.is_saved(spark, str(tmp_path)) for kind in (HitClassifier, RatingRegressor))
+    assert saved_genre_rules(spark, str(tmp_path)).count() == rules
+
+
+def test_a_failed_refresh_leaves_the_earlier_release_serving(spark, odd_dir, trained, tmp_path, monkeypatch):
+    def fails(*arguments):
+        raise OSError("stopped for the test")
+
+    shutil.copytree(trained.folder, tmp_path / "releases" / "earlier")
+    releases.publish(spark, str(tmp_path), "releases/earlier")
+    before = predict_request_hits(spark, odd_dir, str(tmp_path)).collect()
+    monkeypatch.setattr(refresh, "run_gate", fails)
+    rows = sorted(refresh.retrain_all_models(spark, odd_dir, str(tmp_path), "compact").collect())
+    assert [row.status for row in rows] == ["ok"] * 5 + ["failed"]
+    assert_rows(predict_request_hits(spark, odd_dir, str(tmp_path)), before)
+    with pytest.raises(JobError, match="validated releases"):
+        HitClassifier.load(spark, str(tmp_path)).save(spark, str(tmp_path))
 
 
 def test_a_missing_catalog_fails_the_first_stage_and_nothing_is_served(spark, odd_dir, tmp_path):
     rows = sorted(refresh.retrain_all_models(spark, tmp_path / "nowhere", str(tmp_path)).collect())
     assert [row[2:] for row in rows] == [("failed", None, None)] + [("skipped", None, None)] * 5
-    with pytest.raises(JobError, match="has not passed validation"):
+    with pytest.raises(JobError, match="No regressor is saved"):
         predict_request_ratings(spark, odd_dir, str(tmp_path))
 
 

@@ -93,6 +93,28 @@ def test_every_looked_up_title_is_scored(spark, sample_dir, trained):
     assert found.predicted_rating.nunique() > 1 and found.probability.nunique() > 1
 
 
+def test_a_form_is_scored_like_the_two_requests_that_it_sends(spark, trained, tmp_path):
+    films = [(1, "Ferry (1999)", "Music|Action & Adventure", 101.9, "Ana Moor|Bo Vik|Ana Moor"), (2, "Undated", None, 0.0)]
+    requests = [(1, at(0), "", 1999, 101, ["Action", "Adventure", "Musical"])]
+    folder = write_tables(
+        tmp_path,
+        enriched_movies=films,
+        ratings=[(1, 1, 4.5)],
+        search_requests=[(1, at(0), "ferry (1999)"), (2, at(0), "undated"), (3, at(0), "unknown")],
+        scoring_requests=[*requests, (2, *requests[0][1:], None, 3, 4.5)],
+        provider_hits=[],
+        provider_details=[],
+    )
+    rating = scoring.predict_request_ratings(spark, folder, trained.folder).where("request_id = 1").first()
+    hit = scoring.predict_request_hits(spark, folder, trained.folder).where("request_id = 2").first()
+    answer = rating.predicted_rating, hit.probability, hit.prediction
+    expected = [
+        (1, "local", 1999, 101, 3, "Action|Adventure|Musical", 4.5, True, *answer),
+        (2, "local", None, 0, 0, "", 0.0, False, None, None, None),
+    ]
+    assert_rows(scoring.score_prediction_forms(spark, folder, trained.folder), expected)
+
+
 def test_the_backtest_predicts_without_the_real_rating(spark, sample_dir, trained):
     found = scoring.prerelease_backtest(spark, sample_dir, trained.folder).toPandas()
     labelled = trained.hits.query("side == 'train'")[["movie_id", "avg_rating", "hit"]]

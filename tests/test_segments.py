@@ -71,6 +71,27 @@ def test_the_map_needs_enrichment_but_not_ratings(spark, tmp_path):
     assert_rows(segments.project_catalog(spark, folder), [(1, 3.0, 0, -1.0, 0.0), (2, 3.0, 0, 1.0, 0.0)])
 
 
+@pytest.mark.parametrize("landmarks", [1500, 500])
+def test_neighbours_on_the_non_linear_map_are_close_in_their_features(spark, sample_dir, landmarks):
+    def distances(rows: np.ndarray) -> np.ndarray:
+        squares = (rows**2).sum(1)
+        return squares[:, None] + squares - 2 * rows @ rows.T + np.diag([np.inf] * len(rows))
+
+    true = distances(vectors("projection_features", "z_score", sample_dir).to_numpy())
+    placed = segments.map_movie_neighbourhoods(spark, sample_dir, landmarks=landmarks).toPandas().sort_values("movie_id")
+    assert len(placed) == len(true) and np.isfinite(placed[["map_x", "map_y"]]).all(axis=None)
+    on_map = np.argsort(distances(placed[["map_x", "map_y"]].to_numpy()), stable=True)[:, :10]
+    limit = np.sort(true)[:, [len(true) // 20 - 1]]
+    assert (np.take_along_axis(true, on_map, 1) <= limit).mean() >= 0.9
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5])
+def test_a_tiny_catalog_has_a_finite_map(spark, tmp_path, size):
+    folder = write_tables(tmp_path, enriched_movies=[(movie, f"A ({1990 + movie**2})") for movie in range(size)])
+    placed = segments.map_movie_neighbourhoods(spark, folder).toPandas()
+    assert len(placed) == size and np.isfinite(placed[["map_x", "map_y"]].to_numpy(float)).all()
+
+
 def test_profiles_break_ties_by_name_and_id(spark):
     rows = [(0, 2, "B", 4.0, 5, 80.0, ["Y", "X"]), (0, 1, "A", 2.0, 5, 100.0, []), (1, 3, None, 0.0, 0, 90.0, [])]
     columns = ["cluster_id", "movie_id", "title", "avg_rating", "rating_count", "runtime", "all_genres"]
