@@ -19,6 +19,7 @@ from reelforge.sources.growing import MergedTable
 log = logging.getLogger(__name__)
 
 CELL_SCHEMA = "movie_id long, user_id long, rating_sum double, rating_count long"
+LIVE_CELLS = "rating_cells"
 _MANIFEST = "store.json"
 
 
@@ -39,7 +40,7 @@ def add_cells(cells: DataFrame) -> DataFrame:
 
 def live_cells(spark: SparkSession, folder: str) -> MergedTable:
     """The table ``rating_cells`` that a stream keeps up to date, in which the cells of all batches add up."""
-    return MergedTable(spark, files.child(folder, "rating_cells"), CELL_SCHEMA, add_cells)
+    return MergedTable(spark, files.child(folder, LIVE_CELLS), CELL_SCHEMA, add_cells)
 
 
 def movie_vectors(cells: DataFrame) -> DataFrame:

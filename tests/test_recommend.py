@@ -93,3 +93,16 @@ def test_a_damaged_store_is_rebuilt_and_the_lite_one_leaves_it_alone(spark, tmp_
     assert_rows(lite, [(10, 1, 0, 0, 4.0, None), (20, 2, 1, 1, 3.0, "Twenty")])
     assert read_report(folder, "lite_store_report") == {"movies_kept": 2, "ratings_kept": 3}
     assert set((tmp_path / "recommender").rglob("*")) == full_store
+
+
+def test_the_lite_store_is_served_only_when_it_is_named(spark, tmp_path):
+    folder = write_tables(tmp_path, movies=[], ratings=[(1, movie, 4.0) for movie in (10, 20, 30)])
+    recommend.build_lite_recommender(spark, folder, folder, size=2)
+    assert recommend.all_item_neighbours(spark, folder, store_dir=folder).count() == 6
+    assert recommend.all_item_neighbours(spark, folder, store_dir=f"{folder}/recommender_lite").count() == 2
+
+
+def test_estimated_neighbours_do_not_depend_on_the_size_of_tiles(spark, sample_dir):
+    expected = recommend.approx_item_neighbours(spark, sample_dir).collect()
+    with session_settings(spark, {settings.TILE_CELLS.key: 9_000}):
+        assert_rows(recommend.approx_item_neighbours(spark, sample_dir), expected)
