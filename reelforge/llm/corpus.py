@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +21,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it, even inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def literal(value: Any, schema: str) -> Column:
-    """Nested lists and dictionaries as one constant."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each row as one struct ``doc``, beside working columns whose names can then clash with none of its own."""
     return docs.select(F.struct("*").alias("doc"), *[column.alias(name) for name, column in columns.items()])

@@ -83,9 +83,11 @@ def with_hits(
     if n_parts == 1:
         return packed(docs, hits=scanned(0, "text"))
     digest = F.sha2(or_empty("text"), 256).alias("digest")
-    passes = [materialize(docs.select(digest, scanned(part, "text")).where("hits.n_hit > 0")) for part in range(1, n_parts)]
-    earlier = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("hits").alias("earlier"))
-    return sparse_left_join(packed(docs, digest=digest), earlier, "digest").select("doc", scanned(0, "doc.text", "earlier"))
+    passes = [docs.select(digest, scanned(part, "text")).where("hits.n_hit > 0") for part in range(1, n_parts)]
+    found = reduce(DataFrame.union, map(materialize, passes))
+    earlier = found.groupBy("digest").agg(F.collect_set("hits").alias("earlier"))
+    rows = sparse_left_join(packed(docs, digest=digest), earlier, "digest")
+    return rows.select("doc", scanned(0, "doc.text", "earlier"))
 
 
 def _words(text: str) -> list[bytes]:

@@ -45,7 +45,7 @@ def infer_format(examples: Sequence[str], significance: float = 0.001) -> Format
     best, or is settled itself. A fixed prefix thus stays a chain, and a random body becomes a loop.
     """
     settled = {_prefix_tree(examples): 0}
-    while fringe := [(own, symbol) for own in settled for symbol in own.successors if own.successors[symbol] not in settled]:
+    while fringe := _fringe(settled):
         parent, symbol = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         state = parent.successors[symbol]
         by_fit = sorted(settled, key=lambda other: -_log_likelihood(state, other))
@@ -77,6 +77,11 @@ def _prefix_tree(examples: Sequence[str]) -> _State:
     return root
 
 
+def _fringe(settled: dict[_State, int]) -> list[tuple[_State, str]]:
+    """The transitions that lead from a settled state into what is left of the tree."""
+    return [(state, symbol) for state in settled for symbol, child in state.successors.items() if child not in settled]
+
+
 def _log_likelihood(state: _State, model: _State) -> float:
     return sum(count * math.log(model.counts[symbol] / model.visits + 1e-4) for symbol, count in state.counts.items())
 

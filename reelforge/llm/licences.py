@@ -15,7 +15,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.llm.corpus import hash_sample, let, literal
+from reelforge.functions.expressions import let, literal
+from reelforge.llm.corpus import hash_sample
 from reelforge.llm.licence_texts import FAMILIES, FRAMES, UNKNOWN_WORDING, Wording
 from reelforge.runtime import materialize, stored_size
 
@@ -143,7 +144,8 @@ def _grams(text: str) -> Column:
 
 def _with_features(rows: DataFrame, keys: list[str], grams: list[str]) -> DataFrame:
     """The sorted ``features`` in the ``text`` of each row that has any. The wording bounds what is broadcast."""
-    vocabulary = rows.sparkSession.range(1).select(F.posexplode(literal(grams, "array<string>")).alias("number", "gram"))
+    numbered = F.posexplode(literal(grams, "array<string>")).alias("number", "gram")
+    vocabulary = rows.sparkSession.range(1).select(numbered)
     found = rows.select(*keys, F.explode(_grams("text")).alias("gram")).join(F.broadcast(vocabulary), "gram")
     return found.groupBy(*keys).agg(F.sort_array(F.collect_set("number")).alias("features"))
 

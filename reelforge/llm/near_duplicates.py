@@ -111,9 +111,10 @@ def _candidate_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, simil
     )
     asked = lookup_join(members, pivots, "bucket", counts="n_nodes").groupBy("node", "centrality")
     asked = materialize(asked.agg(F.collect_set("pivot").alias("pivots")).join(nodes.select("node", "row"), "node"))
-    texts = might_match(docs.select(_row(), "text"), asked, "row").dropDuplicates(["row"]).join(asked.hint("merge"), "row")
+    texts = might_match(docs.select(_row(), F.col("text").cast("binary")), asked, "row").dropDuplicates(["row"])
     shingles = batched(lambda: lambda text: shingle_set(text, similarity.shingle_words), "array<long>")
-    return materialize(texts.select("node", "centrality", "pivots", shingles(texts.text.cast("binary")).alias("shingles")))
+    chosen = texts.join(asked.hint("merge"), "row")
+    return materialize(chosen.select("node", "centrality", "pivots", shingles("text").alias("shingles")))
 
 
 def _stars(sets: DataFrame, similarity: Similarity) -> DataFrame:

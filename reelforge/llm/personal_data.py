@@ -52,7 +52,8 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int
         .agg(F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
         .where(F.col("n_contexts") >= min_contexts)
     )
-    term_counts = might_match(docs.select(_each_term()), pairs, "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    occurrences = might_match(docs.select(_each_term()), pairs, "term")
+    term_counts = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
     entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
     counted = lookup_join(lookup_join(pairs, term_counts, "term"), entity_counts, "entity")
 
@@ -86,13 +87,13 @@ def sanitise(
     ``taxonomy`` gives for it, unless that is revealing too. Failing that, it is removed if its disclosure
     reaches ``remove_from``, and is otherwise generalised to ``[NUMBER]`` or ``[TERM]``.
     """
-    substitute = (
-        F.when(F.col("disclosure") >= remove_from, "").when(F.col("term").rlike(r"^\d+$"), "[NUMBER]").otherwise("[TERM]")
-    )
+    kind = F.when(F.col("term").rlike(r"^\d+$"), "[NUMBER]").otherwise("[TERM]")
+    substitute = F.when(F.col("disclosure") >= remove_from, "").otherwise(kind)
     if taxonomy is not None:
         options = taxonomy.select(F.lower("term").alias("narrow"), "broader", F.lower("broader").alias("term"))
-        safe = lookup_join(options, revealing, "term", "left_anti").groupBy(F.col("narrow").alias("term"))
-        revealing = revealing.select("term", "disclosure").join(safe.agg(F.min("broader").alias("broader")), "term", "left")
+        safe = lookup_join(options, revealing, "term", "left_anti")
+        chosen = safe.groupBy(F.col("narrow").alias("term")).agg(F.min("broader").alias("broader"))
+        revealing = revealing.select("term", "disclosure").join(chosen, "term", "left")
         substitute = F.coalesce("broader", substitute)
     rows = _with_own_terms(docs, revealing.select("term", substitute.alias("substitute")))
     rewritten = batched(lambda: lambda text, terms: rewrite(text, _edits(text, terms)), "string")

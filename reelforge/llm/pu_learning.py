@@ -53,7 +53,8 @@ def fit_positive_unlabelled(
     for step in range(1, steps + 1):
         known, unknown = positives.margins(weights), unlabelled.margins(weights)
         negative_risk = np.logaddexp(0, unknown).mean() - prior * np.logaddexp(0, known).mean()
-        gradient = unlabelled.gradient(sigmoid(unknown), n_features) - prior * positives.gradient(sigmoid(known), n_features)
+        gradient = unlabelled.gradient(sigmoid(unknown), n_features)
+        gradient -= prior * positives.gradient(sigmoid(known), n_features)
         if negative_risk < 0:
             gradient = -gradient
         else:

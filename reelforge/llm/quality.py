@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.errors import JobError
-from reelforge.llm.corpus import WORD, let, or_empty
+from reelforge.functions.expressions import let
+from reelforge.llm.corpus import WORD, or_empty
 
 
 class Rule(NamedTuple):
@@ -131,8 +132,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(repeated: Column) -> Column:
-        new_words = F.transform(repeated, lambda at, place: F.least(at - F.get(repeated, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
+        steps = F.transform(repeated, lambda at, place: at - F.get(repeated, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
 
     def counted(windows: Column) -> Column:
         entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))

@@ -121,7 +121,8 @@ def learn_secret_formats(
     families = defaultdict(list)
     for family, value in sorted(top_per_group(examples, ["family"], [F.xxhash64("value")], max_examples).collect()):
         families[family].append(value)
-    return SecretModel({family: infer_format(values) for family, values in families.items()}, _text_bits(docs), min_bits)
+    formats = {family: infer_format(values) for family, values in families.items()}
+    return SecretModel(formats, _text_bits(docs), min_bits)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelforge.llm.components import connected_components
@@ -27,10 +27,10 @@ def links_between_stars(sets: DataFrame, similarity: Similarity) -> DataFrame:
     suspects = _suspects(sets, similarity)
     rows = might_match(sets.select("node", "shingles"), suspects, "node").join(suspects.hint("merge"), "node")
 
-    def tile(probing: bool, probe_block, index_block):
+    def tile(probing: bool, probe_block: Column, index_block: Column) -> Column:
         return F.struct(F.lit(probing).alias("probing"), probe_block.alias("row"), index_block.alias("column"))
 
-    def blocks(count: str):
+    def blocks(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     indexed = F.transform(blocks("n_rows"), lambda row: tile(False, row, F.pmod(F.xxhash64("node"), "n_columns")))
@@ -68,8 +68,8 @@ def _leads(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     postings = sets.select("node", "star", F.size("shingles").cast("long").alias("size"), "shingles")
     postings = postings.select("node", "star", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("n_nodes"), (F.min("star") < F.max("star")).alias("mixed"))
-    shared = materialize(shared.where("mixed").drop("mixed"))
+    n_nodes, mixed = F.count("*").alias("n_nodes"), (F.min("star") < F.max("star")).alias("mixed")
+    shared = materialize(postings.groupBy("shingle").agg(n_nodes, mixed).where("mixed").drop("mixed"))
     postings = lookup_join(might_match(postings, shared, "shingle"), shared, "shingle", counts="n_nodes")
 
     remains = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_nodes"), "shingle")).cast("long")
@@ -83,8 +83,8 @@ def _leads(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("room").alias("most_room"),
         F.max_by("star", "room").alias("hub"),
-        (F.min("star") < F.max("star")).alias("mixed"),
-        F.count("*").alias("n_nodes"),
+        mixed,
+        n_nodes,
     )
     possible = lookup_join(prefixes, limits, "shingle", counts="n_nodes")
     possible = possible.where("mixed AND room >= least_size AND size <= most_room")

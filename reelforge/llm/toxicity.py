@@ -76,7 +76,11 @@ def train_toxicity_model(
         return ToxicityModel(math.log(prior / (1 - prior)), {})
 
     numbers = {word: number for number, word in enumerate(words)}
-    features = batched(lambda: lambda text: sorted(map(numbers.get, numbers.keys() & _words(text))), "array<int>")("text")
+
+    def known_words(text: str) -> list[int]:
+        return sorted(map(numbers.get, numbers.keys() & _words(text)))
+
+    features = batched(lambda: known_words, "array<int>")("text")
     positives = Examples.of(sorted(own for (own,) in confirmed.select(features).collect()))
 
     def fit(shard: pa.Table) -> pa.Table:
@@ -87,7 +91,8 @@ def train_toxicity_model(
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_unlabelled / shard_rows)))
     shards = spread(unlabelled.select(shard.alias("shard"), features.alias("features")), "shard")
     fitted = shards.groupBy("shard").applyInArrow(fit, "number long, weight double")
-    *weights, intercept = [mean for _, mean in sorted(fitted.groupBy("number").agg(F.round(F.avg("weight"), 9)).collect())]
+    means = fitted.groupBy("number").agg(F.round(F.avg("weight"), 9))
+    *weights, intercept = [mean for _, mean in sorted(means.collect())]
     return ToxicityModel(intercept, {word: weight for word, weight in zip(words, weights, strict=True) if weight})
 
 

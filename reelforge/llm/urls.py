@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelforge.llm.corpus import let, or_empty
+from reelforge.functions.expressions import let
+from reelforge.llm.corpus import or_empty
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only say where a visitor came from.

@@ -36,7 +36,7 @@ _RECORDS_PER_BATCH = 256
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, file_bytes: int = 1 << 30, level: int = 3
 ) -> DataFrame:
-    """Write one record per row of ``pages`` into a new ``folder``, and return its manifest of ``file`` and ``n_records``.
+    """Write a record per row of ``pages`` to a new ``folder``, and return its manifest: ``file`` and ``n_records``.
 
     The payload is the ``html`` in UTF-8, empty if null. Among equal payloads of ``min_revisit_bytes`` or more,
     the largest ``page_id`` is the response and the others revisit it; rows that tie on it are all responses,
@@ -51,12 +51,12 @@ def write_archives(
         raise JobError(f"{folder} holds archives already; they need a new folder.")
     folder = files.full_name(spark, folder)
     has_dates = dict(pages.dtypes).get("fetched_at", "").startswith("timestamp")
-    fetched_at = F.coalesce(F.col("fetched_at").cast("timestamp") if has_dates else F.lit(None), F.timestamp_seconds(F.lit(0)))
+    epoch = F.timestamp_seconds(F.lit(0))
+    fetched_at = F.coalesce(F.col("fetched_at").cast("timestamp"), epoch) if has_dates else epoch
     in_utc = F.convert_timezone(None, F.lit("UTC"), fetched_at.cast("timestamp_ntz")).cast("string")
     date = F.concat(F.translate(in_utc, " ", "T"), F.lit("Z"))
-    rows = pages.select(
-        F.struct("page_id", date.alias("date"), "url").alias("capture"), or_empty("html").cast("binary").alias("payload")
-    ).withColumn("content", F.sha2("payload", 256))
+    capture, payload = F.struct("page_id", date.alias("date"), "url"), or_empty("html").cast("binary")
+    rows = pages.select(capture.alias("capture"), payload.alias("payload"), F.sha2(payload, 256).alias("content"))
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
@@ -67,8 +67,8 @@ def write_archives(
     records = sparse_left_join(rows, originals, "content").select("capture", "payload", revisited.alias("original"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        slices = (batch.slice(at, _RECORDS_PER_BATCH) for batch in batches for at in range(0, len(batch), _RECORDS_PER_BATCH))
+        task, step = TaskContext.get(), _RECORDS_PER_BATCH
+        slices = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
         encoded = (encode_record(**row, level=level) for piece in slices for row in piece.to_pylist())
         for number, first in enumerate(encoded):
             name = f"{folder}/part-{task.partitionId():05d}-{task.taskAttemptId()}-{number:03d}.warc.gz"
@@ -111,7 +111,7 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
 
 
 def restore_pages(archives: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``fetched_at`` and ``html`` of every capture, with revisits filled in from their responses."""
+    """``page_id``, ``url``, ``fetched_at`` and ``html`` of every capture. A revisit gets its response's html."""
     captures = read_archives(archives, payloads=True)
     responses = captures.where(F.col("record_type") == RESPONSE)
     revisits = materialize(captures.where(F.col("record_type") != RESPONSE).drop("payload"))

@@ -31,13 +31,24 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(map(word, range(n_words)))
 
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "É é İ 日本語 😀 a\u00a0b\x00c\x1cd", "a" * 200_000, "7" * 20_000, prose(-1, 20_000)]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "one",
+    "É é İ 日本語 😀 a\u00a0b\x00c\x1cd",
+    "a" * 200_000,
+    "7" * 20_000,
+    prose(-1, 20_000),
+]
 
 
 def documents(spark: SparkSession, rows: list) -> DataFrame:
     """A table from texts, which get ids from 0, or from tuples of id, text and perhaps source."""
     tuples = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    full = [(doc_id, text, "en", (*rest, "web")[0], None if text is None else len(text)) for doc_id, text, *rest in tuples]
+    full = [
+        (doc_id, text, "en", (*rest, "web")[0], None if text is None else len(text)) for doc_id, text, *rest in tuples
+    ]
     return local_table(spark, full, DOCUMENTS)
 
 

@@ -9,7 +9,9 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
 def write_corpus(spark, folder, docs) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
-    local_table(spark, [(1, prose(50, 30))], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    local_table(
+        spark, [(1, prose(50, 30))], "item_id long, text string"
+    ).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

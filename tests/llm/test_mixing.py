@@ -23,7 +23,9 @@ def test_sources_take_weights_by_code_point_with_null_last(spark):
 def test_capped_targets_are_reshared_until_none_is_above_and_are_met_exactly(spark, either_plan):
     sizes = {"a": [4, 6], "b": [30, 30], "c": [31] * 30, "d": [0], None: [0]}
     texts = [(size, source) for source, own in sizes.items() for size in own]
-    docs = documents(spark, [(number, prose(number, size) or None, source) for number, (size, source) in enumerate(texts)])
+    docs = documents(
+        spark, [(number, prose(number, size) or None, source) for number, (size, source) in enumerate(texts)]
+    )
     rows = allot_words(docs, cyclic_weights(docs, (5, 2, 1))).collect()
 
     assert {row.source: row.target for row in rows} == {"a": 30, "b": 180, "c": 790, "d": 0, None: 0}
@@ -49,7 +51,9 @@ def test_repeated_rows_share_the_cut_and_a_total_beyond_all_caps_stops_there(spa
 
 def test_the_job_meets_each_target_in_an_order_that_the_seed_decides(spark, sample_dir):
     mix, other = (jobs.mix_sources(spark, sample_dir, seed).toPandas().set_index("doc_id") for seed in (0, 1))
-    assert mix["size"].to_dict() == {doc["doc_id"]: len(words(doc["text"])) for doc in table_rows(sample_dir, "documents")}
+    assert mix["size"].to_dict() == {
+        doc["doc_id"]: len(words(doc["text"])) for doc in table_rows(sample_dir, "documents")
+    }
     sources = mix.groupby("source").agg({"taken": "sum", "target": "first"})
     assert (sources["taken"] - sources["target"]).abs().max() <= 0.5
     assert sources["target"].sum() == pytest.approx(mix["size"].sum())

@@ -33,12 +33,32 @@ def brute_force(text: str) -> list[tuple]:
             "phone": lambda: 9 <= len(digits) <= 15,
         }[kind]()
 
-    return [(kind, *hit.span()) for kind in PATTERNS for hit in re.finditer(PATTERNS[kind], text) if passes(kind, hit[0])]
+    return [
+        (kind, *hit.span()) for kind in PATTERNS for hit in re.finditer(PATTERNS[kind], text) if passes(kind, hit[0])
+    ]
 
 
 def test_entities_equal_the_plain_patterns(spark):
     chance = random.Random(1)
-    pieces = ["a", "@", ".", "b.c", "_", " ", "-", "+", "1", "25", "0256", "(", ")", "😀", "٣", "1.2.3", "4111 1111 1111 1111"]
+    pieces = [
+        "a",
+        "@",
+        ".",
+        "b.c",
+        "_",
+        " ",
+        "-",
+        "+",
+        "1",
+        "25",
+        "0256",
+        "(",
+        ")",
+        "😀",
+        "٣",
+        "1.2.3",
+        "4111 1111 1111 1111",
+    ]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(1500)] + ["a@b.c_d@e.f", "000000001.2.3.4.5.6.7.8"]
     found = spans_by_id(find_personal_data(documents(spark, texts), local_table(spark, [], REVEALING)))
     assert found == {number: brute_force(text) for number, text in enumerate(texts)}
@@ -77,7 +97,9 @@ def test_terms_are_generalised_or_removed(spark, either_plan):
     clean = sanitise(docs, local_table(spark, terms, REVEALING), taxonomy)
     after = ", [TERM], born [NUMBER] at the [TERM] in a town: [EMAIL], [PHONE]"
     assert clean.columns == docs.columns
-    assert_rows(clean.select("doc_id", "text", "n_chars"), [*[(1, after, len(after))] * 2, (None, None, None), (2, "clean", 5)])
+    assert_rows(
+        clean.select("doc_id", "text", "n_chars"), [*[(1, after, len(after))] * 2, (None, None, None), (2, "clean", 5)]
+    )
 
 
 def test_an_empty_corpus_or_an_entity_in_every_row_reveals_nothing(spark):

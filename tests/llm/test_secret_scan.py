@@ -12,7 +12,13 @@ import pytest
 
 from reelforge.llm import jobs
 from reelforge.llm.format_grammar import infer_format
-from reelforge.llm.secret_scan import CREDENTIALS, find_secrets, learn_secret_formats, published_credentials, redact_secrets
+from reelforge.llm.secret_scan import (
+    CREDENTIALS,
+    find_secrets,
+    learn_secret_formats,
+    published_credentials,
+    redact_secrets,
+)
 from reelforge.runtime import local_table
 from tests.llm.support import ODD_TEXTS, documents, prose, spans_by_id, table_rows
 from tests.support import assert_rows
@@ -42,7 +48,21 @@ def house_tokens(seed: int, count: int) -> list[str]:
 
 def test_fixed_patterns_equal_brute_force(spark):
     chance = random.Random(1)
-    pieces = ["ToKen", "to\u212aen", "api_key", "passwd", "=", ":", " ", "'", "abc", "😀", "AKIA", "Z9Z9Z9Z9", "0123456789ab"]
+    pieces = [
+        "ToKen",
+        "to\u212aen",
+        "api_key",
+        "passwd",
+        "=",
+        ":",
+        " ",
+        "'",
+        "abc",
+        "😀",
+        "AKIA",
+        "Z9Z9Z9Z9",
+        "0123456789ab",
+    ]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(1500)] + ODD_TEXTS
     docs = documents(spark, texts)
     found = spans_by_id(find_secrets(docs, learn_secret_formats(docs, local_table(spark, [], CREDENTIALS))))
@@ -73,7 +93,13 @@ def test_unseen_tokens_of_learned_formats_are_found_and_lookalikes_are_not(spark
     labelled = local_table(spark, [("house", token) for token in house_tokens(1, 200)] + [(None, None)], CREDENTIALS)
     secrets = house_tokens(2, 20) + [row.value for row in published_credentials(spark, 20, seed=9).collect()]
     noise = "".join(random.Random(3).choices(string.ascii_letters, k=40))
-    harmless = ["internationalisation", "AbstractWidgetFactoryBuilderTest", "usr/local/share/doc", "4111111111111111", noise]
+    harmless = [
+        "internationalisation",
+        "AbstractWidgetFactoryBuilderTest",
+        "usr/local/share/doc",
+        "4111111111111111",
+        noise,
+    ]
     texts = [f"é see http://a.test/{token}. Then {prose(seed, 200)}" for seed, token in enumerate(secrets + harmless)]
     docs = documents(spark, texts)
     found = spans_by_id(find_secrets(docs, learn_secret_formats(docs, labelled.union(published_credentials(spark)))))

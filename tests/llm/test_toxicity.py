@@ -31,7 +31,9 @@ def test_the_prior_recovers_true_probabilities_from_positives_alone():
 def test_the_risk_on_negatives_stays_near_zero_where_the_positives_could_be_memorised():
     confirmed, unlabelled = Examples.of([[row] for row in range(50)]), Examples.of([[]] * 500)
     weights = fit_positive_unlabelled(confirmed, unlabelled, 50, 0.3)
-    risk = np.logaddexp(0, unlabelled.margins(weights)).mean() - 0.3 * np.logaddexp(0, confirmed.margins(weights)).mean()
+    risk = np.logaddexp(
+        0, unlabelled.margins(weights)
+    ).mean() - 0.3 * np.logaddexp(0, confirmed.margins(weights)).mean()
     assert risk > -0.02
 
 

@@ -39,7 +39,9 @@ def test_the_longest_rule_decides_odd_urls(spark, either_plan):
     urls += ["http://badexample.org/es/", "http://example.org/ES/", "http://example.org/en/12", "x://com/de/\n"]
     urls += ["http://a.com?/de/", "http://a.net/go?to=http://a.com/de/", "http://" + "a." * 5000 + "com/fr/"]
     rows = [(number, url, "<link " * 5000) for number, url in enumerate(urls)] + [(None, urls[6], None)] * 2
-    judged = judge_urls(with_clashing_columns(local_table(spark, rows, PAGES)), local_table(spark, jobs.URL_RULES, RULES))
+    judged = judge_urls(
+        with_clashing_columns(local_table(spark, rows, PAGES)), local_table(spark, jobs.URL_RULES, RULES)
+    )
     assert_rows(judged.select(judged.columns[:5]), [brute_force(page_id, url) for page_id, url, _ in rows])
 
 
@@ -50,7 +52,12 @@ def test_the_job_equals_brute_force(spark, sample_dir):
 
 
 def test_blocks_spread_over_aliases_and_explicit_allows_win(spark, either_plan):
-    rules = [("block", "Spam.test", "/"), ("allow", "good.test", None), ("block", "tie.test", "/"), ("allow", "tie.test", "/")]
+    rules = [
+        ("block", "Spam.test", "/"),
+        ("allow", "good.test", None),
+        ("block", "tie.test", "/"),
+        ("allow", "tie.test", "/"),
+    ]
     pages = [
         (1, "http://mirror.test/a", canonical("https://spam.test/never-fetched")),
         (2, "http://hop.test/", '<meta http-equiv="Refresh" content="0; URL=//www.mirror.test/a/?utm_source=x">'),
@@ -62,7 +69,9 @@ def test_blocks_spread_over_aliases_and_explicit_allows_win(spark, either_plan):
         (8, "http://tie.test/", None),
         *[(100 + number, f"http://farm{number}.test/", canonical("http://spam.test/hub")) for number in range(30)],
     ]
-    redirects = local_table(spark, [("http://short.test/x", "https://hop.test"), (None, "x")], "url string, target string")
+    redirects = local_table(
+        spark, [("http://short.test/x", "https://hop.test"), (None, "x")], "url string, target string"
+    )
     judged = judge_urls(local_table(spark, pages, PAGES), local_table(spark, rules, RULES), redirects)
     expected = [(number, None, "block", "spam.test/") for number in (1, 2, 3, *range(100, 130))] + [
         (4, "spam.test/", "block", None),
@@ -76,7 +85,9 @@ def test_blocks_spread_over_aliases_and_explicit_allows_win(spark, either_plan):
 
 def test_relative_targets_resolve_as_in_a_browser(spark):
     references = ["c", "./c/", "../c", "../../../c?x=../y", "/c", "//b.test/c", "?q=1", "https://b.test", "..", "."]
-    cases = [(base, reference) for base in ("http://a.test/x/y/z.html?p=1", "https://a.test") for reference in references]
+    cases = [
+        (base, reference) for base in ("http://a.test/x/y/z.html?p=1", "https://a.test") for reference in references
+    ]
     pages = local_table(spark, [(number, base, canonical(to)) for number, (base, to) in enumerate(cases)], PAGES)
     found = pages.select("page_id", declared_aliases(F.col("url"), F.col("html")))
     assert_rows(found, [(number, [urljoin(base, to)]) for number, (base, to) in enumerate(cases)])

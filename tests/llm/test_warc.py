@@ -38,18 +38,34 @@ def expected_records(pages: list[tuple], min_bytes: int = 0) -> list[tuple]:
 def test_odd_pages_survive_the_round_trip(spark, either_plan, tmp_path):
     tricky = "é😀\x00\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     pages = [(number, f"http://a.test/{number}", "same") for number in range(20)] + [(19, "http://a.test/19", "same")]
-    pages += [(-5, None, None), (30, "x", ""), (None, "y", "same"), (None, "z", "own"), (31, "t", tricky), (32, "u", prose(1, 90_000))]
+    pages += [
+        (-5, None, None),
+        (30, "x", ""),
+        (None, "y", "same"),
+        (None, "z", "own"),
+        (31, "t", tricky),
+        (32, "u", prose(1, 90_000)),
+    ]
     folder = str(tmp_path / "a folder")
     archives = write_archives(with_clashing_columns(local_table(spark, pages, PAGES)), folder, file_bytes=1500)
     assert_rows(read_archives(archives).select(*RECORD), expected_records(pages))
-    assert_rows(restore_pages(archives).drop("fetched_at"), [(page_id, url, html or "") for page_id, url, html in pages])
+    assert_rows(
+        restore_pages(archives).drop("fetched_at"), [(page_id, url, html or "") for page_id, url, html in pages]
+    )
     with pytest.raises(JobError, match="new folder"):
         write_archives(local_table(spark, pages, PAGES), folder)
 
 
 def test_records_are_standard_and_can_be_read_by_offset(spark, tmp_path):
-    pages = [(1, "http://a.test/é x\r\nEvil: 1", "long enough"), (2, "http://b.test/", "long enough"), (3, "c", "s"), (4, "d", "s")]
-    captures = read_archives(write_archives(local_table(spark, pages, PAGES).coalesce(1), str(tmp_path), min_revisit_bytes=2))
+    pages = [
+        (1, "http://a.test/é x\r\nEvil: 1", "long enough"),
+        (2, "http://b.test/", "long enough"),
+        (3, "c", "s"),
+        (4, "d", "s"),
+    ]
+    captures = read_archives(
+        write_archives(local_table(spark, pages, PAGES).coalesce(1), str(tmp_path), min_revisit_bytes=2)
+    )
     assert_rows(captures.select(*RECORD), expected_records(pages, min_bytes=2))
     revisit, response, *_ = captures.orderBy("page_id").collect()
     assert (revisit.url, revisit.refers_to_record) == ("http://a.test/%C3%A9%20x%0D%0AEvil:%201", response.record_id)
@@ -78,14 +94,25 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
 
 
 def test_histories_are_ordered_across_runs_and_ranges(spark, either_plan, tmp_path):
-    keys = {"https://WWW.hot.test/": "test,hot)", "http://hot.test#top": "test,hot)", "http://b.a.test/x?z=1&y=2": "test,a,b)/x?y=2&z=1", None: ""}
+    keys = {
+        "https://WWW.hot.test/": "test,hot)",
+        "http://hot.test#top": "test,hot)",
+        "http://b.a.test/x?z=1&y=2": "test,a,b)/x?y=2&z=1",
+        None: "",
+    }
     start = datetime(2024, 1, 1, tzinfo=UTC)
-    pages = [(number, list(keys)[number % 4], str(number % 7), start + timedelta(seconds=number * 37 % 11 / 4)) for number in range(120)]
+    pages = [
+        (number, list(keys)[number % 4], str(number % 7), start + timedelta(seconds=number * 37 % 11 / 4))
+        for number in range(120)
+    ]
     table = local_table(spark, pages, f"{PAGES}, fetched_at timestamp").repartition(5)
     index = index_captures(read_archives(write_archives(table, str(tmp_path))), range_rows=10)
     ordered = sorted((keys[url], when, page_id) for page_id, url, _, when in pages)
     all_keys = [key for key, _, _ in ordered]
-    expected = [(page_id, key, at + 1, at + 1 - all_keys.index(key), all_keys.count(key)) for at, (key, _, page_id) in enumerate(ordered)]
+    expected = [
+        (page_id, key, at + 1, at + 1 - all_keys.index(key), all_keys.count(key))
+        for at, (key, _, page_id) in enumerate(ordered)
+    ]
     assert_rows(capture_histories(index).select("page_id", "url_key", "position", "capture_no", "n_captures"), expected)
 
 
