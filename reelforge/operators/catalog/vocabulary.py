@@ -44,6 +44,7 @@ def reconciled_genres(rows: DataFrame, key: str, incoming: Column, known: DataFr
         found = containing_texts(parts.toDF("query_key"), texts)
         return found.select("query_key", "text").toDF(*parts.columns, *wholes.columns)
 
-    inside, around = run_together(rows.sparkSession, partial(containing, known, offered), partial(containing, offered, known))
+    both_ways = partial(containing, known, offered), partial(containing, offered, known)
+    inside, around = run_together(rows.sparkSession, *both_ways)
     related = lookup_join(names, inside.unionByName(around), "name", "left")
     return related.groupBy(key).agg(F.sort_array(F.collect_set("genre")).alias("model_genres"))

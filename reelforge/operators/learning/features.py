@@ -138,7 +138,9 @@ class FeatureListing:
     def _table(self, genres: DataFrame, genre_count: int) -> DataFrame:
         first_genre = len(self.layout.leading)
         rows = [(at + genre_count * (at >= first_genre), *feature) for at, feature in enumerate(self.layout.features())]
-        others = local_table(genres.sparkSession, rows, "feature_index long, family string, feature string, name string")
+        others = local_table(
+            genres.sparkSession, rows, "feature_index long, family string, feature string, name string"
+        )
         features = others.union(genres.select("feature_index", F.lit(GENRE), "genre", "genre"))
         return features.select("feature_index", "feature", F.struct("family", "name").alias("source"))
 

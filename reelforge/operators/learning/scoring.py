@@ -78,7 +78,7 @@ def filled_forms(details: DataFrame) -> DataFrame:
 
 
 def predict_forms(forms: DataFrame, classifier: HitClassifier, regressor: RatingRegressor) -> DataFrame:
-    """Each ``form`` as a struct, with ``predict_hits``, and an ``estimated_rating`` from year, runtime and genres alone."""
+    """Each ``form`` as a struct, its ``predict_hits``, and an ``estimated_rating`` from year, runtime and genres."""
     estimated = predict_ratings(without_overrides(forms.withColumn("form", F.struct("*"))), regressor)
     restored = estimated.select("form", "form.*", F.col("predicted_rating").alias("estimated_rating"))
     return predict_hits(restored, classifier, regressor)

@@ -65,7 +65,7 @@ class FeatureSpace:
         return VectorAssembler(inputCols=parts, outputCol=VECTOR).transform(movies).drop(*parts) if parts else movies
 
     def entries(self) -> DataFrame:
-        """The long form: movie_id, family, feature, raw_value and scaled_value. Sparse flags that are 0 are left out."""
+        """The long form: movie_id, family, feature, raw_value and scaled_value, without sparse flags that are 0."""
         dense = self.movies.select("movie_id", "scaled", F.posexplode("raw").alias("position", "raw_value")).select(
             "movie_id",
             F.when(F.col("position") < self.numeric_count, NUMERIC).otherwise(GENRE).alias("family"),

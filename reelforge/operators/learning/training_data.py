@@ -107,7 +107,8 @@ class TrainingData:
 
     def listing(self, layout_of: Callable[[Vocabulary], FeatureLayout]) -> FeatureListing:
         """One of the ``Vocabulary`` layouts for listing features, with its genres left in a table."""
-        return FeatureListing(layout_of(Vocabulary([], self._top_actors())), distinct_genres(self.train_cases(), "genre_list"))
+        without_genres = layout_of(Vocabulary([], self._top_actors()))
+        return FeatureListing(without_genres, distinct_genres(self.train_cases(), "genre_list"))
 
     def _top_actors(self) -> list[str] | None:
         if "cast_list" not in self.films.columns:

@@ -17,7 +17,8 @@ def next_to_watch(cells: DataFrame, neighbours: DataFrame, movies: DataFrame, k:
     similarity. Scores are summed, and lists cut, before each shuffle, so no user's rows meet in one task.
     """
     titles = materialize(movies.select("movie_id", "title"))
-    listed = lookup_join(neighbours.select("seed_id", "movie_id", "similarity"), titles, "movie_id", "left_semi", costly=True)
+    neighbours = neighbours.select("seed_id", "movie_id", "similarity")
+    listed = lookup_join(neighbours, titles, "movie_id", "left_semi", costly=True)
     votes = lookup_join(cells.select("user_id", F.col("movie_id").alias("seed_id"), "rating_sum"), listed, "seed_id")
     scores = (
         votes.select("user_id", "movie_id", (F.col("rating_sum") * F.col("similarity")).alias("vote"))
@@ -38,37 +39,42 @@ def route_success(lists: DataFrame, cells: DataFrame, holdout: DataFrame) -> Dat
     A user's new movies are those rated in ``holdout`` but not in ``cells``. Each seed that such a user rated
     is a case, which succeeds if the seed's list holds one of them.
     """
-    lists, (longest,) = materialize_and_measure(lists.select("seed_id", "route", "voters", "movie_id", "rec_rank"), F.max("rec_rank"))
+    lists = lists.select("seed_id", "route", "voters", "movie_id", "rec_rank")
+    lists, (longest,) = materialize_and_measure(lists, F.max("rec_rank"))
     seeds = materialize(lists.groupBy("seed_id", "route", "voters").agg(F.collect_list("movie_id").alias("listed")))
     popular = seeds.orderBy(F.desc("voters"), "seed_id").select("seed_id").limit((longest or 0) + 1).collect()
     others = F.array_remove(F.lit([row.seed_id for row in popular]).cast("array<long>"), F.col("seed_id"))
-    baseline = F.slice(others, 1, F.size("listed"))
+    contenders = {"success_count": F.col("listed"), "baseline_count": F.slice(others, 1, F.size("listed"))}
 
-    rated = cells.select("user_id", "movie_id")
-    unseen = holdout.dropna(subset="rating").select("user_id", "movie_id").distinct().join(rated, rated.columns, "left_anti")
-    new = materialize(unseen.select(_pair()))
-    cases = lookup_join(rated.toDF("user_id", "seed_id"), new.select("pair.user_id").distinct(), "user_id", "left_semi")
-    cases = materialize(cases)
-    offers = lookup_join(cases, seeds, "seed_id").withColumn("movie_id", F.explode(F.array_union("listed", baseline)))
-    sources = {"success_count": F.col("listed"), "baseline_count": baseline}
-    offers = offers.select("route", "seed_id", _pair(), *[F.array_contains(own, F.col("movie_id")).alias(name) for name, own in sources.items()])
-    successes = (
-        lookup_join(might_match(offers, new, "pair"), new, "pair", "left_semi", costly=True)
-        .groupBy("route", "seed_id", "pair.user_id")
-        .agg(*[F.max(name).alias(name) for name in sources])
-        .groupBy("route")
-        .agg(*[F.count_if(name).alias(name) for name in sources])
-    )
-    case_counts = cases.groupBy("seed_id").count().join(seeds, "seed_id").groupBy("route").agg(F.sum("count").alias("case_count"))
+    rated, tested = (side.select("user_id", "movie_id") for side in (cells, holdout.dropna(subset="rating")))
+    new = materialize(tested.distinct().join(rated, rated.columns, "left_anti").select(_pair()))
+    returning = new.select("pair.user_id").distinct()
+    cases = materialize(lookup_join(rated.toDF("user_id", "seed_id"), returning, "user_id", "left_semi"))
+    case_counts = cases.groupBy("seed_id").count().join(seeds, "seed_id")
+    is_first_row = F.col("rec_rank") <= 1
     return (
         lists.groupBy("route")
-        .agg(F.count_if(F.col("rec_rank") <= 1).alias("seed_count"), F.count_distinct("movie_id").alias("listed_movies"))
-        .join(case_counts, "route", "left")
-        .join(successes, "route", "left")
+        .agg(F.count_if(is_first_row).alias("seed_count"), F.count_distinct("movie_id").alias("listed_movies"))
+        .join(case_counts.groupBy("route").agg(F.sum("count").alias("case_count")), "route", "left")
+        .join(_successes(lookup_join(cases, seeds, "seed_id"), new, contenders), "route", "left")
         .fillna(0)
         .withColumns({f"{kind}_rate": F.try_divide(f"{kind}_count", "case_count") for kind in ("success", "baseline")})
     )
 
 
+def _successes(cases: DataFrame, new: DataFrame, contenders: dict[str, Column]) -> DataFrame:
+    """By route, the cases in which each contending list holds a new movie. Most offers fail before any shuffle."""
+    offers = cases.withColumn("movie_id", F.explode(F.array_union(*contenders.values())))
+    on_list = [F.array_contains(own, F.col("movie_id")).alias(name) for name, own in contenders.items()]
+    likely = might_match(offers.select("route", "seed_id", _pair(), *on_list), new, "pair")
+    return (
+        lookup_join(likely, new, "pair", "left_semi", costly=True)
+        .groupBy("route", "seed_id", "pair.user_id")
+        .agg(*[F.max(name).alias(name) for name in contenders])
+        .groupBy("route")
+        .agg(*[F.count_if(name).alias(name) for name in contenders])
+    )
+
+
 def _pair() -> Column:
     return F.struct("user_id", "movie_id").alias("pair")

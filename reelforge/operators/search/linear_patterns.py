@@ -61,7 +61,8 @@ class LinearMatcher:
         doubtful = found if self._loosened else pc.and_(found, pc.match_substring(titles, "\n"))
         found, places = np.array(found, bool), np.flatnonzero(np.array(doubtful, bool))
         if len(places):
-            found[places] = [bool(match) for match in map(compile_pattern(pattern).search, titles.take(places).to_pylist())]
+            search = compile_pattern(pattern).search
+            found[places] = [bool(search(title)) for title in titles.take(places).to_pylist()]
         return found
 
     def _sequence(self, nodes: _parser.SubPattern, flags: int) -> str:

@@ -133,4 +133,5 @@ def _anchored_matches(patterns: DataFrame, titles: DataFrame) -> DataFrame:
     candidates = candidates.where((F.col("query_key") == first_present) & (~is_plain | has_text))
     candidates = materialize(candidates.select(*columns, F.when(~is_plain, F.col("title")).alias("title")))
     to_confirm = candidates.where(F.col("title").isNotNull()).sortWithinPartitions("pattern")
-    return candidates.where(F.col("title").isNull()).union(to_confirm.mapInArrow(_confirmed, candidates.schema)).drop("title")
+    confirmed = to_confirm.mapInArrow(_confirmed, candidates.schema)
+    return candidates.where(F.col("title").isNull()).union(confirmed).drop("title")

@@ -89,7 +89,9 @@ def score_uploaded_csv(
     return files.write_parquet(scored, path).drop("file_name", "line_no")
 
 
-def score_looked_up_titles(spark: SparkSession, data_dir: Folders, model_dir: str, reconcile: bool = False) -> DataFrame:
+def score_looked_up_titles(
+    spark: SparkSession, data_dir: Folders, model_dir: str, reconcile: bool = False
+) -> DataFrame:
     """Look up each typed title's details, and predict its rating and success as if it were unreleased.
 
     This spares people from entering runtime, genres and cast. The rating that the lookup finds is not

@@ -115,10 +115,15 @@ def test_the_trees_take_the_whole_layout(spark, trained):
 
 
 def test_five_thousand_genres_stop_no_job(spark, tmp_path):
-    films = [(movie, f"A ({1950 + movie % 50})", f"Tag{movie:04}|Main{movie % 7 // 3}", 90.0, "B", "Tag499") for movie in range(5000)]
+    films = [
+        (movie, f"A ({1950 + movie % 50})", f"Tag{movie:04}|Main{movie % 7 // 3}", 90.0, "B", "Tag499")
+        for movie in range(5000)
+    ]
     ratings = [(1, movie, 1.0 + movie % 5) for movie in range(5000)]
     folder = write_tables(tmp_path, movies=films, enriched_movies=films, ratings=ratings, holdout_ratings=ratings[:9])
-    assert catalog.reconcile_genres(spark, folder).first().model_genres == "|".join(f"Tag499{last}" for last in range(10))
+    assert catalog.reconcile_genres(spark, folder).first().model_genres == "|".join(
+        f"Tag499{last}" for last in range(10)
+    )
     listed = features.regressor_features(spark, folder).where("side = 'train' AND movie_id = 4999")
     expected = [(0, "year"), (1, "Main0"), (5003, "Tag4999"), (5004, "runtime"), (5005, "cast_size"), (5006, "star_B")]
     assert_rows(listed.select("feature_index", "feature"), expected)
@@ -169,11 +174,19 @@ def test_model_vectors_equal_the_listed_features(spark, odd_dir):
 def test_serving_parity_names_the_features_that_a_request_changes(spark, trained, tmp_path):
     model = RatingRegressor.load(spark, trained.folder)
     star = model.layout.stars[0]
-    films = [(1, "A (1990)", "Drama", 90.0, star), (2, "No year", " Drama", 90.5, f" {star}|"), (3, "C (1990)", None, None, "nan")]
-    folder = write_tables(tmp_path, enriched_movies=[*films, (4, "Unrated")], ratings=[(1, movie, 3.0) for movie in (1, 2, 3)])
+    films = [
+        (1, "A (1990)", "Drama", 90.0, star),
+        (2, "No year", " Drama", 90.5, f" {star}|"),
+        (3, "C (1990)", None, None, "nan"),
+    ]
+    folder = write_tables(
+        tmp_path, enriched_movies=[*films, (4, "Unrated")], ratings=[(1, movie, 3.0) for movie in (1, 2, 3)]
+    )
     found = validation.check_serving_parity(spark, folder, trained.folder, folder)
     changed, width = "year|Drama|runtime|cast_size|star_" + star.replace(" ", "_"), len(model.layout.features())
-    assert_rows(found.select(found.columns[:4]), [(1, width, 0, ""), (2, width, 5, changed), (3, width, 1, "cast_size")])
+    assert_rows(
+        found.select(found.columns[:4]), [(1, width, 0, ""), (2, width, 5, changed), (3, width, 1, "cast_size")]
+    )
     assert found.where("mismatch_count = 0 AND training_rating <> serving_rating").isEmpty()
     assert read_report(folder, "parity_report") == {"movies": 3, "with_mismatches": 2, "all_match": False}
 

@@ -18,7 +18,10 @@ FILMS = [
 # Movie 1 has exactly 100 voters and movie 2 has 99, one of whom rates twice. Movies 3 and 4 are rated alike.
 RATINGS = [(user, 1, 4.0) for user in range(100)] + [(user, 2, 3.0) for user in [*range(200, 299), 200]]
 RATINGS += [(0, 3, 5.0), (1, 4, 5.0), (299, 2, None)]
-PAYLOAD = '{"runtime": 88, "release_date": "2010-01-01", "genres": [{"name": "Family"}], "credits": {"cast": [{"name": "Cy Dunn"}]}}'
+PAYLOAD = """{
+    "runtime": 88, "release_date": "2010-01-01",
+    "genres": [{"name": "Family"}], "credits": {"cast": [{"name": "Cy Dunn"}]}
+}"""
 REQUESTS = [
     (1, at(0), " HARBOUR "),
     (2, at(0), "lights"),
@@ -90,8 +93,14 @@ def test_candidates_are_substring_then_fuzzy_then_provider_matches(spark, tables
 
 
 def test_a_lookup_allows_a_year_one_off_but_not_two(spark, tables):
-    found = search.lookup_details(spark, tables).where("request_id >= 4").select("request_id", "source", "title", "runtime")
-    expected = [(4, "provider", "Abroad", 88.0), (10, "provider", "Abroad Again", 0.0), (12, "local", "Tundra (2000)", 80.0)]
+    found = search.lookup_details(spark, tables).where("request_id >= 4").select(
+        "request_id", "source", "title", "runtime"
+    )
+    expected = [
+        (4, "provider", "Abroad", 88.0),
+        (10, "provider", "Abroad Again", 0.0),
+        (12, "local", "Tundra (2000)", 80.0),
+    ]
     assert_rows(found, expected)
 
 
@@ -109,7 +118,9 @@ def test_a_form_is_filled_with_whole_numbers_and_clean_genres(spark, tables):
 def test_before_enrichment_only_well_known_movies_are_answered(spark, tmp_path, caplog):
     folder = write_tables(tmp_path, movies=[film[:3] for film in FILMS], ratings=RATINGS, search_requests=REQUESTS[:9])
     found = recommend.recommend_before_enrichment(spark, folder).select("request_id", "outcome", "seed_id", "movie_id")
-    waiting = [(request, "needs_enrichment", seed, None) for request, seed in {2: 2, 3: 3, 5: 5, 6: None, 7: None}.items()]
+    waiting = [
+        (request, "needs_enrichment", seed, None) for request, seed in {2: 2, 3: 3, 5: 5, 6: None, 7: None}.items()
+    ]
     unknown = [(request, "nothing_found", None, None) for request in (4, 8, 9)]
     assert_rows(found, [(1, "answered", 1, 3), (1, "answered", 1, 4), *waiting, *unknown])
     assert "enriched catalog is absent" in caplog.text
@@ -129,7 +140,9 @@ def test_a_case_succeeds_if_the_list_names_a_new_movie(spark, tables):
 def test_the_baseline_is_the_least_squares_line(spark, tmp_path):
     films = [(movie, f"A ({year})", "Drama", 90.0, f"Actor {movie}") for movie, year in enumerate([2000, 2010, 2000])]
     ratings, holdout = [(1, 0, 1.0), (1, 1, 2.0), (1, 2, 4.0)], [(2, 0, 2.0), (2, 2, 4.0)]
-    found = features.linear_baselines(spark, write_tables(tmp_path, enriched_movies=films, ratings=ratings, holdout_ratings=holdout))
+    found = features.linear_baselines(
+        spark, write_tables(tmp_path, enriched_movies=films, ratings=ratings, holdout_ratings=holdout)
+    )
     assert_rows(found.select("cast_coef", "intercept", "mse", "r2"), [(1.0, 0.0, 0.5, 0.5)] * 2)
 
 
@@ -150,5 +163,10 @@ def test_only_one_complete_json_object_counts_as_a_payload(spark, tmp_path):
         '{"runtime": "90", "credits": 5, "genres": [7, {"name": "War"}, {}]}': (None, "", "War"),
         '{"credits": {"cast": {}}, "genres": null, "runtime": null}': (None, "", ""),
     }
-    folder = write_tables(tmp_path, provider_details=[(number, number, at(0), text) for number, text in enumerate(cases)])
-    assert_rows(enrichment.flatten_provider_details(spark, folder), [(number, *row) for number, row in enumerate(cases.values())])
+    folder = write_tables(
+        tmp_path, provider_details=[(number, number, at(0), text) for number, text in enumerate(cases)]
+    )
+    assert_rows(
+        enrichment.flatten_provider_details(spark, folder),
+        [(number, *row) for number, row in enumerate(cases.values())],
+    )

@@ -94,7 +94,10 @@ def test_every_looked_up_title_is_scored(spark, sample_dir, trained):
 
 
 def test_a_form_is_scored_like_the_two_requests_that_it_sends(spark, trained, tmp_path):
-    films = [(1, "Ferry (1999)", "Music|Action & Adventure", 101.9, "Ana Moor|Bo Vik|Ana Moor"), (2, "Undated", None, 0.0)]
+    films = [
+        (1, "Ferry (1999)", "Music|Action & Adventure", 101.9, "Ana Moor|Bo Vik|Ana Moor"),
+        (2, "Undated", None, 0.0),
+    ]
     requests = [(1, at(0), "", 1999, 101, ["Action", "Adventure", "Musical"])]
     folder = write_tables(
         tmp_path,

@@ -78,7 +78,9 @@ def test_neighbours_on_the_non_linear_map_are_close_in_their_features(spark, sam
         return squares[:, None] + squares - 2 * rows @ rows.T + np.diag([np.inf] * len(rows))
 
     true = distances(vectors("projection_features", "z_score", sample_dir).to_numpy())
-    placed = segments.map_movie_neighbourhoods(spark, sample_dir, landmarks=landmarks).toPandas().sort_values("movie_id")
+    placed = segments.map_movie_neighbourhoods(
+        spark, sample_dir, landmarks=landmarks
+    ).toPandas().sort_values("movie_id")
     assert len(placed) == len(true) and np.isfinite(placed[["map_x", "map_y"]]).all(axis=None)
     on_map = np.argsort(distances(placed[["map_x", "map_y"]].to_numpy()), stable=True)[:, :10]
     limit = np.sort(true)[:, [len(true) // 20 - 1]]
