@@ -10,10 +10,8 @@ from reelforge.settings import ROWS_PER_KEY, broadcast_bytes
 
 # Only this many keys are salted. Any other key holds less than one in this many of the rows.
 MAX_HOT_KEYS = 100_000
-# A Bloom filter has one 64-bit word for this many keys, up to a fixed number of words (16 MB of bits).
-_KEYS_PER_WORD = 4
-_MAX_FILTER_WORDS = 1 << 21
-_BITS_PER_KEY = 4
+# A Bloom filter is a table of blocks of 16 words, with about four keys to a word and at most 16 MB of bits.
+_BLOCK_WORDS, _KEYS_PER_BLOCK, _MAX_BLOCKS = 16, 64, 1 << 17
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -64,7 +62,7 @@ def lookup_join(
     def with_salts(rows: DataFrame) -> DataFrame:
         return rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
 
-    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
     dealt = with_salts(facts).select(*facts.columns, F.pmod(F.xxhash64(*hashable), "_salts").alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copied = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
@@ -88,13 +86,13 @@ def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 def _probed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add ``_maybe``, false only where ``stored`` lacks the key. A full filter passes more rows, but loses none."""
-    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
-    word_count = min(stored_size(stored).rows // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
-    word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % word_count
-    bits = F.lit(0).cast("long")
-    for number in range(_BITS_PER_KEY):
-        place = F.shiftrightunsigned(digest, 6 * number).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    bloom = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    maybe = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return rows.join(F.broadcast(bloom), word == F.col("_word"), "left").select(*rows.columns, maybe.alias("_maybe"))
+    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString())).alias("_digest")
+    blocks = min(stored_size(stored).rows // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    # A key's hash chooses a block, a word of that, and four bits of the word.
+    block, word = f"(_digest >>> 28) % {blocks}", f"int((_digest >>> 24) % {_BLOCK_WORDS})"
+    bits = "(" + " | ".join(f"(1L << int((_digest >>> {shift}) & 63))" for shift in (0, 6, 12, 18)) + ")"
+    words = ", ".join(f"bit_or(if(word = {number}, bits, 0L))" for number in range(_BLOCK_WORDS))
+    placed = stored.select(digest).selectExpr(f"{block} AS _block", f"{word} AS word", f"{bits} AS bits")
+    bloom = placed.groupBy("_block").agg(F.expr(f"array({words}) AS _words"))
+    probed = rows.select("*", digest).join(F.broadcast(bloom), F.expr(f"_block = {block}"), "left")
+    return probed.select(*rows.columns, F.expr(f"(_words[{word}] & {bits}) <=> {bits} AS _maybe"))
