@@ -20,6 +20,8 @@ from reelforge.settings import Limit
 
 # The shingles on each side of a tile.
 TILE_SHINGLES = Limit("spark.reelforge.tileShingles", 300_000)
+# A neighbourhood of only a few tiles is cut finer, into up to this many blocks, so that no task is left alone with it.
+_FEW_BLOCKS = 6
 
 
 def links_between_stars(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -51,10 +53,15 @@ def _suspects(sets: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(lookup_join(leads.select("node", "star", "size").distinct(), neighbourhoods, "star"))
     stars = nodes.groupBy("neighbourhood", "star").agg(F.sum("size").alias("size"), F.count("*").alias("n_nodes"))
     tile_shingles = TILE_SHINGLES.of(sets.sparkSession)
+
+    def blocks(shingles: Column) -> Column:
+        full = shingles / tile_shingles
+        return F.ceil(F.greatest(full, F.least(full * _FEW_BLOCKS, F.lit(_FEW_BLOCKS))))
+
     tilings = stars.groupBy("neighbourhood").agg(
         F.max_by("star", "size").alias("main_star"),
-        F.ceil((F.sum("size") - F.max("size")) / tile_shingles).alias("n_rows"),
-        F.ceil(F.sum("size") / tile_shingles).alias("n_columns"),
+        blocks(F.sum("size") - F.max("size")).alias("n_rows"),
+        blocks(F.sum("size")).alias("n_columns"),
         F.sum("n_nodes").alias("n_nodes"),
     )
     return materialize(lookup_join(nodes, tilings, "neighbourhood", counts="n_nodes").where("n_rows > 0"))
