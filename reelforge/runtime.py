@@ -98,10 +98,23 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     figures = [F.count("*"), F.expr(f"nvl(sum({_bytes_sql('', rows.schema)}), 0)"), *aggregates]
     stored = rows.observe(observation, F.struct(*figures).alias("figures")).checkpoint()
     row_count, byte_count, *values = _observed(observation).get("figures") or stored.agg(*figures).first()
+    stored = _with_bounded_estimate(stored)
     _stored_sizes[stored] = TableSize(row_count, byte_count)
     return stored, values
 
 
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """The same checkpoint, without Spark's estimate of its size if that has grown beyond any real table.
+
+    A join is estimated as the product of its sides, and a checkpoint hands that on. In a loop, the number
+    of digits so triples with every step, until planning takes far longer than running.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() < 1 << 63:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), stored._jdf.schema(), False), spark)
+
+
 def _observed(observation: Observation) -> dict:
     """What was observed, or nothing if it never arrives: Spark's event queue drops events when it overflows."""
     answer = queue.SimpleQueue()

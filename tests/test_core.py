@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelforge import settings
 from reelforge.errors import JobError
-from reelforge.operators.core.joins import lookup_join
+from reelforge.operators.core.joins import lookup_join, might_match, sparse_left_join
 from reelforge.operators.core.quantiles import exact_quantiles
 from reelforge.operators.core.ranking import top_per_group, with_row_number, with_running_totals
 from reelforge.operators.core.tiles import search_in_tiles
@@ -98,3 +98,18 @@ def test_each_probe_meets_each_entry_of_its_group_once_in_a_bounded_tile(spark):
         met = search_in_tiles(rows, rows, meet, "id long, met long, size long").toPandas()
     assert met.groupby("id")["met"].sum().tolist() == [sum(range(10))] * 10 + [sum(range(10, 300))] * 290
     assert met["size"].max() < 80
+
+
+def test_the_bloom_filter_loses_no_key_and_passes_few_others(spark, either_plan):
+    keys, rows = materialize(spark.range(0, 30_000, 3).withColumn("known", F.lit(True))), spark.range(30_000)
+    passed = might_match(rows, keys, "id").toPandas()["id"]
+    assert (passed % 3 == 0).sum() == 10_000 and len(passed) < 10_400
+    assert_rows(sparse_left_join(rows, keys, "id").groupBy("known").count(), [(True, 10_000), (None, 20_000)])
+
+
+def test_size_estimates_do_not_compound_over_stored_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.logicalPlan().stats().sizeInBytes() < 1 << 63
+    assert_rows(rows, [(0,), (1,), (2,)])
