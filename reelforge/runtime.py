@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import queue
+import shutil
 import sys
 import tempfile
 import threading
@@ -63,7 +65,7 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -71,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="reelforge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
