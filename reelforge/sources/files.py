@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from reelforge.errors import MissingInputError
+from reelforge.functions.csv_fields import is_well_formed, raw_fields
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The size of all files that ``path`` matches or holds."""
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document, such as a manifest or a report, as one JSON file."""
     file_system, location = _locate(spark, path)
@@ -119,7 +127,18 @@ def csv_options(schema: str | StructType) -> dict:
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read CSV files with a header. Columns are taken by position, whatever the header calls them."""
-    return nan_as_null(spark.read.schema(schema).options(**csv_options(schema)).csv(path))
+    options = csv_options(schema)
+    if options.get("multiLine") and _is_worth_splitting(spark, path):
+        options["multiLine"] = False
+    return nan_as_null(spark.read.schema(schema).options(**options).csv(path))
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the files are too much for one task, and a parallel scan finds no line that ends inside quotes."""
+    if byte_count(spark, path) <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return False
+    line = F.col("value")
+    return spark.read.text(path).where(~is_well_formed(line, raw_fields(line))).isEmpty()
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,16 @@ def test_csv_keeps_every_text_unchanged(spark, tmp_path):
     assert_rows(files.write_csv(table, str(tmp_path / "movies.csv")), rows)
 
 
+def test_a_large_csv_file_is_split_unless_a_text_spans_lines(spark, tmp_path):
+    rows = [(number, f' A "{number}", The', None if number % 2 else "") for number in range(200)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        for name, own in {"split.csv": rows, "whole.csv": [*rows, (-1, "two\nlines", None)]}.items():
+            table = spark.createDataFrame(own, "movie_id long, title string, genres string").coalesce(1)
+            stored = files.write_csv(table, str(tmp_path / name))
+            assert_rows(stored, own)
+            assert (stored.select(F.spark_partition_id()).distinct().count() > 1) == (name == "split.csv")
+
+
 def test_csv_numbers_that_are_missing_or_unreadable_become_null(spark, tmp_path):
     lines = ["movieId,title,genres,runtime,cast,genres2", "1,A,,NaN,,", "2,B,,long,Bo Vik,", "3,C,,0,,"]
     (tmp_path / "enriched_movies.csv").write_text("\n".join(lines))
