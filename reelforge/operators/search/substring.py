@@ -8,7 +8,6 @@ with the size of the texts rather than with the product of the two tables.
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import fits_broadcast, lookup_join
 from reelforge.operators.core.ranking import Order, top_per_group
-from reelforge.runtime import materialize, run_together, spread, stored_size
+from reelforge.runtime import materialize, spread, stored_size
 from reelforge.sources import files
 
 # In bytes. A query uses the widest of these that it fills.
@@ -70,17 +69,17 @@ def containing_texts(queries: DataFrame, texts: Texts) -> DataFrame:
 
     ``texts`` has a unique ``movie_id``. The result has ``query_key`` and all columns of ``texts``.
     """
+    anchors = _anchors(queries)
     if isinstance(texts, IndexedTexts):
-        anchors, (texts, pieces) = _anchors(queries), texts
+        texts, pieces = texts
         if stored_size(anchors).rows <= _FEW_ANCHORS:
             pieces = pieces.where(F.col("piece").isin([row.piece for row in anchors.select("piece").collect()]))
         candidates = _joined_by_id(pieces, anchors, texts)
+    elif fits_broadcast(anchors):
+        candidates = _all_pieces(texts).join(F.broadcast(anchors), "piece")
     else:
-        anchors, texts = run_together(texts.sparkSession, partial(_anchors, queries), partial(materialize, texts))
-        if fits_broadcast(anchors):
-            candidates = _all_pieces(texts).join(F.broadcast(anchors), "piece")
-        else:
-            candidates = _joined_by_id(_all_pieces(texts), anchors, texts)
+        texts = materialize(texts)
+        candidates = _joined_by_id(_all_pieces(texts), anchors, texts)
     # Keeping only the query's first occurrence yields each pair once, with no further shuffle.
     bytes_before_query = F.expr("octet_length(substring_index(text, query_key, 1))")
     is_first_occurrence = bytes_before_query == F.col("start") - F.col("anchor_start")

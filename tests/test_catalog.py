@@ -71,3 +71,10 @@ def test_trends_need_enrichment_but_not_ratings(spark, tmp_path):
         yearly_trends(spark, folder)
     write_tables(tmp_path, enriched_movies=[(1, "A (1999)", "", 80.0, "a||b")])
     assert_rows(yearly_trends(spark, folder), [(1999, 1, 0, 80.0, 3.0, 80.0, 3.0)])
+
+
+def test_saved_rules_are_rounded_to_the_even_digit_and_must_be_mined_first(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="mine them first"):
+        saved_genre_rules(spark, str(tmp_path))
+    folder = write_tables(tmp_path, genre_rules=[(1, 'É, "A"', "B", 0.8125, 0.8125 + 1e-12, 1.0135)])
+    assert_rows(saved_genre_rules(spark, folder), [(1, 'É, "A"', "B", 0.812, 0.812, 1.014)])
