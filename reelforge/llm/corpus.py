@@ -5,15 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.runtime import spread
+from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+_TEXT_IDS = {"documents": "doc_id", "pages": "page_id"}
+_BYTES_PER_CORE = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
-    """One of the Parquet tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
-    return spark.read.parquet(Dataset(spark, data_dir).path(name, (".parquet",)))
+    """One of the Parquet tables ``documents``, ``pages``, ``benchmark`` and ``labels``.
+
+    Texts cost far more to process than to read. A table of them that is too small to give every core a
+    part of a file is therefore dealt out by id. A larger one is never shuffled for this.
+    """
+    path = Dataset(spark, data_dir).path(name, (".parquet",))
+    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if name in _TEXT_IDS and len(rows.inputFiles()) < cores and files.byte_count(spark, path) < cores * _BYTES_PER_CORE:
+        return spread(rows, _TEXT_IDS[name])
+    return rows
 
 
 def or_empty(text: Column | str) -> Column:

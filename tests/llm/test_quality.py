@@ -8,7 +8,6 @@ import pytest
 
 from reelforge.errors import JobError
 from reelforge.llm import jobs
-from reelforge.llm.corpus import read_table
 from reelforge.llm.quality import Rule, assess_quality, drop_low_quality
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, words
 from tests.support import assert_rows
@@ -74,6 +73,6 @@ def test_rules_are_a_table_of_the_caller(spark):
 
 
 def test_the_plan_has_no_python_and_no_shuffle(spark, sample_dir, capsys):
-    assess_quality(read_table(spark, sample_dir, "documents")).explain()
+    assess_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Python", "Exchange", "Generate"))
