@@ -35,7 +35,7 @@ _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _MENTIONS = "array<struct<entity: string, terms: array<string>>>"
 
 
-def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3, reach: int = 20) -> DataFrame:
+def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 2, reach: int = 20) -> DataFrame:
     """``term`` and ``disclosure``, for each lower-cased term that discloses ``threshold`` or more of some entity.
 
     All probabilities are shares of the rows of ``docs``. A term co-occurs with an entity within ``reach``
