@@ -35,12 +35,13 @@ _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _MENTIONS = "array<struct<entity: string, terms: array<string>>>"
 
 
-def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 2, reach: int = 20) -> DataFrame:
+def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3, reach: int = 20) -> DataFrame:
     """``term`` and ``disclosure``, for each lower-cased term that discloses ``threshold`` or more of some entity.
 
     All probabilities are shares of the rows of ``docs``. A term co-occurs with an entity within ``reach``
-    terms of it, which keeps the work linear in a text that lists thousands. The pair must be seen in
-    ``min_contexts`` different surroundings, so that neither chance nor copies of one text count as evidence.
+    terms of it, which keeps the work linear in a text that lists thousands. A term that is seen only
+    there identifies the entity. One that is also used elsewhere must be seen with it in ``min_contexts``
+    different surroundings, so that neither chance nor copies of one text get it struck from other texts.
     An entity that every row holds has no information content, and nothing reveals it.
     """
     mentions = docs.select(F.inline(batched(lambda: lambda text: _mentions(text, reach), _MENTIONS)(or_empty("text"))))
@@ -50,12 +51,13 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int
         .select("entity", "context", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= min_contexts)
     )
     occurrences = might_match(docs.select(_each_term()), pairs, "term")
     term_counts = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
     entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    counted = lookup_join(lookup_join(pairs, term_counts, "term"), entity_counts, "entity")
+    is_evidence = (F.col("n_term") <= F.col("n_both")) | (F.col("n_contexts") >= min_contexts)
+    attested = lookup_join(pairs, term_counts, "term").where(is_evidence)
+    counted = lookup_join(attested, entity_counts, "entity", costly=True)
 
     information = F.log(docs.count() / F.col("n_entity"))
     doubt_left = F.log(F.greatest("n_term", "n_both") / F.col("n_both"))

@@ -76,17 +76,20 @@ def test_the_job_reports_counts_and_a_digest(spark, sample_dir):
 
 def test_terms_that_go_with_one_entity_are_found_everywhere(spark, either_plan):
     signed = [f"note{number} from Quillon of Vexby, qv@mail.test, about the plan" for number in range(9)]
-    copies = ["Onlycopied wrote to 10.0.0.1"] * 5
-    texts = [*signed, "😀 VEXBY is a note from the town, about the plan of it", *copies, *ODD_TEXTS]
+    copies = ["Gatehouse wrote to 10.0.0.1"] * 20
+    others = ["😀 VEXBY is a town", "Someone wrote " + " ".join(f"note{number}" for number in range(9))]
+    texts = [*signed, *copies, *others, *ODD_TEXTS]
     texts += [prose(seed, 20) + " from about plan of the" for seed in range(100 - len(texts))]
     docs = documents(spark, texts)
     revealing = revealing_terms(docs)
 
-    assert_rows(revealing, [("quillon", 1.0), ("vexby", math.log(9 / 10 / 0.09) / -math.log(0.09))])
+    vexby = math.log(9 / 10 / 0.09) / -math.log(0.09)
+    assert_rows(revealing, [("quillon", 1.0), ("vexby", vexby), ("gatehouse", 1.0)])
     found = spans_by_id(find_personal_data(docs, revealing))
     assert found[0] == [("email", 29, 41), ("term", 11, 18), ("term", 22, 27)]
-    assert found[9] == [("term", 2, 7)]
-    assert len(found) == 100 and not any(found[number] for number in range(15, 100))
+    assert found[9] == [("ip", 19, 27), ("term", 0, 9)]
+    assert found[29] == [("term", 2, 7)]
+    assert len(found) == 100 and not any(found[number] for number in range(30, 100))
 
 
 def test_terms_are_generalised_or_removed(spark, either_plan):
