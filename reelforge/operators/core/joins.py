@@ -28,6 +28,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def adaptive_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join facts to a lookup that is used once and has a bounded number of rows per key, storing nothing.
+
+    The lookup gets a shuffle of its own. Adaptive execution can then measure both sides, broadcast a small
+    one, and split the partition of a hot key.
+    """
+    return facts.join(lookup.hint("rebalance"), key, how)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", costly: bool = False, counts: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from reelforge.functions.lists import joined
 from reelforge.functions.text import clean_title, search_key, title_year, trimmed
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
 from reelforge.operators.catalog.provider import flatten_details, typed_query_hits, with_details
-from reelforge.operators.core.joins import lookup_join
+from reelforge.operators.core.joins import adaptive_join, lookup_join
 from reelforge.operators.core.ranking import Order, top_per_group
 from reelforge.operators.search.fuzzy import clean_titles, closest_movies
 from reelforge.operators.search.patterns import pattern_matches
@@ -68,7 +68,7 @@ def _first_containing(queries: DataFrame, movies: DataFrame, column: str, order:
 def answer_lists(requests: DataFrame, lists: DataFrame, rank: str, *columns: str) -> DataFrame:
     """Give each request the list of its query, with the list's ``place`` as ``rank``."""
     answers = lists.select("query_key", F.col("place").alias(rank), *columns)
-    return lookup_join(requests.select("request_id", "query_key"), answers, "query_key").drop("query_key")
+    return adaptive_join(requests.select("request_id", "query_key"), answers, "query_key").drop("query_key")
 
 
 def _match_figures() -> list[Column]:
@@ -190,7 +190,7 @@ def resolve(requests: DataFrame, titles: TitleIndex, top_hits: DataFrame | None
         provider = top_hits.select("query_key", F.lit(PROVIDER).alias("matched_by"), "provider_id")
         options = answers.unionByName(queries.join(provider, "query_key"), allowMissingColumns=True)
         answers = top_per_group(options, ["query_key"], [F.asc_nulls_last("movie_id")], 1)
-    found = lookup_join(typed, answers, "query_key", "left").fillna({"matched_by": "none"})
+    found = adaptive_join(typed, answers, "query_key", "left").fillna({"matched_by": "none"})
     return selected.unionByName(found.drop("query_key"), allowMissingColumns=True)
 
 

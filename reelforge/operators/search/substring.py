@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.core.joins import fits_broadcast, lookup_join
+from reelforge.operators.core.joins import adaptive_join, fits_broadcast, lookup_join
 from reelforge.operators.core.ranking import Order, top_per_group
 from reelforge.runtime import materialize, spread, stored_size
 from reelforge.sources import files
@@ -114,9 +114,9 @@ def _pieces(rows: DataFrame, text: str, width: Column) -> DataFrame:
 def _anchors(queries: DataFrame) -> DataFrame:
     """The stored table of each query's least shared ``piece``, which begins at ``anchor_start``."""
     widest = F.coalesce(*[F.when(F.octet_length("query_key") >= width, width) for width in reversed(PIECE_WIDTHS)])
-    pieces = _pieces(materialize(queries).select("query_key"), "query_key", widest)
+    pieces = _pieces(spread(queries.select("query_key"), "query_key"), "query_key", widest)
     shared = pieces.groupBy("piece").count().where(F.col("count") > 1)
-    counted = lookup_join(pieces, shared, "piece", "left")
+    counted = adaptive_join(pieces, shared, "piece", "left")
     rarest = top_per_group(counted, ["query_key"], [F.asc_nulls_first("count"), "start"], 1)
     return materialize(rarest.select("query_key", "piece", F.col("start").alias("anchor_start")))
 
