@@ -81,7 +81,7 @@ def _match_figures() -> list[Column]:
 def count_matches(requests: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """For each title request, how many titles contain its query, and their ``k`` lowest ids."""
     matches = containing_texts(distinct_queries(requests), distinct_titles(movies, F.lower("title"), k))
-    found = lookup_join(
+    found = adaptive_join(
         requests.select("request_id", "query_key"), summarise_matches(matches, "query_key", k), "query_key", "left"
     )
     return found.select("request_id", *_match_figures())
