@@ -64,13 +64,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Train from two tables of ``doc_id`` and ``text``, given the share ``prior`` of toxic rows in the second.
 
-    At most ``max_confirmed`` confirmed rows are used, chosen by hash. Every unlabelled row is used, about
+    At most ``max_confirmed`` distinct confirmed rows are used, chosen by hash. Every unlabelled row is used, about
     ``shard_rows`` in a task. The features are the ``max_features`` words most over-represented in the
     confirmed texts. Without any, as when a table is empty, every text scores ``prior``.
     """
     prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
     confirmed, unlabelled = (rows.select("doc_id", or_empty("text").alias("text")) for rows in (confirmed, unlabelled))
-    confirmed, n_unlabelled = materialize(hash_sample(confirmed, max_confirmed, "doc_id", "text")), unlabelled.count()
+    confirmed, n_unlabelled = _drawn(confirmed, max_confirmed), unlabelled.count()
     words = _telling_words(confirmed, unlabelled, n_unlabelled, max_features) if n_unlabelled else []
     if not words:
         return ToxicityModel(math.log(prior / (1 - prior)), {})
@@ -105,10 +105,17 @@ def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
+def _drawn(texts: DataFrame, size: int) -> DataFrame:
+    """A stored sample. Only digests are sorted to choose it, so the texts never meet in one task."""
+    keyed = texts.select(F.xxhash64("doc_id", "text").alias("digest"), "text")
+    chosen = keyed.join(F.broadcast(hash_sample(keyed.select("digest"), size, "digest")), "digest", "left_semi")
+    return materialize(spread(chosen, "digest").dropDuplicates(["digest"]))
+
+
 def _telling_words(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: int, max_features: int) -> list[str]:
     """The words that most surely occur more often in confirmed texts than in the whole unlabelled corpus."""
     each_word = F.explode(batched(lambda: lambda text: list(_words(text)), "array<string>")("text")).alias("word")
-    in_confirmed = spread(confirmed, "doc_id").select(each_word).groupBy("word").agg(F.count("*").alias("seen"))
+    in_confirmed = confirmed.select(each_word).groupBy("word").agg(F.count("*").alias("seen"))
     candidates = in_confirmed.where("seen > 1").orderBy(F.desc("seen"), "word")
     candidates = materialize(candidates.limit(_CANDIDATES_PER_FEATURE * max_features))
     wanted = confirmed.sparkSession.sparkContext.broadcast({word for (word,) in candidates.select("word").collect()})
