@@ -1,6 +1,6 @@
 """Film catalog and ratings analytics on Apache Spark.
 
-The package is layered, and each layer uses only the ones before it:
+The package is layered. Each layer uses only the ones before it, and the joins of ``operators.core``:
 
 * ``functions``: column expressions that parse titles, lists, CSV fields and JSON payloads.
 * ``sources``: declared schemas, and reading and writing of tables.
