@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import repeat
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -23,6 +22,8 @@ from reelforge.runtime import materialize, materialize_and_measure
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Maps the UTF-8 bytes of words to themselves, with A to Z in lower case, and all others to a space.
 _NORMALISE = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+# The size of the automaton's alphabet. A step tries a state's symbols one by one, so few are faster than many.
+_WORD_SYMBOLS = 64
 
 _PASSAGES = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _HITS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, passages: {_PASSAGES}>"
@@ -60,12 +61,12 @@ def with_hits(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_words: int = 100_000,
+    automaton_words: int = 500_000,
 ) -> DataFrame:
     """Each row as a struct ``doc``, with the ``hits`` of a benchmark of ``item_id`` and text ``fields``.
 
     Name both the question and the answer in ``fields`` to catch either. One automaton holds them all, and
-    each text is scanned once without a shuffle. It takes about 3 kB per benchmark word in every task, so
+    each text is scanned once without a shuffle. It takes about 600 bytes per benchmark word in each task, so
     a benchmark measured above ``automaton_words`` is dealt over several, in one pass each, to the same result.
     """
     texts = F.explode(F.array(*[or_empty(field) for field in fields]))
@@ -94,30 +95,32 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMALISE).split()
 
 
-def _spaced(words: list[bytes]) -> str:
-    """The words with a space around each, so that a pattern can only match whole words."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
 def _scanner(items: Iterable[tuple[str | None, str]], window: int) -> Callable:
-    owners = defaultdict(set)
+    """The automaton takes one step per word, so a window needs at most ``window`` states however long its words.
+
+    Several benchmark words share a symbol, and all other words are symbol 0. A match is therefore confirmed
+    on the words themselves.
+    """
+    symbols, owners = {}, defaultdict(list)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for item_id, text in items:
         words = _words(text)
+        spelt = bytes(symbols.setdefault(word, len(symbols) % _WORD_SYMBOLS + 1) for word in words).decode()
         for start in range(max(len(words) - window, 0) + 1 if words else 0):
-            owners[_spaced(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern in owners:
-        automaton.add_word(pattern, (pattern, pattern.count(" ") - 1))
+            automaton.add_word(spelt[start : start + window])
+            owners[b" ".join(words[start : start + window])].append(item_id)
     automaton.make_automaton()
 
     def scan(text: str | None, earlier: list[dict] | None = None) -> tuple:
-        words = _words(text or "")
-        matches = list(automaton.iter(_spaced(words))) if owners else []
-        if not matches and not earlier:
+        words, runs, patterns = _words(text or ""), [], set()
+        for last, length in automaton.iter(bytes(map(symbols.get, words, repeat(0))).decode()) if owners else ():
+            first, end = last + 1 - length, last + 1
+            if (pattern := b" ".join(words[first:end])) in owners:
+                runs.append((first, end))
+                patterns.add(pattern)
+        if not runs and not earlier:
             return len(words), 0, [], []
-        spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
-        runs = [((end := bisect_left(spaces, last_space)) - length, end) for last_space, (_, length) in matches]
-        item_ids = set().union(*[owners[pattern] for pattern in {pattern for _, (pattern, _) in matches}])
+        item_ids = {item_id for pattern in patterns for item_id in owners[pattern]}
         for hits in earlier or []:
             runs += [(passage["first_word"], passage["end_word"]) for passage in hits["passages"]]
             item_ids.update(hits["item_ids"])
