@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -31,6 +32,8 @@ CAPTURES = (
     "refers_to_record string, payload_digest string, payload_bytes long, file string, offset long, length long"
 )
 _RECORDS_PER_BATCH = 256
+# The stores that Hadoop and Arrow know under different schemes.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_archives(
@@ -123,9 +126,11 @@ def restore_pages(archives: DataFrame) -> DataFrame:
 
 
 def _locate(name: str) -> tuple[FileSystem, str]:
-    if name.startswith("file:"):
+    """Open a file's store by the name that Spark gives it, in which nothing is percent-encoded."""
+    if name.startswith(("file:", "/")):
         return LocalFileSystem(), name.removeprefix("file:")
-    return FileSystem.from_uri(name)
+    scheme, _, place = name.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, safe='/:@')}")
 
 
 def _write_file(name: str, records: Iterator[bytes], file_bytes: int) -> int:

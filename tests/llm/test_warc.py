@@ -7,6 +7,7 @@ import gzip
 import hashlib
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from reelforge.errors import JobError
-from reelforge.llm import jobs
+from reelforge.llm import jobs, warc
 from reelforge.llm.capture_index import capture_histories, index_captures, merge_runs
 from reelforge.llm.warc import list_archives, read_archives, restore_pages, write_archives
 from reelforge.runtime import local_table
@@ -35,6 +36,18 @@ def expected_records(pages: list[tuple], min_bytes: int = 0) -> list[tuple]:
     return records
 
 
+@pytest.mark.parametrize(
+    ("name", "uri"),
+    [
+        ("s3a://crawl/may 2026/100%.warc.gz", "s3://crawl/may%202026/100%25.warc.gz"),
+        ("hdfs://node.test:8020/a#b.warc.gz", "hdfs://node.test:8020/a%23b.warc.gz"),
+    ],
+)
+def test_remote_archives_are_opened_under_the_uri_that_arrow_expects(monkeypatch, name, uri):
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=lambda asked: asked))
+    assert warc._locate(name) == uri
+
+
 def test_odd_pages_survive_the_round_trip(spark, either_plan, tmp_path):
     tricky = "é😀\x00\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     pages = [(number, f"http://a.test/{number}", "same") for number in range(20)] + [(19, "http://a.test/19", "same")]
