@@ -11,7 +11,7 @@ from reelforge.functions.lists import joined, token_set, tokens
 from reelforge.operators.catalog import cleaning, vocabulary
 from reelforge.operators.learning.training_data import CLASSIFIER_STARS, REGRESSOR_STARS
 from reelforge.operators.ratings.statistics import with_rating_stats
-from reelforge.runtime import materialize, work_folder
+from reelforge.runtime import work_folder
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 from reelforge.sources.schemas import REPAIRED_MOVIES
@@ -61,8 +61,7 @@ def repair_enriched_catalog(spark: SparkSession, data_dir: Folders, output_dir:
     """
     data = Dataset(spark, data_dir)
     path = files.child(output_dir or work_folder(spark, "repair"), "enriched_movies.csv")
-    # Stored first, since the working copy may be the very table that is being read.
-    files.write_csv(materialize(cleaning.repair_enriched(data.enriched, data.ratings)), path)
+    files.write_csv(cleaning.repair_enriched(data.enriched, data.ratings), path)
     files.require_columns(files.stored_columns(spark, path), ["release_year", "avg_rating"], "The rewritten catalog")
     return files.read_csv(spark, path, REPAIRED_MOVIES)
 

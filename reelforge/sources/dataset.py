@@ -26,7 +26,7 @@ def write_together(rows: DataFrame, column: str, tables: dict[str, str], folder:
     name = F.coalesce(*[F.when(F.col(column) == value, f"{table}.csv") for value, table in tables.items()])
     content, root = rows.drop(column), files.child(folder, _TOGETHER)
     writer = rows.select(*content.columns, name.alias("table")).write.partitionBy("table")
-    writer.mode("overwrite").options(partitionOverwriteMode="static", **files.CSV_DIALECT).csv(root)
+    files.replace_table(rows.sparkSession, root, writer.options(**files.CSV_DIALECT).csv)
 
     def stored(path: str) -> DataFrame:
         if files.exists(rows.sparkSession, path):

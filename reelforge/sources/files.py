@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from reelforge.errors import MissingInputError
+from reelforge.errors import JobError, MissingInputError
 from reelforge.functions.csv_fields import is_well_formed, raw_fields
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,8 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _NULL_MARKER = "\uffff"
 # What Spark raises for a file that is damaged or out of reach.
 READ_ERRORS = (PySparkException, Py4JJavaError)
+# Earlier versions of a table lie in this folder beside it. Spark's readers pass over such a name.
+REPLACED = "_replaced"
 
 
 def child(folder: str, *names: str) -> str:
@@ -146,15 +150,38 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name, kind in rows.dtypes if kind == "double"})
 
 
+def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` create the table at ``path``. One that is there already moves to ``REPLACED``, and is not deleted.
+
+    It stays in place until the new one is complete, so a failed job leaves it whole, and a job may read it.
+    """
+    if not exists(spark, path):
+        write(path)
+        return
+    folder, _, name = full_name(spark, path).rpartition("/")
+    earlier = child(folder, REPLACED, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}")
+    draft = f"{earlier}.draft"
+    write(draft)
+    _move(spark, path, earlier)
+    _move(spark, draft, path)
+    spark.catalog.refreshByPath(path)
+
+
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise JobError(f"{path} could not be moved to {target}.")
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at ``path``, and return it as stored."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    replace_table(rows.sparkSession, path, rows.write.options(**CSV_DIALECT).csv)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replace_table(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

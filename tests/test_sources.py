@@ -22,6 +22,20 @@ def test_csv_keeps_every_text_unchanged(spark, tmp_path):
     assert_rows(files.write_csv(table, str(tmp_path / "movies.csv")), rows)
 
 
+@pytest.mark.parametrize("write", [files.write_csv, files.write_parquet])
+def test_a_table_is_replaced_only_by_a_complete_one_and_nothing_is_deleted(spark, tmp_path, write):
+    table = tmp_path / "numbers"
+    first = write(spark.range(3), str(table))
+    (table / "_notes.txt").write_text("by hand")
+    with pytest.raises(files.READ_ERRORS):
+        write(first.where(F.assert_true(F.col("id") < 2).isNull()), str(table))
+    assert_rows(first, [(0,), (1,), (2,)])
+
+    assert_rows(write(first.withColumn("id", F.col("id") + 10), str(table)), [(10,), (11,), (12,)])
+    (earlier,) = (tmp_path / files.REPLACED).glob("*-numbers")
+    assert (earlier / "_notes.txt").read_text() == "by hand" and any(earlier.glob("part-*"))
+
+
 def test_a_large_csv_file_is_split_unless_a_text_spans_lines(spark, tmp_path):
     rows = [(number, f' A "{number}", The', None if number % 2 else "") for number in range(200)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
