@@ -59,20 +59,24 @@ def permutations(similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signature(shingles: np.ndarray, scatter: np.ndarray, ring: np.ndarray) -> np.ndarray:
-    """All coordinates of a set that is not empty, from just two permutations.
+    """All coordinates of a sorted set that is not empty, from just two permutations.
 
-    The first scatters the set. Coordinate k is its least value under the second, shifted round by k places.
-    An element's values for all k lie side by side, so they cost one read and no arithmetic.
+    The first scatters the set. Coordinate k is the shingle with the least value under the second, shifted
+    round by k places, and the lesser shingle on a tie. An element's values for all k lie side by side, so
+    they cost one read and no arithmetic.
+
+    The value itself would not do as a coordinate: that of any long text is near 0, so unrelated ones would agree.
     """
-    elements = scatter[(shingles >> 32) % len(scatter)]
-    shifted = sliding_window_view(ring, len(ring) - len(scatter))
-    starts = range(0, len(elements), _SHINGLES_AT_ONCE)
-    return np.min([shifted[elements[at : at + _SHINGLES_AT_ONCE]].min(axis=0) for at in starts], axis=0)[::-1]
+    shifted, least = sliding_window_view(ring, len(ring) - len(scatter)), shingles[:0]
+    for at in range(0, len(shingles), _SHINGLES_AT_ONCE):
+        rivals = np.concatenate([least, shingles[at : at + _SHINGLES_AT_ONCE]])
+        least = rivals[shifted[scatter[(rivals >> 32) % len(scatter)]].argmin(axis=0)]
+    return least[::-1]
 
 
 def band_hashes(coordinates: np.ndarray, band_rows: int) -> np.ndarray:
     """One hash for each band of a signature, made from the band's number and its coordinates."""
     hashes = np.arange(len(coordinates) // band_rows, dtype=np.uint64)
-    for row in coordinates.reshape(band_rows, -1):
+    for row in coordinates.view(np.uint64).reshape(band_rows, -1):
         hashes = hashes * _CHAIN + row
     return hashes.view(np.int64)

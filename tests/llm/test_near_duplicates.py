@@ -11,7 +11,7 @@ import pytest
 
 from reelforge.llm import jobs
 from reelforge.llm.components import connected_components
-from reelforge.llm.minhash import Similarity, permutations, shingle_set, signature
+from reelforge.llm.minhash import Similarity, band_hashes, permutations, shingle_set, signature
 from reelforge.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from reelforge.llm.set_join import TILE_SHINGLES
 from reelforge.runtime import local_table
@@ -69,7 +69,19 @@ def test_a_signature_is_the_minimum_under_each_circular_shift():
     for own in (shingles[:20], shingles):
         elements = scatter[(own >> 32) % 1024]
         shifts = range(1, similarity.bands * similarity.band_rows + 1)
-        assert list(signature(own, scatter, ring)) == [np.roll(second, shift)[elements].min() for shift in shifts]
+        least = [min(zip(np.roll(second, shift)[elements], own, strict=True)) for shift in shifts]
+        assert list(signature(own, scatter, ring)) == [shingle for _, shingle in least]
+
+
+def test_texts_longer_than_the_universe_share_bands_only_if_they_are_alike():
+    tables, chance = permutations(Similarity(universe_bits=10)), np.random.default_rng(0)
+
+    def bands(shingles: np.ndarray) -> set[int]:
+        return set(band_hashes(signature(np.sort(shingles), *tables), 4))
+
+    unrelated = chance.integers(-(2**63), 2**63, (30, 8000))
+    assert len(set().union(*map(bands, unrelated))) == 30 * Similarity().bands
+    assert all(bands(union[:7000]) & bands(union[1000:]) for union in unrelated)
 
 
 def test_signatures_estimate_similarity_and_bands_rarely_miss():
