@@ -12,6 +12,8 @@ from reelforge.settings import ROWS_PER_KEY, broadcast_bytes
 MAX_HOT_KEYS = 100_000
 # A Bloom filter is a table of blocks of 16 words, with about four keys to a word and at most 16 MB of bits.
 _BLOCK_WORDS, _KEYS_PER_BLOCK, _MAX_BLOCKS = 16, 64, 1 << 17
+# With more keys than this, the largest filter passes over nine in ten of any rows.
+_FULL_FILTER_KEYS = 16 * _KEYS_PER_BLOCK * _MAX_BLOCKS
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -84,10 +86,13 @@ def might_match(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A left ``lookup_join`` for wide rows of which few have a match. Those that cannot match are never shuffled."""
+    """A left ``lookup_join`` for wide rows of which few have a match. Those that cannot match are not shuffled.
+
+    Setting them aside reads the rows once more, so it is skipped for a lookup too large for a Bloom filter.
+    """
     lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, "left")
+    if fits_broadcast(lookup) or stored_size(lookup).rows > _FULL_FILTER_KEYS:
+        return lookup_join(rows, lookup, key, "left")
     probed = _probed(rows, lookup, key)
     joined = lookup_join(probed.where("_maybe").drop("_maybe"), lookup, key, "left")
     return joined.unionByName(probed.where("NOT _maybe").drop("_maybe"), allowMissingColumns=True)

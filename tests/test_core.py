@@ -107,6 +107,15 @@ def test_the_bloom_filter_loses_no_key_and_passes_few_others(spark, either_plan)
     assert_rows(sparse_left_join(rows, keys, "id").groupBy("known").count(), [(True, 10_000), (None, 20_000)])
 
 
+def test_a_lookup_that_would_fill_the_bloom_filter_is_joined_without_one(spark, monkeypatch, capsys):
+    monkeypatch.setattr("reelforge.operators.core.joins._FULL_FILTER_KEYS", 2)
+    with session_settings(spark, LARGE_TABLE_PLANS):
+        joined = sparse_left_join(spark.range(4), spark.range(3).withColumn("known", F.lit(True)), "id")
+        joined.explain()
+        assert_rows(joined, [(0, True), (1, True), (2, True), (3, None)])
+    assert "Union" not in capsys.readouterr().out
+
+
 def test_size_estimates_do_not_compound_over_stored_joins(spark):
     rows = spark.range(3)
     for _ in range(8):
