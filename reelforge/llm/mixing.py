@@ -38,7 +38,8 @@ def allot_words(
     up. A null text has size 0. Rows equal in id, source and text all count and share one fate: if the
     cut falls on them they split what is left equally, rounded down.
     """
-    allotted = _allotted(docs.select("doc_id", "text", "source"), weights, total_words, max_epochs, seed)
+    sized = _sized(docs.select("doc_id", "text", "source"), seed).withColumn("doc", F.col("doc").dropFields("text"))
+    allotted = _allotted(materialize(sized), weights, total_words, max_epochs)
     return allotted.select("doc.doc_id", "size", "source_size", "target", "taken", "doc.source")
 
 
@@ -49,7 +50,7 @@ def mix_documents(
 
     The copy at a source's cut ends after its last word taken. Rows without words are left out.
     """
-    allotted = _allotted(docs, weights, total_words, max_epochs, seed)
+    allotted = _allotted(_sized(docs, seed), weights, total_words, max_epochs)
     epochs = F.when(F.col("taken") > 0, F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
     copies = allotted.select("doc", "size", "taken", F.explode(epochs).alias("epoch"))
     n_words = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size"))
@@ -63,13 +64,16 @@ def _source_key() -> Column:
     return or_empty(F.concat(F.lit("="), "source"))
 
 
-def _allotted(docs: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int, seed: int) -> DataFrame:
-    sized = packed(
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    return packed(
         docs,
         source=_source_key(),
         draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
         size=F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long"),
     )
+
+
+def _allotted(sized: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int) -> DataFrame:
     draws = sized.groupBy("source", "draw").agg(F.sum("size").alias("words"), F.count("*").alias("repeats"))
     running = with_running_totals(draws, ["source", "draw"], {"through": "words"})
     running = materialize(running.withColumn("before", F.col("through") - F.col("words")))
