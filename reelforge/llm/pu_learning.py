@@ -45,7 +45,7 @@ def fit_positive_unlabelled(
     calling them all negative, less ``prior`` times that loss on the positives. An estimate below zero means
     overfitting, and the step then pushes it back up instead of descending. Steps follow Adam.
 
-    A feature can only raise the score, so that padding cannot hide a positive. Each unit of weight costs
+    A feature can only raise the score, so that harmless ones never outweigh it. Each unit of weight costs
     as much as ``penalty`` of one positive's loss, which keeps chance features at zero.
     """
     weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))

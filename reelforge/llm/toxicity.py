@@ -2,6 +2,9 @@
 
 No text has to be certified as clean. The unlabelled corpus is dealt into shards of bounded size, each
 shard trains a classifier against the same confirmed texts, and the model is the mean of their weights.
+
+The features are *terms*: the words of a text, and the stems that it keeps returning to. A stem lets the model
+know inflections that no confirmed text holds.
 """
 
 from __future__ import annotations
@@ -23,21 +26,23 @@ from reelforge.operators.core.joins import lookup_join, might_match
 from reelforge.runtime import materialize, spread, stored_size
 
 _WORD = re.compile(r"\w+")
-# A word can be a feature if confirmed texts hold it twice as often as chance would, with this log-likelihood ratio.
+# A stem is a term of a text in which so many different words, and this share of them all, begin with it.
+_STEM_LETTERS, _MIN_FORMS, _MIN_FORM_SHARE = 5, 2, 0.01
+# A term can be a feature if confirmed texts hold it twice as often as chance would, with this log-likelihood ratio.
 _MIN_EVIDENCE = 3.0
 _CANDIDATES_PER_FEATURE = 20
 _LEAST_PRIOR = 1e-6
 
 
 class ToxicityModel(NamedTuple):
-    """The log-odds of a text without any known word, and what each distinct word adds to them."""
+    """The log-odds of a text without any known term, and what each distinct term adds to them."""
 
     intercept: float
     weights: dict[str, float]
 
     def score(self, text: str) -> float:
         """The chance that the text is toxic."""
-        return float(sigmoid(self.intercept + math.fsum(map(self.weights.get, self.weights.keys() & _words(text)))))
+        return float(sigmoid(self.intercept + math.fsum(map(self.weights.get, self.weights.keys() & _terms(text)))))
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
@@ -65,22 +70,22 @@ def train_toxicity_model(
     """Train from two tables of ``doc_id`` and ``text``, given the share ``prior`` of toxic rows in the second.
 
     At most ``max_confirmed`` distinct confirmed rows are used, chosen by hash. Every unlabelled row is used, about
-    ``shard_rows`` in a task. The features are the ``max_features`` words most over-represented in the
+    ``shard_rows`` in a task. The features are the ``max_features`` terms most over-represented in the
     confirmed texts. Without any, as when a table is empty, every text scores ``prior``.
     """
     prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
     confirmed, unlabelled = (rows.select("doc_id", or_empty("text").alias("text")) for rows in (confirmed, unlabelled))
     confirmed, n_unlabelled = _drawn(confirmed, max_confirmed), unlabelled.count()
-    words = _telling_words(confirmed, unlabelled, n_unlabelled, max_features) if n_unlabelled else []
-    if not words:
+    terms = _telling_terms(confirmed, unlabelled, n_unlabelled, max_features) if n_unlabelled else []
+    if not terms:
         return ToxicityModel(math.log(prior / (1 - prior)), {})
 
-    numbers = {word: number for number, word in enumerate(words)}
+    numbers = {term: number for number, term in enumerate(terms)}
 
-    def known_words(text: str) -> list[int]:
-        return sorted(map(numbers.get, numbers.keys() & _words(text)))
+    def known_terms(text: str) -> list[int]:
+        return sorted(map(numbers.get, numbers.keys() & _terms(text)))
 
-    features = batched(lambda: known_words, "array<int>")("text")
+    features = batched(lambda: known_terms, "array<int>")("text")
     positives = Examples.of(sorted(own for (own,) in confirmed.select(features).collect()))
 
     def fit(shard: pa.Table) -> pa.Table:
@@ -93,7 +98,7 @@ def train_toxicity_model(
     fitted = shards.groupBy("shard").applyInArrow(fit, "number long, weight double")
     means = fitted.groupBy("number").agg(F.round(F.avg("weight"), 9))
     *weights, intercept = [mean for _, mean in sorted(means.collect())]
-    return ToxicityModel(intercept, {word: weight for word, weight in zip(words, weights, strict=True) if weight})
+    return ToxicityModel(intercept, {term: weight for term, weight in zip(terms, weights, strict=True) if weight})
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,8 +106,13 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", batched(lambda: model.score, "double")(or_empty("text")))
 
 
-def _words(text: str) -> set[str]:
-    return set(_WORD.findall(text.lower()))
+def _terms(text: str) -> set[str]:
+    """The words, and the stems with a hyphen. A long text has a few forms of any stem by chance, hence the share."""
+    terms = set(_WORD.findall(text.lower()))
+    forms = Counter([word[:_STEM_LETTERS] for word in terms if len(word) > _STEM_LETTERS])
+    least = max(_MIN_FORMS, math.ceil(_MIN_FORM_SHARE * len(terms)))
+    terms.update([f"{stem}-" for stem, count in forms.items() if count >= least])
+    return terms
 
 
 def _drawn(texts: DataFrame, size: int) -> DataFrame:
@@ -112,24 +122,24 @@ def _drawn(texts: DataFrame, size: int) -> DataFrame:
     return materialize(spread(chosen, "digest").dropDuplicates(["digest"]))
 
 
-def _telling_words(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: int, max_features: int) -> list[str]:
-    """The words that most surely occur more often in confirmed texts than in the whole unlabelled corpus."""
-    each_word = F.explode(batched(lambda: lambda text: list(_words(text)), "array<string>")("text")).alias("word")
-    in_confirmed = confirmed.select(each_word).groupBy("word").agg(F.count("*").alias("seen"))
-    candidates = in_confirmed.where("seen > 1").orderBy(F.desc("seen"), "word")
+def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: int, max_features: int) -> list[str]:
+    """The terms that most surely occur more often in confirmed texts than in the whole unlabelled corpus."""
+    each_term = F.explode(batched(lambda: lambda text: list(_terms(text)), "array<string>")("text")).alias("term")
+    in_confirmed = confirmed.select(each_term).groupBy("term").agg(F.count("*").alias("seen"))
+    candidates = in_confirmed.where("seen > 1").orderBy(F.desc("seen"), "term")
     candidates = materialize(candidates.limit(_CANDIDATES_PER_FEATURE * max_features))
-    wanted = confirmed.sparkSession.sparkContext.broadcast({word for (word,) in candidates.select("word").collect()})
+    wanted = confirmed.sparkSession.sparkContext.broadcast({term for (term,) in candidates.select("term").collect()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(wanted.value & _words(text.as_py()))
+                counts.update(wanted.value & _terms(text.as_py()))
         if counts:
-            yield pa.record_batch({"word": list(counts), "texts": list(counts.values())})
+            yield pa.record_batch({"term": list(counts), "texts": list(counts.values())})
 
-    in_corpus = unlabelled.select("text").mapInArrow(count, "word string, texts long").groupBy("word").sum("texts")
+    in_corpus = unlabelled.select("text").mapInArrow(count, "term string, texts long").groupBy("term").sum("texts")
     seen, expected = F.col("seen"), F.coalesce("sum(texts)", F.lit(1)) * (stored_size(confirmed).rows / n_unlabelled)
     evidence = seen * F.log(seen / expected) - (seen - expected)
-    telling = candidates.join(in_corpus, "word", "left").where((seen > 2 * expected) & (evidence >= _MIN_EVIDENCE))
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(max_features).collect()]
+    telling = candidates.join(in_corpus, "term", "left").where((seen > 2 * expected) & (evidence >= _MIN_EVIDENCE))
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_features).collect()]

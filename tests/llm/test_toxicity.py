@@ -46,7 +46,7 @@ def test_held_out_documents_are_scored_well(spark):
     tested = scored[scored["held_out"]].merge(pd.DataFrame(table_rows(folder, "labels")))
     caught = (tested["predicted"] & tested["toxic"]).sum()
     assert area_under_roc(tested["toxic"], tested["score"]) > 0.9
-    assert caught > 0.8 * tested["toxic"].sum() and caught > 0.8 * tested["predicted"].sum()
+    assert caught > 0.9 * tested["toxic"].sum() and caught > 0.9 * tested["predicted"].sum()
 
 
 def test_shards_learn_from_a_few_labels_whatever_the_partitioning(spark, either_plan):
@@ -60,6 +60,15 @@ def test_shards_learn_from_a_few_labels_whatever_the_partitioning(spark, either_
     assert toxic > 0.8 and max(others) < 0.1
 
 
+def test_new_forms_of_a_rude_stem_count_unless_they_are_lost_in_a_long_text(spark):
+    texts = [prose(seed, 30) + f" grubwit{seed} grubwad{seed}" * (seed % 5 == 0) for seed in range(300)]
+    labels = local_table(spark, [(seed, int(seed % 5 == 0)) for seed in range(150)], LABELS)
+    model = train_from_labels(documents(spark, texts), labels)
+    assert model.score(prose(-2, 30) + " Grubwort, grubwhelp!") > 0.8
+    assert model.score(prose(-2, 30) + " grubwort grubwort") < 0.1
+    assert model.score(prose(-2, 20_000) + " grubwort grubwhelp") < 0.1
+
+
 def test_without_confirmed_texts_nothing_is_toxic(spark):
     docs = documents(spark, ["some text", None])
     assert train_from_labels(docs, local_table(spark, [], LABELS)).score("some text") < 0.01
