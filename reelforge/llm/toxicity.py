@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -106,9 +107,18 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", batched(lambda: model.score, "double")(or_empty("text")))
 
 
+def _words(text: str) -> set[str]:
+    """The distinct words in lower case. Only the pieces with punctuation need the slower pattern."""
+    words = set(text.lower().split())
+    punctuated = list(filterfalse(str.isalnum, words))
+    words.difference_update(punctuated)
+    words.update(_WORD.findall(" ".join(punctuated)))
+    return words
+
+
 def _terms(text: str) -> set[str]:
     """The words, and the stems with a hyphen. A long text has a few forms of any stem by chance, hence the share."""
-    terms = set(_WORD.findall(text.lower()))
+    terms = _words(text)
     forms = Counter([word[:_STEM_LETTERS] for word in terms if len(word) > _STEM_LETTERS])
     least = max(_MIN_FORMS, math.ceil(_MIN_FORM_SHARE * len(terms)))
     terms.update([f"{stem}-" for stem, count in forms.items() if count >= least])

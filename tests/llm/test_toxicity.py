@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelforge.llm import jobs
 from reelforge.llm.pu_learning import Examples, fit_positive_unlabelled, sigmoid
-from reelforge.llm.toxicity import train_from_labels, with_toxicity
+from reelforge.llm.toxicity import ToxicityModel, train_from_labels, with_toxicity
 from reelforge.runtime import local_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 from tests.support import area_under_roc, sample_tables
@@ -37,6 +40,14 @@ def test_the_risk_on_negatives_stays_near_zero_where_the_positives_could_be_memo
     assert risk > -0.02
 
 
+@settings(deadline=None, derandomize=True, max_examples=300)
+@given(st.text("aAİé²_'.- \n\x1c\u00a0\u0301😀", max_size=30))
+def test_each_word_counts_once_whatever_stands_around_it(text):
+    words = set(re.findall(r"\w+", text.lower()))
+    model = ToxicityModel(0.0, dict.fromkeys([*words, "a", "aa", "é"], 0.1))
+    assert model.score(text) == pytest.approx(sigmoid(0.1 * len(words)))
+
+
 def test_held_out_documents_are_scored_well(spark):
     folder = sample_tables("sf0.1")
     scored = jobs.score_toxicity(spark, folder).toPandas()
