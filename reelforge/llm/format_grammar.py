@@ -5,25 +5,28 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain, groupby
 from typing import NamedTuple
 
 _END = ""
 
 
 class FormatAutomaton(NamedTuple):
-    """For each state, from 0: by symbol, the next state and the cost in bits. Loops forget length, so it is kept."""
+    """For each state, from 0: by symbol, the next state and the cost in bits.
+
+    Loops forget length, so the least is kept. What a longer string costs is left to the loops' chance of ending.
+    """
 
     states: list[dict[str, tuple[int, float]]]
     shortest: int
-    longest: int
 
     def bits(self, string: str) -> float:
         """The negative binary log-likelihood of a string; infinite if the format cannot produce it."""
-        if not self.shortest <= len(string) <= self.longest:
+        if len(string) < self.shortest:
             return math.inf
         state, total = 0, 0.0
-        for symbol in (*string, _END):
+        for symbol in chain(string, [_END]):
             if symbol not in self.states[state]:
                 return math.inf
             state, cost = self.states[state][symbol]
@@ -31,11 +34,21 @@ class FormatAutomaton(NamedTuple):
         return total
 
 
-@dataclass(eq=False)
 class _State:
-    visits: int = 0
-    counts: Counter = field(default_factory=Counter)
-    successors: dict[str, _State] = field(default_factory=dict)
+    """The node of a prefix tree for the sorted examples that share their first ``depth`` symbols."""
+
+    def __init__(self, examples: list[str], depth: int = 0) -> None:
+        self._examples, self._depth = examples, depth
+        self.visits, self.counts = len(examples), Counter(map(self._next_symbol, examples))
+
+    @cached_property
+    def successors(self) -> dict[str, _State]:
+        """Made on first use, so that a long example does not hold a node for each of its symbols at once."""
+        branches = groupby(self._examples, self._next_symbol)
+        return {symbol: _State(list(branch), self._depth + 1) for symbol, branch in branches if symbol != _END}
+
+    def _next_symbol(self, example: str) -> str:
+        return example[self._depth : self._depth + 1]
 
 
 def infer_format(examples: Sequence[str], significance: float = 0.001) -> FormatAutomaton:
@@ -44,7 +57,7 @@ def infer_format(examples: Sequence[str], significance: float = 0.001) -> Format
     States are taken best-attested first. Each merges into the compatible settled state that explains it
     best, or is settled itself. A fixed prefix thus stays a chain, and a random body becomes a loop.
     """
-    settled = {_prefix_tree(examples): 0}
+    settled = {_State(sorted(examples)): 0}
     while fringe := _fringe(settled):
         parent, symbol = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         state = parent.successors[symbol]
@@ -62,19 +75,7 @@ def infer_format(examples: Sequence[str], significance: float = 0.001) -> Format
         }
         for state in settled
     ]
-    return FormatAutomaton(states, min(map(len, examples)), max(map(len, examples)))
-
-
-def _prefix_tree(examples: Sequence[str]) -> _State:
-    root = _State()
-    for example in sorted(examples):
-        state = root
-        for symbol in (*example, _END):
-            state.visits += 1
-            state.counts[symbol] += 1
-            if symbol != _END:
-                state = state.successors.get(symbol) or state.successors.setdefault(symbol, _State())
-    return root
+    return FormatAutomaton(states, min(map(len, examples)))
 
 
 def _fringe(settled: dict[_State, int]) -> list[tuple[_State, str]]:
@@ -113,3 +114,4 @@ def _fold(tree: _State, target: _State) -> None:
         for symbol, child in source.successors.items():
             if into.successors.setdefault(symbol, child) is not child:
                 pending.append((child, into.successors[symbol]))
+        source.successors.clear()

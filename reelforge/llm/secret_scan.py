@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelforge.llm.batches import batched
@@ -35,7 +35,7 @@ _MIN_ASSIGNED = 6
 _KEYS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f][0-9a-f]{23,}")}
 
 # The tokens that formats are learned from and tried on.
-_SHORTEST, _LONGEST_EXAMPLE = 16, 256
+_SHORTEST = 16
 _TOKEN = re.compile(rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{_SHORTEST - 2},}}[A-Za-z0-9+/_-]={{0,2}}")
 # The model of ordinary text tells these characters apart. All others are symbol 0, a token's edge.
 _ALPHABET = string.ascii_letters + string.digits + "+/_.-="
@@ -55,9 +55,9 @@ PUBLISHED_FORMATS = {
 
 
 class SecretModel(NamedTuple):
-    """The learned formats by family, the bits that ordinary text spends on each pair of symbols, and the margin."""
+    """The formats by family and length band, the bits that ordinary text spends on symbol pairs, and the margin."""
 
-    formats: dict[str, FormatAutomaton]
+    formats: dict[tuple[str, int], FormatAutomaton]
     text_bits: list[list[float]]
     min_bits: float
 
@@ -105,23 +105,33 @@ def harvest_credentials(docs: DataFrame) -> DataFrame:
 
 
 def learn_secret_formats(
-    docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 500, min_bits: float = 24.0
+    docs: DataFrame,
+    credentials: DataFrame | None = None,
+    max_examples: int = 500,
+    min_bits: float = 24.0,
+    max_characters: int = 2_000_000,
 ) -> SecretModel:
-    """Learn one format per ``family`` of labelled ``value``s, and what ordinary text looks like from all of ``docs``.
+    """Learn the formats of each ``family`` of labelled ``value``s, and what ordinary text is like from all of ``docs``.
 
-    The ``credentials`` are by default those harvested from ``docs`` and the published ones. A format is
-    fitted on at most ``max_examples`` distinct values of 16 to 256 characters, chosen by hash; rows with a
-    null are skipped. A token is a secret if a format makes it ``2 ** min_bits`` times as likely as text does.
+    The ``credentials`` are by default those harvested from ``docs`` and the published ones; rows with a null
+    are skipped. A family gets a format for each band of lengths (16 to 255, 256 to 4,095, and so on without
+    end), so that neither many short values nor a few huge ones drown out the others. A format is fitted on
+    whole distinct values, drawn by hash until there are ``max_examples`` or they reach ``max_characters``.
+
+    A token is a secret if a format makes it ``2 ** min_bits`` times as likely as text does.
     The default is what a fixed prefix of four characters is worth among other random tokens.
     """
     if credentials is None:
         credentials = harvest_credentials(docs).union(published_credentials(docs.sparkSession))
-    usable = F.when(F.length("value").between(_SHORTEST, _LONGEST_EXAMPLE), F.col("value"))
-    examples = credentials.select("family", usable.alias("value")).dropna().distinct()
-    families = defaultdict(list)
-    for family, value in sorted(top_per_group(examples, ["family"], [F.xxhash64("value")], max_examples).collect()):
-        families[family].append(value)
-    formats = {family: infer_format(values) for family, values in families.items()}
+    usable = credentials.select("family", "value").dropna().where(F.length("value") >= _SHORTEST).distinct()
+    banded = usable.withColumn("band", F.length(F.hex(F.length("value"))))
+    drawn = top_per_group(banded, ["family", "band"], [F.xxhash64("value")], max_examples, "place")
+    so_far = F.sum(F.length("value")).over(Window.partitionBy("family", "band").orderBy("place"))
+    drawn = drawn.withColumn("before", so_far - F.length("value")).where(F.col("before") < max_characters)
+    examples = defaultdict(list)
+    for family, band, value in sorted(drawn.select("family", "band", "value").collect()):
+        examples[family, band].append(value)
+    formats = {key: infer_format(values) for key, values in examples.items()}
     return SecretModel(formats, _text_bits(docs), min_bits)
 
 

@@ -114,3 +114,27 @@ def test_formats_are_learned_from_assignments_in_the_corpus_and_redacted(spark):
     docs = documents(spark, [f"use {bare} now", f"secret: {'ab12' * 8} ok", None, "plain", *texts, *shouting])
     redacted = redact_secrets(docs, learn_secret_formats(docs)).where("doc_id < 4").select("text", "n_chars")
     assert_rows(redacted, [("use [REDACTED] now", 18), ("[REDACTED] ok", 13), (None, None), ("plain", 5)])
+
+
+def session_tokens(seed: int, count: int, length: int) -> list[str]:
+    """Tokens in the shape of a JWT, made up for the tests."""
+    chance, alphabet = random.Random(seed), string.ascii_letters + string.digits + "_-"
+    bodies = ["".join(chance.choices(alphabet, k=length - 25)) for _ in range(count)]
+    return [f"eyJhbGciOiJIUzI1NiJ9.eyJ{body[43:]}.{body[:43]}" for body in bodies]
+
+
+def test_long_tokens_are_learned_among_many_short_ones_and_redacted_whole(spark):
+    assigned = [*session_tokens(1, 60, 600), *house_tokens(1, 2000), "G" * 100_000]
+    bare = [*session_tokens(2, 20, 600), *session_tokens(3, 5, 5000), *house_tokens(2, 5)]
+    texts = [f'{prose(seed, 200)} token = "{token}"' for seed, token in enumerate(assigned)]
+    shouting = [prose(seed, 300).upper() + " 2024 1999 3456" for seed in range(300)]
+    docs = documents(spark, [*[f"Bearer {token} sent" for token in bare], *texts, *shouting])
+    redacted = redact_secrets(docs, learn_secret_formats(docs)).where(f"doc_id < {len(bare)}")
+    assert_rows(redacted.select("text"), [("Bearer [REDACTED] sent",)] * len(bare))
+
+
+def test_a_credential_longer_than_the_character_budget_is_still_learned(spark):
+    labelled = local_table(spark, [("session", token) for token in session_tokens(1, 3, 5000)], CREDENTIALS)
+    docs = documents(spark, [*session_tokens(2, 1, 5000), prose(1, 20_000)])
+    found = spans_by_id(find_secrets(docs, learn_secret_formats(docs, labelled, max_characters=1000)))
+    assert found == {0: [("format", 0, 5000)], 1: []}
