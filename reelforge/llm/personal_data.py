@@ -9,7 +9,8 @@ information over ``-log p(entity)``. It is 0 for an unrelated term, and 1 for on
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
+from itertools import accumulate
+from zlib import crc32
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -32,37 +33,49 @@ ENTITY_KINDS = tuple(_PATTERNS)
 TERM_KIND = "term"
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
-_MENTIONS = "array<struct<entity: string, terms: array<string>>>"
+_CONTENTS = "array<struct<entities: array<string>, terms: array<struct<term: string, context: long>>>>"
+# The counts of so many common terms are broadcast. That saves shuffling, and changes no result.
+_COMMON_TERMS = 100_000
 
 
 def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3, reach: int = 20) -> DataFrame:
     """``term`` and ``disclosure``, for each lower-cased term that discloses ``threshold`` or more of some entity.
 
-    All probabilities are shares of the rows of ``docs``. A term co-occurs with an entity within ``reach``
-    terms of it, which keeps the work linear in a text that lists thousands. A term that is seen only
-    there identifies the entity. One that is also used elsewhere must be seen with it in ``min_contexts``
-    different surroundings, so that neither chance nor copies of one text get it struck from other texts.
-    An entity that every row holds has no information content, and nothing reveals it.
+    All probabilities are shares of the rows of ``docs``, and a term co-occurs with an entity in every row that
+    holds both, however far apart. A term that is seen only there identifies the entity. One that is also used
+    elsewhere must be seen with it in ``min_contexts`` different surroundings, so that neither chance nor copies
+    of one text get it struck from other texts. The surroundings are the terms within ``reach`` of its first use
+    and of the row's entities. An entity that every row holds has no information content, and nothing reveals it.
     """
-    mentions = docs.select(F.inline(batched(lambda: lambda text: _mentions(text, reach), _MENTIONS)(or_empty("text"))))
-    mentions = materialize(mentions.select(F.xxhash64("entity").alias("entity"), "terms"))
-    pairs = materialize(
-        mentions.withColumn("context", F.xxhash64("terms"))
-        .select("entity", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
+    contents = F.inline(batched(lambda: lambda text: _contents(text, reach), _CONTENTS)(or_empty("text")))
+    texts = materialize(
+        docs.select(F.xxhash64("text").alias("digest"), contents)
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
     )
-    occurrences = might_match(docs.select(_each_term()), pairs, "term")
-    term_counts = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
-    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    is_evidence = (F.col("n_term") <= F.col("n_both")) | (F.col("n_contexts") >= min_contexts)
-    attested = lookup_join(pairs, term_counts, "term").where(is_evidence)
-    counted = lookup_join(attested, entity_counts, "entity", costly=True)
-
+    uses = texts.select("digest", "copies", F.inline("terms"))
+    occurrences = might_match(docs.select(_each_term()), materialize(uses.select("term").distinct()), "term")
+    term_counts = materialize(occurrences.groupBy("term").agg(F.count("*").alias("n_term")))
     information = F.log(docs.count() / F.col("n_entity"))
-    doubt_left = F.log(F.greatest("n_term", "n_both") / F.col("n_both"))
-    disclosure = F.max(1 - F.try_divide(doubt_left, information)).alias("disclosure")
-    return materialize(counted.groupBy("term").agg(disclosure).where(F.col("disclosure") >= threshold))
+
+    def disclosure(n_both: str) -> Column:
+        doubt_left = F.log(F.greatest("n_term", n_both) / F.col(n_both))
+        return 1 - F.try_divide(doubt_left, information)
+
+    # A pair that would fall short even if every row of the entity held the term is not shuffled.
+    may_disclose = disclosure("n_entity") >= threshold
+    common = F.broadcast(term_counts.orderBy(F.desc("n_term"), "term").limit(_COMMON_TERMS))
+    together = lookup_join(uses, _mentions(texts), "digest").join(common, "term", "left").fillna({"n_term": 1})
+    pairs = (
+        lookup_join(together.where(may_disclose).drop("n_term"), term_counts, "term", costly=True)
+        .where(may_disclose)
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
+    )
+    is_evidence = (F.col("n_term") <= F.col("n_both")) | (F.col("n_contexts") >= min_contexts)
+    attested = pairs.where(is_evidence & (F.col("n_contexts") > 0))
+    strongest = attested.groupBy("term").agg(F.max(disclosure("n_both")).alias("disclosure"))
+    return materialize(strongest.where(F.col("disclosure") >= threshold))
 
 
 def find_personal_data(docs: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -106,6 +119,18 @@ def _each_term() -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0))).alias("term")
 
 
+def _mentions(texts: DataFrame) -> DataFrame:
+    """The ``digest`` of each text with each ``entity`` in it, and that entity's number of rows, ``n_entity``.
+
+    Entities that occur in the very same texts are revealed by the same terms, so one stands for them all.
+    A text that lists thousands of its own then costs no more than a text with one.
+    """
+    held = texts.select("digest", "copies", F.explode("entities").alias("entity"))
+    counted = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.bit_xor("digest").alias("holders"))
+    chosen = counted.groupBy("holders", "n_entity").agg(F.min("entity").alias("entity"))
+    return lookup_join(held, chosen, "entity").select("digest", F.xxhash64("entity").alias("entity"), "n_entity")
+
+
 def _with_own_terms(docs: DataFrame, substitutes: DataFrame) -> DataFrame:
     """Each row as ``doc``, with a map of the revealing ``terms`` in it. Their table grows, so it is joined."""
     substitutes = materialize(substitutes.dropna().groupBy("term").agg(F.min("substitute").alias("substitute")))
@@ -140,16 +165,31 @@ def _other_terms(text: str, entities: list[Span]) -> list[regex.Match]:
     return [term for term in _TERM.finditer(text) if taken.find(1, *term.span()) < 0]
 
 
-def _mentions(text: str, reach: int) -> list[tuple[str, list[str]]]:
-    """Each distinct entity of a text, however it is spaced or capitalised, with the distinct terms around it."""
+def _contents(text: str, reach: int) -> list[tuple[list[str], list[tuple[str, int | None]]]]:
+    """A text's distinct entities, however spaced or capitalised, and distinct terms; nothing if it has no entity.
+
+    Each term comes with a hash of its surroundings, unless it occurs only as part of an entity.
+    """
     entities = _entities(text)
-    terms = _other_terms(text, entities) if entities else []
-    around = defaultdict(set)
+    if not entities:
+        return []
+    matches = _other_terms(text, entities)
+    terms = [match[0].lower() for match in matches]
+    totals = [0, *accumulate(crc32(term.encode()) for term in terms)]
+
+    def around(place: int) -> int:
+        return totals[min(place + reach, len(terms))] - totals[max(place - reach, 0)]
+
+    names, beside_entities = set(), set()
     for kind, start, end in entities:
         value = text[start:end].lower() if kind in ("email", "ip") else "".join(filter(str.isdigit, text[start:end]))
-        place = bisect_left(terms, start, key=lambda term: term.start())
-        around[f"{kind}:{value}"].update(term[0].lower() for term in terms[max(place - reach, 0) : place + reach])
-    return [(entity, sorted(near)) for entity, near in around.items()]
+        names.add(f"{kind}:{value}")
+        beside_entities.add(around(bisect_left(matches, start, key=lambda match: match.start())))
+    shared, contexts = sum(beside_entities), dict.fromkeys(map(str.lower, _TERM.findall(text)))
+    for place, term in enumerate(terms):
+        if contexts[term] is None:
+            contexts[term] = shared + around(place)
+    return [(sorted(names), list(contexts.items()))]
 
 
 def _edits(text: str, terms: list[tuple[str, str]] | None) -> list[tuple[Span, str]]:

@@ -109,3 +109,13 @@ def test_an_empty_corpus_or_an_entity_in_every_row_reveals_nothing(spark):
     assert revealing_terms(documents(spark, [f"word{number} near a@b.test" for number in range(5)])).isEmpty()
     nothing = documents(spark, [])
     assert find_personal_data(nothing, revealing_terms(nothing)).isEmpty()
+
+
+def test_a_term_counts_however_far_from_the_entity_it_stands(spark, either_plan):
+    footer = prose(-2, 60)
+    letters = [f"Quillon of Vexby note{number} {footer} quillon@mail.test" for number in range(9)]
+    listing = f"Gatehouse {footer} " + " ".join(f"member{number}@mail.test" for number in range(2000))
+    others = ["Vexby " + " ".join(f"note{number}" for number in range(9)), listing]
+    docs = documents(spark, [*letters, *others, *[f"{footer} of {seed}" for seed in range(89)]])
+    vexby = math.log(9 / 10 / 0.09) / -math.log(0.09)
+    assert_rows(revealing_terms(docs), [("quillon", 1.0), ("vexby", vexby), ("gatehouse", 1.0)])
