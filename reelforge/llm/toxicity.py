@@ -31,7 +31,8 @@ _WORD = re.compile(r"\w+")
 _STEM_LETTERS, _MIN_FORMS, _MIN_FORM_SHARE = 5, 2, 0.01
 # A term can be a feature if confirmed texts hold it twice as often as chance would, with this log-likelihood ratio.
 _MIN_EVIDENCE = 3.0
-_CANDIDATES_PER_FEATURE = 20
+# A task hands on its counts and starts afresh once it holds this many terms.
+_TERMS_AT_ONCE = 200_000
 _LEAST_PRIOR = 1e-6
 
 
@@ -136,19 +137,21 @@ def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: in
     """The terms that most surely occur more often in confirmed texts than in the whole unlabelled corpus."""
     each_term = F.explode(batched(lambda: lambda text: list(_terms(text)), "array<string>")("text")).alias("term")
     in_confirmed = confirmed.select(each_term).groupBy("term").agg(F.count("*").alias("seen"))
-    candidates = in_confirmed.where("seen > 1").orderBy(F.desc("seen"), "term")
-    candidates = materialize(candidates.limit(_CANDIDATES_PER_FEATURE * max_features))
-    wanted = confirmed.sparkSession.sparkContext.broadcast({term for (term,) in candidates.select("term").collect()})
+    candidates = materialize(in_confirmed.where("seen > 1"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(wanted.value & _terms(text.as_py()))
+                counts.update(_terms(text.as_py()))
+                if len(counts) >= _TERMS_AT_ONCE:
+                    yield pa.record_batch({"term": list(counts), "texts": list(counts.values())})
+                    counts.clear()
         if counts:
             yield pa.record_batch({"term": list(counts), "texts": list(counts.values())})
 
-    in_corpus = unlabelled.select("text").mapInArrow(count, "term string, texts long").groupBy("term").sum("texts")
+    subtotals = unlabelled.select("text").mapInArrow(count, "term string, texts long")
+    in_corpus = might_match(subtotals, candidates, "term").groupBy("term").sum("texts")
     seen, expected = F.col("seen"), F.coalesce("sum(texts)", F.lit(1)) * (stored_size(confirmed).rows / n_unlabelled)
     evidence = seen * F.log(seen / expected) - (seen - expected)
     telling = candidates.join(in_corpus, "term", "left").where((seen > 2 * expected) & (evidence >= _MIN_EVIDENCE))

@@ -85,3 +85,10 @@ def test_without_confirmed_texts_nothing_is_toxic(spark):
     assert train_from_labels(docs, local_table(spark, [], LABELS)).score("some text") < 0.01
     model = train_from_labels(docs.limit(0), local_table(spark, [(0, 1), (1, 0)], LABELS))
     assert model.score("") == pytest.approx(0.5) and with_toxicity(docs.limit(0), model).isEmpty()
+
+
+def test_a_rare_rude_word_is_learned_however_many_harmless_words_are_commoner(spark, either_plan):
+    docs = documents(spark, [prose(-2, 200) + " grubwit" * (number < 15) for number in range(200)])
+    labels = local_table(spark, [(number, int(number < 20)) for number in range(200)], LABELS)
+    model = train_from_labels(docs, labels, max_features=2)
+    assert set(model.weights) == {"grubwit"} and model.score("grubwit") > 0.5 > model.score(prose(-2, 200))
