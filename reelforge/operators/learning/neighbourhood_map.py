@@ -1,19 +1,24 @@
-"""A non-linear map of a feature space, by t-SNE (van der Maaten and Hinton, 2008) on landmarks.
+"""A non-linear map of a feature space, by t-SNE (van der Maaten and Hinton, 2008).
 
-t-SNE compares all its points with each other, so it is fitted on a fixed number of movies. Every movie is
-then placed among those on its own, in one pass without a shuffle.
+Exact t-SNE compares all its points with each other, so it only lays out some landmarks, among which all movies
+start. The descent then goes on over the whole table: each movie is drawn to its nearest neighbours, and pushed
+away by all others, as totalled in the cells of a grid.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.operators.core.joins import lookup_join
+from reelforge.operators.core.ranking import top_per_group
+from reelforge.operators.core.tiles import search_in_tiles
 from reelforge.operators.learning.spaces import FeatureSpace
 from reelforge.operators.ratings.splits import draw
-from reelforge.runtime import ship_with_tasks
+from reelforge.runtime import materialize, materialize_and_measure, ship_with_tasks, spread, stored_size
 
 ship_with_tasks(__name__)
 
@@ -21,12 +26,24 @@ _EXAGGERATION = 12
 # A movie is pulled by this many landmarks, of which about two count.
 _PULLING_LANDMARKS, _PLACING_PERPLEXITY, _PLACING_STEPS = 10, 2.0, 10
 _MOVIES_AT_ONCE = 2_000
+# Beyond so many times the perplexity, a neighbour's Gaussian weight is next to nothing (van der Maaten, 2014).
+_NEIGHBOURS_PER_PERPLEXITY = 3
+_GRID_SIDE, _DISTANCES_AT_ONCE = 64, 250_000
+_MOMENTUM = 0.8
 
 
 def with_map_positions(
-    space: FeatureSpace, perplexity: float = 30, iterations: int = 300, seed: int = 42, landmarks: int = 1_500
+    space: FeatureSpace,
+    perplexity: float = 30,
+    iterations: int = 300,
+    seed: int = 42,
+    landmarks: int = 1_500,
+    refinements: int = 30,
 ) -> DataFrame:
-    """The space's movies with ``map_x`` and ``map_y``. Movies with equal features share a position."""
+    """The space's movies with ``map_x`` and ``map_y``. Movies with equal features share a position.
+
+    The landmarks take ``iterations`` steps. Unless they are all the movies, all then take ``refinements`` more.
+    """
     drawn = space.movies.orderBy(draw(seed, "movie_id"), "movie_id").select("scaled").limit(landmarks).collect()
     width = len(space.names)
     points = np.unique(np.reshape([row.scaled for row in drawn], (-1, width)), axis=0)
@@ -41,7 +58,90 @@ def with_map_positions(
         return pa.StructArray.from_arrays(list(placed.T), ["x", "y"])
 
     position = F.arrow_udf(place, "struct<x: double, y: double>")("scaled")
-    return space.movies.withColumns({"map_x": position["x"], "map_y": position["y"]})
+    if space.size <= landmarks:
+        return space.movies.withColumns({"map_x": position["x"], "map_y": position["y"]})
+    distinct = spread(space.movies, "scaled").groupBy("scaled").agg(F.min("movie_id").alias("point"))
+    start = materialize(distinct.select("point", "scaled", position["x"].alias("x"), position["y"].alias("y")))
+    edges = _edges(start, min(perplexity, stored_size(start).rows - 1))
+    refined = _refined(start, edges, refinements).join(start.select("point", "scaled"), "point")
+    placed = refined.select("scaled", F.col("x").alias("map_x"), F.col("y").alias("map_y"))
+    return lookup_join(space.movies, placed, "scaled").select(*space.movies.columns, "map_x", "map_y")
+
+
+def _edges(points: DataFrame, perplexity: float) -> DataFrame:
+    """``point``, ``other`` and ``weight``, both ways, between each stored point and its exact nearest neighbours."""
+    k = min(int(_NEIGHBOURS_PER_PERPLEXITY * perplexity) + 1, stored_size(points).rows - 1)
+
+    def search(probes: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        vectors, others, found = np.stack(probes["scaled"]), np.stack(entries["scaled"]), []
+        own_ids, other_ids, last = probes["point"].to_numpy(), entries["point"].to_numpy(), min(k, len(others) - 1)
+        for part in _in_parts(np.arange(len(vectors)), len(others)):
+            distances = _squared_distances(vectors[part], others).round(9)
+            rows, columns = np.nonzero(distances <= np.partition(distances, last, axis=1)[:, [last]])
+            found.append((own_ids[part[rows]], other_ids[columns], distances[rows, columns]))
+        point, other, distance = map(np.concatenate, zip(*found, strict=True))
+        return pd.DataFrame({"point": point, "other": other, "distance": distance})
+
+    def weigh(distances: pa.Array) -> pa.Array:
+        weights = _affinities(distances.flatten().to_numpy().reshape(-1, k), perplexity)
+        return pa.array(list(weights), pa.list_(pa.float64()))
+
+    grouped = points.select(F.lit(0).alias("group"), "point", "scaled")
+    pairs = search_in_tiles(grouped, grouped, search, "point long, other long, distance double")
+    nearest = top_per_group(pairs.where("point != other"), ["point"], ["distance", "other"], k)
+    lists = nearest.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("near"))
+    weighed = lists.select("point", "near.other", F.arrow_udf(weigh, "array<double>")("near.distance").alias("weight"))
+    one_way = weighed.select("point", F.inline(F.arrays_zip("other", "weight")))
+    back = F.struct(F.col("other").alias("point"), F.col("point").alias("other"))
+    both_ways = spread(one_way.select(F.inline(F.array(F.struct("point", "other"), back)), "weight"), "point")
+    return materialize(both_ways.groupBy("point", "other").agg((F.sum("weight") / 2).alias("weight")))
+
+
+def _refined(start: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """Each ``point`` with its ``x`` and ``y`` after more steps of the descent. Only the grid's cells are collected."""
+    extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
+    gap_x, gap_y = F.col("other_x") - F.col("x"), F.col("other_y") - F.col("y")
+    pull = F.col("weight") / (1 + gap_x * gap_x + gap_y * gap_y)
+    moved = start.select("point", "x", "y", F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy"))
+    for _ in range(steps):
+        state, (side,) = materialize_and_measure(moved, extent)
+        cell = [F.floor(F.col(axis) * _GRID_SIDE / (side or 1.0)) for axis in "xy"]
+        cells = np.array(sorted(state.groupBy(*cell).agg(F.avg("x"), F.avg("y"), F.count("*")).collect()))
+        ends = lookup_join(edges, state, "point").selectExpr("other AS point", "weight", "x AS other_x", "y AS other_y")
+        pulled = lookup_join(ends, state, "point").groupBy("point").agg(
+            *[F.first(name).alias(name) for name in ("x", "y", "dx", "dy")],
+            F.struct(F.sum(pull * gap_x).alias("x"), F.sum(pull * gap_y).alias("y")).alias("pull"),
+        )
+        force = {axis: F.col("pull")[axis] + F.col("push")[axis] for axis in "xy"}
+        moved = (
+            pulled.withColumn("push", _repulsion(cells[:, 2:4], cells[:, 4]))
+            .withColumns({f"d{axis}": _MOMENTUM * F.col(f"d{axis}") + force[axis] for axis in "xy"})
+            .selectExpr("point", "x + dx AS x", "y + dy AS y", "dx", "dy")
+        )
+    return moved
+
+
+def _repulsion(centres: np.ndarray, counts: np.ndarray) -> Column:
+    """The push on the point at ``x`` and ``y`` from all points, each taken to be at the mean of its cell."""
+
+    def closeness(points: np.ndarray) -> np.ndarray:
+        return 1 / (1 + _squared_distances(points, centres))
+
+    nearness = np.concatenate([closeness(part) @ counts for part in _in_parts(centres, len(centres))])
+    scale = counts.sum() / (counts @ (nearness - 1))
+
+    def push(x: pa.Array, y: pa.Array) -> pa.Array:
+        pushes = []
+        for part in _in_parts(np.column_stack([x.to_numpy(), y.to_numpy()]), len(centres)):
+            forces = closeness(part) ** 2 * counts
+            pushes.append(scale * (forces.sum(1)[:, None] * part - forces @ centres))
+        return pa.StructArray.from_arrays(list(np.concatenate(pushes).T), ["x", "y"])
+
+    return F.arrow_udf(push, "struct<x: double, y: double>")("x", "y")
+
+
+def _in_parts(rows: np.ndarray, n_others: int) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) * n_others // _DISTANCES_AT_ONCE + 1)
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -73,7 +173,8 @@ def _laid_out(points: np.ndarray, perplexity: float, iterations: int, seed: int)
         closeness = 1 / (1 + _squared_distances(positions, positions))
         np.fill_diagonal(closeness, 0)
         forces = (stress * wanted - closeness / closeness.sum()) * closeness
-        velocity = 0.8 * velocity + len(points) / stress * (forces @ positions - forces.sum(1)[:, None] * positions)
+        descent = forces @ positions - forces.sum(1)[:, None] * positions
+        velocity = _MOMENTUM * velocity + len(points) / stress * descent
         positions += velocity
     return positions.astype(float)
 

@@ -102,8 +102,8 @@ def map_movie_neighbourhoods(
 ) -> DataFrame:
     """Place every enriched movie on a t-SNE map, which keeps similar movies together where a linear map cannot.
 
-    The features are those of ``projection_features``. The map is fitted on ``landmarks`` movies drawn at
-    random, and all others are placed among them. Without ratings, every movie has rating 3.0 and count 0.
+    The features are those of ``projection_features``. The map starts from ``landmarks`` movies drawn at
+    random, and is then fitted on all movies. Without ratings, every movie has rating 3.0 and count 0.
     """
     placed = with_map_positions(_projection_space(spark, data_dir), perplexity, iterations, seed, landmarks)
     return placed.select("movie_id", "avg_rating", "rating_count", "map_x", "map_y")

@@ -71,7 +71,7 @@ def test_the_map_needs_enrichment_but_not_ratings(spark, tmp_path):
     assert_rows(segments.project_catalog(spark, folder), [(1, 3.0, 0, -1.0, 0.0), (2, 3.0, 0, 1.0, 0.0)])
 
 
-@pytest.mark.parametrize("landmarks", [1500, 500])
+@pytest.mark.parametrize("landmarks", [1500, 500, 30])
 def test_neighbours_on_the_non_linear_map_are_close_in_their_features(spark, sample_dir, landmarks):
     def distances(rows: np.ndarray) -> np.ndarray:
         squares = (rows**2).sum(1)
