@@ -82,6 +82,7 @@ _OPTION_HELP = {
     "test_share": "the share of the rows that go to the test side",
     "train_share": "each user's chance of going to the train side",
     "min_score": "the score, out of 100, that a match must exceed",
+    "recall": "the share of close matches that must be found",
     "min_voters": "the voters that a movie needs for its co-ratings to be trusted",
     "min_support": "the share of all movies that a genre set must be found in",
     "min_confidence": "the share of a rule's movies for which it must hold",
@@ -97,6 +98,7 @@ _OPTION_HELP = {
     "reuse": "evaluate a model that is already saved instead of training",
     "preset": "the size of the ensemble",
 }
+UNEXPLAINED = "see the description above"
 
 
 def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
@@ -120,9 +122,9 @@ def _parameters(job: Callable) -> list[tuple[str, typing.Any, typing.Any]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: typing.Any, default: typing.Any) -> None:
-    flag = "--" + name.replace("_", "-")
+    flag, meaning = "--" + name.replace("_", "-"), _OPTION_HELP.get(name, UNEXPLAINED)
     if kind == Folders:
-        parser.add_argument(flag, nargs="+", required=True, help=_OPTION_HELP[name])
+        parser.add_argument(flag, nargs="+", required=True, help=meaning)
     elif kind is TreeSettings:
         _add_option(parser, "preset", str, "full")
         for field, field_kind in typing.get_type_hints(TreeSettings).items():
@@ -132,13 +134,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: typing.Any, de
         for field in dataclasses.fields(Arrivals)[1:]:
             _add_option(parser, field.name, type(field.default), field.default)
     elif kind is bool:
-        parser.add_argument(flag, action="store_true", help=_OPTION_HELP[name])
+        parser.add_argument(flag, action="store_true", help=meaning)
     elif default is inspect.Parameter.empty:
-        parser.add_argument(flag, required=True, help=_OPTION_HELP[name].split(";")[0])
+        parser.add_argument(flag, required=True, help=meaning.split(";")[0])
     else:
         choices = list(HitClassifier.PRESETS) if name == "preset" else None
         plain = next(iter(typing.get_args(kind)), kind)
-        explanation = _OPTION_HELP[name] + ("" if default is None else f" (default: {default})")
+        explanation = meaning + ("" if default is None else f" (default: {default})")
         parser.add_argument(flag, type=plain, default=default, choices=choices, help=explanation)
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+from reelforge import cli
 from reelforge.cli import jobs, main
 from reelforge.operators.learning.models import RatingRegressor
 from tests.support import write_rows
@@ -13,7 +18,18 @@ def test_every_job_explains_itself(capsys):
     for name in jobs():
         with pytest.raises(SystemExit, match="0"):
             main([name, "--help"])
-        assert "--save" in capsys.readouterr().out
+        explanation = " ".join(capsys.readouterr().out.split())
+        assert "--save" in explanation and cli.UNEXPLAINED not in explanation, name
+
+
+def test_an_option_without_a_help_text_stops_no_job(monkeypatch):
+    monkeypatch.delitem(cli._OPTION_HELP, "seed")
+    assert cli.build_parser().parse_args(["split_by_user", "--data-dir", "data", "--seed", "7"]).seed == 7
+
+
+def test_the_package_runs_as_a_program():
+    listing = subprocess.check_output([sys.executable, "-m", "reelforge", "--help"], cwd=Path(cli.__file__).parents[1])
+    assert b"validate_rating_model" in listing
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path):
@@ -43,3 +59,7 @@ def test_a_missing_table_is_a_message_and_exit_code_2(spark, tmp_path, caplog):
 
 def test_a_model_that_does_not_fit_the_data_fails_the_gate(spark, odd_dir, trained):
     assert main(["validate_rating_model", "--data-dir", odd_dir, "--model-dir", trained.folder]) == 1
+
+
+def test_a_model_that_fits_the_data_passes_the_gate(spark, sample_dir, trained):
+    assert main(["validate_rating_model", "--data-dir", sample_dir, "--model-dir", trained.folder]) == 0
