@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_RESULTS_AT_ONCE = 1024
+
 
 def batched(prepare: Callable[[], Callable], schema: str) -> Callable[..., Column]:
     """A column function. Each task calls ``prepare`` once, and applies what it returns to every row.
@@ -26,3 +29,17 @@ def batched(prepare: Callable[[], Callable], schema: str) -> Callable[..., Colum
             yield pa.array([function(*[value.as_py() for value in row]) for row in rows], arrow_kind)
 
     return F.arrow_udf(apply, kind)
+
+
+def streamed(rows: DataFrame, fold: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """What ``fold`` yields as the rows of each partition pass it in their order, one tuple at a time."""
+    kind = DataType.fromDDL(schema)
+    arrow_kind = to_arrow_type(kind)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passing = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        results = fold(tuple(value.as_py() for value in row) for row in passing)
+        while some := list(islice(results, _RESULTS_AT_ONCE)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_kind))
+
+    return rows.mapInArrow(apply, kind)

@@ -16,7 +16,7 @@ _BYTES_PER_CORE = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
-    """One of the Parquet tables ``documents``, ``pages``, ``benchmark`` and ``labels``.
+    """One of the Parquet tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``.
 
     Texts cost far more to process than to read. A table of them that is too small to give every core a
     part of a file is therefore dealt out by id. A larger one is never shuffled for this.

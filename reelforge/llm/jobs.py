@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from reelforge.llm import (
     capture_index,
+    conversation_repair,
     decontamination,
     licences,
     mixing,
     near_duplicates,
+    periodic_runs,
     personal_data,
     quality,
     secret_scan,
+    simhash,
     toxicity,
     url_filter,
     warc,
@@ -24,6 +27,7 @@ from reelforge.llm import (
 from reelforge.llm.corpus import read_table
 from reelforge.plans.definitions import sql_definitions
 from reelforge.runtime import local_table, work_folder
+from reelforge.sources import files
 from reelforge.sources.dataset import Folders
 
 # The sources, in order of their names, take these weights in turn.
@@ -123,6 +127,39 @@ def find_near_duplicates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def group_by_simhash(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and its group of fingerprints at most two bits apart."""
+    groups = simhash.group_by_simhash(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def find_periodic_runs(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """In how many stretches each document loops, and the most repetitive of them."""
+    return run_report(periodic_runs.find_runs(read_table(spark, data_dir, "documents")))
+
+
+def repair_conversations(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+    """Save the conversations with their roles in order as ``conversations.parquet``, and report each one's edits."""
+    repairs = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+    path = files.child(output_dir or work_folder(spark, "conversations"), "conversations.parquet")
+    files.write_parquet(conversation_repair.repaired_turns(repairs), path)
+    return conversation_repair.repair_report(repairs)
+
+
+def run_report(found: DataFrame) -> DataFrame:
+    """From ``find_runs``: the number of runs, the most repetitive one, and digests for comparing results."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("top", periodic_runs.most_repetitive("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
 def definitions() -> dict[str, str]:
     """By job name, plain DuckDB SQL for the result, where SQL can state it."""
     return sql_definitions(Path(__file__).parent / "sql")
