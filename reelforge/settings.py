@@ -31,6 +31,16 @@ TILE_ROWS = Limit("spark.reelforge.tileRows", 20_000)
 TILE_CELLS = Limit("spark.reelforge.tileCells", 3_000_000)
 # The movies of one actor, or pair of actors, that a plain join compares with a seed.
 JOIN_FAN_OUT = Limit("spark.reelforge.joinFanOut", 512)
+# The copies of each rating up to which neighbours come from a grid of tiles, and not from the users' lists.
+GRID_COPIES = Limit("spark.reelforge.gridCopies", 6)
+# The movies of one user beyond which their ratings are bounded instead of being copied to every tile.
+LONG_LIST = Limit("spark.reelforge.longList", 2_048)
+# The index entries for each core that the first pass of a fuzzy search may meet.
+PASS_ROWS = Limit("spark.reelforge.passRows", 50_000_000)
+# The keys in one file of an append-only table's ledger.
+LEDGER_ROWS = Limit("spark.reelforge.ledgerRows", 1_000_000)
+# The rows in one bucket of a saved index.
+BUCKET_ROWS = Limit("spark.reelforge.bucketRows", 250_000)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ import math
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -29,6 +30,7 @@ LARGE_TABLE_PLANS = {
     settings.TILE_ROWS.key: 30,
     settings.TILE_CELLS.key: 400,
     settings.JOIN_FAN_OUT.key: 3,
+    settings.GRID_COPIES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": 3,
@@ -66,6 +68,21 @@ def session_settings(spark: SparkSession, values: dict):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession):
+    """A list that receives the physical plan of every table that is stored during the block."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    in_full = {"spark.sql.maxMetadataStringLength": 1000}
+    with patch.object(frame_class, "checkpoint", recording_checkpoint), session_settings(spark, in_full):
+        yield plans
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write one Parquet file of a declared table. Fields that a row leaves off its end are null."""
     schema = StructType.fromDDL(TABLES[table])
