@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 
 # The first two also match at a line break, so titles with one are confirmed.
 _ANCHORS = {"AT_BEGINNING": "(?m:^)", "AT_END": "(?m:$)", "AT_BEGINNING_STRING": r"\A", "AT_END_STRING": r"\z"}
+_BOUNDARIES = {"AT_BOUNDARY": r"\b", "AT_NON_BOUNDARY": r"\B"}
 _ANYTHING, _NOTHING = "(?s:.*)", r"[^\x00-\x{10ffff}]"
 # No letter beyond this code point has a second case.
 _LAST_CASED = 0x1EFFF
@@ -36,17 +37,29 @@ def compile_pattern(pattern: str) -> re.Pattern | None:
             return None
 
 
+def _wrapped(titles: pa.Array, flags: int) -> pa.Array:
+    """Each character between two marks: ``w`` for that of a word, a line break for itself, and otherwise a hyphen."""
+    texts, units = titles.to_pylist(), {}
+    for character in set("".join(texts)):
+        mark = "w" if re.match(r"\w", character, flags) else character if character == "\n" else "-"
+        units[ord(character)] = mark + character + mark
+    return pa.array([text.translate(units) for text in texts], pa.string())
+
+
 class LinearMatcher:
     """Searches titles for valid patterns, ignoring case.
 
-    What RE2 lacks (back-references, look-arounds, word boundaries and possessive repeats) is loosened.
-    Python then confirms only the titles that pass, which leaves out the failures that it is slowest on.
+    RE2 knows word boundaries only between ASCII characters. For a pattern that has one, every character of a title
+    is therefore *wrapped* in two ASCII marks that say whether it belongs to a word, and is matched with them.
+
+    What RE2 lacks (back-references, look-arounds and possessive repeats) is loosened. Python then confirms only
+    the titles that pass, which leaves out the failures that it is slowest on.
     """
 
     def __init__(self):
         self._alphabet = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
         self._sets: dict[tuple, str] = {}
-        self._loosened = False
+        self._loosened, self._word_flag = False, None
 
     def finds(self, pattern: str, titles: pa.Array) -> np.ndarray:
         """Whether the pattern matches anywhere in each title."""
@@ -54,11 +67,16 @@ class LinearMatcher:
         try:
             with warnings.catch_warnings(action="ignore"):
                 tree = _parser.parse(pattern, re.IGNORECASE)
-            found = pc.match_substring_regex(titles, self._sequence(tree, tree.state.flags))
+            self._word_flag = tree.state.flags & re.ASCII if re.search(r"\\[bB]", pattern) else None
+            expression = self._sequence(tree, tree.state.flags)
+            if self._word_flag is None:
+                found = pc.match_substring_regex(titles, expression)
+            else:
+                found = pc.match_substring_regex(_wrapped(titles, self._word_flag), rf"\A(?s:...)*{expression}")
         except (pa.ArrowInvalid, RecursionError):
             # Too large for RE2, as with a repeat count above 1,000.
             found, self._loosened = titles.is_valid(), True
-        doubtful = found if self._loosened else pc.and_(found, pc.match_substring(titles, "\n"))
+        doubtful = found if self._loosened else pc.and_(found, pc.match_substring_regex(titles, r"\n|\A\z"))
         found, places = np.array(found, bool), np.flatnonzero(np.array(doubtful, bool))
         if len(places):
             search = compile_pattern(pattern).search
@@ -71,7 +89,8 @@ class LinearMatcher:
     def _node(self, node: tuple, flags: int) -> str:
         match node[0].name, node[1]:
             case "LITERAL" | "NOT_LITERAL" | "IN" | "ANY", _:
-                return self._character_set(node, flags)
+                mark = "" if self._word_flag is None else "(?s:.)"
+                return mark + self._character_set(node, flags) + mark
             case "BRANCH", (_, alternatives):
                 return "(?:" + "|".join(self._sequence(nodes, flags) for nodes in alternatives) + ")"
             case "SUBPATTERN", (_, added, removed, nodes):
@@ -81,6 +100,8 @@ class LinearMatcher:
                 return f"(?:{self._sequence(nodes, flags)}){{{least},{'' if most == _constants.MAXREPEAT else most}}}"
             case "AT", anchor if anchor.name in _ANCHORS:
                 return _ANCHORS[anchor.name]
+            case "AT", anchor if anchor.name in _BOUNDARIES and flags & re.ASCII == self._word_flag:
+                return _BOUNDARIES[anchor.name]
             case kind, _:
                 self._loosened = True
                 return "" if kind in ("AT", "ASSERT", "ASSERT_NOT") else _ANYTHING
