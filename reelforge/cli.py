@@ -26,6 +26,7 @@ from reelforge.plans import (
     scoring,
     search,
     segments,
+    serving,
     training,
     validation,
 )
@@ -48,6 +49,7 @@ _JOB_MODULES = [
     segments,
     search,
     recommend,
+    serving,
     features,
     training,
     scoring,
@@ -69,7 +71,9 @@ _OPTION_HELP = {
     "output_dir": "where the job writes; without it, a new folder under spark.checkpoint.dir",
     "model_dir": "the folder of the models; without it, they are trained for this run only",
     "rules_dir": "the folder of the saved genre rules",
-    "store_dir": "the folder of a saved or streamed rating matrix; without it, the ratings are read",
+    "store_dir": "the folder of a serving state, saved neighbours or a rating matrix; without it, the tables are read",
+    "delivery_dir": "the folder of the new ratings and enriched_movies",
+    "delivery_name": "a name by which to know the delivery again; without it, it is known by its files",
     "folder": "the folder in which files arrive",
     "file_format": "parquet or csv",
     "files_per_batch": "the most files that one micro-batch takes",
@@ -92,6 +96,8 @@ _OPTION_HELP = {
     "landmarks": "the number of movies that the map is fitted on",
     "reconcile": "map the provider's genres onto those of the models",
     "cut_off": "the score from which a row is flagged",
+    "shrinkage": "the number of ratings at which a user or movie gets half of its apparent offset",
+    "sweeps": "how often the offsets of movies and users are fitted in turn",
     "clusters": "the number of segments",
     "starts": "the number of k-means runs, of which the tightest is kept",
     "rebuild": "replace a store that is already there",

@@ -6,20 +6,23 @@ that everybody asks for costs no more than any other.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.errors import JobError
 from reelforge.functions.lists import joined
 from reelforge.functions.text import clean_title, search_key, title_year, trimmed
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
 from reelforge.operators.catalog.provider import flatten_details, typed_query_hits, with_details
 from reelforge.operators.core.joins import adaptive_join, lookup_join
 from reelforge.operators.core.ranking import Order, top_per_group
-from reelforge.operators.search.fuzzy import clean_titles, closest_movies
+from reelforge.operators.search.fuzzy import FuzzyIndex, clean_titles, closest_movies
 from reelforge.operators.search.patterns import pattern_matches
 from reelforge.operators.search.substring import (
+    IndexedTexts,
     Texts,
     containing_texts,
     distinct_titles,
@@ -28,6 +31,7 @@ from reelforge.operators.search.substring import (
     summarise_matches,
 )
 from reelforge.runtime import materialize, run_together
+from reelforge.sources.indexes import Index, Table, asked_for, nested
 
 LOCAL, PROVIDER = "local", "provider"
 # With this many substring matches, no fuzzy ones are offered.
@@ -36,8 +40,8 @@ ENOUGH_MATCHES = 3
 YEAR_TOLERANCE = 1
 # A lookup considers this many of the provider's hits.
 LOOKUP_HITS = 10
-# An actor request gets this many movies.
-ACTOR_MOVIES = 5
+# An actor request gets this many movies, and a title request so many candidates from each source.
+ACTOR_MOVIES, CANDIDATES = 5, 5
 
 
 def title_requests(requests: DataFrame) -> DataFrame:
@@ -117,11 +121,12 @@ def most_rated_matches(requests: DataFrame, titles: DataFrame, k: int, *columns:
     return answer_lists(requests, best, "list_rank", *columns)
 
 
-class TitleIndex(NamedTuple):
+@dataclass(frozen=True)
+class TitleIndex(Index):
     """The catalog by whole and by clean title, for searches that list up to ``k`` movies."""
 
-    whole: Texts
-    clean: DataFrame
+    whole: Texts = nested(IndexedTexts)
+    clean: DataFrame | FuzzyIndex = nested(FuzzyIndex)
     k: int
 
     @classmethod
@@ -130,12 +135,25 @@ class TitleIndex(NamedTuple):
         titles = movies.select("movie_id", "title")
         return cls(searchable(titles, F.lower("title"), ["movie_id"], k), clean_titles(titles, k), k)
 
+    @classmethod
+    def built(cls, movies: DataFrame, k: int) -> TitleIndex:
+        """An index with all its pieces and segments, which can be saved."""
+        plain = cls.of(movies, k)
+        parts = partial(IndexedTexts.of, plain.whole), partial(FuzzyIndex.of, plain.clean)
+        return cls(*run_together(movies.sparkSession, *parts), k)
+
+    def listing(self, k: int) -> TitleIndex:
+        """The same index, for shorter lists."""
+        if k > self.k:
+            raise JobError(f"The title index serves lists of up to {self.k} movies, not {k}.")
+        return replace(self, k=k)
+
     def search(self, queries: DataFrame) -> DataFrame:
         """Each query's substring matches, followed by fuzzy ones if there are fewer than ``ENOUGH_MATCHES``."""
         literal, clean = run_together(
             queries.sparkSession,
             lambda: materialize(first_matches(queries, self.whole, ["movie_id"], self.k)),
-            lambda: materialize(self.clean),
+            partial(FuzzyIndex.of, self.clean),
         )
         satisfied = literal.where(F.col("place") == min(ENOUGH_MATCHES, self.k))
         fuzzy = closest_movies(queries.join(satisfied.hint("merge"), "query_key", "left_anti"), clean, self.k)
@@ -147,10 +165,10 @@ class TitleIndex(NamedTuple):
         return top_per_group(once, ["query_key"], ["place"], self.k, "place")
 
 
-def candidates(requests: DataFrame, movies: DataFrame, hits: DataFrame, k: int = 5) -> DataFrame:
-    """For each title request, up to ``k`` catalog titles and then up to ``k`` provider titles to pick from."""
-    queries = materialize(distinct_queries(requests))
-    local = TitleIndex.of(movies, k).search(queries).select(
+def candidates(requests: DataFrame, titles: TitleIndex, hits: DataFrame) -> DataFrame:
+    """For each title request, up to ``titles.k`` catalog titles and then as many provider titles to pick from."""
+    queries, k = materialize(distinct_queries(requests)), titles.k
+    local = titles.search(queries).select(
         "query_key",
         "place",
         F.lit(LOCAL).alias("source"),
@@ -170,7 +188,7 @@ def candidates(requests: DataFrame, movies: DataFrame, hits: DataFrame, k: int =
     return answer_lists(requests, lists, "list_rank", "source", "candidate_id", "title", "release_year")
 
 
-def resolve(requests: DataFrame, titles: TitleIndex, top_hits: DataFrame | None = None) -> DataFrame:
+def resolve(requests: DataFrame, titles: TitleIndex, top_hits: Table | None = None) -> DataFrame:
     """Resolve each title request to one movie or provider id, and say in ``matched_by`` how.
 
     A person's selection wins; then come the first substring match, the best fuzzy match, and the
@@ -187,7 +205,7 @@ def resolve(requests: DataFrame, titles: TitleIndex, top_hits: DataFrame | None
     queries = materialize(distinct_queries(typed))
     answers = titles.search(queries).where(F.col("place") == 1).select("query_key", "matched_by", "movie_id")
     if top_hits is not None:
-        provider = top_hits.select("query_key", F.lit(PROVIDER).alias("matched_by"), "provider_id")
+        provider = asked_for(top_hits, queries).select("query_key", F.lit(PROVIDER).alias("matched_by"), "provider_id")
         options = answers.unionByName(queries.join(provider, "query_key"), allowMissingColumns=True)
         answers = top_per_group(options, ["query_key"], [F.asc_nulls_last("movie_id")], 1)
     found = adaptive_join(typed, answers, "query_key", "left").fillna({"matched_by": "none"})

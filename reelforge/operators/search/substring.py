@@ -8,42 +8,33 @@ with the size of the texts rather than with the product of the two tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import adaptive_join, fits_broadcast, lookup_join
 from reelforge.operators.core.ranking import Order, top_per_group
-from reelforge.runtime import materialize, run_together, spread, stored_size
-from reelforge.sources import files
+from reelforge.runtime import materialize, run_together, spread
+from reelforge.sources.indexes import Index, Table, asked_for, keyed_by
 
 # In bytes. A query uses the widest of these that it fills.
 PIECE_WIDTHS = [1, 2, 4, 8, 16]
-# Up to this many anchors are pushed down to a stored index as a filter.
-_FEW_ANCHORS = 1000
 
 
-class IndexedTexts(NamedTuple):
-    """Texts with their pieces saved in sorted order, so that a few queries read only a few pages of them."""
+@dataclass(frozen=True)
+class IndexedTexts(Index):
+    """Texts with their pieces. Once saved, a search reads only its anchors' pieces and the texts that have them."""
 
-    texts: DataFrame
-    pieces: DataFrame
-
-    @staticmethod
-    def save(texts: DataFrame, folder: str) -> None:
-        """Cut up the texts once, and write both tables to a new folder."""
-        texts = materialize(texts)
-        texts.write.parquet(files.child(folder, "texts.parquet"))
-        pieces = _all_pieces(texts.select("movie_id", "text")).drop("text")
-        pieces.sortWithinPartitions("piece").write.parquet(files.child(folder, "pieces.parquet"))
+    texts: Table = keyed_by("movie_id")
+    pieces: Table = keyed_by("piece")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> IndexedTexts:
-        """What ``save`` wrote."""
-        texts, pieces = (spark.read.parquet(files.child(folder, f"{name}.parquet")) for name in cls._fields)
-        return cls(materialize(texts), pieces)
+    def of(cls, texts: DataFrame) -> IndexedTexts:
+        """Cut up ``searchable`` texts."""
+        texts = materialize(texts)
+        return cls(texts, _all_pieces(texts).select("movie_id", "start", "piece"))
 
 
 Texts = DataFrame | IndexedTexts
@@ -71,10 +62,10 @@ def containing_texts(queries: DataFrame, texts: Texts) -> DataFrame:
     ``texts`` has a unique ``movie_id``. The result has ``query_key`` and all columns of ``texts``.
     """
     if isinstance(texts, IndexedTexts):
-        anchors, (texts, pieces) = _anchors(queries), texts
-        if stored_size(anchors).rows <= _FEW_ANCHORS:
-            pieces = pieces.where(F.col("piece").isin([row.piece for row in anchors.select("piece").collect()]))
-        candidates = _joined_by_id(pieces, anchors, texts)
+        anchors = _anchors(queries)
+        places = materialize(lookup_join(asked_for(texts.pieces, anchors), anchors, "piece"))
+        texts = asked_for(texts.texts, places)
+        candidates = lookup_join(places, texts, "movie_id")
     else:
         anchors, texts = run_together(texts.sparkSession, partial(_anchors, queries), partial(materialize, texts))
         if fits_broadcast(anchors):

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from reelforge import settings
+from reelforge.operators.recommend import routing
 from reelforge.operators.recommend.matrix import RecommenderStore
+from reelforge.operators.recommend.profile_search import ProfileIndex
 from reelforge.plans import recommend
 from reelforge.plans.definitions import sql_definitions
 from tests.odd_tables import odd_rows
@@ -36,19 +40,83 @@ def test_norms_cover_users_whom_the_two_movies_do_not_share(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{folder}/neighbours.parquet"), [(10, 1, 20, 0.6, 1), (20, 1, 10, 0.6, 1)])
 
 
-@pytest.mark.parametrize("tile_cells", [3_000_000, 600, 220], ids=["few tiles", "wide movies", "many blocks"])
-def test_neighbours_stay_exact_with_a_user_and_a_movie_that_meet_everyone(spark, tmp_path, tile_cells):
+ON_A_GRID, BY_USER = {settings.GRID_COPIES.key: 10_000}, {settings.GRID_COPIES.key: 0}
+NEIGHBOUR_PLANS = {
+    "few tiles": ON_A_GRID,
+    "wide movies": ON_A_GRID | {settings.TILE_CELLS.key: 600},
+    "many blocks": ON_A_GRID | {settings.TILE_CELLS.key: 220},
+    "whole lists": BY_USER,
+    "bounded and sliced lists": BY_USER | {settings.TILE_CELLS.key: 3_000, settings.LONG_LIST.key: 50},
+}
+
+
+@pytest.mark.parametrize("plan", NEIGHBOUR_PLANS)
+def test_neighbours_stay_exact_with_a_user_and_a_movie_that_meet_everyone(spark, tmp_path, plan):
     rng = random.Random(2)
     pairs = [(0, movie) for movie in range(1500)] + [(user, 0) for user in range(1500)]
     pairs += [(user, 1) for user in range(0, 1500, 3)] + [(user, 2) for user in range(101)]
     pairs += [(rng.randrange(1500), rng.randrange(1500)) for _ in range(3000)]
     ratings = [(*pair, rng.randint(1, 10) / 2) for pair in pairs]
     folder = write_tables(tmp_path, ratings=ratings, movies=[(movie,) for movie in range(1500)], enriched_movies=[(1,)])
-    with session_settings(spark, {settings.TILE_CELLS.key: tile_cells}):
+    with session_settings(spark, NEIGHBOUR_PLANS[plan]):
         for job in (recommend.all_item_neighbours, recommend.also_watched):
             assert_matches_sql(job(spark, folder), DEFINITIONS[job.__name__], folder)
 
 
+@pytest.mark.parametrize("stars", [[0.5, 3.0, 5.0], [-4.0, 0.0, 1.0, 3.0]], ids=["stars", "signed"])
+def test_norm_bounds_lose_no_neighbour_that_only_heavy_users_share(spark, tmp_path, stars):
+    rng = random.Random(3)
+    pairs = [(user, movie) for user in range(-6, 0) for movie in rng.sample(range(400), 150)]
+    pairs += [(rng.randrange(60), rng.randrange(250)) for _ in range(700)]
+    folder = write_tables(tmp_path, ratings=[(*pair, rng.choice(stars)) for pair in pairs])
+    with session_settings(spark, BY_USER | {settings.LONG_LIST.key: 40}):
+        found = recommend.all_item_neighbours(spark, folder, k=3)
+    assert_matches_sql(found, f"FROM ({DEFINITIONS['all_item_neighbours']}) WHERE rec_rank <= 3", folder)
+
+
+def test_saved_neighbours_are_looked_up_until_the_ratings_change(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, **odd_rows())
+    recommend.all_item_neighbours(spark, folder, folder)
+    with monkeypatch.context() as saved_only:
+        saved_only.delattr(routing, "nearest_movies")
+        found = recommend.recommend_for_users(spark, folder, store_dir=folder)
+        assert_matches_sql(found, DEFINITIONS["recommend_for_users"], folder)
+    write_tables(tmp_path, ratings=odd_rows()["ratings"] + odd_rows()["holdout_ratings"])
+    assert_matches_sql(recommend.also_watched(spark, folder, folder), DEFINITIONS["also_watched"], folder)
+
+
+def test_a_profile_meets_few_movies_and_still_gets_its_exact_list(spark, tmp_path, monkeypatch):
+    rng, sizes, compared = random.Random(4), [], ProfileIndex.compared
+
+    def film(movie: int) -> tuple:
+        genres = "|".join(rng.choices("ABCDEFGHIJKL", range(1, 13), k=rng.randrange(4)))
+        return movie, f"Film ({rng.randint(1940, 2020)})" if movie % 30 else "Undated", genres if movie else "Unique"
+
+    def counting(index, asking, k):
+        sizes.append(compared(index, asking, k).groupBy("profile").count().toPandas()["count"])
+        return compared(index, asking, k)
+
+    ratings = [(1, movie, rng.randint(1, 10) / 2) for movie in range(0, 1200, 2)]
+    folder = write_tables(tmp_path, enriched_movies=list(map(film, range(1200))), ratings=ratings)
+    monkeypatch.setattr(ProfileIndex, "compared", counting)
+    assert_matches_sql(recommend.similar_content(spark, folder), DEFINITIONS["similar_content"], folder)
+    assert sizes[0].mean() < 1200 / 20
+
+
+def test_estimates_keep_their_bounds_where_every_movie_is_popular(spark, tmp_path):
+    chance = np.random.default_rng(5)
+    stars = chance.integers(1, 11, (300, 10_000)) / 2 * (chance.random((300, 10_000)) < 0.35)
+    movie, user = stars.nonzero()
+    ratings = pd.DataFrame({"user_id": user, "movie_id": movie, "rating": stars[movie, user]})
+    ratings.to_parquet(tmp_path / "ratings.parquet")
+    unit = stars / np.linalg.norm(stars, axis=1, keepdims=True)
+    cosines = unit @ unit.T - np.eye(300)
+    found = recommend.approx_item_neighbours(spark, str(tmp_path)).toPandas()
+    true = cosines[found.seed_id, found.movie_id]
+    assert len(found) == 6 * 300 and list(found.similarity) == pytest.approx(true, abs=1e-8)
+    assert true.sum() >= 0.9 * np.sort(cosines)[:, -6:].sum()
+
+
 @pytest.mark.parametrize("users", [10**9, 10], ids=["sparse", "dense"])
 def test_estimated_neighbours_are_nearly_as_good_as_the_best(spark, sample_dir, tmp_path, users):
     with sql_tables(sample_dir) as database:
