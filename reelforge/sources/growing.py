@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 from reelforge.operators.core.joins import might_match
 from reelforge.runtime import local_table, materialize, materialize_and_measure, stored_size
 from reelforge.sources import files
+from reelforge.sources.key_ledger import KeyLedger
 
 _STATE = "state.json"
+# Readers of a Parquet table pass over a folder of such a name.
+_LEDGER = "_keys"
+_FILE_BYTES = 128 << 20
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
-    """An append-only table with one row per ``key``.
+    """An append-only Parquet table with one row per ``key``.
 
-    The table is its own record of progress: whatever part of an append survives a stop,
-    ``missing`` leaves exactly the rest to be done.
+    The table is its own record of progress: whatever part of an append survives a stop, ``missing`` leaves
+    exactly the rest to be done. It is checked against its ``KeyLedger`` once in a run. From then on a batch
+    reads only the ledger's few files in its own range of keys, however many batches came before it.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: str
+    _ledger: KeyLedger | None = field(default=None, init=False)
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
@@ -36,20 +42,23 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """One of the ``rows`` for each key that is not stored yet.
-
-        Only the rows' range of keys is read back, so with rising ids the older files are skipped. Of what
-        is read, only the few keys that may be among the rows are shuffled.
-        """
-        rows, key_range = materialize_and_measure(rows.dropDuplicates([self.key]), F.min(self.key), F.max(self.key))
-        if not files.exists(self.spark, self.path):
+        """One of the ``rows`` for each key that is not stored yet. Hardly any other stored key is shuffled."""
+        rows, (low, high) = materialize_and_measure(rows.dropDuplicates([self.key]), F.min(self.key), F.max(self.key))
+        if low is None or not files.exists(self.spark, self.path):
+            return rows
+        self._ledger = self._ledger or KeyLedger.open(self.read().select(self.key), files.child(self.path, _LEDGER))
+        if not (paths := self._ledger.files_between(low, high)):
             return rows
-        stored = self.read().select(self.key).where(F.col(self.key).between(*map(F.lit, key_range)))
+        stored = self._ledger.read(paths).where(F.col(self.key).between(low, high))
         return materialize(rows.join(might_match(stored, rows, self.key).hint("merge"), self.key, "left_anti"))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are ``missing``."""
-        rows.write.mode("append").parquet(self.path)
+        """Add rows whose keys are ``missing``, in as few files as their size allows."""
+        rows = materialize(rows)
+        if stored_size(rows).rows or not files.exists(self.spark, self.path):
+            rows.coalesce(stored_size(rows).bytes // _FILE_BYTES + 1).write.mode("append").parquet(self.path)
+            if self._ledger:
+                self._ledger.add(rows)
 
     def start_with(self, rows: DataFrame | None) -> None:
         """Make sure that the table holds ``rows``, if there are any."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from reelforge import settings
 from reelforge.errors import MissingInputError
 from reelforge.plans.ingest import ingest_catalog_csv, ingest_ratings_csv
 from reelforge.plans.ratings import merge_chunk_stats, movie_rating_stats
@@ -12,6 +13,7 @@ from reelforge.sources import files
 from reelforge.sources.dataset import Dataset
 from reelforge.sources.deliveries import read_lines
 from reelforge.sources.growing import KeyedTable, MergedTable
+from reelforge.sources.key_ledger import KeyLedger
 from tests.odd_tables import ODD_TITLES
 from tests.support import assert_rows, session_settings, write_tables
 
@@ -108,6 +110,32 @@ def test_a_keyed_table_takes_each_key_once(spark, tmp_path):
     assert_rows(table.read(), [(key,) for key in range(5)])
 
 
+def test_a_late_batch_opens_about_as_many_files_as_an_early_one(spark, tmp_path, monkeypatch):
+    table, opened, between = KeyedTable(spark, str(tmp_path / "table"), "id long", "id"), [], KeyLedger.files_between
+    monkeypatch.setattr(KeyLedger, "files_between", lambda *asked: opened.append(between(*asked)) or opened[-1])
+    with session_settings(spark, {settings.LEDGER_ROWS.key: 20}):
+        for batch in range(14):
+            with monkeypatch.context() as closed:
+                if batch > 1:
+                    closed.delattr(KeyedTable, "read")
+                table.append(table.missing(spark.range(10 * batch, 10 * batch + 13)))
+    assert_rows(table.read(), zip(range(143)))
+    assert max(map(len, opened)) <= 2 and len(list((tmp_path / "table" / "_keys").glob("run_*"))) <= 3
+
+
+def test_rows_that_a_stop_kept_out_of_the_ledger_are_not_added_again(spark, tmp_path):
+    def run(*batches) -> KeyedTable:
+        table = KeyedTable(spark, str(tmp_path / "table"), "id long", "id")
+        for rows in batches:
+            table.append(table.missing(rows))
+        return table
+
+    spark.range(4, 6).write.mode("append").parquet(run(spark.range(2), spark.range(4)).path)
+    earlier_runs = list((tmp_path / "table" / "_keys").glob("run_*"))
+    assert_rows(run(spark.range(3, 8), spark.range(9)).read(), zip(range(9)))
+    assert earlier_runs and all(folder.exists() for folder in earlier_runs)
+
+
 def test_a_merged_table_ignores_replayed_and_half_written_batches(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id long", lambda rows: rows.agg(F.sum("id").alias("id")), 2)
     table.start_with(spark.range(1000, 1001))
