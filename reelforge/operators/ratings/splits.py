@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelforge.errors import JobError
 from reelforge.functions.numbers import percent
+from reelforge.operators.core.joins import sparse_left_join
 from reelforge.operators.core.ranking import with_row_number
 from reelforge.operators.ratings.statistics import with_catalog_size
 from reelforge.runtime import materialize, materialize_and_measure, spread
@@ -40,12 +41,23 @@ def split_rows(ratings: DataFrame, test_share: float = 0.2, seed: int = 42) -> D
     """Add ``side``, with exactly ``ceil(n * test_share)`` test rows and every row equally likely to be one.
 
     The test rows are those with the smallest draws. A histogram of the draws finds the one bucket
-    in which the cut falls, and only that bucket is sorted.
+    in which the cut falls, and only that bucket is sorted. The draws also serve as digests that show
+    which rows are repeated. Only those are shuffled and numbered; the others go straight through.
     """
     _check_share(test_share)
-    drawn = _numbered_copies(ratings).withColumn("_draw", draw(seed, *ratings.columns, "_copy"))
     bucket = F.shiftright("_draw", 64 - _BUCKET_BITS)
-    sizes = sorted(drawn.groupBy(bucket).count().collect())
+    as_first_copies = ratings.withColumn("_copy", F.lit(1).cast("long"))
+    own_draw = {"_draw": draw(seed, *as_first_copies.columns)}
+    digests = as_first_copies.withColumns(own_draw).groupBy("_draw").count()
+    shared_draw = F.when(F.col("count") > 1, F.col("_draw")).alias("_draw")
+    census = materialize(digests.select(bucket.alias("_bucket"), shared_draw).groupBy("_bucket", "_draw").count())
+
+    repeated = census.select("_draw", F.lit(True).alias("_is_repeated")).dropna()
+    marked = sparse_left_join(as_first_copies.withColumns(own_draw), repeated, "_draw")
+    copies = _numbered_copies(marked.where("_is_repeated").select(*ratings.columns)).withColumns(own_draw)
+    drawn = marked.where("_is_repeated IS NULL").select(*copies.columns).union(copies)
+    counts = census.where("_draw IS NULL").select("_bucket", "count").union(copies.groupBy(bucket).count())
+    sizes = sorted(counts.groupBy("_bucket").sum("count").collect())
 
     cut, wanted = 0, math.ceil(sum(size for _, size in sizes) * Fraction(str(test_share)))
     for number, size in sizes:

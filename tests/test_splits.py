@@ -38,6 +38,19 @@ def test_copies_of_one_row_are_split_like_any_others(spark):
     assert len(split.query("user_id == 0 and side == 'test'")) == pytest.approx(7_000, abs=200)
 
 
+def test_only_the_repeated_rows_are_numbered_and_the_others_are_never_stored(spark, monkeypatch):
+    rows = spark.range(50_000).selectExpr("greatest(id, 99) AS user_id", "id div 100 AS movie_id")
+    frame_class, stored = type(rows), []
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda table: stored.append(checkpoint(table)) or stored[-1])
+    split = split_rows(rows)
+    assert max(table.count() for table in stored) < 2_000
+
+    copy = "bigint(row_number() OVER (PARTITION BY user_id, movie_id ORDER BY user_id))"
+    least_draws = rows.selectExpr("*", f"xxhash64(42, *, {copy}) AS draw").orderBy("draw").limit(10_000)
+    assert_rows(one_side(split, "test"), least_draws.drop("draw").collect())
+
+
 def test_the_split_folder_holds_the_result_and_a_rerun_replaces_it(spark, odd_dir, tmp_path):
     split_dataset(spark, odd_dir, str(tmp_path), test_share=0.5)
     split = split_dataset(spark, odd_dir, str(tmp_path))
