@@ -8,15 +8,13 @@ away by all others, as totalled in the cells of a grid.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import lookup_join
-from reelforge.operators.core.ranking import top_per_group
-from reelforge.operators.core.tiles import search_in_tiles
 from reelforge.operators.learning.spaces import FeatureSpace
+from reelforge.operators.learning.vector_cells import in_parts, nearest_points, squared_distances
 from reelforge.operators.ratings.splits import draw
 from reelforge.runtime import materialize, materialize_and_measure, ship_with_tasks, spread, stored_size
 
@@ -28,7 +26,7 @@ _PULLING_LANDMARKS, _PLACING_PERPLEXITY, _PLACING_STEPS = 10, 2.0, 10
 _MOVIES_AT_ONCE = 2_000
 # Beyond so many times the perplexity, a neighbour's Gaussian weight is next to nothing (van der Maaten, 2014).
 _NEIGHBOURS_PER_PERPLEXITY = 3
-_GRID_SIDE, _DISTANCES_AT_ONCE = 64, 250_000
+_GRID_SIDE = 64
 _MOMENTUM = 0.8
 
 
@@ -69,26 +67,17 @@ def with_map_positions(
 
 
 def _edges(points: DataFrame, perplexity: float) -> DataFrame:
-    """``point``, ``other`` and ``weight``, both ways, between each stored point and its exact nearest neighbours."""
+    """``point``, ``other`` and ``weight``, both ways, between each stored point and its ``nearest_points``."""
     k = min(int(_NEIGHBOURS_PER_PERPLEXITY * perplexity) + 1, stored_size(points).rows - 1)
 
-    def search(probes: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        vectors, others, found = np.stack(probes["scaled"]), np.stack(entries["scaled"]), []
-        own_ids, other_ids, last = probes["point"].to_numpy(), entries["point"].to_numpy(), min(k, len(others) - 1)
-        for part in _in_parts(np.arange(len(vectors)), len(others)):
-            distances = _squared_distances(vectors[part], others).round(9)
-            rows, columns = np.nonzero(distances <= np.partition(distances, last, axis=1)[:, [last]])
-            found.append((own_ids[part[rows]], other_ids[columns], distances[rows, columns]))
-        point, other, distance = map(np.concatenate, zip(*found, strict=True))
-        return pd.DataFrame({"point": point, "other": other, "distance": distance})
-
     def weigh(distances: pa.Array) -> pa.Array:
-        weights = _affinities(distances.flatten().to_numpy().reshape(-1, k), perplexity)
-        return pa.array(list(weights), pa.list_(pa.float64()))
+        # In a remote corner, a point may find fewer neighbours than the others.
+        sizes, padded = distances.value_lengths().to_numpy(), np.full((len(distances), k), np.inf)
+        is_found = np.arange(k) < sizes[:, None]
+        padded[is_found] = distances.flatten().to_numpy()
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), _affinities(padded, perplexity)[is_found])
 
-    grouped = points.select(F.lit(0).alias("group"), "point", "scaled")
-    pairs = search_in_tiles(grouped, grouped, search, "point long, other long, distance double")
-    nearest = top_per_group(pairs.where("point != other"), ["point"], ["distance", "other"], k)
+    nearest = nearest_points(points, k)
     lists = nearest.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("near"))
     weighed = lists.select("point", "near.other", F.arrow_udf(weigh, "array<double>")("near.distance").alias("weight"))
     one_way = weighed.select("point", F.inline(F.arrays_zip("other", "weight")))
@@ -125,14 +114,14 @@ def _repulsion(centres: np.ndarray, counts: np.ndarray) -> Column:
     """The push on the point at ``x`` and ``y`` from all points, each taken to be at the mean of its cell."""
 
     def closeness(points: np.ndarray) -> np.ndarray:
-        return 1 / (1 + _squared_distances(points, centres))
+        return 1 / (1 + squared_distances(points, centres))
 
-    nearness = np.concatenate([closeness(part) @ counts for part in _in_parts(centres, len(centres))])
+    nearness = np.concatenate([closeness(part) @ counts for part in in_parts(centres, len(centres))])
     scale = counts.sum() / (counts @ (nearness - 1))
 
     def push(x: pa.Array, y: pa.Array) -> pa.Array:
         pushes = []
-        for part in _in_parts(np.column_stack([x.to_numpy(), y.to_numpy()]), len(centres)):
+        for part in in_parts(np.column_stack([x.to_numpy(), y.to_numpy()]), len(centres)):
             forces = closeness(part) ** 2 * counts
             pushes.append(scale * (forces.sum(1)[:, None] * part - forces @ centres))
         return pa.StructArray.from_arrays(list(np.concatenate(pushes).T), ["x", "y"])
@@ -140,14 +129,6 @@ def _repulsion(centres: np.ndarray, counts: np.ndarray) -> Column:
     return F.arrow_udf(push, "struct<x: double, y: double>")("x", "y")
 
 
-def _in_parts(rows: np.ndarray, n_others: int) -> list[np.ndarray]:
-    return np.array_split(rows, len(rows) * n_others // _DISTANCES_AT_ONCE + 1)
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.maximum((points**2).sum(1)[:, None] + (others**2).sum(1) - 2 * points @ others.T, 0)
-
-
 def _affinities(distances: np.ndarray, perplexity: float) -> np.ndarray:
     """Gaussian weights that add up to 1 in each row, each as wide as the perplexity asks, by bisection."""
     gaps = distances - distances.min(1, keepdims=True)
@@ -162,7 +143,7 @@ def _affinities(distances: np.ndarray, perplexity: float) -> np.ndarray:
 
 def _laid_out(points: np.ndarray, perplexity: float, iterations: int, seed: int) -> np.ndarray:
     """Gradient descent with momentum on the divergence of the map's neighbourhoods from those of the points."""
-    distances = _squared_distances(points, points)
+    distances = squared_distances(points, points)
     np.fill_diagonal(distances, np.inf)
     wanted = _affinities(distances, perplexity).astype(np.float32)
     wanted = (wanted + wanted.T) / (2 * len(points))
@@ -170,7 +151,7 @@ def _laid_out(points: np.ndarray, perplexity: float, iterations: int, seed: int)
     velocity = np.zeros_like(positions)
     for number in range(iterations):
         stress = _EXAGGERATION if number < iterations // 5 else 1
-        closeness = 1 / (1 + _squared_distances(positions, positions))
+        closeness = 1 / (1 + squared_distances(positions, positions))
         np.fill_diagonal(closeness, 0)
         forces = (stress * wanted - closeness / closeness.sum()) * closeness
         descent = forces @ positions - forces.sum(1)[:, None] * positions
@@ -184,7 +165,7 @@ def _placed(movies: np.ndarray, points: np.ndarray, positions: np.ndarray) -> np
 
     Pulls fade with distance on the map, so a movie between two groups joins one and not the gap.
     """
-    distances = _squared_distances(movies, points)
+    distances = squared_distances(movies, points)
     nearest = np.argsort(distances, axis=1)[:, :_PULLING_LANDMARKS]
     distances, anchors = np.take_along_axis(distances, nearest, 1), positions[nearest]
     wanted, placed = _affinities(distances, _PLACING_PERPLEXITY), anchors[:, 0]

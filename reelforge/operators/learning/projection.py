@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from reelforge.runtime import local_table, materialize, ship_with_tasks, stored_
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 COMPONENTS = 2
 # The directions that are refined together. A space with no more than these takes one exact pass.
 _DIRECTIONS = 48
@@ -52,6 +55,8 @@ class PrincipalAxes:
             variances, turns = variances[::-1][:COMPONENTS], turns[:, ::-1][:, :COMPONENTS]
             if np.abs(product @ turns - basis @ turns * variances).max() <= _TOLERANCE * variances[0]:
                 break
+        else:
+            log.warning("The axes have not converged after %s passes; others explain nearly as much.", _MAX_PASSES)
         for component, axis in enumerate((basis @ turns).T):
             loadings[component] = axis * np.sign(axis[np.abs(axis).argmax()])
         shares = np.maximum(variances, 0) / sum(dimension.variance for dimension in space.dimensions)

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from reelforge.errors import MissingInputError
 from reelforge.operators.learning.clustering import cluster_profiles
 from reelforge.operators.learning.projection import map_sample
+from reelforge.operators.learning.spaces import projection_space
+from reelforge.operators.learning.vector_cells import nearest_points, squared_distances
 from reelforge.plans import segments
 from reelforge.plans.definitions import sql_definitions
-from tests.support import assert_rows, read_report, sql_frame, write_tables
+from reelforge.runtime import materialize
+from reelforge.sources.dataset import Dataset
+from tests.support import assert_rows, read_report, sample_tables, sql_frame, write_tables
 
 
 def vectors(job: str, value: str, folder: str) -> pd.DataFrame:
@@ -115,3 +119,14 @@ def test_a_large_sample_is_half_popular_and_half_an_even_draw(spark):
     assert drawn.nunique() == len(drawn) == 1500 and drawn.max() < 8500
     assert 0.42 <= (drawn < 4250).mean() <= 0.58
     assert_rows(map_sample(movies.repartition(3)), sample.itertuples(index=False))
+
+
+def test_the_cells_find_nine_in_ten_of_the_true_neighbours(spark):
+    data, k = Dataset(spark, sample_tables("sf0.1")), 91
+    movies = projection_space(data.enriched, data.ratings).movies
+    points = materialize(movies.selectExpr("movie_id AS point", "scaled"))
+    table, found = points.toPandas(), nearest_points(points, k).where("point % 20 = 0").toPandas()
+    vectors, asked = np.stack(table.scaled), table[table.point % 20 == 0]
+    kth = np.sort(squared_distances(vectors[asked.index], vectors))[:, k]
+    is_true = found.distance <= found.point.map(dict(zip(asked.point, kth, strict=True))) + 1e-8
+    assert is_true.sum() >= 0.9 * k * len(asked)
