@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelforge.errors import JobError
 from reelforge.functions.lists import joined, token_set
+from reelforge.operators.core.joins import lookup_join
 from reelforge.operators.core.ranking import best_first, top_overall
 from reelforge.runtime import materialize
 
@@ -66,3 +67,21 @@ def association_rules(sets: DataFrame, min_confidence: float = 0.2) -> DataFrame
 def strongest_rules(rules: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` rules with the highest lift, numbered in ``rule_rank``."""
     return top_overall(rules, best_first("lift", "antecedents", "consequents"), k, "rule_rank")
+
+
+def suggested_genres(movies: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``genre`` that a movie lacks though its own imply it, with the ``rule_count`` and the strongest such rule.
+
+    A rule meets only the movies that have its first antecedent.
+    """
+    baskets = movies.select("movie_id", token_set("genres").alias("own")).withColumn("anchor", F.explode("own"))
+    parsed = rules.withColumns({"needed": token_set("antecedents"), "implied": token_set("consequents")})
+    met = lookup_join(baskets, parsed.withColumn("anchor", F.get("needed", 0)), "anchor")
+    strongest = F.min(F.struct("rule_rank", "antecedents", "confidence", "lift")).alias("strongest")
+    return (
+        met.where(F.size(F.array_except("needed", "own")) == 0)
+        .withColumn("genre", F.explode(F.array_except("implied", "own")))
+        .groupBy("movie_id", "genre")
+        .agg(F.count("*").cast("int").alias("rule_count"), strongest)
+        .select("movie_id", "genre", "rule_count", "strongest.*")
+    )

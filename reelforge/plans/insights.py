@@ -57,6 +57,16 @@ def saved_genre_rules(spark: SparkSession, rules_dir: str, display_decimals: int
     return for_display(saved.table("genre_rules"), ["support", "confidence", "lift"], display_decimals)
 
 
+def suggest_complementary_genres(spark: SparkSession, data_dir: Folders, rules_dir: str) -> DataFrame:
+    """Suggest for each catalog movie the genres that usually go with its own, by the saved rules.
+
+    A rule applies to a movie that has all its antecedents, and suggests the consequents that the movie lacks.
+    Suggestions never set off further rules. Editors can use them to complete a movie's genres.
+    """
+    rules = saved_genre_rules(spark, rules_dir, display_decimals=None)
+    return genre_rules.suggested_genres(Dataset(spark, data_dir).movies, rules)
+
+
 def yearly_trends(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Trace popularity, runtime and cast size by release year, with moving averages over five rows.
 

@@ -1,4 +1,4 @@
-"""Jobs that train, save and evaluate the two models.
+"""Jobs that train, save and evaluate the two models of movies, and that of users' ratings.
 
 ``settings`` default to each model's ``full`` preset, the release-size ensemble. For a trial that takes
 seconds, pass ``HitClassifier.PRESETS["compact"]`` or ``RatingRegressor.PRESETS["compact"]``.
@@ -12,13 +12,16 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelforge.operators.learning import evaluation
 from reelforge.operators.learning.models import HitClassifier, RatingRegressor, TreeModel, TreeSettings
 from reelforge.operators.learning.training_data import TrainingData
+from reelforge.operators.learning.user_ratings import UserRatingModel
 from reelforge.operators.ratings.labels import class_balance, label_hits
 from reelforge.operators.ratings.splits import TEST, TRAIN, one_side, split_users
-from reelforge.runtime import materialize, run_together, work_folder
+from reelforge.operators.recommend.matrix import rating_cells
+from reelforge.runtime import materialize, materialize_and_measure, run_together, work_folder
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 
@@ -156,3 +159,26 @@ def _run(
         result, _ = run_together(spark, partial(evaluate, model), save)
     files.write_report(spark, folder, f"{kind.NAME}_report", result.report)
     return result
+
+
+def predict_user_ratings(
+    spark: SparkSession, data_dir: Folders, model_dir: str | None = None, shrinkage: float = 3.0, sweeps: int = 3
+) -> DataFrame:
+    """Train a model of how each user would rate each movie, save it as ``user_ratings``, and score the holdout.
+
+    Each held-out pair of a user and a movie gets its actual rating, the movie's mean as a baseline, and the
+    prediction of the saved model. ``user_rating_report.json`` gives the root mean squared error of both.
+    """
+    data, folder = Dataset(spark, data_dir), model_dir or work_folder(spark, "models")
+    path, rated = files.child(folder, "user_ratings"), data.holdout.dropna(subset="rating")
+    model = UserRatingModel.fit(rating_cells(data.ratings), shrinkage, sweeps)
+    files.replace_table(spark, path, partial(model.save, spark))
+
+    pairs = rated.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("actual_rating"))
+    figures = {"pairs": F.count("*")} | {
+        f"{kind}_rmse": evaluation.regression_measures(F.col("actual_rating"), F.col(f"{kind}_rating"))["rmse"]
+        for kind in ("predicted", "baseline")
+    }
+    scored, values = materialize_and_measure(UserRatingModel.load(spark, path).predict(pairs), *figures.values())
+    files.write_report(spark, folder, "user_rating_report", dict(zip(figures, values, strict=True)))
+    return scored

@@ -7,7 +7,7 @@ import pytest
 from reelforge.errors import JobError, MissingInputError
 from reelforge.plans.catalog import repair_enriched_catalog
 from reelforge.plans.enrichment import enrich_catalog
-from reelforge.plans.insights import mine_genre_rules, saved_genre_rules, yearly_trends
+from reelforge.plans.insights import mine_genre_rules, saved_genre_rules, suggest_complementary_genres, yearly_trends
 from reelforge.sources.dataset import Dataset
 from tests.support import assert_rows, read_report, write_rows, write_tables
 
@@ -78,3 +78,10 @@ def test_saved_rules_are_rounded_to_the_even_digit_and_must_be_mined_first(spark
         saved_genre_rules(spark, str(tmp_path))
     folder = write_tables(tmp_path, genre_rules=[(1, 'É, "A"', "B", 0.8125, 0.8125 + 1e-12, 1.0135)])
     assert_rows(saved_genre_rules(spark, folder), [(1, 'É, "A"', "B", 0.812, 0.812, 1.014)])
+
+
+def test_saved_rules_suggest_the_genres_that_a_movie_lacks(spark, tmp_path):
+    rules = [(1, "A|B", "C", 0.1, 0.9, 3.0), (2, "A", "B|C", 0.1, 0.5, 2.0), (3, "C", "D", 0.1, 0.4, 1.5)]
+    movies = [(1, "One", " B|A|A"), (2, "Two", "a|B"), (3, "Three", "A|B|C|D"), (4, "Four", "nan"), (5, "Five", None)]
+    folder = write_tables(tmp_path, genre_rules=rules, movies=movies)
+    assert_rows(suggest_complementary_genres(spark, folder, folder), [(1, "C", 2, 1, "A|B", 0.9, 3.0)])
