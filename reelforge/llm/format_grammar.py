@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+import string
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain, groupby
+from itertools import chain
 from typing import NamedTuple
 
-_END = ""
+END, _RARE = "", "rare"
+# A symbol gets a branch of its own if so many examples have it, and these are this share of the node's or so many
+# times the usual number. The others are pooled, with the smallest branch if they are too few. That leaves a random
+# stretch enough examples to be recognised.
+_LEAST_BRANCH, _BRANCH_SHARE, _BRANCH_EXCESS = 12, 1 / 8, 3
+# States are compared by so many of the symbols that follow them.
+_LOOKAHEAD = 8
+# A state that has seen so many members of a class allows the others too, as if it had seen each half a time.
+_CLASSES, _LEAST_MEMBERS, _UNSEEN_COUNT = (string.digits, string.ascii_lowercase, string.ascii_uppercase), 3, 0.5
+# What a string costs for each halving by which it falls short of all examples.
+_BITS_PER_HALVING = 32
 
 
 class FormatAutomaton(NamedTuple):
@@ -21,12 +32,10 @@ class FormatAutomaton(NamedTuple):
     states: list[dict[str, tuple[int, float]]]
     shortest: int
 
-    def bits(self, string: str) -> float:
-        """The negative binary log-likelihood of a string; infinite if the format cannot produce it."""
-        if len(string) < self.shortest:
-            return math.inf
-        state, total = 0, 0.0
-        for symbol in chain(string, [_END]):
+    def bits(self, token: str) -> float:
+        """The negative binary log-likelihood of a non-empty string; infinite if the format cannot produce it."""
+        state, total = 0, _BITS_PER_HALVING * max(math.log2(self.shortest / len(token)), 0)
+        for symbol in chain(token, [END]):
             if symbol not in self.states[state]:
                 return math.inf
             state, cost = self.states[state][symbol]
@@ -35,17 +44,27 @@ class FormatAutomaton(NamedTuple):
 
 
 class _State:
-    """The node of a prefix tree for the sorted examples that share their first ``depth`` symbols."""
+    """The node of a prefix tree for the examples that have come the same way for ``depth`` symbols."""
 
     def __init__(self, examples: list[str], depth: int = 0) -> None:
         self._examples, self._depth = examples, depth
         self.visits, self.counts = len(examples), Counter(map(self._next_symbol, examples))
+        least = max(_LEAST_BRANCH, self.visits * min(_BRANCH_SHARE, _BRANCH_EXCESS / len(self.counts)))
+        self._branching = [symbol for symbol, count in self.counts.most_common() if count >= least]
+        if self._branching and 0 < self.visits - sum(map(self.counts.get, self._branching)) < _LEAST_BRANCH:
+            self._branching.pop()
 
     @cached_property
     def successors(self) -> dict[str, _State]:
         """Made on first use, so that a long example does not hold a node for each of its symbols at once."""
-        branches = groupby(self._examples, self._next_symbol)
-        return {symbol: _State(list(branch), self._depth + 1) for symbol, branch in branches if symbol != _END}
+        branches = defaultdict(list)
+        for example in self._examples:
+            if symbol := self._next_symbol(example):
+                branches[symbol if symbol in self._branching else _RARE].append(example)
+        return {symbol: _State(branch, self._depth + 1) for symbol, branch in branches.items()}
+
+    def after(self, symbol: str) -> _State | None:
+        return self.successors.get(symbol, self.successors.get(_RARE))
 
     def _next_symbol(self, example: str) -> str:
         return example[self._depth : self._depth + 1]
@@ -59,7 +78,7 @@ def infer_format(examples: Sequence[str], significance: float = 0.001) -> Format
     """
     settled = {_State(sorted(examples)): 0}
     while fringe := _fringe(settled):
-        parent, symbol = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
+        parent, symbol = max(fringe, key=lambda edge: edge[0].successors[edge[1]].visits)
         state = parent.successors[symbol]
         by_fit = sorted(settled, key=lambda other: -_log_likelihood(state, other))
         twin = next((other for other in by_fit if _compatible(other, state, significance)), None)
@@ -68,14 +87,22 @@ def infer_format(examples: Sequence[str], significance: float = 0.001) -> Format
         else:
             parent.successors[symbol] = twin
             _fold(state, twin)
-    states = [
-        {
-            symbol: (settled[state.successors.get(symbol, state)], math.log2(state.visits / count))
-            for symbol, count in state.counts.items()
-        }
-        for state in settled
-    ]
-    return FormatAutomaton(states, min(map(len, examples)))
+    return FormatAutomaton([_transitions(state, settled) for state in settled], min(map(len, examples)))
+
+
+def _transitions(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[int, float]]:
+    """A state's smoothed costs. An unseen member of a class leads where the commonest one does."""
+    counts, like = dict(state.counts), {}
+    for members in _CLASSES:
+        if sum(member in counts for member in members) >= _LEAST_MEMBERS:
+            unseen = [member for member in members if member not in counts]
+            like |= dict.fromkeys(unseen, max(members, key=state.counts.__getitem__))
+            counts |= dict.fromkeys(unseen, _UNSEEN_COUNT)
+    total = sum(counts.values())
+    return {
+        symbol: (numbers[state.after(like.get(symbol, symbol)) or state], math.log2(total / count))
+        for symbol, count in counts.items()
+    }
 
 
 def _fringe(settled: dict[_State, int]) -> list[tuple[_State, str]]:
@@ -88,22 +115,40 @@ def _log_likelihood(state: _State, model: _State) -> float:
 
 
 def _compatible(settled: _State, tree: _State, significance: float) -> bool:
-    """Whether the two agree, within Hoeffding's bound, on how often each symbol follows each string."""
-    width = math.sqrt(math.log(2 / significance) / 2)
-    pending = [(settled, tree)]
+    """Whether the two agree, within chance, on how often each symbol follows each short string."""
+    pending = [(settled, tree, _LOOKAHEAD)]
     while pending:
-        first, second = pending.pop()
-        bound = width * (first.visits**-0.5 + second.visits**-0.5)
-        if bound >= 1:
-            continue
-        for symbol in first.counts.keys() | second.counts.keys():
-            if abs(first.counts[symbol] / first.visits - second.counts[symbol] / second.visits) > bound:
-                return False
-            if symbol in first.successors and symbol in second.successors:
-                pending.append((first.successors[symbol], second.successors[symbol]))
+        first, second, depth = pending.pop()
+        if _differ(first.counts, second.counts, significance):
+            return False
+        onward = [(first.after(symbol), child, depth - 1) for symbol, child in second.successors.items()]
+        pending += [step for step in onward if step[0] and depth > 1]
     return True
 
 
+def _differ(first: Counter, second: Counter, significance: float) -> bool:
+    """Likelihood-ratio tests, for one symbol that is far off and for many that are a little off.
+
+    Ends are left out, or a body of fixed length could never become a loop.
+    """
+    table = [(first[symbol], second[symbol]) for symbol in sorted(first | second) if symbol != END]
+    size, other_size = first.total() - first[END], second.total() - second[END]
+    surprise = -math.log(significance)
+    return _evidence(table) > len(table) / 2 + math.sqrt(len(table) * surprise) + surprise or any(
+        _evidence([(own, other), (size - own, other_size - other)]) > surprise + math.log(len(table))
+        for own, other in table
+    )
+
+
+def _evidence(table: list[tuple[int, int]]) -> float:
+    """The log-likelihood ratio of two columns of counts having shares of their own, against the same."""
+
+    def fit(counts: Sequence[int]) -> float:
+        return sum(count * math.log(count) for count in counts if count) - sum(counts) * math.log(sum(counts) or 1)
+
+    return sum(map(fit, zip(*table, strict=True))) - fit(list(map(sum, table)))
+
+
 def _fold(tree: _State, target: _State) -> None:
     """Add the counts of a subtree to the states that the same strings reach from ``target``."""
     pending = [(tree, target)]
@@ -112,6 +157,8 @@ def _fold(tree: _State, target: _State) -> None:
         into.visits += source.visits
         into.counts.update(source.counts)
         for symbol, child in source.successors.items():
-            if into.successors.setdefault(symbol, child) is not child:
-                pending.append((child, into.successors[symbol]))
+            if following := into.after(symbol):
+                pending.append((child, following))
+            else:
+                into.successors[symbol] = child
         source.successors.clear()

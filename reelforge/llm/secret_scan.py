@@ -1,6 +1,8 @@
 """Finds credentials by fixed patterns, and by formats that are learned from labelled examples.
 
-A token counts as a secret if some learned format explains it far better than the corpus's own text does.
+A token counts as a secret if some learned format explains it far better than the corpus's own text does. A format's
+tokens are the runs, of any length, of letters, digits and whatever marks its examples hold. An upper bound on that
+margin, summed over a whole text at once, spares nearly all of them the walk through the automata.
 """
 
 from __future__ import annotations
@@ -9,21 +11,21 @@ import random
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelforge.errors import JobError
 from reelforge.llm.batches import batched
 from reelforge.llm.corpus import or_empty, packed, unpacked
-from reelforge.llm.format_grammar import FormatAutomaton, infer_format
+from reelforge.llm.format_grammar import END, FormatAutomaton, infer_format
 from reelforge.llm.spans import SPANS, Span, rewrite
 from reelforge.operators.core.ranking import top_per_group
-from reelforge.runtime import local_table
+from reelforge.runtime import local_table, materialize_and_measure
 
 CREDENTIALS = "family string, value string"
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -34,13 +36,13 @@ _ASSIGNMENT = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?
 _MIN_ASSIGNED = 6
 _KEYS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f][0-9a-f]{23,}")}
 
-# The tokens that formats are learned from and tried on.
-_SHORTEST = 16
-_TOKEN = re.compile(rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{_SHORTEST - 2},}}[A-Za-z0-9+/_-]={{0,2}}")
-# The model of ordinary text tells these characters apart. All others are symbol 0, a token's edge.
-_ALPHABET = string.ascii_letters + string.digits + "+/_.-="
-_SYMBOLS = bytes(_ALPHABET.find(chr(byte)) + 1 for byte in range(256))
-_N_SYMBOLS = len(_ALPHABET) + 1
+# Formats and ordinary text are both spelt in ASCII, with a question mark for any other character. All white space
+# and control characters are one symbol, a token's edge.
+_N_SYMBOLS, _EDGE = 128, ord(" ")
+_SYMBOLS = bytes(max(byte, _EDGE) for byte in range(256))
+# Marks that may belong to the sentence around a token, and those that may join it to a path or to its name.
+_SENTENCE_MARKS, _PATH_PIECE, _NAMED_VALUE = ".,:;!?", re.compile("[^/]+"), re.compile("(?<=[:=]).+")
+_IMPOSSIBLE_BITS = 1e4
 
 # Token formats that their issuers document: the prefixes, and the alphabet and length of the random part.
 _BASE62 = string.ascii_letters + string.digits
@@ -54,35 +56,66 @@ PUBLISHED_FORMATS = {
 }
 
 
-class SecretModel(NamedTuple):
+class SecretModel:
     """The formats by family and length band, the bits that ordinary text spends on symbol pairs, and the margin."""
 
-    formats: dict[tuple[str, int], FormatAutomaton]
-    text_bits: list[list[float]]
-    min_bits: float
-
-    def margin(self, token: str) -> float:
-        """The log-likelihood ratio, in bits, of the token's best format over ordinary text."""
-        format_bits = min((automaton.bits(token) for automaton in self.formats.values()), default=np.inf)
+    def __init__(self, formats: dict[tuple[str, int], FormatAutomaton], text_bits: np.ndarray, min_bits: float):
+        self.formats, self.text_bits, self.min_bits = formats, text_bits.tolist(), min_bits
+        self._by_tokens = defaultdict(list)
+        for automaton in formats.values():
+            marks = sorted({symbol for state in automaton.states for symbol in state if not symbol.isalnum()})
+            self._by_tokens[re.compile(f"[A-Za-z0-9{re.escape(''.join(marks))}]+")].append(automaton)
+        first, following, last = _least_costs(formats.values())
+        self._gains = text_bits[_EDGE] - first, (text_bits - following).ravel(), text_bits[:, _EDGE] - last
+
+    def margin(self, token: str, formats: Iterable[FormatAutomaton]) -> float:
+        """The log-likelihood ratio, in bits, of the best of these formats over ordinary text."""
+        format_bits = min(automaton.bits(token) for automaton in formats) if token else np.inf
         if format_bits == np.inf:
             return -np.inf
-        symbols = f" {token} ".encode().translate(_SYMBOLS)
-        return sum(self.text_bits[first][second] for first, second in pairwise(symbols)) - format_bits
+        return sum(self.text_bits[first][second] for first, second in pairwise(f" {token} ".encode())) - format_bits
 
     def spans(self, text: str) -> list[Span]:
-        """All secrets in a text. A token with slashes is also tried piece by piece, as it may be a path."""
-        found = [span for span, _ in _pattern_matches(text)]
-        starts = {span.end: span.start for span in sorted(found, key=lambda span: -span.start)}
-        for token in _TOKEN.finditer(text):
-            whole = self.margin(token[0]) >= self.min_bits
-            start = token.start()
-            for piece in [token[0]] if whole else token[0].split("/"):
-                end = start + len(piece)
-                if starts.get(end, end) > start and self.margin(piece) >= self.min_bits:
-                    found.append(Span(FORMAT_KIND, start, end))
-                start = end + 1
+        """All secrets in a text. A token that lies within another span is not listed again."""
+        found, symbols = [span for span, _ in _pattern_matches(text)], _spelt(text)
+        if 1 in (ends := self.possible_ends(symbols)):
+            spelt, reached = symbols.decode(), 0
+            accepted = [
+                span
+                for tokens, formats in self._by_tokens.items()
+                for token in tokens.finditer(spelt)
+                if ends.find(1, *token.span()) >= 0
+                for span in self._accepted(spelt, *token.span(), formats)
+            ]
+            for span in sorted(found + accepted, key=lambda span: (span.start, -span.end)):
+                if span.kind == FORMAT_KIND and span.end > reached:
+                    found.append(span)
+                reached = max(reached, span.end)
         return sorted(found, key=lambda span: span.start)
 
+    def possible_ends(self, symbols: bytes) -> bytes:
+        """For each place, 1 if a stretch that ends there would reach the margin at its symbols' least costs."""
+        codes, (opening, inner, closing) = np.frombuffer(symbols, np.uint8).astype(np.intp), self._gains
+        totals = np.zeros(len(codes))
+        np.cumsum(inner[codes[:-1] * _N_SYMBOLS + codes[1:]], out=totals[1:])
+        return (totals + np.maximum.accumulate(opening[codes] - totals) + closing[codes] > self.min_bits - 1).tobytes()
+
+    def _accepted(self, text: str, start: int, end: int, formats: list[FormatAutomaton]) -> list[Span]:
+        """The token, or failing that its pieces as a path, or its value as an assignment."""
+
+        def tried(start: int, end: int) -> Span | None:
+            token = text[start:end]
+            for reading in dict.fromkeys([token.strip(_SENTENCE_MARKS), token]):
+                if self.margin(reading, formats) >= self.min_bits:
+                    start += token.index(reading)
+                    return Span(FORMAT_KIND, start, start + len(reading))
+            return None
+
+        if whole := tried(start, end):
+            return [whole]
+        parts = {part.span() for pattern in (_PATH_PIECE, _NAMED_VALUE) for part in pattern.finditer(text, start, end)}
+        return [span for part in parts - {(start, end)} if (span := tried(*part))]
+
 
 def published_credentials(spark: SparkSession, per_family: int = 400, seed: int = 0) -> DataFrame:
     """Random, worthless examples of ``PUBLISHED_FORMATS``, for corpora that hold no labelled ones."""
@@ -110,27 +143,32 @@ def learn_secret_formats(
     max_examples: int = 500,
     min_bits: float = 24.0,
     max_characters: int = 2_000_000,
+    max_formats: int = 200,
 ) -> SecretModel:
     """Learn the formats of each ``family`` of labelled ``value``s, and what ordinary text is like from all of ``docs``.
 
     The ``credentials`` are by default those harvested from ``docs`` and the published ones; rows with a null
-    are skipped. A family gets a format for each band of lengths (16 to 255, 256 to 4,095, and so on without
+    are skipped. A family gets a format for each band of lengths (1 to 15, 16 to 255, and so on without
     end), so that neither many short values nor a few huge ones drown out the others. A format is fitted on
     whole distinct values, drawn by hash until there are ``max_examples`` or they reach ``max_characters``.
+    Labels that ask for more than ``max_formats`` are refused with a message.
 
     A token is a secret if a format makes it ``2 ** min_bits`` times as likely as text does.
     The default is what a fixed prefix of four characters is worth among other random tokens.
     """
     if credentials is None:
         credentials = harvest_credentials(docs).union(published_credentials(docs.sparkSession))
-    usable = credentials.select("family", "value").dropna().where(F.length("value") >= _SHORTEST).distinct()
+    usable = credentials.select("family", "value").dropna().where("value != ''").distinct()
     banded = usable.withColumn("band", F.length(F.hex(F.length("value"))))
     drawn = top_per_group(banded, ["family", "band"], [F.xxhash64("value")], max_examples, "place")
     so_far = F.sum(F.length("value")).over(Window.partitionBy("family", "band").orderBy("place"))
     drawn = drawn.withColumn("before", so_far - F.length("value")).where(F.col("before") < max_characters)
+    drawn, (n_formats,) = materialize_and_measure(drawn, F.count_if(F.col("place") == 1))
+    if n_formats > max_formats:
+        raise JobError(f"The labels ask for {n_formats} formats. Merge families, or allow more than {max_formats}.")
     examples = defaultdict(list)
     for family, band, value in sorted(drawn.select("family", "band", "value").collect()):
-        examples[family, band].append(value)
+        examples[family, band].append(_spelt(value).decode())
     formats = {key: infer_format(values) for key, values in examples.items()}
     return SecretModel(formats, _text_bits(docs), min_bits)
 
@@ -166,20 +204,37 @@ def _pattern_matches(text: str) -> Iterator[tuple[Span, str]]:
             yield Span(kind, *match.span()), match[0]
 
 
-def _text_bits(docs: DataFrame) -> list[list[float]]:
+def _spelt(text: str) -> bytes:
+    return text.encode("ascii", "replace").translate(_SYMBOLS)
+
+
+def _least_costs(formats: Iterable[FormatAutomaton]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fewest bits that any format spends to start with a symbol, to go on to another, and to end after one."""
+    costs = np.full((_N_SYMBOLS + 1, _N_SYMBOLS + 1), _IMPOSSIBLE_BITS)
+    for automaton in formats:
+        by_state = np.full((len(automaton.states), _N_SYMBOLS + 1), _IMPOSSIBLE_BITS)
+        for own, state in zip(by_state, automaton.states, strict=True):
+            own[[-1 if symbol == END else ord(symbol) for symbol in state]] = [cost for _, cost in state.values()]
+        arrivals = {(ord(symbol), to) for state in automaton.states for symbol, (to, _) in state.items() if symbol}
+        for before, state in [(-1, 0), *arrivals]:
+            costs[before] = np.minimum(costs[before], by_state[state])
+    return costs[-1, :-1], costs[:-1, :-1], costs[:-1, -1]
+
+
+def _text_bits(docs: DataFrame) -> np.ndarray:
     """The bits that each symbol costs after each other, from smoothed counts over the whole corpus."""
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_N_SYMBOLS**2, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                symbols = np.frombuffer(text.as_py().translate(_SYMBOLS), np.uint8).astype(np.int16)
+                symbols = np.frombuffer(_spelt(text.as_py()), np.uint8).astype(np.int16)
                 counts += np.bincount(symbols[:-1] * _N_SYMBOLS + symbols[1:], minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"pair": seen, "n": counts[seen]})
 
-    texts = docs.select(F.concat(F.lit(" "), or_empty("text"), F.lit(" ")).cast("binary").alias("text"))
+    texts = docs.select(F.concat(F.lit(" "), or_empty("text"), F.lit(" ")).alias("text"))
     table = np.ones((_N_SYMBOLS, _N_SYMBOLS))
     for pair, count in texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").sum("n").collect():
         table.flat[pair] += count
-    return np.log2(table.sum(axis=1, keepdims=True) / table).tolist()
+    return np.log2(table.sum(axis=1, keepdims=True) / table)

@@ -7,6 +7,8 @@ import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -20,7 +22,7 @@ from reelforge.llm.secret_scan import (
     redact_secrets,
 )
 from reelforge.runtime import local_table
-from tests.llm.support import ODD_TEXTS, documents, prose, spans_by_id, table_rows
+from tests.llm.support import ODD_TEXTS, documents, prose, spans_by_id, table_rows, with_clashing_columns
 from tests.support import assert_rows
 
 # Each kind's pattern, the group that is measured, and its least length.
@@ -86,7 +88,9 @@ def test_merging_states_recovers_a_small_automaton_that_generalises():
     assert all(sum(2**-cost for _, cost in state.values()) == pytest.approx(1) for state in automaton.states)
     entropy = 1 + 24 * math.log2(10)
     assert all(entropy < automaton.bits(token) < entropy + 9 for token in house_tokens(2, 100))
-    assert automaton.bits("zq_dps_" + "G" * 24) == automaton.bits("zq_dev_" + "G" * 23) == math.inf
+    assert automaton.bits("zq_dps_" + "G" * 24) == math.inf
+    assert automaton.bits("zq_dev_" + "G" * 24) < automaton.bits("zq_dev_" + "G" * 23 + "Z") < math.inf
+    assert automaton.bits("zq_dev_GGG") > entropy - 21 * math.log2(10) + 32
 
 
 def test_unseen_tokens_of_learned_formats_are_found_and_lookalikes_are_not(spark):
@@ -138,3 +142,52 @@ def test_a_credential_longer_than_the_character_budget_is_still_learned(spark):
     docs = documents(spark, [*session_tokens(2, 1, 5000), prose(1, 20_000)])
     found = spans_by_id(find_secrets(docs, learn_secret_formats(docs, labelled, max_characters=1000)))
     assert found == {0: [("format", 0, 5000)], 1: []}
+
+
+def keys(shape: str, seed: int, count: int) -> list[str]:
+    """Made-up keys, with a random letter or digit for each ``#`` of the shape."""
+    chance, alphabet = random.Random(seed), string.ascii_letters + string.digits
+    return [re.sub("#", lambda _: chance.choice(alphabet), shape) for _ in range(count)]
+
+
+@pytest.mark.parametrize(
+    ("shape", "n_labelled"),
+    [
+        ("vk_" + "#" * 12, 400),
+        ("acct:########:################", 400),
+        ("###8Q~" + "#" * 30, 400),
+        ("vk_live_" + "#" * 24, 20),
+        ("vk_live_" + "#" * 24, 10),
+    ],
+)
+def test_short_keys_other_marks_and_few_labels(spark, sample_dir, shape, n_labelled):
+    texts = [row["text"] for row in table_rows(sample_dir, "documents")]
+    labelled = local_table(spark, [("own", key) for key in keys(shape, 1, n_labelled)], CREDENTIALS)
+    model = learn_secret_formats(documents(spark, texts), labelled)
+    found = [model.spans(f"Try {key}, or not.") == [("format", 4, 4 + len(shape))] for key in keys(shape, 2, 200)]
+    assert sum(found) >= 180
+    assert not any(model.spans(prose(seed, 500)) for seed in range(20))
+
+
+def test_the_bound_spares_no_token_that_would_pass_and_the_margin_is_a_likelihood_ratio(spark, monkeypatch):
+    chance, corpus = random.Random(5), prose(1, 3000)
+    labelled = [(shape, key) for shape in ("vk_######", "a:##~##", "#" * 20) for key in keys(shape, 1, 50)]
+    model = learn_secret_formats(documents(spark, [corpus]), local_table(spark, labelled, CREDENTIALS))
+    pieces = [*keys("vk_######", 2, 5), *keys("a:##~##", 2, 5), *keys("#####", 3, 9), *" /.=é", " the ", " bado "]
+    texts = ["".join(chance.choices(pieces, k=12)) for _ in range(500)]
+    found = list(map(model.spans, texts))
+    monkeypatch.setattr(model, "possible_ends", lambda symbols: b"\1" * len(symbols))
+    assert found == list(map(model.spans, texts)) and 0 < sum(map(bool, found)) < len(texts)
+
+    pairs, firsts, (token,) = Counter(pairwise(f" {corpus} ")), Counter(f" {corpus}"), keys("vk_######", 4, 1)
+    as_text = math.prod((pairs[pair] + 1) / (firsts[pair[0]] + 128) for pair in pairwise(f" {token} "))
+    as_format = max(2 ** -automaton.bits(token) for automaton in model.formats.values())
+    assert model.margin(token, model.formats.values()) == pytest.approx(math.log2(as_format / as_text))
+
+
+def test_an_empty_table_clashing_columns_and_repeated_rows(spark):
+    nothing = documents(spark, [])
+    model = learn_secret_formats(nothing)
+    assert find_secrets(nothing, model).isEmpty()
+    found = find_secrets(with_clashing_columns(documents(spark, [(None, "token=abcdef")] * 2)), model)
+    assert_rows(found.selectExpr("doc_id", "inline(spans)"), [(None, "assign", 0, 12)] * 2)
