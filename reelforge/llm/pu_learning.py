@@ -10,25 +10,28 @@ _FIRST_RATE = 0.2
 
 
 class Examples(NamedTuple):
-    """Rows of binary features, as the row and the column of each one that is set."""
+    """Sparse rows of features, as the row, the column and the value of each one that is set."""
 
     n_rows: int
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
 
     @staticmethod
-    def of(features: list) -> Examples:
-        lengths = [len(own) for own in features]
+    def of(features: list, values: list | None = None) -> Examples:
+        """From the columns of each row and their values, which are 1 by default."""
+        rows = np.repeat(np.arange(len(features)), [len(own) for own in features])
         columns = np.concatenate([np.zeros(0, np.int64), *features]).astype(np.int64)
-        return Examples(len(features), np.repeat(np.arange(len(features)), lengths), columns)
+        return Examples(len(features), rows, columns, np.concatenate(values) if values else np.ones(len(rows)))
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each row's score. The last weight is the intercept."""
-        return np.bincount(self.rows, weights[self.columns], self.n_rows) + weights[-1]
+        return np.bincount(self.rows, weights[self.columns] * self.values, self.n_rows) + weights[-1]
 
     def gradient(self, slopes: np.ndarray, n_features: int) -> np.ndarray:
         """The gradient of a mean loss, given each row's derivative by its score."""
-        return np.append(np.bincount(self.columns, slopes[self.rows], n_features), slopes.sum()) / self.n_rows
+        by_feature = np.bincount(self.columns, slopes[self.rows] * self.values, n_features)
+        return np.append(by_feature, slopes.sum()) / self.n_rows
 
 
 def sigmoid(margin):
@@ -36,6 +39,16 @@ def sigmoid(margin):
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def risk_gradient(positives: Examples, unlabelled: Examples, weights: np.ndarray, prior: float) -> np.ndarray:
+    """The gradient of the estimated risk, or that of the shortfall if the risk on negatives has fallen below zero."""
+    known, unknown, n_features = positives.margins(weights), unlabelled.margins(weights), len(weights) - 1
+    on_negatives = unlabelled.gradient(sigmoid(unknown), n_features)
+    on_negatives -= prior * positives.gradient(sigmoid(known), n_features)
+    if np.logaddexp(0, unknown).mean() < prior * np.logaddexp(0, known).mean():
+        return -on_negatives
+    return on_negatives + prior * positives.gradient(sigmoid(known) - 1, n_features)
+
+
 def fit_positive_unlabelled(
     positives: Examples, unlabelled: Examples, n_features: int, prior: float, penalty: float = 0.3, steps: int = 200
 ) -> np.ndarray:
@@ -51,14 +64,7 @@ def fit_positive_unlabelled(
     weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        known, unknown = positives.margins(weights), unlabelled.margins(weights)
-        negative_risk = np.logaddexp(0, unknown).mean() - prior * np.logaddexp(0, known).mean()
-        gradient = unlabelled.gradient(sigmoid(unknown), n_features)
-        gradient -= prior * positives.gradient(sigmoid(known), n_features)
-        if negative_risk < 0:
-            gradient = -gradient
-        else:
-            gradient += prior * positives.gradient(sigmoid(known) - 1, n_features)
+        gradient = risk_gradient(positives, unlabelled, weights, prior)
         gradient[:-1] += penalty * prior / positives.n_rows
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2

@@ -4,7 +4,8 @@ No text has to be certified as clean. The unlabelled corpus is dealt into shards
 shard trains a classifier against the same confirmed texts, and the model is the mean of their weights.
 
 The features are *terms*: the words of a text, and the stems that it keeps returning to. A stem lets the model
-know inflections that no confirmed text holds.
+know inflections that no confirmed text holds. It counts in a text of any length, and its share of the text is a
+second feature, so that the model itself learns how much a few forms in a long text mean.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from reelforge.operators.core.joins import lookup_join, might_match
 from reelforge.runtime import materialize, spread, stored_size
 
 _WORD = re.compile(r"\w+")
-# A stem is a term of a text in which so many different words, and this share of them all, begin with it.
-_STEM_LETTERS, _MIN_FORMS, _MIN_FORM_SHARE = 5, 2, 0.01
+# A stem is a term of a text in which so many different words begin with it. Its share is measured in this unit.
+_STEM_LETTERS, _MIN_FORMS, _SHARE_UNIT = 5, 2, 0.1
 # A term can be a feature if confirmed texts hold it twice as often as chance would, with this log-likelihood ratio.
 _MIN_EVIDENCE = 3.0
 # A task hands on its counts and starts afresh once it holds this many terms.
@@ -44,7 +45,9 @@ class ToxicityModel(NamedTuple):
 
     def score(self, text: str) -> float:
         """The chance that the text is toxic."""
-        return float(sigmoid(self.intercept + math.fsum(map(self.weights.get, self.weights.keys() & _terms(text)))))
+        terms = _terms(text)
+        evidence = math.fsum(self.weights[term] * terms[term] for term in self.weights.keys() & terms.keys())
+        return float(sigmoid(self.intercept + evidence))
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
@@ -66,33 +69,36 @@ def train_toxicity_model(
     unlabelled: DataFrame,
     prior: float,
     max_confirmed: int = 20_000,
-    max_features: int = 10_000,
     shard_rows: int = 50_000,
 ) -> ToxicityModel:
     """Train from two tables of ``doc_id`` and ``text``, given the share ``prior`` of toxic rows in the second.
 
     At most ``max_confirmed`` distinct confirmed rows are used, chosen by hash. Every unlabelled row is used, about
-    ``shard_rows`` in a task. The features are the ``max_features`` terms most over-represented in the
-    confirmed texts. Without any, as when a table is empty, every text scores ``prior``.
+    ``shard_rows`` in a task. The features are all terms that are over-represented in those confirmed
+    texts, which so bound their number. Without any, as when a table is empty, every text scores ``prior``.
     """
     prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
     confirmed, unlabelled = (rows.select("doc_id", or_empty("text").alias("text")) for rows in (confirmed, unlabelled))
     confirmed, n_unlabelled = _drawn(confirmed, max_confirmed), unlabelled.count()
-    terms = _telling_terms(confirmed, unlabelled, n_unlabelled, max_features) if n_unlabelled else []
+    terms = _telling_terms(confirmed, unlabelled, n_unlabelled) if n_unlabelled else []
     if not terms:
         return ToxicityModel(math.log(prior / (1 - prior)), {})
 
     numbers = {term: number for number, term in enumerate(terms)}
 
-    def known_terms(text: str) -> list[int]:
-        return sorted(map(numbers.get, numbers.keys() & _terms(text)))
+    def known_terms(text: str) -> tuple[list[int], list[float]]:
+        own = _terms(text)
+        known = sorted(numbers.keys() & own.keys())
+        return list(map(numbers.get, known)), list(map(own.get, known))
 
-    features = batched(lambda: known_terms, "array<int>")("text")
-    positives = Examples.of(sorted(own for (own,) in confirmed.select(features).collect()))
+    def examples(rows: pa.Table) -> Examples:
+        return Examples.of(*zip(*sorted(tuple(row.values()) for row in rows["features"].to_pylist()), strict=True))
+
+    features = batched(lambda: known_terms, "struct<columns: array<int>, values: array<double>>")("text")
+    positives = examples(confirmed.select(features.alias("features")).toArrow())
 
     def fit(shard: pa.Table) -> pa.Table:
-        others = Examples.of(sorted(shard["features"].to_pylist()))
-        weights = fit_positive_unlabelled(positives, others, len(numbers), prior)
+        weights = fit_positive_unlabelled(positives, examples(shard), len(numbers), prior)
         return pa.table({"number": range(len(weights)), "weight": weights})
 
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_unlabelled / shard_rows)))
@@ -117,12 +123,13 @@ def _words(text: str) -> set[str]:
     return words
 
 
-def _terms(text: str) -> set[str]:
-    """The words, and the stems with a hyphen. A long text has a few forms of any stem by chance, hence the share."""
-    terms = _words(text)
-    forms = Counter([word[:_STEM_LETTERS] for word in terms if len(word) > _STEM_LETTERS])
-    least = max(_MIN_FORMS, math.ceil(_MIN_FORM_SHARE * len(terms)))
-    terms.update([f"{stem}-" for stem, count in forms.items() if count >= least])
+def _terms(text: str) -> dict[str, float]:
+    """The words and, with a hyphen, the stems, each worth 1. With a percent sign, the root of each stem's share."""
+    words = _words(text)
+    terms = dict.fromkeys(words, 1.0)
+    for stem, forms in Counter([word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS]).items():
+        if forms >= _MIN_FORMS:
+            terms[f"{stem}-"], terms[f"{stem}%"] = 1.0, math.sqrt(forms / len(words) / _SHARE_UNIT)
     return terms
 
 
@@ -133,8 +140,8 @@ def _drawn(texts: DataFrame, size: int) -> DataFrame:
     return materialize(spread(chosen, "digest").dropDuplicates(["digest"]))
 
 
-def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: int, max_features: int) -> list[str]:
-    """The terms that most surely occur more often in confirmed texts than in the whole unlabelled corpus."""
+def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: int) -> list[str]:
+    """The terms that surely occur more often in confirmed texts than in the whole unlabelled corpus."""
     each_term = F.explode(batched(lambda: lambda text: list(_terms(text)), "array<string>")("text")).alias("term")
     in_confirmed = confirmed.select(each_term).groupBy("term").agg(F.count("*").alias("seen"))
     candidates = materialize(in_confirmed.where("seen > 1"))
@@ -143,7 +150,7 @@ def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: in
         counts = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(_terms(text.as_py()))
+                counts.update(_terms(text.as_py()).keys())
                 if len(counts) >= _TERMS_AT_ONCE:
                     yield pa.record_batch({"term": list(counts), "texts": list(counts.values())})
                     counts.clear()
@@ -155,4 +162,4 @@ def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame, n_unlabelled: in
     seen, expected = F.col("seen"), F.coalesce("sum(texts)", F.lit(1)) * (stored_size(confirmed).rows / n_unlabelled)
     evidence = seen * F.log(seen / expected) - (seen - expected)
     telling = candidates.join(in_corpus, "term", "left").where((seen > 2 * expected) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_features).collect()]
+    return sorted(term for (term,) in telling.select("term").collect())

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelforge.llm import jobs
-from reelforge.llm.pu_learning import Examples, fit_positive_unlabelled, sigmoid
+from reelforge.llm.pu_learning import Examples, fit_positive_unlabelled, risk_gradient, sigmoid
 from reelforge.llm.toxicity import ToxicityModel, train_from_labels, with_toxicity
 from reelforge.runtime import local_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
@@ -71,13 +71,40 @@ def test_shards_learn_from_a_few_labels_whatever_the_partitioning(spark, either_
     assert toxic > 0.8 and max(others) < 0.1
 
 
-def test_new_forms_of_a_rude_stem_count_unless_they_are_lost_in_a_long_text(spark):
-    texts = [prose(seed, 30) + f" grubwit{seed} grubwad{seed}" * (seed % 5 == 0) for seed in range(300)]
+def test_new_forms_of_a_rude_stem_count_in_a_text_of_any_length(spark):
+    texts = [prose(seed, 30 + seed % 7 * 60) + f" grubwit{seed} grubwad{seed}" * (seed % 5 == 0) for seed in range(300)]
     labels = local_table(spark, [(seed, int(seed % 5 == 0)) for seed in range(150)], LABELS)
     model = train_from_labels(documents(spark, texts), labels)
+    for length in (30, 260, 2_000):
+        assert model.score(prose(-2, length) + " Grubwort, grubwhelp!") > 0.5, length
     assert model.score(prose(-2, 30) + " Grubwort, grubwhelp!") > 0.8
     assert model.score(prose(-2, 30) + " grubwort grubwort") < 0.1
-    assert model.score(prose(-2, 20_000) + " grubwort grubwhelp") < 0.1
+
+
+@pytest.mark.parametrize("lift", [0, 9], ids=["ordinary", "overfitted"])
+def test_the_gradient_is_that_of_the_plain_risk(lift):
+    chance, prior = np.random.default_rng(2), 0.3
+    known, unknown = chance.random((8, 3)), chance.random((20, 3)) * [0, 1, 1]
+
+    def risk(weights: np.ndarray) -> float:
+        on_known, on_unknown = (1 / (1 + np.exp(-rows @ weights[:-1] - weights[-1])) for rows in (known, unknown))
+        on_negatives = -np.log(1 - on_unknown).mean() + prior * np.log(1 - on_known).mean()
+        assert (on_negatives < 0) == bool(lift)
+        return -on_negatives if on_negatives < 0 else on_negatives - prior * np.log(on_known).mean()
+
+    weights = np.array([lift, 0.5, 0.2, -1.0])
+    sides = [Examples.of([range(3)] * len(rows), list(rows)) for rows in (known, unknown)]
+    slopes = [(risk(weights + step) - risk(weights - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert risk_gradient(*sides, weights, prior) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_repeated_rows_score_alike_and_a_score_at_the_cut_off_is_flagged(spark, tmp_path, monkeypatch):
+    model = ToxicityModel(-1.0, {"grubwit": 0.25})
+    monkeypatch.setattr(jobs.toxicity, "train_from_labels", lambda *_: model)
+    documents(spark, [(1, "grubwit"), (1, "grubwit"), (2, "fine")]).write.parquet(str(tmp_path / "documents.parquet"))
+    local_table(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    scored = jobs.score_toxicity(spark, str(tmp_path), cut_off=model.score("grubwit"))
+    assert sorted(map(tuple, scored.select("doc_id", "predicted").collect())) == [(1, 1), (1, 1), (2, 0)]
 
 
 def test_without_confirmed_texts_nothing_is_toxic(spark):
@@ -90,5 +117,5 @@ def test_without_confirmed_texts_nothing_is_toxic(spark):
 def test_a_rare_rude_word_is_learned_however_many_harmless_words_are_commoner(spark, either_plan):
     docs = documents(spark, [prose(-2, 200) + " grubwit" * (number < 15) for number in range(200)])
     labels = local_table(spark, [(number, int(number < 20)) for number in range(200)], LABELS)
-    model = train_from_labels(docs, labels, max_features=2)
+    model = train_from_labels(docs, labels)
     assert set(model.weights) == {"grubwit"} and model.score("grubwit") > 0.5 > model.score(prose(-2, 200))
