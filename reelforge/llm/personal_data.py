@@ -4,6 +4,10 @@ The protected entities are the e-mail addresses, IP addresses, card numbers and
 Masking them is not enough where a rare term, such as a surname, is seen only beside one of them. A term's
 *disclosure* is the share of an entity's information content that it carries: their pointwise mutual
 information over ``-log p(entity)``. It is 0 for an unrelated term, and 1 for one that identifies the entity.
+
+One sighting proves nothing, so the chance of the entity given the term is estimated with one shared row left out.
+To reach the threshold, an entity must then be in most of the term's rows. It is thus also in one of those that have
+the fewest entities, and only they propose pairs. A directory of thousands is merely asked about those proposed.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from itertools import accumulate
 from zlib import crc32
 
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelforge.llm.batches import batched
@@ -34,18 +38,16 @@ TERM_KIND = "term"
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _CONTENTS = "array<struct<entities: array<string>, terms: array<struct<term: string, context: long>>>>"
-# The counts of so many common terms are broadcast. That saves shuffling, and changes no result.
-_COMMON_TERMS = 100_000
 
 
 def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3, reach: int = 20) -> DataFrame:
     """``term`` and ``disclosure``, for each lower-cased term that discloses ``threshold`` or more of some entity.
 
     All probabilities are shares of the rows of ``docs``, and a term co-occurs with an entity in every row that
-    holds both, however far apart. A term that is seen only there identifies the entity. One that is also used
-    elsewhere must be seen with it in ``min_contexts`` different surroundings, so that neither chance nor copies
-    of one text get it struck from other texts. The surroundings are the terms within ``reach`` of its first use
-    and of the row's entities. An entity that every row holds has no information content, and nothing reveals it.
+    holds both, however far apart. The two must share at least two different texts, and the term must stand
+    beside entities in different surroundings: two if it is used nowhere else, and otherwise ``min_contexts``.
+    So neither chance nor copies of one text get it struck. The surroundings are the terms within ``reach`` of its
+    first use and of the row's entities. An entity that every row holds carries no information to reveal.
     """
     contents = F.inline(batched(lambda: lambda text: _contents(text, reach), _CONTENTS)(or_empty("text")))
     texts = materialize(
@@ -53,29 +55,22 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.95, min_contexts: int
         .groupBy("digest")
         .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
     )
-    uses = texts.select("digest", "copies", F.inline("terms"))
-    occurrences = might_match(docs.select(_each_term()), materialize(uses.select("term").distinct()), "term")
-    term_counts = materialize(occurrences.groupBy("term").agg(F.count("*").alias("n_term")))
-    information = F.log(docs.count() / F.col("n_entity"))
-
-    def disclosure(n_both: str) -> Column:
-        doubt_left = F.log(F.greatest("n_term", n_both) / F.col(n_both))
-        return 1 - F.try_divide(doubt_left, information)
-
-    # A pair that would fall short even if every row of the entity held the term is not shuffled.
-    may_disclose = disclosure("n_entity") >= threshold
-    common = F.broadcast(term_counts.orderBy(F.desc("n_term"), "term").limit(_COMMON_TERMS))
-    together = lookup_join(uses, _mentions(texts), "digest").join(common, "term", "left").fillna({"n_term": 1})
-    pairs = (
-        lookup_join(together.where(may_disclose).drop("n_term"), term_counts, "term", costly=True)
-        .where(may_disclose)
-        .groupBy("entity", "term", "n_entity", "n_term")
-        .agg(F.sum("copies").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-    )
-    is_evidence = (F.col("n_term") <= F.col("n_both")) | (F.col("n_contexts") >= min_contexts)
-    attested = pairs.where(is_evidence & (F.col("n_contexts") > 0))
-    strongest = attested.groupBy("term").agg(F.max(disclosure("n_both")).alias("disclosure"))
-    return materialize(strongest.where(F.col("disclosure") >= threshold))
+    uses = texts.select("digest", "copies", F.size("entities").alias("crowd"), F.inline("terms"))
+    n_rows = docs.count()
+    terms = _possible_terms(docs, uses, least_share=(2 / max(n_rows, 2)) ** (1 - threshold))
+    uses = materialize(lookup_join(might_match(uses, terms, "term"), terms, "term", counts="n_texts"))
+    figures = F.bit_xor("digest").alias("holders"), F.count_distinct("context").alias("n_contexts")
+    terms = uses.groupBy("term", "n_term").agg(*figures)
+    terms = materialize(terms.withColumn("usage", F.xxhash64("holders", "n_term")))
+
+    # Terms of the very same texts disclose the same, so one stands for them all.
+    chosen = lookup_join(uses, terms.groupBy("usage").agg(F.min("term").alias("term")), "term")
+    pairs = _shared_rows(materialize(chosen.drop("term", "context")), materialize(_mentions(texts)))
+    doubt_left = F.log((F.greatest("n_term", "n_both") - 1) / (F.col("n_both") - 1))
+    disclosure = 1 - F.try_divide(doubt_left, F.log(n_rows / F.col("n_entity")))
+    strongest = pairs.groupBy("usage").agg(F.max(disclosure).alias("disclosure"))
+    attested = lookup_join(terms, strongest, "usage").where(f"disclosure = 1 OR n_contexts >= {min_contexts}")
+    return materialize(attested.where(F.col("disclosure") >= threshold).select("term", "disclosure"))
 
 
 def find_personal_data(docs: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -119,6 +114,42 @@ def _each_term() -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0))).alias("term")
 
 
+def _possible_terms(docs: DataFrame, uses: DataFrame, least_share: float) -> DataFrame:
+    """The terms that could disclose an entity, with their ``n_term`` rows and the shared rows that are ``needed``."""
+    figures = F.sum("copies").alias("n_beside"), F.count("*").alias("n_texts")
+    recurring = uses.groupBy("term").agg(*figures, (F.min("context") < F.max("context")).alias("recurs"))
+    recurring = materialize(recurring.where("recurs").drop("recurs"))
+    counts = might_match(docs.select(_each_term()), recurring, "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    needed = F.ceil(1 + (F.col("n_term") - 1) * least_share - 1e-9)
+    counted = recurring.join(counts.hint("merge"), "term").withColumn("needed", needed)
+    return materialize(counted.where("n_beside >= needed").drop("n_beside"))
+
+
+def _shared_rows(uses: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The ``n_both`` rows of each ``usage`` and entity that share two texts, and perhaps the rows ``needed``."""
+    from_the_largest = Window.partitionBy("usage").orderBy(F.desc("crowd"))
+    rows_left, texts_left = (F.sum(name).over(from_the_largest) for name in ("rows", "texts"))
+    limits = (
+        uses.groupBy("usage", "needed", "crowd")
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("texts"))
+        .withColumn("could_suffice", (rows_left >= F.col("needed")) & (texts_left > 1))
+        .where("could_suffice")
+        .groupBy("usage")
+        .agg(F.max("crowd").alias("limit"))
+    )
+    uses = lookup_join(uses, limits, "usage")
+    met = materialize(lookup_join(uses.where("crowd <= limit"), mentions, "digest").where("n_entity >= needed"))
+    proposed = lookup_join(uses.where("crowd > limit"), met.select("usage", "entity", "n_entity").distinct(), "usage")
+    mention = F.struct("digest", "entity").alias("mention")
+    confirmed = lookup_join(proposed.select("*", mention), mentions.select(mention), "mention", costly=True)
+    return (
+        met.unionByName(confirmed.drop("mention"))
+        .groupBy("usage", "entity", "n_term", "n_entity")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
+        .where("texts > 1")
+    )
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """The ``digest`` of each text with each ``entity`` in it, and that entity's number of rows, ``n_entity``.
 

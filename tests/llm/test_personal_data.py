@@ -83,11 +83,11 @@ def test_terms_that_go_with_one_entity_are_found_everywhere(spark, either_plan):
     docs = documents(spark, texts)
     revealing = revealing_terms(docs)
 
-    vexby = math.log(9 / 10 / 0.09) / -math.log(0.09)
-    assert_rows(revealing, [("quillon", 1.0), ("vexby", vexby), ("gatehouse", 1.0)])
+    vexby = math.log(8 / 9 / 0.09) / -math.log(0.09)
+    assert_rows(revealing, [("quillon", 1.0), ("vexby", vexby)])
     found = spans_by_id(find_personal_data(docs, revealing))
     assert found[0] == [("email", 29, 41), ("term", 11, 18), ("term", 22, 27)]
-    assert found[9] == [("ip", 19, 27), ("term", 0, 9)]
+    assert found[9] == [("ip", 19, 27)]
     assert found[29] == [("term", 2, 7)]
     assert len(found) == 100 and not any(found[number] for number in range(30, 100))
 
@@ -117,5 +117,31 @@ def test_a_term_counts_however_far_from_the_entity_it_stands(spark, either_plan)
     listing = f"Gatehouse {footer} " + " ".join(f"member{number}@mail.test" for number in range(2000))
     others = ["Vexby " + " ".join(f"note{number}" for number in range(9)), listing]
     docs = documents(spark, [*letters, *others, *[f"{footer} of {seed}" for seed in range(89)]])
-    vexby = math.log(9 / 10 / 0.09) / -math.log(0.09)
-    assert_rows(revealing_terms(docs), [("quillon", 1.0), ("vexby", vexby), ("gatehouse", 1.0)])
+    vexby = math.log(8 / 9 / 0.09) / -math.log(0.09)
+    assert_rows(revealing_terms(docs), [("quillon", 1.0), ("vexby", vexby)])
+
+
+def test_disclosure_equals_counting_every_term_with_every_entity(spark):
+    chance, rows = random.Random(2), []
+    for number in range(150):
+        people = chance.sample(range(60), chance.choice([0, 1, 1, 1, 2, 3, 25]))
+        names = {f"name{person}" for person in [*people, chance.randrange(60)] if chance.random() < 0.7}
+        rows += [(sorted(names | {f"once{number}"}), [f"p{person}@mail.test" for person in people])] * (1 + number % 2)
+    expected = []
+    for term in {term for terms, _ in rows for term in terms}:
+        own, best = [row for row in rows if term in row[0]], 0
+        for entity in {entity for _, entities in own for entity in entities}:
+            both, share = [row for row in own if entity in row[1]], sum(entity in row[1] for row in rows) / len(rows)
+            if any(row != both[0] for row in both):
+                best = max(best, math.log((len(both) - 1) / (len(own) - 1) / share) / -math.log(share))
+        expected += [(term, best)] * (best >= 0.93)
+    docs = documents(spark, [" ".join(terms + entities) for terms, entities in rows])
+    assert 10 < len(expected) < 55
+    assert_rows(revealing_terms(docs, threshold=0.93, min_contexts=2, reach=100), expected)
+
+
+def test_a_directory_of_everyone_is_asked_only_about_the_pairs_of_their_own_pages(spark):
+    entries = [f"Surname{number} p{number}@mail.test" for number in range(20_000)]
+    pages = [f"The hobby{number} page of {entry}" for number, entry in enumerate(entries)]
+    docs = documents(spark, [*pages, *["Directory: " + ", ".join(entries)] * 2])
+    assert_rows(revealing_terms(docs), [(f"surname{number}", 1.0) for number in range(20_000)])
