@@ -103,7 +103,8 @@ def scan_licences(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The licence families that each document declares."""
     docs = read_table(spark, data_dir, "documents")
     found = licences.find_licences(docs, licences.train_licence_model(docs))
-    return found.withColumns({"probability": F.round("probability", 4), "licences": F.array_join("licences", ",")})
+    listed = {name: F.array_join(name, ",") for name in ("licences", "mentioned")}
+    return found.withColumns({"probability": F.round("probability", 4)} | listed)
 
 
 def check_quality(spark: SparkSession, data_dir: Folders) -> DataFrame:

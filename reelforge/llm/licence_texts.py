@@ -12,9 +12,17 @@ class Wording(NamedTuple):
     notices: tuple[str, ...] = ()
 
 
+# The family of notices that reserve rights instead of granting them.
+PROPRIETARY = "proprietary"
 # The names, SPDX identifiers and notices as the licences' stewards publish them.
 FAMILIES = {
-    "AGPL": Wording(("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3")),
+    "AGPL": Wording(
+        ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
+        (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            "GNU Affero General Public License as published by the Free Software Foundation",
+        ),
+    ),
     "Apache": Wording(
         ("Apache License", "Apache License, Version 2.0", "Apache Software License", "Apache-2.0"),
         ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",),
@@ -44,6 +52,13 @@ FAMILIES = {
     "CC-BY-SA": Wording(
         ("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike", "creativecommons.org/licenses/by-sa")
     ),
+    "GFDL": Wording(
+        ("GNU Free Documentation License", "GFDL-1.2", "GFDL-1.3"),
+        (
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the "
+            "GNU Free Documentation License",
+        ),
+    ),
     "GPL": Wording(
         ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
         (
@@ -60,10 +75,14 @@ FAMILIES = {
         ),
     ),
     "LGPL": Wording(
-        ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
         (
             "This library is free software; you can redistribute it and/or modify it under the terms of the "
             "GNU Lesser General Public License as published by the Free Software Foundation",
+            "This library is free software; you can redistribute it and/or modify it under the terms of the "
+            "GNU Library General Public License as published by the Free Software Foundation",
+            "This version of the GNU Lesser General Public License incorporates the terms and conditions of "
+            "version 3 of the GNU General Public License",
         ),
     ),
     "MIT": Wording(
@@ -77,9 +96,12 @@ FAMILIES = {
     ),
     "MPL": Wording(
         ("Mozilla Public License", "MPL-2.0"),
-        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "The contents of this file are subject to the Mozilla Public License Version 1.1",
+        ),
     ),
-    "proprietary": Wording(
+    PROPRIETARY: Wording(
         notices=(
             "All rights reserved.",
             "Proprietary and confidential.",

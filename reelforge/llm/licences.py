@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.expressions import let, literal
 from reelforge.llm.corpus import hash_sample
-from reelforge.llm.licence_texts import FAMILIES, FRAMES, UNKNOWN_WORDING, Wording
+from reelforge.llm.licence_texts import FAMILIES, FRAMES, PROPRIETARY, UNKNOWN_WORDING, Wording
 from reelforge.runtime import materialize, stored_size
 
 UNKNOWN = "unknown"
@@ -32,22 +32,26 @@ _LABEL_DOUBT = 0.01
 
 
 class LicenceModel(NamedTuple):
-    """Calibrated weights by feature and class, with ``unknown`` as class 0, and each class's templates as features."""
+    """Calibrated weights by feature and class, with ``unknown`` as class 0, and each class's wording as features.
+
+    The ``templates`` are its names and its full ``notices``.
+    """
 
     classes: list[str]
     grams: list[str]
     weights: list[list[float]]
     intercepts: list[float]
     templates: list[list[list[int]]]
+    notices: list[list[list[int]]]
 
     def logits(self, features: Column) -> Column:
         """Each class's score for an array of feature numbers."""
         weights, start = literal(self.weights, "array<array<double>>"), literal(self.intercepts, "array<double>")
         return F.aggregate(features, start, lambda sums, number: F.zip_with(sums, weights[number], lambda a, b: a + b))
 
-    def template_share(self, features: Column, label: Column) -> Column:
-        """The largest share of one of the class's templates that the features contain."""
-        own = literal(self.templates, "array<array<array<int>>>")[label]
+    def template_share(self, features: Column, label: Column, in_full: bool = False) -> Column:
+        """The largest share of one of the class's templates, or notices ``in_full``, that the features contain."""
+        own = literal(self.notices if in_full else self.templates, "array<array<array<int>>>")[label]
         return F.array_max(F.transform(own, lambda one: F.size(F.array_intersect(one, features)) / F.size(one)))
 
 
@@ -65,9 +69,11 @@ def train_licence_model(
     informative = F.size(F.array_except(F.split("gram", " "), F.lit(_FUNCTION_WORDS))) > 0
     known = variants.select(F.explode(_grams("text")).alias("gram")).where(informative).distinct()
     numbers = {gram: number for number, (gram,) in enumerate(sorted(known.collect()))}
-    templates = [[] for _ in classes]
-    for label, grams in wording.where("label > 0").select("label", _grams("text")).collect():
-        templates[label] += filter(None, [sorted({numbers[gram] for gram in grams if gram in numbers})])
+    templates, notices = [[] for _ in classes], [[] for _ in classes]
+    for label, is_name, grams in wording.where("label > 0").select("label", "is_name", _grams("text")).collect():
+        if features := sorted({numbers[gram] for gram in grams if gram in numbers}):
+            templates[label].append(features)
+            notices[label] += [] if is_name else [features]
 
     examples = _examples(docs, variants, list(numbers), templates, max_ordinary)
     vectorizer = CountVectorizerModel.from_vocabulary(list(numbers), "grams", "vector", binary=True)
@@ -76,13 +82,14 @@ def train_licence_model(
         featuresCol="vector", family="multinomial", regParam=1e-4, standardization=False, maxIter=50
     ).fit(training)
     weights, intercepts = fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist()
-    return _calibrated(LicenceModel(classes, list(numbers), weights, intercepts, templates), examples.where("held_out"))
+    model = LicenceModel(classes, list(numbers), weights, intercepts, templates, notices)
+    return _calibrated(model, examples.where("held_out"))
 
 
 def classify_paragraphs(
     docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_template_share: float = 0.8
 ) -> DataFrame:
-    """``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``template_share`` and ``confirmed``.
+    """doc_id, paragraph (from 0), family, probability, template_share, ``confirmed`` and ``is_full_notice``.
 
     There is a row for each paragraph whose likeliest class is a family. Every paragraph is classified:
     one without any feature is unknown, and only the feature numbers of the others are shuffled.
@@ -97,35 +104,44 @@ def classify_paragraphs(
             F.lit(model.classes)[label].alias("family"),
             F.array_max(probabilities).alias("probability"),
             model.template_share(F.col("features"), label).alias("template_share"),
+            model.template_share(F.col("features"), label, in_full=True).alias("notice_share"),
         )
         return F.when(label > 0, F.array(found))
 
     found = featured.select("doc_id", "paragraph", F.inline(let(_softmax(model.logits(F.col("features"))), finding)))
     confirmed = (F.col("probability") >= min_probability) & (F.col("template_share") >= min_template_share)
-    return found.withColumn("confirmed", confirmed)
+    is_full_notice = (F.col("notice_share") >= min_template_share).eqNullSafe(True)
+    return found.withColumns({"confirmed": confirmed, "is_full_notice": is_full_notice}).drop("notice_share")
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, **limits: float) -> DataFrame:
-    """For each distinct ``doc_id``: all confirmed ``licences``, and the likeliest as ``licence`` with its figures.
+    """For each distinct ``doc_id``: its ``licences``, the likeliest as ``licence``, and those only ``mentioned``.
+
+    Only the strongest kind of evidence in a document declares licences: a full notice, else a licence's name, else
+    a reservation of rights. So neither a rights line above a grant nor another licence cited in it counts.
 
-    Without one, as for a null or empty text, ``licence`` is ``unknown`` and the figures are null. Equally
+    Without any, as for a null or empty text, ``licence`` is ``unknown`` and the figures are null. Equally
     likely notices go to the earlier paragraph. Rows that share an id, null too, are read as one document.
     The ``limits`` are those of ``classify_paragraphs``.
     """
-    confirmed = classify_paragraphs(docs, model, **limits).where("confirmed").drop("confirmed")
-    notice = F.struct(-F.col("probability"), "paragraph", "family", "probability", "template_share")
+    rank = F.when(F.col("family") == PROPRIETARY, 3).when(F.col("is_full_notice"), 1).otherwise(2)
+    confirmed = classify_paragraphs(docs, model, **limits).where("confirmed").withColumn("rank", rank)
+    notice = F.struct("rank", -F.col("probability"), "paragraph", "family", "probability", "template_share")
+    findings = confirmed.select("doc_id", notice.alias("notice"), F.struct("rank", "family").alias("finding"))
     summary = (
-        confirmed.unionByName(docs.select("doc_id"), allowMissingColumns=True)
+        findings.unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.min(F.when(F.col("family").isNotNull(), notice)).alias("best"), F.collect_set("family").alias("all"))
+        .agg(F.min("notice").alias("best"), F.collect_set("finding").alias("all"))
     )
+    declared = F.filter("all", lambda finding: finding["rank"] == F.col("best.rank"))["family"]
     return summary.select(
         "doc_id",
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("licence"),
         "best.probability",
         "best.template_share",
         "best.paragraph",
-        F.sort_array("all").alias("licences"),
+        F.sort_array(declared).alias("licences"),
+        F.sort_array(F.array_except("all.family", declared)).alias("mentioned"),
     )
 
 
