@@ -31,12 +31,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: Folders) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: Folders) -> DataFrame:
-    """Keep every row, with its credentials replaced and its ``n_chars`` brought up to date."""
+    """Keep every row, with its credentials replaced and its ``n_chars`` brought up to date.
+
+    Null and empty texts stay as they are, and the repeats of a row are redacted alike.
+    """
     return secret_scan.redact_secrets(docs, secret_scan.learn_secret_formats(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: Folders) -> DataFrame:
-    """Give each document once per ``epoch`` that the mix takes it in, with the ``n_words`` of that copy."""
+    """Give each document once per ``epoch`` that the mix takes it in, with the ``n_words`` of that copy.
+
+    Null and empty texts have no words to give, and go. The repeats of a row all count, and share one fate.
+    """
     return mixing.mix_documents(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 

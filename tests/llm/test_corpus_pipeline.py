@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
+from reelforge.llm import decontamination, mixing, near_duplicates, quality
 from reelforge.runtime import local_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words
+from tests.support import assert_rows
 
 
 def write_corpus(spark, folder, docs) -> str:
@@ -44,3 +48,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []))).isEmpty()
+
+
+ODD_ROWS = [*enumerate(ODD_TEXTS), (20, prose(1, 50)), (20, prose(1, 50)), (None, prose(2, 50))]
+SURVIVORS = {
+    "quality_rules": [7, 20, 20, None],
+    "near_duplicates": [*range(8), 20, None],
+    "decontamination": [*range(8), 20, 20, None],
+    "secret_scan": [*range(8), 20, 20, None],
+    "source_mix": [*range(3, 8), 20, 20, None],
+}
+
+
+@pytest.mark.parametrize("name", SURVIVORS)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(spark, tmp_path, docs))
+    assert_rows(kept.select("doc_id"), zip(SURVIVORS[name]))
+    without_words = [row for row in ODD_ROWS[:3] if row[0] in SURVIVORS[name]]
+    assert_rows(kept.where("doc_id < 3").select("doc_id", "text"), without_words)
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
+def test_the_operators_behind_the_stages_report_on_every_row(spark, rows):
+    docs = with_clashing_columns(documents(spark, rows))
+    reports = [
+        quality.assess_quality(docs),
+        near_duplicates.group_near_duplicates(docs),
+        decontamination.find_contamination(docs, local_table(spark, [(1, "one")], "item_id long, text string")),
+        mixing.allot_words(docs, mixing.cyclic_weights(docs, (1,))),
+    ]
+    for report in reports:
+        assert_rows(report.select("doc_id"), [row[:1] for row in rows])

@@ -1,10 +1,12 @@
-"""Mixing against hand-computed targets."""
+"""Mixing against hand-computed targets, and against a plain loop."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelforge.llm import jobs
 from reelforge.llm.mixing import allot_words, cyclic_weights, mix_documents
@@ -58,3 +60,23 @@ def test_the_job_meets_each_target_in_an_order_that_the_seed_decides(spark, samp
     assert (sources["taken"] - sources["target"]).abs().max() <= 0.5
     assert sources["target"].sum() == pytest.approx(mix["size"].sum())
     assert mix["taken"].to_dict() != other["taken"].to_dict()
+
+
+def test_the_mix_equals_handing_out_words_document_by_document(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    queues, expected = defaultdict(list), []
+    for doc in docs.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).collect():
+        queues[doc.source].append((doc.doc_id, len(words(doc.text))))
+    sizes = {source: sum(size for _, size in queue) for source, queue in queues.items()}
+    weights, targets = dict(zip(sorted(queues), cycle((5, 2, 1)))), {}
+    for source in sorted(queues, key=lambda source: sizes[source] / weights[source]):
+        left = sum(sizes.values()) - sum(targets.values())
+        share = weights[source] / sum(weight for other, weight in weights.items() if other not in targets)
+        targets[source] = min(left * share, 3.0 * sizes[source])
+    for source, queue in queues.items():
+        budget, taken = int(targets[source] + 0.5), Counter()
+        for doc_id, size in queue * 3:
+            taken[doc_id] += min(size, budget)
+            budget -= min(size, budget)
+        expected += [(doc_id, targets[source], count) for doc_id, count in taken.items()]
+    assert_rows(jobs.mix_sources(spark, sample_dir).select("doc_id", "target", "taken"), expected)
