@@ -65,6 +65,7 @@ class SecretModel:
         for automaton in formats.values():
             marks = sorted({symbol for state in automaton.states for symbol in state if not symbol.isalnum()})
             self._by_tokens[re.compile(f"[A-Za-z0-9{re.escape(''.join(marks))}]+")].append(automaton)
+        self._is_token_symbol = bytes(any(tokens.match(chr(code)) for tokens in self._by_tokens) for code in range(256))
         first, following, last = _least_costs(formats.values())
         self._gains = text_bits[_EDGE] - first, (text_bits - following).ravel(), text_bits[:, _EDGE] - last
 
@@ -78,19 +79,18 @@ class SecretModel:
     def spans(self, text: str) -> list[Span]:
         """All secrets in a text. A token that lies within another span is not listed again."""
         found, symbols = [span for span, _ in _pattern_matches(text)], _spelt(text)
-        if 1 in (ends := self.possible_ends(symbols)):
-            spelt, reached = symbols.decode(), 0
-            accepted = [
-                span
-                for tokens, formats in self._by_tokens.items()
-                for token in tokens.finditer(spelt)
-                if ends.find(1, *token.span()) >= 0
-                for span in self._accepted(spelt, *token.span(), formats)
-            ]
-            for span in sorted(found + accepted, key=lambda span: (span.start, -span.end)):
-                if span.kind == FORMAT_KIND and span.end > reached:
-                    found.append(span)
-                reached = max(reached, span.end)
+        spelt, reached = symbols.decode(), 0
+        accepted = [
+            span
+            for stretch in self._promising_stretches(symbols)
+            for tokens, formats in self._by_tokens.items()
+            for token in tokens.finditer(spelt, *stretch)
+            for span in self._accepted(spelt, *token.span(), formats)
+        ]
+        for span in sorted(found + accepted, key=lambda span: (span.start, -span.end)):
+            if span.kind == FORMAT_KIND and span.end > reached:
+                found.append(span)
+            reached = max(reached, span.end)
         return sorted(found, key=lambda span: span.start)
 
     def possible_ends(self, symbols: bytes) -> bytes:
@@ -100,6 +100,13 @@ class SecretModel:
         np.cumsum(inner[codes[:-1] * _N_SYMBOLS + codes[1:]], out=totals[1:])
         return (totals + np.maximum.accumulate(opening[codes] - totals) + closing[codes] > self.min_bits - 1).tobytes()
 
+    def _promising_stretches(self, symbols: bytes) -> Iterator[tuple[int, int]]:
+        """The runs of any formats' symbols in which a secret might end."""
+        ends, inside, end = self.possible_ends(symbols), symbols.translate(self._is_token_symbol) + b"\0", -1
+        while (place := ends.find(1, end + 1)) >= 0:
+            end = inside.find(0, place)
+            yield inside.rfind(0, 0, place) + 1, end
+
     def _accepted(self, text: str, start: int, end: int, formats: list[FormatAutomaton]) -> list[Span]:
         """The token, or failing that its pieces as a path, or its value as an assignment."""
 
