@@ -13,8 +13,9 @@ from reelforge.operators.core.joins import might_match
 from reelforge.runtime import local_table, materialize, materialize_and_measure, stored_size
 from reelforge.sources import files
 from reelforge.sources.key_ledger import KeyLedger
+from reelforge.sources.row_tally import tallied_rows
 
-_STATE = "state.json"
+_STATE, _TALLY = "state.json", "tally.json"
 # Readers of a Parquet table pass over a folder of such a name.
 _LEDGER = "_keys"
 _FILE_BYTES = 128 << 20
@@ -25,8 +26,9 @@ class KeyedTable:
     """An append-only Parquet table with one row per ``key``.
 
     The table is its own record of progress: whatever part of an append survives a stop, ``missing`` leaves
-    exactly the rest to be done. It is checked against its ``KeyLedger`` once in a run. From then on a batch
-    reads only the ledger's few files in its own range of keys, however many batches came before it.
+    exactly the rest to be done. It is checked against its ``KeyLedger`` once in a run, which opens only the files
+    added since the last check. From then on a batch reads only the ledger's few files in its own range of keys,
+    however many batches and runs came before it.
     """
 
     spark: SparkSession
@@ -46,7 +48,7 @@ class KeyedTable:
         rows, (low, high) = materialize_and_measure(rows.dropDuplicates([self.key]), F.min(self.key), F.max(self.key))
         if low is None or not files.exists(self.spark, self.path):
             return rows
-        self._ledger = self._ledger or KeyLedger.open(self.read().select(self.key), files.child(self.path, _LEDGER))
+        self._ledger = self._ledger or self._checked_ledger()
         if not (paths := self._ledger.files_between(low, high)):
             return rows
         stored = self._ledger.read(paths).where(F.col(self.key).between(low, high))
@@ -67,6 +69,11 @@ class KeyedTable:
             if stored_size(new).rows:
                 self.append(new)
 
+    def _checked_ledger(self) -> KeyLedger:
+        table, folder = self.read(), files.child(self.path, _LEDGER)
+        n_rows = tallied_rows(table, self.path, files.child(folder, _TALLY))
+        return KeyLedger.open(table.select(self.key), n_rows, folder)
+
 
 @dataclass(frozen=True)
 class MergedTable:

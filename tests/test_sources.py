@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from reelforge.sources.dataset import Dataset
 from reelforge.sources.deliveries import read_lines
 from reelforge.sources.growing import KeyedTable, MergedTable
 from reelforge.sources.key_ledger import KeyLedger
+from reelforge.sources.row_tally import tallied_rows
 from tests.odd_tables import ODD_TITLES
 from tests.support import assert_rows, session_settings, write_tables
 
@@ -136,6 +139,47 @@ def test_rows_that_a_stop_kept_out_of_the_ledger_are_not_added_again(spark, tmp_
     assert earlier_runs and all(folder.exists() for folder in earlier_runs)
 
 
+def test_a_new_run_opens_no_file_that_an_earlier_one_checked(spark, tmp_path):
+    def run(stop: int) -> list[int]:
+        table = KeyedTable(spark, str(tmp_path / "table"), "id long", "id")
+        new = table.missing(spark.range(stop))
+        table.append(new)
+        return sorted(row.id for row in new.collect())
+
+    assert run(2) == [0, 1]
+    for stop in (4, 6):
+        checked = list((tmp_path / "table").glob("*.parquet"))
+        assert run(stop) == [stop - 2, stop - 1]
+        # The files are made unreadable for the test, behind an unchanged listing.
+        for file in checked:
+            listed = file.stat()
+            file.write_bytes(bytes(listed.st_size))
+            os.utime(file, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+    assert run(7) == [6]
+
+
+def test_a_tally_notices_older_files_that_come_or_go(spark, tmp_path):
+    folder = tmp_path / "table"
+
+    def tallied() -> int:
+        return tallied_rows(spark.read.schema("id long").parquet(str(folder)), str(folder), str(tmp_path / "tally"))
+
+    def appended(rows: int):
+        before = set(folder.glob("*.parquet"))
+        spark.range(rows, numPartitions=1).write.mode("append").parquet(str(folder))
+        return (set(folder.glob("*.parquet")) - before).pop()
+
+    folder.mkdir()
+    assert tallied() == 0
+    first = appended(1)
+    assert tallied() == tallied() == 1
+    os.utime(appended(10), (1000, 1000))
+    assert tallied() == 11
+    first.unlink()
+    appended(100)
+    assert tallied() == 110
+
+
 def test_a_merged_table_ignores_replayed_and_half_written_batches(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id long", lambda rows: rows.agg(F.sum("id").alias("id")), 2)
     table.start_with(spark.range(1000, 1001))
