@@ -66,7 +66,7 @@ def with_hits(
     """Each row as a struct ``doc``, with the ``hits`` of a benchmark of ``item_id`` and text ``fields``.
 
     Name both the question and the answer in ``fields`` to catch either. One automaton holds them all, and
-    each text is scanned once without a shuffle. It takes about 600 bytes per benchmark word in each task, so
+    each text is scanned once without a shuffle. It takes about 600 bytes per benchmark word in each worker, so
     a benchmark measured above ``automaton_words`` is dealt over several, in one pass each, to the same result.
     """
     texts = F.explode(F.array(*[or_empty(field) for field in fields]))
@@ -78,8 +78,8 @@ def with_hits(
 
     def scanned(part: int, *columns: str) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in own.collect()])
-        return batched(lambda: _scanner(shared.value, window), _HITS)(*columns).alias("hits")
+        shared = docs.sparkSession.sparkContext.broadcast({"items": [tuple(item) for item in own.collect()]})
+        return batched(lambda: _workers_scanner(shared.value, window), _HITS)(*columns).alias("hits")
 
     if n_parts == 1:
         return packed(docs, hits=scanned(0, "text"))
@@ -95,6 +95,13 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMALISE).split()
 
 
+def _workers_scanner(shared: dict, window: int) -> Callable:
+    """A worker keeps a broadcast's value from task to task, so its first task leaves the automaton in there."""
+    if "scanner" not in shared:
+        shared["scanner"] = _scanner(shared["items"], window)
+    return shared["scanner"]
+
+
 def _scanner(items: Iterable[tuple[str | None, str]], window: int) -> Callable:
     """The automaton takes one step per word, so a window needs at most ``window`` states however long its words.
 
