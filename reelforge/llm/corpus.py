@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.runtime import spread
+from reelforge.operators.core.joins import sparse_left_join
+from reelforge.runtime import materialize_and_measure, spread
 from reelforge.sources import files
 from reelforge.sources.dataset import Dataset, Folders
 
@@ -16,7 +17,7 @@ _BYTES_PER_CORE = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
-    """One of the Parquet tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``.
+    """One of the corpus's Parquet tables, such as ``documents``, ``pages`` or ``conversations``.
 
     Texts cost far more to process than to read. A table of them that is too small to give every core a
     part of a file is therefore dealt out by id. A larger one is never shuffled for this.
@@ -51,6 +52,25 @@ def unpacked(rows: DataFrame, text: Column, **columns: Column) -> DataFrame:
     return rows.select(doc.alias("doc")).select("doc.*")
 
 
+def row_key() -> Column:
+    """Identifies a document's ``row`` even where ids are null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("row")
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents, unchanged, whose ``row_key`` is ``kept`` by ``verdicts``. Of rows with one key, one stays.
+
+    ``verdicts`` has a row for each document. Hardly any text that simply stays is shuffled.
+    """
+    verdicts = verdicts.groupBy("row", "kept").count().where("count > 1 OR NOT kept")
+    verdicts, (repeated,) = materialize_and_measure(verdicts.drop("count"), F.count_if("kept"))
+    judged = sparse_left_join(packed(docs, row=row_key()), verdicts, "row")
+    kept = judged.where("kept IS NULL")
+    if repeated:
+        kept = kept.unionByName(judged.where("kept").dropDuplicates(["row"]))
+    return kept.select("doc.*")
+
+
 def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """At most ``size`` rows for fitting a model, the same in every run and under any partitioning.
 

@@ -28,7 +28,7 @@ from reelforge.llm.corpus import read_table
 from reelforge.plans.definitions import sql_definitions
 from reelforge.runtime import local_table, work_folder
 from reelforge.sources import files
-from reelforge.sources.dataset import Folders
+from reelforge.sources.dataset import Dataset, Folders
 
 # The sources, in order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -48,8 +48,13 @@ def mix_sources(spark: SparkSession, data_dir: Folders, seed: int = 0) -> DataFr
 
 
 def filter_urls(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Whether each page is allowed, by the rule for its own URL or else for one of its aliases."""
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), local_table(spark, URL_RULES, url_filter.RULES))
+    """Whether each page is allowed, by the rule for its own URL or else for one of its aliases.
+
+    Aliases come from the pages themselves, and from a table ``redirects`` of url and target if there is one.
+    """
+    pages, rules = read_table(spark, data_dir, "pages"), local_table(spark, URL_RULES, url_filter.RULES)
+    has_redirects = Dataset(spark, data_dir).find("redirects", (".parquet",))
+    return url_filter.judge_urls(pages, rules, read_table(spark, data_dir, "redirects") if has_redirects else None)
 
 
 def scan_personal_data(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -134,11 +139,21 @@ def group_by_simhash(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def drop_by_simhash(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The documents that are left when each SimHash group keeps only its least id."""
+    return simhash.drop_by_simhash(read_table(spark, data_dir, "documents"))
+
+
 def find_periodic_runs(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """In how many stretches each document loops, and the most repetitive of them."""
     return run_report(periodic_runs.find_runs(read_table(spark, data_dir, "documents")))
 
 
+def collapse_periodic_runs(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """All documents, with each stretch in which one loops cut down to a single period."""
+    return periodic_runs.collapse_runs(read_table(spark, data_dir, "documents"))
+
+
 def repair_conversations(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Save the conversations with their roles in order as ``conversations.parquet``, and report each one's edits."""
     repairs = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))

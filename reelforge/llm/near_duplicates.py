@@ -15,11 +15,11 @@ from xxhash import xxh3_128_hexdigest
 
 from reelforge.llm.batches import batched
 from reelforge.llm.components import connected_components
-from reelforge.llm.corpus import or_empty, packed
+from reelforge.llm.corpus import kept_rows, or_empty, row_key
 from reelforge.llm.minhash import Similarity, band_hashes, permutations, shingle_set, signature
 from reelforge.llm.set_join import links_between_stars
 from reelforge.operators.core.joins import lookup_join, might_match, sparse_left_join
-from reelforge.runtime import materialize, materialize_and_measure
+from reelforge.runtime import materialize
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -37,18 +37,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, unchanged. Of rows equal in id and text, one stays."""
-    verdicts = _grouped(docs, similarity).groupBy("row", "kept").count().where("count > 1 OR NOT kept")
-    verdicts, (repeated,) = materialize_and_measure(verdicts.drop("count"), F.count_if("kept"))
-    judged = sparse_left_join(packed(docs, row=_row()), verdicts, "row")
-    kept = judged.where("kept IS NULL")
-    if repeated:
-        kept = kept.unionByName(judged.where("kept").dropDuplicates(["row"]))
-    return kept.select("doc.*")
-
-
-def _row() -> Column:
-    """Identifies a row even where ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("row")
+    return kept_rows(docs, _grouped(docs, similarity))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -88,7 +77,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return len(shingles), xxh3_128_hexdigest(shingles.tobytes()), buckets
 
     sketched = batched(lambda: sketch, "struct<n_shingles: long, fingerprint: string, buckets: array<long>>")
-    return docs.select(_row(), sketched(or_empty("text").cast("binary")).alias("sketch")).select("row", "sketch.*")
+    return docs.select(row_key(), sketched(or_empty("text").cast("binary")).alias("sketch")).select("row", "sketch.*")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -111,7 +100,7 @@ def _candidate_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, simil
     )
     asked = lookup_join(members, pivots, "bucket", counts="n_nodes").groupBy("node", "centrality")
     asked = materialize(asked.agg(F.collect_set("pivot").alias("pivots")).join(nodes.select("node", "row"), "node"))
-    texts = might_match(docs.select(_row(), F.col("text").cast("binary")), asked, "row").dropDuplicates(["row"])
+    texts = might_match(docs.select(row_key(), F.col("text").cast("binary")), asked, "row").dropDuplicates(["row"])
     shingles = batched(lambda: lambda text: shingle_set(text, similarity.shingle_words), "array<long>")
     chosen = texts.join(asked.hint("merge"), "row")
     return materialize(chosen.select("node", "centrality", "pivots", shingles("text").alias("shingles")))

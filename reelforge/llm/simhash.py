@@ -19,7 +19,7 @@ from reelforge.errors import JobError
 from reelforge.llm import golay
 from reelforge.llm.batches import batched
 from reelforge.llm.components import connected_components
-from reelforge.llm.corpus import or_empty
+from reelforge.llm.corpus import kept_rows, or_empty, row_key
 from reelforge.operators.core.joins import lookup_join, might_match, sparse_left_join
 from reelforge.runtime import materialize
 
@@ -52,19 +52,18 @@ def group_by_simhash(
     without words share the fingerprint 0 and are linked like any others. A null id loses to any other, each
     repeat of a row gets the same answer, other columns are ignored, and an empty table gives an empty result.
     """
-    prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    figures = F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
-    nodes = materialize(prints.groupBy("fingerprint").agg(*figures))
-    components = connected_components(close_fingerprints(nodes.select("fingerprint"), max_distance, crowd))
+    grouped = _grouped(docs.select("doc_id", "text"), max_distance, shingle_words, crowd)
+    return grouped.select("doc_id", "fingerprint", "component_id", "kept")
 
-    placed = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    placed = placed.where("copies > 1 OR component IS NOT NULL")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
-    names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("n_nodes"))
-    named = lookup_join(placed, names, "component", counts="n_nodes").select("fingerprint", "component_id")
-    grouped = sparse_left_join(prints, named, "fingerprint")
-    grouped = grouped.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+
+def drop_by_simhash(
+    docs: DataFrame, max_distance: int = MAX_DISTANCE, shingle_words: int = SHINGLE_WORDS, crowd: int = CROWD
+) -> DataFrame:
+    """The rows that ``group_by_simhash`` keeps, with all their columns. Of rows equal in id and text, one stays.
+
+    Null and blank texts are one group, so one of them stays too.
+    """
+    return kept_rows(docs, _grouped(docs.select("doc_id", "text", row_key()), max_distance, shingle_words, crowd))
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd: int = CROWD) -> DataFrame:
@@ -87,6 +86,22 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     return links.where(F.expr("bit_count(fingerprint ^ other)").between(1, max_distance))
 
 
+def _grouped(docs: DataFrame, max_distance: int, shingle_words: int, crowd: int) -> DataFrame:
+    prints = materialize(with_fingerprints(docs, shingle_words).drop("text"))
+    figures = F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
+    nodes = materialize(prints.groupBy("fingerprint").agg(*figures))
+    components = connected_components(close_fingerprints(nodes.select("fingerprint"), max_distance, crowd))
+
+    placed = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    placed = placed.where("copies > 1 OR component IS NOT NULL")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
+    names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("n_nodes"))
+    named = lookup_join(placed, names, "component", counts="n_nodes").select("fingerprint", "component_id")
+    grouped = sparse_left_join(prints, named, "fingerprint")
+    grouped = grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     width = min(shingle_words, len(words))

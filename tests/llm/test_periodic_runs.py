@@ -114,3 +114,9 @@ def test_collapsing_changes_only_the_texts_that_loop(spark):
     assert collapsed.dtypes == docs.dtypes
     expected = [(None, None), (" two\nlines ", 11), ("well and so on stop", 19)]
     assert_rows(collapsed.select("text", "n_chars"), expected)
+
+
+def test_the_collapsing_job_returns_a_table_of_documents(spark, tmp_path):
+    documents(spark, ["go " + "on and " * 20 + "stop", "no  loop", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = documents(spark, ["go on and stop", "no  loop", None]).collect()
+    assert_rows(jobs.collapse_periodic_runs(spark, str(tmp_path)), map(tuple, expected))

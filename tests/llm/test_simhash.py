@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from reelforge.errors import JobError
 from reelforge.llm import jobs
 from reelforge.llm.golay import with_nearby_codewords
-from reelforge.llm.simhash import close_fingerprints, group_by_simhash
+from reelforge.llm.simhash import close_fingerprints, drop_by_simhash, group_by_simhash
 from reelforge.runtime import local_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -83,6 +83,7 @@ def test_the_sample_corpus_is_grouped_as_by_all_pairs(spark, sample_dir):
     least = least_reachable(prints, links)
     expected = [(doc, f"{value:016x}", least[doc], least[doc] == doc) for doc, value in prints.items()]
     assert_rows(jobs.group_by_simhash(spark, sample_dir), expected)
+    assert_rows(jobs.drop_by_simhash(spark, sample_dir).select("doc_id"), zip(set(least.values())))
 
 
 def test_odd_rows(spark, either_plan):
@@ -97,6 +98,17 @@ def test_odd_rows(spark, either_plan):
     assert_rows(group_by_simhash(docs), expected)
 
 
+def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
+    long, short = prose(1, 40_000), prose(2, 30)
+    rows = [(1, None), (2, " "), (3, long), (3, long), (4, f"{long} more"), (4, short), (None, short), (None, "alone")]
+    docs = with_clashing_columns(documents(spark, rows))
+    left = drop_by_simhash(docs)
+    assert left.columns == docs.columns
+    expected = [(*row, "kept") for row in [(1, None), (3, long), (4, short), (None, "alone")]]
+    assert_rows(left.select("doc_id", "text", "kept"), expected)
+    assert drop_by_simhash(documents(spark, [])).isEmpty()
+
+
 def test_an_empty_table_and_a_distance_out_of_reach(spark):
     assert group_by_simhash(documents(spark, [])).isEmpty()
     with pytest.raises(JobError):

@@ -99,3 +99,11 @@ def test_empty_tables_and_unknown_actions(spark):
     assert judge_urls(pages, local_table(spark, [], RULES)).first().verdict == "allow"
     with pytest.raises(JobError, match="action"):
         judge_urls(pages, local_table(spark, [("deny", "org", "/")], RULES))
+
+
+def test_the_job_follows_a_table_of_redirects(spark, tmp_path):
+    pages = [(1, "http://mirror.test/a", None), (2, "http://mirror.test/b", None)]
+    hops = [("http://mirror.test/a", "http://short.test/x"), ("http://short.test/x", "http://example.org/es/a")]
+    local_table(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    local_table(spark, hops, "url string, target string").write.parquet(str(tmp_path / "redirects.parquet"))
+    assert_rows(jobs.filter_urls(spark, str(tmp_path)).select("page_id", "verdict"), [(1, "block"), (2, "allow")])
