@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructType
 
 from reelforge.errors import JobError, MissingInputError
 from reelforge.functions.csv_fields import is_well_formed, raw_fields
+from reelforge.sources.csv_records import read_records
 
 log = logging.getLogger(__name__)
 
@@ -130,19 +131,24 @@ def csv_options(schema: str | StructType) -> dict:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read CSV files with a header. Columns are taken by position, whatever the header calls them."""
-    options = csv_options(schema)
-    if options.get("multiLine") and _is_worth_splitting(spark, path):
+    """Read CSV files with a header. Columns are taken by position, whatever the header calls them.
+
+    Files that are too much for one task are read in splits, even if their texts hold line breaks.
+    """
+    options, task_bytes = csv_options(schema), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if options.get("multiLine") and byte_count(spark, path) > task_bytes:
         options["multiLine"] = False
+        if _has_open_quotes(spark, path):
+            columns = schema if isinstance(schema, str) else schema.toDDL()
+            row = F.from_csv("record", columns, options | {"header": False})
+            return nan_as_null(read_records(spark, path).select(row.alias("row")).select("row.*"))
     return nan_as_null(spark.read.schema(schema).options(**options).csv(path))
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the files are too much for one task, and a parallel scan finds no line that ends inside quotes."""
-    if byte_count(spark, path) <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
-        return False
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a parallel scan finds any line that is no whole record."""
     line = F.col("value")
-    return spark.read.text(path).where(~is_well_formed(line, raw_fields(line))).isEmpty()
+    return not spark.read.text(path).where(~is_well_formed(line, raw_fields(line))).isEmpty()
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reelforge.errors import MissingInputError
 from reelforge.plans.ingest import ingest_catalog_csv, ingest_ratings_csv
 from reelforge.plans.ratings import merge_chunk_stats, movie_rating_stats
 from reelforge.sources import files
+from reelforge.sources.csv_records import read_records
 from reelforge.sources.dataset import Dataset
 from reelforge.sources.deliveries import read_lines
 from reelforge.sources.growing import KeyedTable, MergedTable
@@ -41,14 +43,41 @@ def test_a_table_is_replaced_only_by_a_complete_one_and_nothing_is_deleted(spark
     assert (earlier / "_notes.txt").read_text() == "by hand" and any(earlier.glob("part-*"))
 
 
-def test_a_large_csv_file_is_split_unless_a_text_spans_lines(spark, tmp_path):
+def test_a_large_csv_file_is_split_even_if_a_text_spans_lines(spark, tmp_path):
     rows = [(number, f' A "{number}", The', None if number % 2 else "") for number in range(200)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        for name, own in {"split.csv": rows, "whole.csv": [*rows, (-1, "two\nlines", None)]}.items():
+        for name, own in {"plain.csv": rows, "spanning.csv": [*rows, (-1, "two\nlines", None)]}.items():
             table = spark.createDataFrame(own, "movie_id long, title string, genres string").coalesce(1)
             stored = files.write_csv(table, str(tmp_path / name))
             assert_rows(stored, own)
-            assert (stored.select(F.spark_partition_id()).distinct().count() > 1) == (name == "split.csv")
+            assert stored.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_records_are_read_whole_wherever_the_splits_fall(spark, tmp_path, either_plan):
+    rng, pieces = random.Random(4), ['"', '"', ",", "\n", "\n", "\r\n", "\r", "é", " "]
+
+    def text() -> str:
+        return "".join(rng.choices(pieces, k=rng.randint(1, 6)))
+
+    def field(value: str) -> str:
+        is_plain = not value.startswith('"') and not set(value) & set(",\r\n")
+        return value if is_plain else '"' + value.replace('"', '""') + '"'
+
+    rows = [(number, text(), text()) for number in range(300)]
+    rows[70] = (70, 'a line that looks like a record\n7,"",Drama\n' * 40, "x")
+    for name, end, top, own in [("a.csv", "\n", "\n", rows[:200]), ("b.csv", "\r\n", "", rows[200:])]:
+        records = [",".join(field(str(value)) for value in row) for row in [("id", "the\ntitle", "genres"), *own]]
+        (tmp_path / name).write_bytes((top + end.join(records) + 2 * end).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 600}):
+        assert_rows(files.read_csv(spark, str(tmp_path), "id long, title string, genres string"), rows)
+
+
+def test_a_quote_that_is_never_closed_swallows_no_other_line_or_file(spark, tmp_path):
+    # The unclosed quotes are made up for the test.
+    for name in "ab":
+        (tmp_path / name).write_text(f'id,title\n1,"{name}\nb"\n2,"Open\n3,C\n')
+    (tmp_path / "empty").touch()
+    assert_rows(read_records(spark, str(tmp_path)), zip(['1,"a\nb"', '1,"b\nb"', *['2,"Open', "3,C"] * 2]))
 
 
 def test_csv_numbers_that_are_missing_or_unreadable_become_null(spark, tmp_path):
