@@ -58,7 +58,8 @@ class PrincipalAxes:
         else:
             log.warning("The axes have not converged after %s passes; others explain nearly as much.", _MAX_PASSES)
         for component, axis in enumerate((basis @ turns).T):
-            loadings[component] = axis * np.sign(axis[np.abs(axis).argmax()])
+            # Of loadings that differ only by rounding noise, the first decides.
+            loadings[component] = axis * np.sign(axis[np.abs(axis).round(9).argmax()])
         shares = np.maximum(variances, 0) / sum(dimension.variance for dimension in space.dimensions)
         return cls(space, loadings, [*shares.tolist(), 0.0][:COMPONENTS])
 
