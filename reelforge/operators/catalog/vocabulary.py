@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelforge.errors import JobError
 from reelforge.operators.core.joins import lookup_join
 from reelforge.operators.core.ranking import top_overall
 from reelforge.operators.search.substring import containing_texts
 from reelforge.runtime import materialize_all, run_together
+from reelforge.settings import MODEL_GENRES
 
 
 def frequent_actors(films: DataFrame, cast: Column | str, k: int) -> DataFrame:
@@ -31,6 +33,15 @@ def distinct_genres(films: DataFrame, genres: Column | str) -> DataFrame:
     return films.select(F.explode(genres).alias("genre")).distinct()
 
 
+def model_genres(genres: DataFrame) -> list[Row]:
+    """A table with one row per genre, collected in order for a model. More than ``MODEL_GENRES`` is an error."""
+    most = MODEL_GENRES.of(genres.sparkSession)
+    rows = genres.orderBy("genre").limit(most + 1).collect()
+    if len(rows) > most:
+        raise JobError(f"The movies have more than {most} genres. Clean their lists, or raise {MODEL_GENRES.key}.")
+    return rows
+
+
 def reconciled_genres(rows: DataFrame, key: str, incoming: Column, known: DataFrame) -> DataFrame:
     """Each ``key`` with ``model_genres``: in order, the ``known`` ones that contain or are in an ``incoming`` name.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelforge.functions.lists import token_set
 from reelforge.functions.text import title_year
 from reelforge.operators.catalog.cleaning import with_enrichment
-from reelforge.operators.catalog.vocabulary import frequent_genres
+from reelforge.operators.catalog.vocabulary import frequent_genres, model_genres
 from reelforge.operators.core.quantiles import fill_with_medians
 from reelforge.operators.learning.features import GENRE, NUMERIC, VECTOR
 from reelforge.operators.ratings.statistics import NEUTRAL_RATING, with_rating_stats
@@ -47,7 +47,7 @@ class FeatureSpace:
     @cached_property
     def dimensions(self) -> list[Dimension]:
         """The positions of ``with_vectors``. A fitted model has a number for each, so the flags are collected."""
-        counts = [] if self.genre_counts is None else sorted(self.genre_counts.collect())
+        counts = [] if self.genre_counts is None else model_genres(self.genre_counts)
         shares = {genre: count / self.size for genre, count in counts if count < self.size}
         return [*self.varying.values(), *[Dimension(genre, share, share - share**2) for genre, share in shares.items()]]
 

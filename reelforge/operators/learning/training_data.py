@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelforge.errors import MissingInputError
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
-from reelforge.operators.catalog.vocabulary import distinct_genres, frequent_actors
+from reelforge.operators.catalog.vocabulary import distinct_genres, frequent_actors, model_genres
 from reelforge.operators.core.joins import broadcast_if_small
 from reelforge.operators.core.quantiles import fill_with_medians
 from reelforge.operators.core.ranking import top_per_group
@@ -101,7 +101,7 @@ class TrainingData:
         """Find the genres and actors that become flags. A model holds their names, so they are collected."""
 
         def genres() -> list[str]:
-            return sorted(row.genre for row in distinct_genres(self.train_cases(), "genre_list").collect())
+            return [row.genre for row in model_genres(distinct_genres(self.train_cases(), "genre_list"))]
 
         return Vocabulary(*run_together(self.films.sparkSession, genres, self._top_actors))
 

@@ -1,4 +1,4 @@
-"""Size limits that choose between physical plans. None of them changes an exact result.
+"""Size limits that choose between physical plans or guard memory. None of them changes an exact result.
 
 Each can be set like any other Spark setting, for example ``--conf spark.reelforge.tileRows=50000``.
 """
@@ -41,6 +41,8 @@ PASS_ROWS = Limit("spark.reelforge.passRows", 50_000_000)
 LEDGER_ROWS = Limit("spark.reelforge.ledgerRows", 1_000_000)
 # The rows in one bucket of a saved index.
 BUCKET_ROWS = Limit("spark.reelforge.bucketRows", 250_000)
+# The genres that a fitted model may hold. With more, a job stops instead of leaving any out.
+MODEL_GENRES = Limit("spark.reelforge.modelGenres", 100_000)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
