@@ -93,7 +93,7 @@ _OPTION_HELP = {
     "min_weight": "the share of its movie's norm below which a rating is sampled",
     "perplexity": "about how many neighbours each movie keeps close",
     "iterations": "the number of steps that fit the map",
-    "landmarks": "the number of movies that the map is fitted on",
+    "block_movies": "the number of movies that one task moves on the map",
     "reconcile": "map the provider's genres onto those of the models",
     "cut_off": "the score from which a row is flagged",
     "shrinkage": "the number of ratings at which a user or movie gets half of its apparent offset",

@@ -1,73 +1,98 @@
-"""A non-linear map of a feature space, by t-SNE (van der Maaten and Hinton, 2008).
+"""A non-linear map of a feature space, by t-SNE (van der Maaten and Hinton, 2008), fitted on every movie.
 
-Exact t-SNE compares all its points with each other, so it only lays out some landmarks, among which all movies
-start. The descent then goes on over the whole table: each movie is drawn to its nearest neighbours, and pushed
-away by all others, as totalled in the cells of a grid.
+Similar movies are sorted into *blocks* of equal size, so that most links between nearest neighbours stay inside
+one. In a *sweep*, each block gets the positions of its movies and their neighbours from a join, and takes many
+steps of the descent in its own task. Only a mesh of fixed size, which totals all positions, is collected.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.errors import JobError
 from reelforge.operators.core.joins import lookup_join
+from reelforge.operators.core.ranking import with_row_number
+from reelforge.operators.core.tiles import MAX_TASKS, by_tile
+from reelforge.operators.learning.map_descent import MESH_SIDE, Mesh, descend
+from reelforge.operators.learning.projection import PrincipalAxes
 from reelforge.operators.learning.spaces import FeatureSpace
-from reelforge.operators.learning.vector_cells import in_parts, nearest_points, squared_distances
-from reelforge.operators.ratings.splits import draw
+from reelforge.operators.learning.vector_cells import nearest_points
 from reelforge.runtime import materialize, materialize_and_measure, ship_with_tasks, spread, stored_size
 
 ship_with_tasks(__name__)
 
-_EXAGGERATION = 12
-# A movie is pulled by this many landmarks, of which about two count.
-_PULLING_LANDMARKS, _PLACING_PERPLEXITY, _PLACING_STEPS = 10, 2.0, 10
-_MOVIES_AT_ONCE = 2_000
+BLOCK_MOVIES = 2_000
+
+# The pulls are stressed this much in this first share of the steps, which lets groups form and pass each other.
+_EXAGGERATION, _EARLY_SHARE = 12, 0.3
 # Beyond so many times the perplexity, a neighbour's Gaussian weight is next to nothing (van der Maaten, 2014).
 _NEIGHBOURS_PER_PERPLEXITY = 3
-_GRID_SIDE = 64
-_MOMENTUM = 0.8
+_STEPS_PER_SWEEP = 30
+# The mesh reaches this far beyond the map, which leaves it room to grow during a sweep.
+_MARGIN = 15.0
+# Masses are summed as whole numbers of so many parts, so that the order of summing cannot change a map.
+_MASS_PARTS = 1 << 20
 
 
 def with_map_positions(
-    space: FeatureSpace,
-    perplexity: float = 30,
-    iterations: int = 300,
-    seed: int = 42,
-    landmarks: int = 1_500,
-    refinements: int = 30,
+    space: FeatureSpace, perplexity: float = 30, iterations: int = 300, seed: int = 42, block_movies: int = BLOCK_MOVIES
 ) -> DataFrame:
-    """The space's movies with ``map_x`` and ``map_y``. Movies with equal features share a position.
+    """The space's movies with ``map_x`` and ``map_y``. Movies with equal features share a position, and count once.
 
-    The landmarks take ``iterations`` steps. Unless they are all the movies, all then take ``refinements`` more.
+    All start on the principal axes, a little shaken by ``seed``, and take ``iterations`` steps.
     """
-    drawn = space.movies.orderBy(draw(seed, "movie_id"), "movie_id").select("scaled").limit(landmarks).collect()
-    width = len(space.names)
-    points = np.unique(np.reshape([row.scaled for row in drawn], (-1, width)), axis=0)
-    if len(points) < 2:
+    if perplexity <= 0 or block_movies < 1:
+        raise JobError("The perplexity and the number of movies in a block must be positive.")
+    points = _starting_points(space, seed)
+    n_points = stored_size(points).rows
+    if n_points < 2:
         return space.movies.withColumns({"map_x": F.lit(0.0), "map_y": F.lit(0.0)})
-    positions = _laid_out(points, min(perplexity, len(points) - 1), iterations, seed)
-
-    def place(vectors: pa.Array) -> pa.Array:
-        movies = vectors.flatten().to_numpy().reshape(-1, width)
-        parts = np.array_split(movies, len(movies) // _MOVIES_AT_ONCE + 1)
-        placed = np.concatenate([_placed(part, points, positions) for part in parts])
-        return pa.StructArray.from_arrays(list(placed.T), ["x", "y"])
-
-    position = F.arrow_udf(place, "struct<x: double, y: double>")("scaled")
-    if space.size <= landmarks:
-        return space.movies.withColumns({"map_x": position["x"], "map_y": position["y"]})
-    distinct = spread(space.movies, "scaled").groupBy("scaled").agg(F.min("movie_id").alias("point"))
-    start = materialize(distinct.select("point", "scaled", position["x"].alias("x"), position["y"].alias("y")))
-    edges = _edges(start, min(perplexity, stored_size(start).rows - 1))
-    refined = _refined(start, edges, refinements).join(start.select("point", "scaled"), "point")
-    placed = refined.select("scaled", F.col("x").alias("map_x"), F.col("y").alias("map_y"))
+
+    links = _neighbour_lists(points, min(perplexity, n_points - 1))
+    blocks = materialize(links.withColumn("tile", F.expr(f"point div {block_movies}")))
+    needs = materialize(blocks.selectExpr("tile", "explode(array_append(other, point)) AS point").distinct())
+    tasks = min(math.ceil(n_points / block_movies), MAX_TASKS)
+    stresses = [_EXAGGERATION if step < _EARLY_SHARE * iterations else 1 for step in range(iterations)]
+    positions = points.select("point", "x", "y")
+    for first in range(0, iterations, _STEPS_PER_SWEEP):
+        positions = _swept(positions, blocks, needs, stresses[first : first + _STEPS_PER_SWEEP], tasks)
+
+    placed = positions.join(points.select("point", "scaled"), "point").selectExpr("scaled", "x AS map_x", "y AS map_y")
     return lookup_join(space.movies, placed, "scaled").select(*space.movies.columns, "map_x", "map_y")
 
 
-def _edges(points: DataFrame, perplexity: float) -> DataFrame:
-    """``point``, ``other`` and ``weight``, both ways, between each stored point and its ``nearest_points``."""
+def mesh_masses(positions: DataFrame, mesh: Mesh) -> np.ndarray:
+    """For each node, its total share of the points at ``x`` and ``y``, all of which lie inside the mesh."""
+    for axis, corner in {"x": mesh.corner.real, "y": mesh.corner.imag}.items():
+        positions = positions.withColumn(axis, (F.col(axis) - corner) / mesh.spacing)
+        positions = positions.withColumn(f"node_{axis}", F.explode(F.array(F.floor(axis), F.floor(axis) + 1)))
+    parts = F.expr(f"bigint({_MASS_PARTS} * (1 - abs(x - node_x)) * (1 - abs(y - node_y)) + 0.5)")
+    node = F.expr(f"node_x * {MESH_SIDE} + node_y").alias("node")
+    totals = positions.groupBy(node).agg(F.sum(parts).alias("parts")).toArrow()
+    return np.bincount(totals["node"].to_numpy(), totals["parts"].to_numpy() / _MASS_PARTS, MESH_SIDE**2)
+
+
+def _starting_points(space: FeatureSpace, seed: int) -> DataFrame:
+    """Each distinct vector ``scaled`` with its first ``x`` and ``y``, numbered as a ``point`` by genres first."""
+    projected = PrincipalAxes.fit(space).project(space.with_vectors())
+    start = [
+        F.round(F.min(component) + F.hash(F.lit(seed), F.lit(axis), F.min("movie_id")) / 2**38, 6).alias(axis)
+        for axis, component in {"x": "pca_1", "y": "pca_2"}.items()
+    ]
+    distinct = materialize(projected.groupBy("scaled").agg(*start))
+    return materialize(spread(with_row_number(distinct, [F.reverse("scaled")], "point", start=0), "point"))
+
+
+def _neighbour_lists(points: DataFrame, perplexity: float) -> DataFrame:
+    """For each stored ``point``: the arrays ``other`` and ``weight`` of its ``nearest_points``, linked both ways.
+
+    The points are distinct and have few dimensions, so only a bounded number can have the same one among their nearest.
+    """
     k = min(int(_NEIGHBOURS_PER_PERPLEXITY * perplexity) + 1, stored_size(points).rows - 1)
 
     def weigh(distances: pa.Array) -> pa.Array:
@@ -83,50 +108,28 @@ def _edges(points: DataFrame, perplexity: float) -> DataFrame:
     one_way = weighed.select("point", F.inline(F.arrays_zip("other", "weight")))
     back = F.struct(F.col("other").alias("point"), F.col("point").alias("other"))
     both_ways = spread(one_way.select(F.inline(F.array(F.struct("point", "other"), back)), "weight"), "point")
-    return materialize(both_ways.groupBy("point", "other").agg((F.sum("weight") / 2).alias("weight")))
-
-
-def _refined(start: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
-    """Each ``point`` with its ``x`` and ``y`` after more steps of the descent. Only the grid's cells are collected."""
-    extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    gap_x, gap_y = F.col("other_x") - F.col("x"), F.col("other_y") - F.col("y")
-    pull = F.col("weight") / (1 + gap_x * gap_x + gap_y * gap_y)
-    moved = start.select("point", "x", "y", F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy"))
-    for _ in range(steps):
-        state, (side,) = materialize_and_measure(moved, extent)
-        cell = [F.floor(F.col(axis) * _GRID_SIDE / (side or 1.0)) for axis in "xy"]
-        cells = np.array(sorted(state.groupBy(*cell).agg(F.avg("x"), F.avg("y"), F.count("*")).collect()))
-        ends = lookup_join(edges, state, "point").selectExpr("other AS point", "weight", "x AS other_x", "y AS other_y")
-        pulled = lookup_join(ends, state, "point").groupBy("point").agg(
-            *[F.first(name).alias(name) for name in ("x", "y", "dx", "dy")],
-            F.struct(F.sum(pull * gap_x).alias("x"), F.sum(pull * gap_y).alias("y")).alias("pull"),
-        )
-        force = {axis: F.col("pull")[axis] + F.col("push")[axis] for axis in "xy"}
-        moved = (
-            pulled.withColumn("push", _repulsion(cells[:, 2:4], cells[:, 4]))
-            .withColumns({f"d{axis}": _MOMENTUM * F.col(f"d{axis}") + force[axis] for axis in "xy"})
-            .selectExpr("point", "x + dx AS x", "y + dy AS y", "dx", "dy")
-        )
-    return moved
-
-
-def _repulsion(centres: np.ndarray, counts: np.ndarray) -> Column:
-    """The push on the point at ``x`` and ``y`` from all points, each taken to be at the mean of its cell."""
-
-    def closeness(points: np.ndarray) -> np.ndarray:
-        return 1 / (1 + squared_distances(points, centres))
-
-    nearness = np.concatenate([closeness(part) @ counts for part in in_parts(centres, len(centres))])
-    scale = counts.sum() / (counts @ (nearness - 1))
-
-    def push(x: pa.Array, y: pa.Array) -> pa.Array:
-        pushes = []
-        for part in in_parts(np.column_stack([x.to_numpy(), y.to_numpy()]), len(centres)):
-            forces = closeness(part) ** 2 * counts
-            pushes.append(scale * (forces.sum(1)[:, None] * part - forces @ centres))
-        return pa.StructArray.from_arrays(list(np.concatenate(pushes).T), ["x", "y"])
-
-    return F.arrow_udf(push, "struct<x: double, y: double>")("x", "y")
+    return (
+        both_ways.groupBy("point", "other")
+        .agg((F.sum("weight") / 2).cast("float").alias("weight"))
+        .groupBy("point")
+        .agg(F.sort_array(F.collect_list(F.struct("other", "weight"))).alias("links"))
+        .select("point", "links.other", "links.weight")
+    )
+
+
+def _swept(positions: DataFrame, blocks: DataFrame, needs: DataFrame, stresses: list[int], tasks: int) -> DataFrame:
+    """The positions after one sweep. ``needs`` names the points that each block has to see."""
+    extent = F.min("x"), F.max("x"), F.min("y"), F.max("y")
+    positions, (left, right, low, high) = materialize_and_measure(positions, *extent)
+    width = max(right - left, high - low) + 2 * _MARGIN
+    mesh = Mesh(complex(left - _MARGIN, low - _MARGIN), width / (MESH_SIDE - 1))
+    masses = mesh_masses(positions, mesh)
+
+    def moved(block: pa.Table, seen: pa.Table) -> pa.Table:
+        return descend(block, seen, mesh, masses, stresses)
+
+    seen = by_tile(lookup_join(needs, positions, "point"), tasks)
+    return by_tile(blocks, tasks).cogroup(seen).applyInArrow(moved, "point long, x double, y double")
 
 
 def _affinities(distances: np.ndarray, perplexity: float) -> np.ndarray:
@@ -139,37 +142,3 @@ def _affinities(distances: np.ndarray, perplexity: float) -> np.ndarray:
         entropy = -(weights * np.log(weights + 1e-300)).sum(1, keepdims=True)
         log_precision += np.where(entropy > np.log(perplexity), step, -step)
     return weights
-
-
-def _laid_out(points: np.ndarray, perplexity: float, iterations: int, seed: int) -> np.ndarray:
-    """Gradient descent with momentum on the divergence of the map's neighbourhoods from those of the points."""
-    distances = squared_distances(points, points)
-    np.fill_diagonal(distances, np.inf)
-    wanted = _affinities(distances, perplexity).astype(np.float32)
-    wanted = (wanted + wanted.T) / (2 * len(points))
-    positions = np.random.default_rng(seed).normal(0, 1e-2, (len(points), 2)).astype(np.float32)
-    velocity = np.zeros_like(positions)
-    for number in range(iterations):
-        stress = _EXAGGERATION if number < iterations // 5 else 1
-        closeness = 1 / (1 + squared_distances(positions, positions))
-        np.fill_diagonal(closeness, 0)
-        forces = (stress * wanted - closeness / closeness.sum()) * closeness
-        descent = forces @ positions - forces.sum(1)[:, None] * positions
-        velocity = _MOMENTUM * velocity + len(points) / stress * descent
-        positions += velocity
-    return positions.astype(float)
-
-
-def _placed(movies: np.ndarray, points: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Start at the nearest landmark and settle where the pulls balance. A landmark stays where it was fitted.
-
-    Pulls fade with distance on the map, so a movie between two groups joins one and not the gap.
-    """
-    distances = squared_distances(movies, points)
-    nearest = np.argsort(distances, axis=1)[:, :_PULLING_LANDMARKS]
-    distances, anchors = np.take_along_axis(distances, nearest, 1), positions[nearest]
-    wanted, placed = _affinities(distances, _PLACING_PERPLEXITY), anchors[:, 0]
-    for _ in range(_PLACING_STEPS):
-        pulls = wanted / (1 + ((anchors - placed[:, None]) ** 2).sum(2))
-        placed = (pulls[:, :, None] * anchors).sum(1) / pulls.sum(1, keepdims=True)
-    return np.where(distances[:, :1] < 1e-9, anchors[:, 0], placed)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.functions.lists import joined
 from reelforge.operators.learning import clustering, spaces
-from reelforge.operators.learning.neighbourhood_map import with_map_positions
+from reelforge.operators.learning.neighbourhood_map import BLOCK_MOVIES, with_map_positions
 from reelforge.operators.learning.projection import PrincipalAxes, map_sample
 from reelforge.operators.ratings.statistics import with_rating_stats
 from reelforge.runtime import materialize, run_together, work_folder
@@ -98,14 +98,14 @@ def map_movie_neighbourhoods(
     perplexity: float = 30.0,
     iterations: int = 300,
     seed: int = 42,
-    landmarks: int = 1_500,
+    block_movies: int = BLOCK_MOVIES,
 ) -> DataFrame:
     """Place every enriched movie on a t-SNE map, which keeps similar movies together where a linear map cannot.
 
-    The features are those of ``projection_features``. The map starts from ``landmarks`` movies drawn at
-    random, and is then fitted on all movies. Without ratings, every movie has rating 3.0 and count 0.
+    The features are those of ``projection_features``. The map is fitted on all movies, of which each task
+    moves ``block_movies``. Without ratings, every movie has rating 3.0 and count 0.
     """
-    placed = with_map_positions(_projection_space(spark, data_dir), perplexity, iterations, seed, landmarks)
+    placed = with_map_positions(_projection_space(spark, data_dir), perplexity, iterations, seed, block_movies)
     return placed.select("movie_id", "avg_rating", "rating_count", "map_x", "map_y")
 
 

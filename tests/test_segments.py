@@ -7,16 +7,27 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelforge.errors import MissingInputError
+from reelforge.errors import JobError, MissingInputError
 from reelforge.operators.learning.clustering import cluster_profiles
+from reelforge.operators.learning.map_descent import Mesh, Repulsion
+from reelforge.operators.learning.neighbourhood_map import mesh_masses
 from reelforge.operators.learning.projection import map_sample
 from reelforge.operators.learning.spaces import projection_space
 from reelforge.operators.learning.vector_cells import nearest_points, squared_distances
 from reelforge.plans import segments
 from reelforge.plans.definitions import sql_definitions
-from reelforge.runtime import materialize
+from reelforge.runtime import local_table, materialize
+from reelforge.settings import MODEL_GENRES
 from reelforge.sources.dataset import Dataset
-from tests.support import assert_rows, read_report, sample_tables, sql_frame, write_tables
+from tests.support import (
+    LARGE_TABLE_PLANS,
+    assert_rows,
+    read_report,
+    sample_tables,
+    session_settings,
+    sql_frame,
+    write_tables,
+)
 
 
 def vectors(job: str, value: str, folder: str) -> pd.DataFrame:
@@ -75,15 +86,15 @@ def test_the_map_needs_enrichment_but_not_ratings(spark, tmp_path):
     assert_rows(segments.project_catalog(spark, folder), [(1, 3.0, 0, -1.0, 0.0), (2, 3.0, 0, 1.0, 0.0)])
 
 
-@pytest.mark.parametrize("landmarks", [1500, 500, 30])
-def test_neighbours_on_the_non_linear_map_are_close_in_their_features(spark, sample_dir, landmarks):
+@pytest.mark.parametrize("block_movies", [2000, 500, 200])
+def test_neighbours_on_the_non_linear_map_are_close_in_their_features(spark, sample_dir, block_movies):
     def distances(rows: np.ndarray) -> np.ndarray:
         squares = (rows**2).sum(1)
         return squares[:, None] + squares - 2 * rows @ rows.T + np.diag([np.inf] * len(rows))
 
     true = distances(vectors("projection_features", "z_score", sample_dir).to_numpy())
     placed = segments.map_movie_neighbourhoods(
-        spark, sample_dir, landmarks=landmarks
+        spark, sample_dir, block_movies=block_movies
     ).toPandas().sort_values("movie_id")
     assert len(placed) == len(true) and np.isfinite(placed[["map_x", "map_y"]]).all(axis=None)
     on_map = np.argsort(distances(placed[["map_x", "map_y"]].to_numpy()), stable=True)[:, :10]
@@ -98,6 +109,35 @@ def test_a_tiny_catalog_has_a_finite_map(spark, tmp_path, size):
     assert len(placed) == size and np.isfinite(placed[["map_x", "map_y"]].to_numpy(float)).all()
 
 
+def test_equal_movies_share_a_place_and_no_plan_changes_the_map(spark, tmp_path):
+    movies = [(movie, f"A ({1950 + movie % 12})", None, 80.0 + movie % 4) for movie in range(40)]
+    folder, maps = write_tables(tmp_path, enriched_movies=movies), []
+    for plans in ({}, LARGE_TABLE_PLANS):
+        with session_settings(spark, plans):
+            maps.append(sorted(segments.map_movie_neighbourhoods(spark, folder, 3, 60, block_movies=5).collect()))
+    assert maps[0] == maps[1] and len(maps[0]) == 40
+    assert len({row[3:] for row in maps[0]}) == len({(row.movie_id % 12, row[3:]) for row in maps[0]}) == 12
+
+
+def test_the_mesh_pushes_a_block_as_all_pairs_of_points_would(spark):
+    rng, mesh = np.random.default_rng(3), Mesh(-10 - 10j, 0.16)
+    points = rng.uniform(-8, 8, (500, 2))
+    masses, positions = mesh_masses(local_table(spark, points, "x double, y double"), mesh), points @ [1, 1j]
+    repulsion = Repulsion(mesh, masses, positions[:100])
+
+    positions[:100] += 1 - 0.5j
+    gaps = positions[:, None] - positions
+    closeness = 1 / (1 + np.abs(gaps) ** 2)
+    exact = (gaps * closeness**2).mean(1)[:100] / closeness.mean()
+    assert np.abs(repulsion.at(positions[:100]) - exact).max() < 0.05 * np.abs(exact).max()
+
+
+def test_more_genres_than_a_model_may_hold_stop_the_job_with_a_message(spark, tmp_path):
+    folder = write_tables(tmp_path, movies=[(movie, "A (1990)", f"Genre {movie}") for movie in range(4)])
+    with session_settings(spark, {MODEL_GENRES.key: 3}), pytest.raises(JobError, match=MODEL_GENRES.key):
+        segments.cluster_catalog(spark, folder)
+
+
 def test_profiles_break_ties_by_name_and_id(spark):
     rows = [(0, 2, "B", 4.0, 5, 80.0, ["Y", "X"]), (0, 1, "A", 2.0, 5, 100.0, []), (1, 3, None, 0.0, 0, 90.0, [])]
     columns = ["cluster_id", "movie_id", "title", "avg_rating", "rating_count", "runtime", "all_genres"]
