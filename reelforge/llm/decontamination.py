@@ -10,6 +10,7 @@ from functools import reduce
 from itertools import repeat
 
 import ahocorasick
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,7 @@ def with_hits(
     Name both the question and the answer in ``fields`` to catch either. One automaton holds them all, and
     each text is scanned once without a shuffle. It takes about 600 bytes per benchmark word in each worker, so
     a benchmark measured above ``automaton_words`` is dealt over several, in one pass each, to the same result.
+    Each part is released once its hits are stored, so only one is ever broadcast at a time.
     """
     texts = F.explode(F.array(*[or_empty(field) for field in fields]))
     items, (n_words,) = materialize_and_measure(
@@ -76,19 +78,22 @@ def with_hits(
     )
     n_parts = math.ceil((n_words or 1) / automaton_words)
 
-    def scanned(part: int, *columns: str) -> Column:
+    def broadcast(part: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        shared = docs.sparkSession.sparkContext.broadcast({"items": [tuple(item) for item in own.collect()]})
+        return docs.sparkSession.sparkContext.broadcast({"items": [tuple(item) for item in own.collect()]})
+
+    def scanned(shared: Broadcast, *columns: str) -> Column:
         return batched(lambda: _workers_scanner(shared.value, window), _HITS)(*columns).alias("hits")
 
     if n_parts == 1:
-        return packed(docs, hits=scanned(0, "text"))
-    digest = F.sha2(or_empty("text"), 256).alias("digest")
-    passes = [docs.select(digest, scanned(part, "text")).where("hits.n_hit > 0") for part in range(1, n_parts)]
-    found = reduce(DataFrame.union, map(materialize, passes))
-    earlier = found.groupBy("digest").agg(F.collect_set("hits").alias("earlier"))
+        return packed(docs, hits=scanned(broadcast(0), "text"))
+    digest, passes = F.sha2(or_empty("text"), 256).alias("digest"), []
+    for shared in map(broadcast, range(1, n_parts)):
+        passes.append(materialize(docs.select(digest, scanned(shared, "text")).where("hits.n_hit > 0")))
+        shared.destroy()
+    earlier = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("hits").alias("earlier"))
     rows = sparse_left_join(packed(docs, digest=digest), earlier, "digest")
-    return rows.select("doc", scanned(0, "doc.text", "earlier"))
+    return rows.select("doc", scanned(broadcast(0), "doc.text", "earlier"))
 
 
 def _words(text: str) -> list[bytes]:
