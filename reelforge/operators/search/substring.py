@@ -14,9 +14,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.core.joins import adaptive_join, fits_broadcast, lookup_join
+from reelforge.operators.core.joins import adaptive_join, fits_broadcast, lookup_join, might_match
 from reelforge.operators.core.ranking import Order, top_per_group
-from reelforge.runtime import materialize, run_together, spread
+from reelforge.runtime import materialize, materialize_all, run_together, spread
 from reelforge.sources.indexes import Index, Table, asked_for, keyed_by
 
 # In bytes. A query uses the widest of these that it fills.
@@ -68,20 +68,31 @@ def containing_texts(queries: DataFrame, texts: Texts) -> DataFrame:
         candidates = lookup_join(places, texts, "movie_id")
     else:
         anchors, texts = run_together(texts.sparkSession, partial(_anchors, queries), partial(materialize, texts))
-        if fits_broadcast(anchors):
-            candidates = _all_pieces(texts).join(F.broadcast(anchors), "piece")
-        else:
-            candidates = _joined_by_id(_all_pieces(texts), anchors, texts)
+        candidates = _streamed(texts, anchors)
     # Keeping only the query's first occurrence yields each pair once, with no further shuffle.
     bytes_before_query = F.expr("octet_length(substring_index(text, query_key, 1))")
     is_first_occurrence = bytes_before_query == F.col("start") - F.col("anchor_start")
     return candidates.where(is_first_occurrence).select("query_key", *texts.columns)
 
 
-def _joined_by_id(pieces: DataFrame, anchors: DataFrame, texts: DataFrame) -> DataFrame:
-    """Only ids go through a shuffle; a text would be copied once for each of its pieces."""
-    places = lookup_join(pieces.select("movie_id", "start", "piece"), anchors, "piece")
-    return lookup_join(places, texts, "movie_id", costly=True)
+def _streamed(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Stored texts with the anchors that they hold. Pieces that no query is anchored on are hardly shuffled."""
+
+    def holding(own: DataFrame, widths: list[int]) -> DataFrame:
+        pieces = _pieces(texts, "text", F.explode(F.lit(widths)))
+        if fits_broadcast(own):
+            return pieces.join(F.broadcast(own), "piece")
+        # Only ids go through a shuffle; a text would be copied once for each of its pieces.
+        asked = might_match(pieces.select("movie_id", "start", "piece"), own, "piece")
+        return lookup_join(lookup_join(asked, own, "piece", costly=True), texts, "movie_id", costly=True)
+
+    if fits_broadcast(anchors):
+        return holding(anchors, PIECE_WIDTHS)
+    # Short queries are few, yet their anchors are in most texts, so they may still be broadcast on their own.
+    narrow, wide = PIECE_WIDTHS[:-2], PIECE_WIDTHS[-2:]
+    is_short = F.octet_length("query_key") < wide[0]
+    short, long = materialize_all(anchors.where(is_short), anchors.where(~is_short))
+    return holding(short, narrow).unionByName(holding(long, wide))
 
 
 def _all_pieces(texts: DataFrame) -> DataFrame:
