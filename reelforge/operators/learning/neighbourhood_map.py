@@ -2,12 +2,14 @@
 
 Similar movies are sorted into *blocks* of equal size, so that most links between nearest neighbours stay inside
 one. In a *sweep*, each block gets the positions of its movies and their neighbours from a join, and takes many
-steps of the descent in its own task. Only a mesh of fixed size, which totals all positions, is collected.
+steps of the descent in its own task. Only a mesh of fixed size, which totals all positions, is collected. The
+blocks' links are saved in buckets, so that no sweep shuffles them again.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.errors import JobError
-from reelforge.operators.core.joins import lookup_join
+from reelforge.operators.core.joins import broadcast_if_small, lookup_join
+from reelforge.operators.core.parcels import PARCEL_SCHEMA, dealt, opened, parcel_for
 from reelforge.operators.core.ranking import with_row_number
 from reelforge.operators.core.tiles import MAX_TASKS, by_tile
 from reelforge.operators.learning.map_descent import MESH_SIDE, Mesh, descend
 from reelforge.operators.learning.projection import PrincipalAxes
 from reelforge.operators.learning.spaces import FeatureSpace
-from reelforge.operators.learning.vector_cells import nearest_points
-from reelforge.runtime import materialize, materialize_and_measure, ship_with_tasks, spread, stored_size
+from reelforge.operators.learning.vector_cells import nearest_lists
+from reelforge.runtime import materialize, materialize_and_measure, ship_with_tasks, spread, stored_size, work_folder
+from reelforge.sources.indexes import BucketedTable
 
 ship_with_tasks(__name__)
 
@@ -53,14 +57,14 @@ def with_map_positions(
     if n_points < 2:
         return space.movies.withColumns({"map_x": F.lit(0.0), "map_y": F.lit(0.0)})
 
-    links = _neighbour_lists(points, min(perplexity, n_points - 1))
-    blocks = materialize(links.withColumn("tile", F.expr(f"point div {block_movies}")))
-    needs = materialize(blocks.selectExpr("tile", "explode(array_append(other, point)) AS point").distinct())
     tasks = min(math.ceil(n_points / block_movies), MAX_TASKS)
+    links = _neighbour_lists(points, min(perplexity, n_points - 1), block_movies, tasks)
+    blocks = BucketedTable.write(links, "tile", work_folder(points.sparkSession, "map-links"), tasks)
+    needs = materialize(blocks.whole().selectExpr("tile", "explode(needs) AS point"))
     stresses = [_EXAGGERATION if step < _EARLY_SHARE * iterations else 1 for step in range(iterations)]
     positions = points.select("point", "x", "y")
     for first in range(0, iterations, _STEPS_PER_SWEEP):
-        positions = _swept(positions, blocks, needs, stresses[first : first + _STEPS_PER_SWEEP], tasks)
+        positions = _swept(positions, blocks, needs, stresses[first : first + _STEPS_PER_SWEEP])
 
     placed = positions.join(points.select("point", "scaled"), "point").selectExpr("scaled", "x AS map_x", "y AS map_y")
     return lookup_join(space.movies, placed, "scaled").select(*space.movies.columns, "map_x", "map_y")
@@ -88,8 +92,8 @@ def _starting_points(space: FeatureSpace, seed: int) -> DataFrame:
     return materialize(spread(with_row_number(distinct, [F.reverse("scaled")], "point", start=0), "point"))
 
 
-def _neighbour_lists(points: DataFrame, perplexity: float) -> DataFrame:
-    """For each stored ``point``: the arrays ``other`` and ``weight`` of its ``nearest_points``, linked both ways.
+def _neighbour_lists(points: DataFrame, perplexity: float, block_movies: int, tasks: int) -> DataFrame:
+    """Each block's ``_linked`` rows, from the ``nearest_lists`` of the stored points, linked both ways.
 
     The points are distinct and have few dimensions, so only a bounded number can have the same one among their nearest.
     """
@@ -102,22 +106,30 @@ def _neighbour_lists(points: DataFrame, perplexity: float) -> DataFrame:
         padded[is_found] = distances.flatten().to_numpy()
         return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), _affinities(padded, perplexity)[is_found])
 
-    nearest = nearest_points(points, k)
-    lists = nearest.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("near"))
-    weighed = lists.select("point", "near.other", F.arrow_udf(weigh, "array<double>")("near.distance").alias("weight"))
-    one_way = weighed.select("point", F.inline(F.arrays_zip("other", "weight")))
-    back = F.struct(F.col("other").alias("point"), F.col("point").alias("other"))
-    both_ways = spread(one_way.select(F.inline(F.array(F.struct("point", "other"), back)), "weight"), "point")
-    return (
-        both_ways.groupBy("point", "other")
-        .agg((F.sum("weight") / 2).cast("float").alias("weight"))
-        .groupBy("point")
-        .agg(F.sort_array(F.collect_list(F.struct("other", "weight"))).alias("links"))
-        .select("point", "links.other", "links.weight")
-    )
-
-
-def _swept(positions: DataFrame, blocks: DataFrame, needs: DataFrame, stresses: list[int], tasks: int) -> DataFrame:
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["point"].to_numpy().repeat(batch["other"].value_lengths().to_numpy())
+            others, weight = (batch[name].flatten().to_numpy() for name in ("other", "weight"))
+            for point, other in ((own, others), (others, own)):
+                yield pa.record_batch({"tile": point // block_movies, "point": point, "other": other, "weight": weight})
+
+    weighed = nearest_lists(points, k).select("point", "other", F.arrow_udf(weigh, "array<double>")("distance"))
+    parcels = weighed.toDF("point", "other", "weight").mapInArrow(lambda rows: dealt(both_ways(rows)), PARCEL_SCHEMA)
+    return by_tile(parcels, tasks).applyInArrow(_linked, f"{PARCEL_SCHEMA}, needs array<long>")
+
+
+def _linked(parcels: pa.Table) -> pa.Table:
+    """A block as one parcel of each ``point`` with the arrays ``other`` and ``weight``, and the points it ``needs``."""
+    links = opened(parcels).group_by(["point", "other"], use_threads=False).aggregate([("weight", "sum")])
+    links = links.sort_by([("point", "ascending"), ("other", "ascending")])
+    points, starts = np.unique(links["point"].to_numpy(), return_index=True)
+    others, weights = links["other"].to_numpy(), (links["weight_sum"].to_numpy() / 2).astype(np.float32)
+    arrays = [pa.ListArray.from_arrays(np.append(starts, len(links)), values) for values in (others, weights)]
+    block = parcel_for(parcels["tile"][0].as_py(), pa.table([points, *arrays], ["point", "other", "weight"]))
+    return pa.table(block).append_column("needs", pa.array([np.union1d(points, others)]))
+
+
+def _swept(positions: DataFrame, blocks: BucketedTable, needs: DataFrame, stresses: list[int]) -> DataFrame:
     """The positions after one sweep. ``needs`` names the points that each block has to see."""
     extent = F.min("x"), F.max("x"), F.min("y"), F.max("y")
     positions, (left, right, low, high) = materialize_and_measure(positions, *extent)
@@ -126,10 +138,11 @@ def _swept(positions: DataFrame, blocks: DataFrame, needs: DataFrame, stresses:
     masses = mesh_masses(positions, mesh)
 
     def moved(block: pa.Table, seen: pa.Table) -> pa.Table:
-        return descend(block, seen, mesh, masses, stresses)
+        return descend(opened(block), seen, mesh, masses, stresses)
 
-    seen = by_tile(lookup_join(needs, positions, "point"), tasks)
-    return by_tile(blocks, tasks).cogroup(seen).applyInArrow(moved, "point long, x double, y double")
+    # A block needs a point only once, so no key is hot.
+    seen = needs.join(broadcast_if_small(positions), "point")
+    return blocks.cogroup(seen).applyInArrow(moved, "point long, x double, y double")
 
 
 def _affinities(distances: np.ndarray, perplexity: float) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Nearest neighbours among feature vectors, through the cells of a k-means quantiser.
 
 Every point is filed in its nearest cell, and searches the few cells nearest to it. With about as many cells as
-each has points, the work grows with the power 1.5 of the points instead of their square.
+each has points, the work grows with the power 1.5 of the points instead of their square. A point's k-th nearest in
+its own cell gives a radius, so the other cells return only the few that lie within it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.core.ranking import top_per_group
-from reelforge.operators.core.tiles import search_in_tiles
+from reelforge.operators.core.parcels import PARCEL_SCHEMA, dealt, opened, places_by_tile
+from reelforge.operators.core.tiles import MAX_TASKS, by_tile, search_in_tiles, tile_count
 from reelforge.runtime import materialize, ship_with_tasks, stored_size
 
 ship_with_tasks(__name__)
@@ -26,6 +28,10 @@ _LLOYD_STEPS = 6
 # A point searches at least so many cells, and enough of them to hold so many candidates for each neighbour.
 _LEAST_CELLS, _CANDIDATES = 12, 20
 _DISTANCES_AT_ONCE = 250_000
+# So many points have their candidates merged together.
+_POINTS_PER_TILE = 4_000
+# More than rounding can change a distance by.
+_MARGIN = 1e-8
 
 
 def nearest_points(points: DataFrame, k: int) -> DataFrame:
@@ -33,32 +39,75 @@ def nearest_points(points: DataFrame, k: int) -> DataFrame:
 
     The table has a unique ``point`` and its vector, ``scaled``. A neighbour is missed only if its cell is far off.
     """
+    return nearest_lists(points, k).select("point", F.inline(F.arrays_zip("other", "distance")))
+
+
+def nearest_lists(points: DataFrame, k: int) -> DataFrame:
+    """The ``nearest_points`` in one row for each ``point``, with arrays in which the nearest comes first."""
     centres, sizes = _cells(points)
+    most_cells = min(max((np.sort(sizes).cumsum() < _CANDIDATES * k).sum() + 1, _LEAST_CELLS), len(centres))
 
     def cells_to_search(vectors: pa.Array) -> pa.Array:
         chosen = []
         for part in in_parts(vectors.flatten().to_numpy().reshape(len(vectors), -1), len(centres)):
-            order = squared_distances(part, centres).round(9).argsort(1, stable=True)
+            distances = squared_distances(part, centres).round(9)
+            order = np.sort(distances.argpartition(most_cells - 1)[:, :most_cells])
+            order = np.take_along_axis(order, np.take_along_axis(distances, order, 1).argsort(stable=True), 1)
             needed = (sizes[order].cumsum(1) < _CANDIDATES * k).sum(1) + 1
             chosen += [own[: max(count, _LEAST_CELLS)] for own, count in zip(order, needed, strict=True)]
         return pa.array(chosen, pa.list_(pa.int64()))
 
+    def with_radius(probes: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        others, radius = np.stack(entries["scaled"]), np.inf
+        if len(others) > k:
+            parts = in_parts(np.stack(probes["scaled"]), len(others))
+            radius = np.concatenate([np.partition(squared_distances(part, others), k)[:, k].copy() for part in parts])
+        return probes.drop(columns=["group", "tile", "task"]).assign(radius=radius + _MARGIN)
+
     def search(probes: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        vectors, others, found = np.stack(probes["scaled"]), np.stack(entries["scaled"]), []
-        own_ids, other_ids, last = probes["point"].to_numpy(), entries["point"].to_numpy(), min(k, len(others) - 1)
-        for part in in_parts(np.arange(len(vectors)), len(others)):
-            distances = squared_distances(vectors[part], others).round(9)
-            rows, columns = np.nonzero(distances <= np.partition(distances, last, axis=1)[:, [last]])
-            found.append((own_ids[part[rows]], other_ids[columns], distances[rows, columns]))
-        point, other, distance = map(np.concatenate, zip(*found, strict=True))
-        return pd.DataFrame({"point": point, "other": other, "distance": distance})
+        parcels = list(dealt(_within_radius(probes, entries, k)))
+        return pa.Table.from_batches(parcels).to_pandas() if parcels else pd.DataFrame()
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        return _first_k(opened(parcels), k)
 
     cells = F.arrow_udf(cells_to_search, "array<long>")("scaled")
     placed = materialize(points.select("point", "scaled", cells.alias("cells")))
-    probes = placed.selectExpr("explode(cells) AS group", "point", "scaled")
-    entries = placed.selectExpr("cells[0] AS group", "point", "scaled")
-    pairs = search_in_tiles(probes, entries, search, "point long, other long, distance double")
-    return top_per_group(pairs.where("point != other"), ["point"], ["distance", "other"], k)
+    at_home = placed.withColumn("group", F.col("cells")[0])
+    entries, schema = at_home.drop("cells"), "point long, scaled array<double>, cells array<long>, radius double"
+    bounded = materialize(search_in_tiles(at_home, entries, with_radius, schema))
+    probes = bounded.selectExpr("explode(cells) AS group", "point", "scaled", "radius")
+    tasks = min(tile_count(points.sparkSession, stored_size(points).rows / _POINTS_PER_TILE), MAX_TASKS)
+    candidates = by_tile(search_in_tiles(probes, entries, search, PARCEL_SCHEMA), tasks)
+    return candidates.applyInArrow(merge, "point long, other array<long>, distance array<double>")
+
+
+def _within_radius(probes: pd.DataFrame, entries: pd.DataFrame, k: int) -> Iterator[pa.RecordBatch]:
+    """Those of each probe's ``k`` nearest other entries that lie within its ``radius``, with the probe's ``tile``."""
+    vectors, others, radii = np.stack(probes["scaled"]), np.stack(entries["scaled"]), probes["radius"].to_numpy()
+    own_ids, other_ids = probes["point"].to_numpy(), entries["point"].to_numpy()
+    own_squares, other_squares, doubled = (vectors**2).sum(1), (others**2).sum(1), 2 * others.T
+    for part in in_parts(np.arange(len(vectors)), len(others)):
+        products, reach = vectors[part] @ doubled, radii[part] - own_squares[part]
+        gaps = other_squares - products
+        crowded = np.flatnonzero((gaps <= reach[:, None]).sum(1, np.int32) > k + 1)
+        if len(crowded):
+            reach[crowded] = np.partition(gaps[crowded], k)[:, k] + _MARGIN
+        rows, columns = np.divmod(np.flatnonzero(gaps <= reach[:, None]), len(others))
+        distance = np.maximum(own_squares[part][rows] + other_squares[columns] - products[rows, columns], 0).round(9)
+        point, other = own_ids[part][rows], other_ids[columns]
+        found = {"tile": point // _POINTS_PER_TILE, "point": point, "other": other, "distance": distance}
+        yield pa.record_batch(found).filter(point != other)
+
+
+def _first_k(pairs: pa.Table, k: int) -> pa.Table:
+    other, distance, points, lists = pairs["other"].to_numpy(), pairs["distance"].to_numpy(), [], []
+    for point, own in places_by_tile(pairs["point"].to_numpy()):
+        points.append(point)
+        lists.append(own[np.lexsort((other[own], distance[own]))[:k]])
+    offsets, kept = np.cumsum([0, *map(len, lists)]), np.concatenate(lists)
+    arrays = [pa.ListArray.from_arrays(offsets, values[kept]) for values in (other, distance)]
+    return pa.table([points, *arrays], ["point", "other", "distance"])
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from dataclasses import Field, dataclass, field, fields
 from functools import cached_property, partial
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.core.joins import broadcast_if_small, lookup_join
@@ -38,10 +38,11 @@ class BucketedTable:
     buckets: int
 
     @classmethod
-    def write(cls, rows: DataFrame, key: str, path: str) -> BucketedTable:
+    def write(cls, rows: DataFrame, key: str, path: str, least_buckets: int = 1) -> BucketedTable:
         """Write the rows to a new folder. The bucket of a hot key is written by several tasks."""
         spark, rows = rows.sparkSession, materialize(rows)
-        buckets = max(math.ceil(stored_size(rows).rows / BUCKET_ROWS.of(spark)), 1)
+        path = files.full_name(spark, path)
+        buckets = max(math.ceil(stored_size(rows).rows / BUCKET_ROWS.of(spark)), least_buckets)
         buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         placed = rows.withColumn("_digest", F.xxhash64(key)).withColumn("_bucket", F.pmod(F.hash("_digest"), buckets))
         writer = placed.hint("rebalance", "_bucket").drop("_bucket").write
@@ -65,6 +66,11 @@ class BucketedTable:
         """All rows."""
         return self._rows.drop("_digest")
 
+    def cogroup(self, other: DataFrame) -> PandasCogroupedOps:
+        """Each key's rows beside those of ``other``, for a key of type long. Only ``other`` is shuffled."""
+        placed = other.withColumn("_digest", F.xxhash64(self.key)).repartition(self.buckets, "_digest")
+        return self._rows.groupBy("_digest").cogroup(placed.toDF(*placed.columns).groupBy("_digest"))
+
     def matching(self, asking: DataFrame) -> DataFrame:
         """The rows whose key is in ``asking``, or all if they are just one bucket. The table is never shuffled."""
         if self.buckets == 1:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelforge.errors import JobError, MissingInputError
+from reelforge.operators.core.parcels import opened
+from reelforge.operators.learning import vector_cells
 from reelforge.operators.learning.clustering import cluster_profiles
 from reelforge.operators.learning.map_descent import Mesh, Repulsion
 from reelforge.operators.learning.neighbourhood_map import mesh_masses
@@ -19,10 +21,12 @@ from reelforge.plans.definitions import sql_definitions
 from reelforge.runtime import local_table, materialize
 from reelforge.settings import MODEL_GENRES
 from reelforge.sources.dataset import Dataset
+from reelforge.sources.indexes import BucketedTable
 from tests.support import (
     LARGE_TABLE_PLANS,
     assert_rows,
     read_report,
+    recorded_plans,
     sample_tables,
     session_settings,
     sql_frame,
@@ -170,3 +174,27 @@ def test_the_cells_find_nine_in_ten_of_the_true_neighbours(spark):
     kth = np.sort(squared_distances(vectors[asked.index], vectors))[:, k]
     is_true = found.distance <= found.point.map(dict(zip(asked.point, kth, strict=True))) + 1e-8
     assert is_true.sum() >= 0.9 * k * len(asked)
+
+
+def test_a_radius_spares_the_other_cells_their_candidates_and_loses_no_neighbour(spark, monkeypatch):
+    vectors, k, sent, by_tile = np.random.default_rng(8).random((900, 2)), 5, [], vector_cells.by_tile
+
+    def counting(parcels, tasks):
+        sent.append(len(opened(parcels.toArrow())))
+        return by_tile(parcels, tasks)
+
+    monkeypatch.setattr(vector_cells, "by_tile", counting)
+    points = materialize(local_table(spark, enumerate(vectors.tolist()), "point long, scaled array<double>"))
+    nearest = squared_distances(vectors, vectors).argsort()[:, 1 : k + 1].tolist()
+    expected = [(point, other) for point, others in enumerate(nearest) for other in others]
+    assert_rows(nearest_points(points, k).drop("distance"), expected)
+    assert sent[0] < 2 * len(expected)
+
+
+def test_saved_blocks_meet_their_positions_without_being_shuffled(spark, tmp_path):
+    tiles = spark.range(9).toDF("tile")
+    blocks = BucketedTable.write(tiles, "tile", str(tmp_path / "blocks"), least_buckets=4)
+    met = blocks.cogroup(tiles).applyInArrow(lambda own, seen: own.select(["tile"])[: len(seen)], "tile long")
+    with recorded_plans(spark) as plans:
+        assert_rows(met.checkpoint(), zip(range(9)))
+    assert plans[0].count("Exchange") == 1
