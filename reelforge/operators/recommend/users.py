@@ -2,23 +2,63 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelforge.operators.core.joins import lookup_join, might_match
+from reelforge.operators.core.joins import adaptive_join, broadcast_if_small, lookup_join, might_match
+from reelforge.operators.core.parcels import in_parcels, opened
 from reelforge.operators.core.ranking import best_first, top_per_group
-from reelforge.runtime import materialize, materialize_and_measure
+from reelforge.operators.core.tiles import MAX_TASKS, by_tile, tile_count
+from reelforge.operators.recommend.routing import INDEXED_NEIGHBOURS
+from reelforge.operators.recommend.votes import VOTE_SCHEMA, best_voted
+from reelforge.runtime import materialize, materialize_and_measure, stored_size
+from reelforge.settings import TILE_CELLS
 
 
 def next_to_watch(cells: DataFrame, neighbours: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best unseen catalog movies: user_id, rec_rank, movie_id, title, score and seed_count.
 
     A movie scores the user's rating of each seed that lists it among its ``neighbours``, times their
-    similarity. Scores are summed, and lists cut, before each shuffle, so no user's rows meet in one task.
+    similarity. The votes are added up in tiles of users, and only the best leave. A user with too many for one
+    tile has them summed across the cluster.
     """
-    titles = materialize(movies.select("movie_id", "title"))
+    titles, capacity = materialize(movies.select("movie_id", "title")), TILE_CELLS.of(cells.sparkSession)
     neighbours = neighbours.select("seed_id", "movie_id", "similarity")
-    listed = lookup_join(neighbours, titles, "movie_id", "left_semi", costly=True)
+    listed = materialize(lookup_join(neighbours, titles, "movie_id", "left_semi", costly=True))
+    cells = cells.select("user_id", "movie_id", "rating_sum")
+    is_apart = (F.col("count") * INDEXED_NEIGHBOURS > capacity) | F.col("user_id").isNull()
+    heavy = materialize(cells.groupBy("user_id").count().where(is_apart).select(F.struct("user_id").alias("user")))
+    if stored_size(heavy).rows:
+        keyed = cells.withColumn("user", F.struct("user_id"))
+        light, apart = (lookup_join(keyed, heavy, "user", how).drop("user") for how in ("left_anti", "left_semi"))
+        best = _best_in_tiles(light, listed, k).unionByName(_best_across_cluster(apart, listed, k))
+    else:
+        best = _best_in_tiles(cells, listed, k)
+    titled = adaptive_join(best, might_match(titles, listed, "movie_id"), "movie_id")
+    return titled.select("user_id", "rec_rank", "movie_id", "title", "score", "seed_count")
+
+
+def _best_in_tiles(cells: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """A seed's list goes once to each tile in which it has a user, and not once to each user."""
+    spark = cells.sparkSession
+    n_tiles = tile_count(spark, cells.count() / TILE_CELLS.of(spark))
+    placed = cells.dropna(subset="movie_id").withColumn("tile", F.pmod(F.xxhash64("user_id"), n_tiles))
+    entries = F.collect_list(F.struct("movie_id", "similarity"))
+    lists = materialize(listed.groupBy("seed_id").agg(entries.alias("listed")))
+    needs = might_match(placed.selectExpr("tile", "movie_id AS seed_id"), lists, "seed_id").distinct()
+
+    def count_votes(parcels: pa.Table, own_lists: pa.Table) -> pa.Table:
+        return best_voted(opened(parcels), own_lists, k) if len(own_lists) else VOTE_SCHEMA.empty_table()
+
+    tasks = min(n_tiles, MAX_TASKS)
+    offers = by_tile(needs.join(broadcast_if_small(lists), "seed_id"), tasks)
+    return by_tile(in_parcels(placed), tasks).cogroup(offers).applyInArrow(count_votes, from_arrow_schema(VOTE_SCHEMA))
+
+
+def _best_across_cluster(cells: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """Scores are summed, and lists cut, before each shuffle, so no user's rows meet in one task."""
     votes = lookup_join(cells.select("user_id", F.col("movie_id").alias("seed_id"), "rating_sum"), listed, "seed_id")
     scores = (
         votes.select("user_id", "movie_id", (F.col("rating_sum") * F.col("similarity")).alias("vote"))
@@ -28,9 +68,7 @@ def next_to_watch(cells: DataFrame, neighbours: DataFrame, movies: DataFrame, k:
         .agg(F.sum("vote").alias("score"), F.count("vote").alias("seed_count"), F.count("*").alias("rows"))
         .where(F.col("seed_count") == F.col("rows"))
     )
-    best = top_per_group(scores, ["user_id"], best_first("score", "movie_id"), k, "rec_rank")
-    titled = lookup_join(best, titles, "movie_id", costly=True)
-    return titled.select("user_id", "rec_rank", "movie_id", "title", "score", "seed_count")
+    return top_per_group(scores.drop("rows"), ["user_id"], best_first("score", "movie_id"), k, "rec_rank")
 
 
 def route_success(lists: DataFrame, cells: DataFrame, holdout: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from reelforge import settings
 from reelforge.operators.recommend import routing
+from reelforge.operators.recommend import users as users_module
 from reelforge.operators.recommend.matrix import RecommenderStore
 from reelforge.operators.recommend.profile_search import ProfileIndex
 from reelforge.plans import recommend
@@ -174,3 +175,21 @@ def test_estimated_neighbours_do_not_depend_on_the_size_of_tiles(spark, sample_d
     expected = recommend.approx_item_neighbours(spark, sample_dir).collect()
     with session_settings(spark, {settings.TILE_CELLS.key: 9_000}):
         assert_rows(recommend.approx_item_neighbours(spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize("tile_cells", [settings.TILE_CELLS.default, 400])
+def test_only_a_heavy_users_votes_are_summed_across_the_cluster(spark, tmp_path, monkeypatch, tile_cells):
+    rng, shuffled, top_per_group = random.Random(6), set(), users_module.top_per_group
+    pairs = [(0, movie) for movie in range(30)] + [(user, rng.randrange(60)) for user in list(range(1, 150)) * 4]
+    pairs += [(user, movie) for movie in (3, 7, 58) for user in rng.sample(range(150), 110)]
+    ratings = [(*pair, rng.choice([-1.0, 0.0, 2.0, 3.5, 5.0])) for pair in pairs]
+    folder = write_tables(tmp_path, ratings=ratings, movies=[(movie, f"Film {movie}") for movie in range(55)])
+
+    def recording(scores, *others):
+        shuffled.update(row.user_id for row in scores.collect())
+        return top_per_group(scores, *others)
+
+    monkeypatch.setattr(users_module, "top_per_group", recording)
+    with session_settings(spark, {settings.TILE_CELLS.key: tile_cells}):
+        assert_matches_sql(recommend.recommend_for_users(spark, folder), DEFINITIONS["recommend_for_users"], folder)
+    assert shuffled == ({0} if tile_cells == 400 else set())
