@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,12 +127,12 @@ def _streamed(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """Stored texts with the anchors that they hold. Pieces that no query is anchored on are hardly shuffled."""
 
     def holding(own: DataFrame, widths: list[int]) -> DataFrame:
-        pieces = _pieces(texts, "text", F.explode(F.lit(widths)))
         if fits_broadcast(own):
-            return pieces.join(F.broadcast(own), "piece")
+            return _pieces(texts, "text", F.explode(F.lit(widths))).join(F.broadcast(own), "piece")
         # Only ids go through a shuffle; a text would be copied once for each of its pieces.
-        asked = might_match(pieces.select("movie_id", "start", "piece"), own, "piece")
-        return lookup_join(lookup_join(asked, own, "piece", costly=True), texts, "movie_id", costly=True)
+        own = materialize(_widened(own))
+        asked = _widened_pieces(texts, own, widths)
+        return lookup_join(lookup_join(asked, own, "piece", costly=True).drop("lead"), texts, "movie_id", costly=True)
 
     if fits_broadcast(anchors):
         return holding(anchors, PIECE_WIDTHS)
@@ -142,6 +143,32 @@ def _streamed(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     return holding(short, narrow).unionByName(holding(long, wide))
 
 
+def _widened(anchors: DataFrame) -> DataFrame:
+    """Anchor each query below the widest piece on the whole of itself, which only its true matches hold.
+
+    A narrower piece is in a share of all texts. The first such piece is the query's ``lead``.
+    """
+    whole, width = F.col("query_key").cast("binary"), _widest(dict.fromkeys(PIECE_WIDTHS, 1))["width"]
+    is_narrow = width < PIECE_WIDTHS[-1]
+    return anchors.select(
+        "query_key",
+        F.when(is_narrow, F.xxhash64(F.substring(whole, 1, width))).otherwise(F.col("piece")).alias("lead"),
+        F.when(is_narrow, F.xxhash64(whole)).otherwise(F.col("piece")).alias("piece"),
+        F.when(is_narrow, 1).otherwise(F.col("anchor_start")).alias("anchor_start"),
+    )
+
+
+def _widened_pieces(texts: DataFrame, anchors: DataFrame, widths: list[int]) -> DataFrame:
+    """The pieces that ``_widened`` anchors may ask for. Sizes between the ``widths`` are cut only where a lead is."""
+    sized = texts.select("movie_id", F.col("text").cast("binary"), F.explode(F.lit(widths)).alias("width"))
+    whole, start, width, size = map(F.col, ("text", "start", "width", "size"))
+    leads = might_match(_pieces(sized, "text", width).withColumnRenamed("piece", "lead"), anchors, "lead")
+    below_next = F.coalesce(*[F.when(width == own, wider - 1) for own, wider in pairwise(PIECE_WIDTHS)], width)
+    grown = leads.withColumn("size", F.explode(F.sequence(width, F.least(below_next, F.length(whole) - start + 1))))
+    piece = F.xxhash64(F.substring(whole, start, size)).alias("piece")
+    return might_match(grown.select("movie_id", "start", piece), anchors, "piece")
+
+
 def _is_kept(stride: Column | int) -> Column:
     return (F.col("start") - 1) % stride == 0
 
