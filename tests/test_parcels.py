@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from reelforge import settings
 from reelforge.operators.core.parcels import dealt, opened
+from reelforge.operators.recommend import user_lists
 from reelforge.operators.recommend.norm_bounds import LongLists
 from reelforge.plans import recommend
 from reelforge.plans.definitions import sql_definitions
@@ -35,3 +36,28 @@ def test_a_slightly_long_list_is_read_whole_and_a_heavy_seed_is_sliced(spark, tm
     monkeypatch.delattr(LongLists, "of")
     with session_settings(spark, BY_USER | {settings.LONG_LIST.key: 50, settings.TILE_CELLS.key: 1_000}):
         assert_matches_sql(recommend.all_item_neighbours(spark, folder), NEIGHBOURS, folder)
+
+
+def test_keyed_parcels_keep_extreme_keys_and_send_a_trait_once_for_each():
+    rng = random.Random(2)
+    norms = {key: rng.random() for key in [-(2**63), 0, 2**63 - 1, *rng.sample(range(10**7), 2000)]}
+    ids = rng.sample(list(norms) * 20, 20 * len(norms))
+    rows = pa.record_batch({"tile": [0] * len(ids), "id": ids, "norm": [norms[key] for key in ids]})
+    (plain,), (keyed,) = dealt([rows]), dealt([rows], "id", ["norm"])
+    assert opened(keyed).to_pydict() == rows.drop_columns("tile").sort_by("id").to_pydict()
+    assert keyed.nbytes < plain.nbytes / 4
+
+
+def test_seeds_that_share_their_users_get_no_more_tiles_than_their_lists_fill(spark, tmp_path, monkeypatch):
+    rng, sent, by_tile = random.Random(3), [], user_lists.by_tile
+    pairs = [(user, movie) for user in range(20) for movie in rng.sample(range(300), 200)]
+    folder = write_tables(tmp_path, ratings=[(*pair, rng.randint(1, 10) / 2) for pair in pairs])
+
+    def counting(parcels, tasks):
+        sent.append(len(opened(parcels.toArrow())))
+        return by_tile(parcels, tasks)
+
+    monkeypatch.setattr(user_lists, "by_tile", counting)
+    with session_settings(spark, BY_USER | {settings.TILE_CELLS.key: 3_000}):
+        assert_matches_sql(recommend.all_item_neighbours(spark, folder), NEIGHBOURS, folder)
+    assert max(sent) <= spark.sparkContext.defaultParallelism * len(pairs)
