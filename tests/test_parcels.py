@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
 from reelforge import settings
 from reelforge.operators.core.parcels import dealt, opened
-from reelforge.operators.recommend import user_lists
+from reelforge.operators.recommend import neighbours, user_lists
 from reelforge.operators.recommend.norm_bounds import LongLists
 from reelforge.plans import recommend
 from reelforge.plans.definitions import sql_definitions
@@ -61,3 +62,17 @@ def test_seeds_that_share_their_users_get_no_more_tiles_than_their_lists_fill(sp
     with session_settings(spark, BY_USER | {settings.TILE_CELLS.key: 3_000}):
         assert_matches_sql(recommend.all_item_neighbours(spark, folder), NEIGHBOURS, folder)
     assert max(sent) <= spark.sparkContext.defaultParallelism * len(pairs)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_few_seeds_of_a_large_matrix_need_no_grid_and_no_join_of_rows(spark, tmp_path, monkeypatch, broadcast_bytes):
+    rng = random.Random(4)
+    pairs = [(user, 0) for user in range(1500)] + [(user, 1) for user in range(0, 1500, 12)]
+    pairs += [(rng.randrange(2000), rng.randrange(900)) for _ in range(3000)]
+    ratings = [(*pair, rng.randint(0, 10) / 2) for pair in pairs]
+    folder = write_tables(tmp_path, ratings=ratings, movies=[(movie,) for movie in range(900)], enriched_movies=[(1,)])
+    monkeypatch.delattr(neighbours.MatrixGrid, "tiles")
+    monkeypatch.delattr(neighbours, "lookup_join")
+    with session_settings(spark, {settings.TILE_CELLS.key: 1_000, settings.BROADCAST_BYTES.key: broadcast_bytes}):
+        assert_matches_sql(recommend.also_watched(spark, folder), sql_definitions()["also_watched"], folder)
+        assert recommend.also_watched(spark, folder, min_voters=5_000).isEmpty()
