@@ -9,11 +9,12 @@ import pytest
 
 from reelforge import settings
 from reelforge.operators.core.parcels import dealt, opened
-from reelforge.operators.recommend import neighbours, user_lists
+from reelforge.operators.recommend import neighbours, norm_bounds, user_lists
 from reelforge.operators.recommend.norm_bounds import LongLists
 from reelforge.plans import recommend
 from reelforge.plans.definitions import sql_definitions
-from tests.support import assert_matches_sql, session_settings, write_tables
+from tests.support import assert_matches_sql, session_settings, sql_frame, write_tables
+from tests.test_recommend import COSINES
 
 NEIGHBOURS = sql_definitions()["all_item_neighbours"]
 BY_USER = {settings.GRID_COPIES.key: 0}
@@ -76,3 +77,23 @@ def test_few_seeds_of_a_large_matrix_need_no_grid_and_no_join_of_rows(spark, tmp
     with session_settings(spark, {settings.TILE_CELLS.key: 1_000, settings.BROADCAST_BYTES.key: broadcast_bytes}):
         assert_matches_sql(recommend.also_watched(spark, folder), sql_definitions()["also_watched"], folder)
         assert recommend.also_watched(spark, folder, min_voters=5_000).isEmpty()
+
+
+@pytest.mark.parametrize("tile_cells", [settings.TILE_CELLS.default, 500])
+def test_a_shortlist_is_scored_without_a_row_for_each_pair_and_voter(spark, tmp_path, monkeypatch, tile_cells):
+    rng, joined, lookup_join = random.Random(5), set(), norm_bounds.lookup_join
+    pairs = [(user, movie) for movie in range(12) for user in rng.sample(range(1, 300), 60 + movie)]
+    pairs += [(0, movie) for movie in range(520)]
+    folder = write_tables(tmp_path, ratings=[(*pair, rng.randint(1, 10) / 2) for pair in pairs])
+
+    def recording(facts, lookup, key, *others):
+        if "user_id" in facts.columns:
+            joined.update(row.user_id for row in facts.collect())
+        return lookup_join(facts, lookup, key, *others)
+
+    monkeypatch.setattr(norm_bounds, "lookup_join", recording)
+    with session_settings(spark, {settings.TILE_CELLS.key: tile_cells}):
+        found = recommend.approx_item_neighbours(spark, folder, min_weight=0.15).toPandas()
+    found = found.merge(sql_frame(COSINES, folder), how="left")
+    assert len(found) == 6 * 520 and list(found.similarity) == pytest.approx(list(found.cosine), abs=1e-8)
+    assert len(joined) < 30 and (0 in joined) == (tile_cells == 500)
