@@ -11,7 +11,9 @@ from reelforge.operators.core.joins import adaptive_join, broadcast_if_small, lo
 from reelforge.operators.core.parcels import in_parcels, opened
 from reelforge.operators.core.ranking import best_first, top_per_group
 from reelforge.operators.core.tiles import MAX_TASKS, by_tile, tile_count
+from reelforge.operators.recommend.cases import COUNT_SCHEMA, RATED, TESTED, UNNAMED, counted_cases
 from reelforge.operators.recommend.routing import INDEXED_NEIGHBOURS
+from reelforge.operators.recommend.user_tiles import UserTiles
 from reelforge.operators.recommend.votes import VOTE_SCHEMA, best_voted
 from reelforge.runtime import materialize, materialize_and_measure, stored_size
 from reelforge.settings import TILE_CELLS
@@ -75,7 +77,8 @@ def route_success(lists: DataFrame, cells: DataFrame, holdout: DataFrame) -> Dat
     """For each route of ``Recommender.for_catalog``: how often its lists, and lists of the most popular, succeed.
 
     A user's new movies are those rated in ``holdout`` but not in ``cells``. Each seed that such a user rated
-    is a case, which succeeds if the seed's list holds one of them.
+    is a case, which succeeds if the seed's list holds one of them. Cases are counted in tiles of users, and by joins
+    only for a user who has too many.
     """
     lists = lists.select("seed_id", "route", "voters", "movie_id", "rec_rank")
     lists, (longest,) = materialize_and_measure(lists, F.max("rec_rank"))
@@ -85,21 +88,42 @@ def route_success(lists: DataFrame, cells: DataFrame, holdout: DataFrame) -> Dat
     contenders = {"success_count": F.col("listed"), "baseline_count": F.slice(others, 1, F.size("listed"))}
 
     rated, tested = (side.select("user_id", "movie_id") for side in (cells, holdout.dropna(subset="rating")))
-    new = materialize(tested.distinct().join(rated, rated.columns, "left_anti").select(_pair()))
-    returning = new.select("pair.user_id").distinct()
-    cases = materialize(lookup_join(rated.toDF("user_id", "seed_id"), returning, "user_id", "left_semi"))
-    case_counts = cases.groupBy("seed_id").count().join(seeds, "seed_id")
+    kind = F.when(F.col("movie_id").isNull(), UNNAMED).otherwise(TESTED)
+    both = rated.dropna().withColumn("kind", F.lit(RATED)).union(tested.select("*", kind).fillna({"movie_id": 0}))
+    tiles = UserTiles.of(both, both.count())
+    offers = _for_each_tile(seeds.drop("voters"), tiles.placed(rated)).withColumns(contenders).drop("listed")
+    counts = tiles.meet(tiles.placed(both), offers, counted_cases, COUNT_SCHEMA)
+    if tiles.overfull:
+        counts = counts.unionByName(_joined_cases(tiles.left_over(rated), tiles.left_over(tested), seeds, contenders))
+    totals = counts.groupBy("route").agg(*[F.sum(name).alias(name) for name in COUNT_SCHEMA.names[1:]])
     is_first_row = F.col("rec_rank") <= 1
     return (
         lists.groupBy("route")
         .agg(F.count_if(is_first_row).alias("seed_count"), F.count_distinct("movie_id").alias("listed_movies"))
-        .join(case_counts.groupBy("route").agg(F.sum("count").alias("case_count")), "route", "left")
-        .join(_successes(lookup_join(cases, seeds, "seed_id"), new, contenders), "route", "left")
+        .join(totals, "route", "left")
         .fillna(0)
         .withColumns({f"{kind}_rate": F.try_divide(f"{kind}_count", "case_count") for kind in ("success", "baseline")})
     )
 
 
+def _for_each_tile(seeds: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each seed once for every ``tile`` that has a cell of it. Until after the join, 64 tiles are the bits of a row."""
+    by_seed = placed.groupBy(F.col("movie_id").alias("seed_id"), F.expr("tile - tile % 64").alias("first"))
+    needs = by_seed.agg(F.expr("bit_or(1L << int(tile % 64))").alias("bits"))
+    each_bit = needs.join(seeds.hint("merge"), "seed_id").withColumn("bit", F.explode(F.lit(list(range(64)))))
+    return each_bit.where("bit_get(bits, bit) = 1").select(*seeds.columns, F.expr("first + bit").alias("tile"))
+
+
+def _joined_cases(rated: DataFrame, tested: DataFrame, seeds: DataFrame, contenders: dict[str, Column]) -> DataFrame:
+    """The ``counted_cases`` of users whose rows must not meet in one task."""
+    new = materialize(tested.distinct().join(rated, rated.columns, "left_anti").select(_pair()))
+    returning = new.select("pair.user_id").distinct()
+    cases = materialize(lookup_join(rated.toDF("user_id", "seed_id"), returning, "user_id", "left_semi"))
+    by_seed = cases.groupBy("seed_id").count().join(seeds, "seed_id")
+    by_route = by_seed.groupBy("route").agg(F.sum("count").alias("case_count"))
+    return by_route.join(_successes(lookup_join(cases, seeds, "seed_id"), new, contenders), "route", "left")
+
+
 def _successes(cases: DataFrame, new: DataFrame, contenders: dict[str, Column]) -> DataFrame:
     """By route, the cases in which each contending list holds a new movie. Most offers fail before any shuffle."""
     offers = cases.withColumn("movie_id", F.explode(F.array_union(*contenders.values())))

@@ -15,6 +15,7 @@ from reelforge.operators.recommend.matrix import RecommenderStore
 from reelforge.operators.recommend.profile_search import ProfileIndex
 from reelforge.plans import recommend
 from reelforge.plans.definitions import sql_definitions
+from reelforge.runtime import local_table
 from tests.odd_tables import odd_rows
 from tests.support import (
     assert_matches_sql,
@@ -193,3 +194,37 @@ def test_only_a_heavy_users_votes_are_summed_across_the_cluster(spark, tmp_path,
     with session_settings(spark, {settings.TILE_CELLS.key: tile_cells}):
         assert_matches_sql(recommend.recommend_for_users(spark, folder), DEFINITIONS["recommend_for_users"], folder)
     assert shuffled == ({0} if tile_cells == 400 else set())
+
+
+@pytest.mark.parametrize("tile_cells", [settings.TILE_CELLS.default, 12])
+def test_only_a_heavy_users_cases_are_joined_across_the_cluster(spark, monkeypatch, tile_cells):
+    rng, joined, lookup_join = random.Random(7), set(), users_module.lookup_join
+    rated = {(0, movie) for movie in range(25)} | {(user, rng.randrange(32)) for user in list(range(1, 200)) * 3}
+    tested = [(0, 27), (0, 27), (1, None), (None, 3), *[(rng.randrange(2, 220), rng.randrange(32)) for _ in range(250)]]
+    lists = {seed: rng.sample([movie for movie in range(40) if movie != seed], seed % 3) for seed in range(30)}
+    rows = [
+        (seed, f"route {len(own)}", 100 - seed, movie, rank)
+        for seed, own in lists.items()
+        for rank, movie in list(enumerate(own, start=1)) or [(0, None)]
+    ]
+    expected = {f"route {size}": np.zeros(3, int) for size in range(3)}
+    for user, seed in rated:
+        new = {movie for tester, movie in tested if tester == user and (user, movie) not in rated}
+        if new and seed in lists:
+            popular = [movie for movie in lists if movie != seed][: len(lists[seed])]
+            expected[f"route {len(lists[seed])}"] += [1, bool(new & set(lists[seed])), bool(new & set(popular))]
+
+    def recording(facts, *others, **how):
+        if "user_id" in facts.columns:
+            joined.update(row.user_id for row in facts.collect())
+        return lookup_join(facts, *others, **how)
+
+    monkeypatch.setattr(users_module, "lookup_join", recording)
+    listed = local_table(spark, rows, "seed_id long, route string, voters long, movie_id long, rec_rank int")
+    schema = "user_id long, movie_id long, rating double"
+    sides = [local_table(spark, [(*pair, 3.0) for pair in side], schema) for side in (rated, tested)]
+    with session_settings(spark, {settings.TILE_CELLS.key: tile_cells}):
+        found = users_module.route_success(listed, *sides)
+        counts = found.select("route", "case_count", "success_count", "baseline_count")
+        assert_rows(counts, [(route, *own.tolist()) for route, own in expected.items()])
+    assert len(joined) < 30 and (0 in joined) == (tile_cells == 12)
