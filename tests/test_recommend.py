@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from reelforge import settings
-from reelforge.operators.recommend import routing
+from reelforge.operators.recommend import content, routing
 from reelforge.operators.recommend import users as users_module
 from reelforge.operators.recommend.matrix import RecommenderStore
 from reelforge.operators.recommend.profile_search import ProfileIndex
@@ -228,3 +228,22 @@ def test_only_a_heavy_users_cases_are_joined_across_the_cluster(spark, monkeypat
         counts = found.select("route", "case_count", "success_count", "baseline_count")
         assert_rows(counts, [(route, *own.tolist()) for route, own in expected.items()])
     assert len(joined) < 30 and (0 in joined) == (tile_cells == 12)
+
+
+def test_movies_that_share_just_one_actor_are_not_joined_with_their_casts(spark, tmp_path, monkeypatch):
+    joined, index_join = [], content.index_join
+
+    def film(movie: int) -> tuple:
+        cast = f"Lead {movie % 20}|Extra {movie}" + "|Sidekick" * (movie in (0, 20, 41))
+        return movie, f"Film ({1950 + movie % 47})", "ABC"[movie % 3], 90.0, cast
+
+    def counting(asking, *others, **how):
+        if "seed_cast" in asking.columns:
+            joined.append(asking.count())
+        return index_join(asking, *others, **how)
+
+    ratings = [(1, movie, 1 + movie % 9 / 2) for movie in range(0, 300, 2)]
+    folder = write_tables(tmp_path, enriched_movies=list(map(film, range(300))), ratings=ratings)
+    monkeypatch.setattr(content, "index_join", counting)
+    assert_matches_sql(recommend.similar_content(spark, folder), DEFINITIONS["similar_content"], folder)
+    assert 0 < sum(joined) < 30
