@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reelforge.errors import MissingInputError
 from reelforge.operators.catalog.cleaning import DEFAULT_YEAR
 from reelforge.operators.catalog.vocabulary import distinct_genres, frequent_actors, model_genres
-from reelforge.operators.core.joins import broadcast_if_small
 from reelforge.operators.core.quantiles import fill_with_medians
 from reelforge.operators.core.ranking import top_per_group
 from reelforge.operators.learning.features import VECTOR, FeatureLayout, FeatureListing, catalog_films
@@ -87,11 +86,23 @@ class TrainingData:
 
     def train_cases(self) -> DataFrame:
         """The films rated in training, with that side's ``avg_rating`` and ``rating_count``."""
-        return self.films.join(broadcast_if_small(self.train_stats), "movie_id")
+        return self._train_cases
 
     def test_cases(self) -> DataFrame:
         """The films rated in the holdout, with that side's ``avg_rating`` and ``rating_count``."""
-        return self.films.join(broadcast_if_small(self.test_stats), "movie_id")
+        return self._test_cases
+
+    @cached_property
+    def _train_cases(self) -> DataFrame:
+        return self._rated_films(self.train_stats)
+
+    @cached_property
+    def _test_cases(self) -> DataFrame:
+        return self._rated_films(self.test_stats)
+
+    def _rated_films(self, stats: DataFrame) -> DataFrame:
+        """Joined once and stored. Many steps read the cases, and each would broadcast a row for every movie anew."""
+        return materialize(self.films.join(stats.hint("merge"), "movie_id"))
 
     def cases(self) -> DataFrame:
         """The cases of both sides, told apart by ``side``."""
